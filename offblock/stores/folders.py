@@ -1,0 +1,65 @@
+"""Folders on any Hadoop file system that appear whole or not at all.
+
+A result is written to a hidden draft and then renamed. Nothing is ever overwritten or deleted, so
+a job that stops midway leaves only a ``_draft-*`` folder that no reader sees. Like the checkpoints
+of Structured Streaming, this needs a file system that renames atomically.
+"""
+
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in Hadoop's form."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The names inside a folder; none if it does not exist."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that must be free."""
+    file_system, old = _locate(spark, source)
+    _, new = _locate(spark, target)
+    if file_system.exists(new):
+        raise FileExistsError(f"{target} has already been written")
+    if not file_system.rename(old, new):
+        raise OSError(f"Could not rename {source} to {target}")
+    # Hadoop moves the source into the target if another writer has only just created that.
+    if exists(spark, f"{target}/{posixpath.basename(source)}"):
+        raise FileExistsError(f"{target} was written by another job at the same time")
+
+
+@contextmanager
+def atomic_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a draft path to write to, which becomes ``path`` if the block finishes."""
+    path = path.rstrip("/")
+    if exists(spark, path):
+        raise FileExistsError(f"{path} has already been written")
+    draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
+    yield draft
+    rename(spark, draft, path)
+
+
+def publish(frame: DataFrame, path: str) -> DataFrame:
+    """Store ``frame`` as a new Parquet folder and return it as stored."""
+    with atomic_folder(frame.sparkSession, path) as draft:
+        frame.write.parquet(draft)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
