@@ -1,8 +1,8 @@
 """Many logistic regressions fitted side by side: one per airport, or per penalty and fold.
 
-Spark ML would run them one after another, and fitting each inside a task would put a hub's flights
-on one machine. Here all models share each pass over the examples, which stay where they are, and
-a task sees only one row of sums per destination of a model. Finished models leave the loop.
+Spark ML would run them one after another. Here a model with few examples is fitted inside one
+task. The examples of larger models stay spread over the cluster: those models share one pass per
+iteration, and a task sees only their sums per destination. Both ways take the same Newton steps.
 """
 
 from collections.abc import Sequence
@@ -22,15 +22,11 @@ from offblock.models.linear import classify
 from offblock.models.training import MAX_ITERATIONS
 from offblock.workspace import JoinSide, broadcast_if_small, checkpoint
 
-# A model is finished when a further step promises to lower its loss by less than this per flight,
-# or by less than the second figure in all, which no sample could tell from nothing.
-_TOLERANCE_PER_FLIGHT = 1e-6
-_TOLERANCE_IN_ALL = 0.01
+MAX_EXAMPLES_PER_TASK = 200_000
 
-# ``weights`` are tried next; ``accepted`` are the best so far and ``objective`` is their value.
-_PROGRESS = (
-    "dest string, copies bigint, weights array<double>, accepted array<double>, "
-    "objective double, penalty array<double>, finished boolean"
+_FITTED = "dest string, copies bigint, weights array<double>"
+_SEARCH = (
+    f"{_FITTED}, accepted array<double>, penalty array<double>, objective double, finished boolean"
 )
 
 
@@ -49,33 +45,29 @@ class GroupedModels:
         keys: Sequence[str],
         numeric: Sequence[str] = NUMERIC_FEATURES,
         max_iterations: int = MAX_ITERATIONS,
+        max_examples_per_task: int = MAX_EXAMPLES_PER_TASK,
     ) -> "GroupedModels":
-        """Fit by Newton's method; ``examples`` are read in every iteration and should be stored.
+        """Fit all models. ``examples`` are read several times and should be stored.
 
         A key named ``reg_param`` sets its models' L2 penalty, which applies to each weight times
         its feature's standard deviation.
         """
-        schema = StructType([*examples.select(*keys).schema, *StructType.fromDDL(_PROGRESS)])
-        per_dest = [*keys, "dest"]
-        margin, unfinished = newton.margin(numeric), ~F.col("finished")
-
-        sums = newton.derivative_sums(examples.withColumn("margin", F.lit(0.0)), keys, numeric)
-        results = []
-        for iteration in count(1):
-            advanced = sums.groupBy(*keys).applyInArrow(_advance, schema)
-            progress = JoinSide.of(advanced, where=unfinished)
-            if progress.is_empty or iteration == max_iterations:
-                results.append(progress.rows)
-                break
-            results.append(progress.rows.where("finished"))
-            active = progress.for_join().drop("copies")
-            scored = examples.join(active, per_dest).withColumn("margin", margin)
-            sums = newton.derivative_sums(scored, keys, numeric).join(active, per_dest)
-
-        weights = reduce(DataFrame.unionByName, results).select(
-            *per_dest, "copies", F.col("accepted").alias("weights")
+        keys = list(keys)
+        examples = examples.select(*keys, "dest", *numeric, "label", "copies")
+        sizes = examples.groupBy(keys).count()
+        large = JoinSide.of(sizes.where(F.col("count") > max_examples_per_task), keys)
+        weights = (
+            examples.join(large.for_join(), keys, "anti")
+            .groupBy(keys)
+            .applyInArrow(
+                lambda model: _fit_in_task(model, keys, numeric, max_iterations),
+                _schema(examples, keys, _FITTED),
+            )
         )
-        return cls(tuple(keys), tuple(numeric), checkpoint(weights.hint("rebalance")))
+        if not large.is_empty:
+            spread_out = examples.join(large.for_join(), keys, "semi")
+            weights = weights.unionByName(_fit_in_passes(spread_out, keys, numeric, max_iterations))
+        return cls(tuple(keys), tuple(numeric), checkpoint(weights))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``margin``, ``probability`` and ``prediction`` by each row's own model, if it has one.
@@ -94,51 +86,72 @@ class GroupedModels:
         )
 
 
-def _advance(model: pa.Table) -> pa.Table:
-    """From one model's sums at the weights just tried, its next weights and whether it is done."""
-    gradient = newton.to_matrix(model["gradient"])
-    hessians = newton.unpack(newton.to_matrix(model["curvature"]))
-    if "weights" in model.column_names:
-        weights, accepted, penalty = (
-            newton.to_matrix(model[name]) for name in ("weights", "accepted", "penalty")
-        )
-        best = model["objective"][0].as_py()
-    else:
-        weights = accepted = np.zeros_like(gradient)
-        reg_param = model["reg_param"][0].as_py() if "reg_param" in model.column_names else 0.0
-        penalty, best = reg_param * _squared_deviations(hessians), np.inf
-
-    objective = model["loss"].to_numpy().sum() + (penalty * weights**2).sum() / 2
-    if objective <= best:
-        gradient = gradient + penalty * weights
-        step = newton.direction(gradient, hessians + penalty[:, None] * np.eye(penalty.shape[1]))
-        tolerance = max(_TOLERANCE_PER_FLIGHT * model["copies"].to_numpy().sum(), _TOLERANCE_IN_ALL)
-        finished = -(gradient * step).sum() / 2 < tolerance
-        weights, accepted, best = weights + step, weights, objective
-    else:
-        weights, finished = (weights + accepted) / 2, False
+def _schema(examples: DataFrame, keys: Sequence[str], columns: str) -> StructType:
+    return StructType([*examples.select(*keys).schema, *StructType.fromDDL(columns)])
 
-    identity = model.column_names[: model.column_names.index("dest") + 1]
-    return pa.table(
-        {
-            **{name: model[name] for name in (*identity, "copies")},
-            "weights": newton.from_matrix(weights),
-            "accepted": newton.from_matrix(accepted),
-            "objective": np.full(len(model), best),
-            "penalty": newton.from_matrix(penalty),
-            "finished": np.full(len(model), finished),
-        }
+
+def _reg_param(model: pa.Table) -> float:
+    return model["reg_param"][0].as_py() if "reg_param" in model.column_names else 0.0
+
+
+def _fit_in_task(
+    model: pa.Table, keys: Sequence[str], numeric: Sequence[str], max_iterations: int
+) -> pa.Table:
+    """All iterations of one small model."""
+    model = model.sort_by("dest").append_column("one", [np.ones(len(model))])
+    dests = model["dest"].to_numpy()
+    starts = np.flatnonzero(np.append(True, dests[1:] != dests[:-1]))
+    matrix = np.column_stack([model[name] for name in (*numeric, "one", "label", "copies")])
+    per_dest = np.split(matrix, starts[1:])
+
+    sums = newton.Sums.from_examples(per_dest, np.zeros((len(starts), len(numeric) + 1)))
+    search = newton.Search.start(sums, _reg_param(model))
+    for _ in range(max_iterations - 1):
+        if search.finished:
+            break
+        search = search.advance(newton.Sums.from_examples(per_dest, search.weights))
+    return (
+        model.select([*keys, "dest"])
+        .take(starts)
+        .append_column("copies", [sums.copies.astype(np.int64)])
+        .append_column("weights", newton.from_matrix(search.accepted))
     )
 
 
-def _squared_deviations(first_hessians: np.ndarray) -> np.ndarray:
-    """Each feature's variance times the number of flights, a numeric one's shared among the rows.
+def _fit_in_passes(
+    examples: DataFrame, keys: Sequence[str], numeric: Sequence[str], max_iterations: int
+) -> DataFrame:
+    """The large models, with one pass over the unfinished ones' examples per iteration."""
+    per_dest, schema = [*keys, "dest"], _schema(examples, keys, _SEARCH)
+    sums = newton.derivative_sums(examples.withColumn("margin", F.lit(0.0)), keys, numeric)
+    results = []
+    for iteration in count(1):
+        advanced = sums.groupBy(*keys).applyInArrow(lambda model: _advance(model, keys), schema)
+        searches = JoinSide.of(advanced, where=~F.col("finished"))
+        if searches.is_empty or iteration == max_iterations:
+            break
+        results.append(searches.rows.where("finished"))
+        active = searches.for_join().drop("copies")
+        scored = examples.join(active, per_dest).withColumn("margin", newton.margin(numeric))
+        sums = newton.derivative_sums(scored, keys, numeric).join(active, per_dest)
+    return reduce(DataFrame.unionByName, results, searches.rows).select(
+        *per_dest, "copies", F.col("accepted").alias("weights")
+    )
+
 
-    At zero weights every flight has a curvature of 1/4, so the first Hessians are plain moments.
-    """
-    moments = 4 * first_hessians
-    per_dest = moments[:, -1, -1]
-    overall = moments.sum(axis=0)
-    numeric = np.diag(overall)[:-1] - overall[:-1, -1] ** 2 / per_dest.sum()
-    shares = np.tile(np.maximum(numeric, 0) / len(per_dest), (len(per_dest), 1))
-    return np.column_stack([shares, per_dest * (1 - per_dest / per_dest.sum())])
+def _advance(model: pa.Table, keys: Sequence[str]) -> pa.Table:
+    """One iteration of a large model, from its sums and, after the first, its search so far."""
+    sums = newton.Sums.from_table(model)
+    matrices, scalars = ("weights", "accepted", "penalty"), ("objective", "finished")
+    if "weights" in model.column_names:
+        search = newton.Search(
+            **{name: newton.to_matrix(model[name]) for name in matrices},
+            **{name: model[name][0].as_py() for name in scalars},
+        ).advance(sums)
+    else:
+        search = newton.Search.start(sums, _reg_param(model))
+    return pa.table(
+        {name: model[name] for name in (*keys, "dest", "copies")}
+        | {name: newton.from_matrix(getattr(search, name)) for name in matrices}
+        | {name: np.full(len(model), getattr(search, name)) for name in scalars}
+    )

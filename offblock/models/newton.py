@@ -10,6 +10,7 @@ weights, the same in all of the model's rows, followed by that destination's own
 import math
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,10 @@ _STIFFNESS = 1e-11
 
 # The loss has almost no curvature at a badly mispredicted flight, which would send a step far
 # astray. The floor takes effect only where the true label was given less than a 1% chance.
-_SLOPE = "copies * greatest(p * (1 - p), abs(p - label) / 100)"
+_LEAST_SLOPE_PER_ERROR = 0.01
+
+# A search is finished when a further step promises to lower the loss by less than this per flight.
+_TOLERANCE = 1e-6
 
 
 def margin(numeric: Sequence[str]) -> Column:
@@ -41,11 +45,12 @@ def derivative_sums(scored: DataFrame, keys: Sequence[str], numeric: Sequence[st
     features = [*numeric, "1"]
     gradient = [f"sum(residual * {name})" for name in features]
     curvature = [f"sum(slope * {a} * {b})" for a, b in combinations_with_replacement(features, 2)]
+    slope = f"copies * greatest(p * (1 - p), abs(p - label) * {_LEAST_SLOPE_PER_ERROR})"
     return (
         scored.withColumns(
             {"p": sigmoid(F.col("margin")), "loss": log_loss(F.col("margin"), F.col("label"))}
         )
-        .selectExpr("*", "copies * (p - label) AS residual", f"{_SLOPE} AS slope")
+        .selectExpr("*", "copies * (p - label) AS residual", f"{slope} AS slope")
         .groupBy(*keys, "dest")
         .agg(
             F.expr("sum(copies) AS copies"),
@@ -91,3 +96,69 @@ def direction(gradient: np.ndarray, hessians: np.ndarray) -> np.ndarray:
     numeric = np.linalg.solve(system, means.T @ gradient[:, -1] - gradient[:, :-1].sum(axis=0))
     indicators = -gradient[:, -1] / own - means @ numeric
     return np.column_stack([np.tile(numeric, (len(own), 1)), indicators])
+
+
+class Sums(NamedTuple):
+    """One model's derivative sums as arrays with one entry per destination."""
+
+    copies: np.ndarray
+    loss: np.ndarray
+    gradient: np.ndarray
+    hessians: np.ndarray
+
+    @classmethod
+    def from_table(cls, sums: pa.Table) -> "Sums":
+        """From the rows of ``derivative_sums``."""
+        copies, loss = sums["copies"].to_numpy(), sums["loss"].to_numpy()
+        return cls(copies, loss, to_matrix(sums["gradient"]), unpack(to_matrix(sums["curvature"])))
+
+    @classmethod
+    def from_examples(cls, per_dest: Sequence[np.ndarray], weights: np.ndarray) -> "Sums":
+        """The same sums over examples in memory, given as rows of features, 1, label and copies."""
+
+        def add_up(examples: np.ndarray, own_weights: np.ndarray) -> tuple:
+            features, label, copies = examples[:, :-2], examples[:, -2], examples[:, -1]
+            margins = features @ own_weights
+            softplus = np.logaddexp(0, margins)
+            p = np.exp(margins - softplus)
+            slope = copies * np.maximum(p * (1 - p), abs(p - label) * _LEAST_SLOPE_PER_ERROR)
+            loss, gradient = copies @ (softplus - margins * label), copies * (p - label) @ features
+            return copies.sum(), loss, gradient, features.T * slope @ features
+
+        return cls(*map(np.array, zip(*map(add_up, per_dest, weights), strict=True)))
+
+
+class Search(NamedTuple):
+    """How one model's fit stands: the ``weights`` to try next and the best ``accepted`` so far."""
+
+    weights: np.ndarray
+    accepted: np.ndarray
+    penalty: np.ndarray
+    objective: float
+    finished: bool
+
+    @classmethod
+    def start(cls, at_zero: Sums, reg_param: float) -> "Search":
+        """The first step from zero weights.
+
+        There every flight has a curvature of 1/4, so the Hessians are plain moments and yield the
+        features' variances for the penalty. That of a numeric feature is shared among the rows.
+        """
+        flights, moments = at_zero.copies.sum(), 4 * at_zero.hessians.sum(axis=0)
+        numeric = np.maximum(np.diag(moments) - moments[-1] ** 2 / flights, 0)[:-1]
+        shares = np.tile(numeric / len(at_zero.copies), (len(at_zero.copies), 1))
+        indicators = at_zero.copies * (1 - at_zero.copies / flights)
+        penalty = reg_param * np.column_stack([shares, indicators])
+        zeros = np.zeros_like(penalty)
+        return cls(zeros, zeros, penalty, math.inf, False).advance(at_zero)
+
+    def advance(self, sums: Sums) -> "Search":
+        """Step on from the weights just tried, or halve the last step if they were worse."""
+        objective = sums.loss.sum() + (self.penalty * self.weights**2).sum() / 2
+        if not objective <= self.objective:
+            return self._replace(weights=(self.weights + self.accepted) / 2)
+        gradient = sums.gradient + self.penalty * self.weights
+        step = direction(gradient, sums.hessians + self.penalty[:, None] * np.eye(gradient.shape[1]))
+        promised = -(gradient * step).sum() / 2
+        finished = promised < _TOLERANCE * sums.copies.sum()
+        return Search(self.weights + step, self.weights, self.penalty, objective, finished)

@@ -8,7 +8,6 @@ A *belief* is such a model as a table, with one row per destination.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +66,7 @@ def score_then_learn(
     steps = JoinSide.of(
         start.rows.groupBy()
         .cogroup(sums.groupBy())
-        .applyInArrow(partial(_walk_days, half_life_days), BELIEF),
+        .applyInArrow(lambda known, new: _walk_days(known, new, half_life_days), BELIEF),
         ["dest", "day", "weights"],
         where=F.isnull("curvature"),
     )
@@ -91,7 +90,7 @@ def _with_new_destinations(
     return belief.unionByName(new, allowMissingColumns=True)
 
 
-def _walk_days(half_life_days: float, belief: pa.Table, sums: pa.Table) -> pa.Table:
+def _walk_days(belief: pa.Table, sums: pa.Table, half_life_days: float) -> pa.Table:
     """The weights in force on each day, without curvature, and then the final belief with it."""
     start, memory = newton.to_matrix(belief["weights"]), newton.to_matrix(belief["curvature"])
     newest = max(belief["day"].drop_null().to_pylist(), default=None)

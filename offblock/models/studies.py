@@ -24,7 +24,7 @@ from offblock.models.features import (
 from offblock.models.grouped import GroupedModels
 from offblock.models.linear import LinearModel
 from offblock.models.training import TrainingSet, train_delay_model, train_forest
-from offblock.workspace import broadcast_if_small, checkpoint, checkpoint_measured
+from offblock.workspace import broadcast_if_small, checkpoint
 
 REG_PARAMS = (0.0, 0.001, 0.01, 0.1, 1.0)
 
@@ -55,9 +55,8 @@ class AirportStudy:
 
     def evaluate(self) -> DataFrame:
         """One row with the sizes, training loss and held-out accuracy, which is also logged."""
-        counts = evaluation.holdout_report(self.model.predict(self.training.examples))
-        report, measured = checkpoint_measured(counts, accuracy=F.max("accuracy"))
-        _log.info("Delay model accuracy at %s: %.2f%%", self.airport, 100 * measured["accuracy"])
+        report = checkpoint(evaluation.holdout_report(self.model.predict(self.training.examples)))
+        _log.info("Delay model accuracy at %s: %.2f%%", self.airport, 100 * report.first().accuracy)
         return report.select(
             F.lit(self.airport).alias("origin"),
             *report.columns[:2],
@@ -86,11 +85,9 @@ def network_report(flights: DataFrame) -> DataFrame:
     """One model for all airports, with the origin as a feature, evaluated origin by origin."""
     training = TrainingSet.of(split_examples(flights), categories=("dest", "origin"))
     scored = train_delay_model(training).predict(training.examples)
-    report, overall = checkpoint_measured(
-        evaluation.holdout_report(scored, by=["origin"]),
-        loss=F.sum(F.col("train_log_loss") * F.col("train_rows")) / F.sum("train_rows"),
-    )
-    return report.withColumn("train_log_loss", F.lit(overall["loss"]))
+    report = checkpoint(evaluation.holdout_report(scored, by=["origin"]))
+    overall_loss = F.sum(F.col("train_log_loss") * F.col("train_rows")) / F.sum("train_rows")
+    return report.withColumn("train_log_loss", report.agg(overall_loss).scalar())
 
 
 def per_origin_report(flights: DataFrame) -> DataFrame:

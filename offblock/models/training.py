@@ -14,6 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offblock.models.evaluation import count_flights
 from offblock.models.features import (
     DEFAULT_SEED,
     NUMERIC_FEATURES,
@@ -23,7 +24,7 @@ from offblock.models.features import (
     merge_copies,
 )
 from offblock.models.linear import LinearModel
-from offblock.workspace import checkpoint_measured
+from offblock.workspace import checkpoint
 
 MAX_ITERATIONS = 100
 
@@ -50,13 +51,12 @@ class TrainingSet:
         """Read labelled examples once. Without a ``split_name``, all are for training."""
         if "split_name" not in examples.columns:
             examples = examples.withColumn("split_name", F.lit(TRAIN))
-        train_copies = F.when(F.col("split_name") == TRAIN, F.col("copies"))
-        merged, counts = checkpoint_measured(
-            merge_copies(examples, [*numeric, *categories, "split_name"]),
-            train_rows=F.zeroifnull(F.sum(train_copies)),
-            train_delayed=F.zeroifnull(F.sum(train_copies * F.col("label"))),
+        merged = checkpoint(merge_copies(examples, [*numeric, *categories, "split_name"]))
+        in_training = F.col("split_name") == TRAIN
+        counts = merged.agg(
+            count_flights(in_training), count_flights(in_training & (F.col("label") == 1))
         )
-        return cls(FeatureSpace.fit(merged, categories, numeric), merged, **counts)
+        return cls(FeatureSpace.fit(merged, categories, numeric), merged, *counts.first())
 
     def held_out(self) -> DataFrame:
         """The examples that no fit sees."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from offblock.functions import delay
 from offblock.functions.geo import great_circle_miles
 from offblock.operators.cleaning import DEFAULT_AIRPORT, is_complete
+from offblock.operators.summaries import airport_totals
 
 
 def coded_airports(airports: DataFrame) -> DataFrame:
@@ -60,13 +61,7 @@ def route_endpoints(
 def code_coverage(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Every code in use with its traffic, and whether a join would lose or multiply it."""
     routes = flights.groupBy("origin", "dest").count()
-    ends = routes.unpivot("count", ["origin", "dest"], "end", "airport_code")
-    traffic = ends.groupBy("airport_code").agg(
-        *(
-            F.sum(F.when(F.col("end") == end, F.col("count")).otherwise(0)).alias(name)
-            for end, name in (("origin", "num_departures"), ("dest", "num_arrivals"))
-        )
-    )
+    traffic = airport_totals(routes, "count", origin="num_departures", dest="num_arrivals")
     rows = F.col("directory_rows")
     status = F.when(rows == 0, "missing").when(rows == 1, "matched").otherwise("ambiguous")
     return (

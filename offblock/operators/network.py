@@ -1,7 +1,7 @@
 """The route network as a graph. All take complete flights.
 
 The flights are read once, into one link per route. The algorithms then iterate over the links with
-joins and aggregations, and checkpoint as they go so that a lost executor costs one iteration.
+joins and aggregations, and checkpoint as they go so that a lost executor costs a few hops.
 """
 
 from collections.abc import Sequence
@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.delay import DELAY_THRESHOLD_MINUTES, is_delayed
-from offblock.operators.summaries import route_stats
-from offblock.workspace import broadcast_if_small, checkpoint, checkpoint_measured
+from offblock.operators.summaries import airport_totals, route_stats
+from offblock.workspace import broadcast_if_small, checkpoint
 
 _HOPS_PER_CHECKPOINT = 4
 
@@ -25,17 +25,6 @@ def _airports(routes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return routes.select(*scope, F.explode(F.array("origin", "dest")).alias("airport")).distinct()
 
 
-def _with_stays(routes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Links from ``airport`` to ``dest``: the real legs, and one from every airport to itself.
-
-    The stay carries an airport's value into the next iteration, so that each iteration reads the
-    previous one only once and several can be chained in one plan.
-    """
-    stays = _airports(routes, scope).withColumn("dest", F.col("airport"))
-    legs = routes.where(_is_leg()).withColumnRenamed("origin", "airport")
-    return legs.unionByName(stays, allowMissingColumns=True)
-
-
 def _spread_least_labels(
     seeds: DataFrame, routes: DataFrame, extended: Column, scope: Sequence[str] = ()
 ) -> DataFrame:
@@ -43,49 +32,58 @@ def _spread_least_labels(
 
     ``seeds`` has an ``airport`` and its ``label``; any further columns name separate searches, and
     those in ``scope`` also choose the routes that a search may use. ``extended`` is what a label
-    becomes at the ``dest`` of a leg. Only labels that have just improved are passed on, and there
-    is no limit to the number of hops.
+    becomes at the ``dest`` of a leg. There is no limit to the number of hops.
+
+    Only a label that has just improved travels on. Every label also takes a link from its airport
+    to itself, so each hop reads the one before just once and several hops fit into one plan.
     """
     searches = [column for column in seeds.columns if column not in ("airport", "label")]
-    moves = F.col("airport") != F.col("dest")
-    open_to = F.when(moves, F.lit([True])).otherwise(F.lit([True, False]))
-    links = broadcast_if_small(_with_stays(routes, scope).withColumn("improved", F.explode(open_to)))
-    offer = F.struct(
-        F.when(moves, extended).otherwise(F.col("label")).alias("label"), moves.alias("improved")
+    legs = routes.where(_is_leg()).withColumnRenamed("origin", "airport")
+    stays = _airports(routes, scope).withColumn("dest", F.col("airport"))
+    links = broadcast_if_small(
+        legs.withColumn("improved", F.lit(True)).unionByName(
+            stays.withColumn("improved", F.explode(F.lit([True, False]))), allowMissingColumns=True
+        )
     )
-    arrival, best_offer = F.col("dest").alias("airport"), F.min(offer).alias("best")
+    stayed = F.when(F.col("airport") == F.col("dest"), F.col("label"))
+    least = F.min(stayed.otherwise(extended))
+    outcome = [least.alias("label"), (~least.eqNullSafe(F.min(stayed))).alias("improved")]
+    arrival = [*searches, F.col("dest").alias("airport")]
 
     labels = seeds.withColumn("improved", F.lit(True))
     while True:
         for _ in range(_HOPS_PER_CHECKPOINT):
-            labels = (
-                labels.join(links, [*scope, "airport", "improved"])
-                .groupBy(*searches, arrival)
-                .agg(best_offer)
-                .select(*searches, "airport", "best.*")
-            )
-        labels, measured = checkpoint_measured(labels, improved=F.count_if("improved"))
-        if not measured["improved"]:
+            offers = labels.join(links, [*scope, "airport", "improved"])
+            labels = offers.groupBy(arrival).agg(*outcome)
+        labels = checkpoint(labels)
+        if labels.where("improved").isEmpty():
             return labels.drop("improved")
 
 
 def fewest_legs(flights: DataFrame) -> DataFrame:
     """From each origin, every airport that can be reached, with the fewest legs and a first stop.
 
-    This is a breadth-first search from all origins at once, so its work follows the routes.
+    This is a breadth-first search from all origins at once. A label packs the number of legs and
+    the first stop's rank into one integer, which lets Spark take minima without sorting.
     """
-    routes = checkpoint(flights.select("origin", "dest").where(_is_leg()).distinct())
-
-    def label(num_legs: Column, first_stop: Column) -> Column:
-        return F.struct(num_legs.alias("num_legs"), first_stop.alias("first_stop"))
-
+    rank = F.row_number().over(Window.partitionBy("origin").orderBy("dest"))
+    routes = checkpoint(
+        flights.select("origin", "dest").where(_is_leg()).distinct().withColumn("stop_rank", rank)
+    )
+    one_leg, label = 2**32, F.col("label")
     direct = routes.select(
-        "origin", F.col("dest").alias("airport"), label(F.lit(1), F.col("dest")).alias("label")
+        "origin", F.col("dest").alias("airport"), (F.col("stop_rank") + one_leg).alias("label")
     )
-    one_more = label(F.col("label.num_legs") + 1, F.col("label.first_stop"))
     return (
-        _spread_least_labels(direct, routes, one_more)
-        .select("origin", F.col("airport").alias("dest"), "label.*")
+        _spread_least_labels(direct, routes.drop("stop_rank"), label + one_leg)
+        .withColumn("stop_rank", label % one_leg)
+        .join(routes.withColumnRenamed("dest", "first_stop"), ["origin", "stop_rank"])
+        .select(
+            "origin",
+            F.col("airport").alias("dest"),
+            F.floor(label / one_leg).cast("int").alias("num_legs"),
+            "first_stop",
+        )
         .where(_is_leg())
     )
 
@@ -138,34 +136,38 @@ def late_route_clusters(flights: DataFrame, threshold: int = DELAY_THRESHOLD_MIN
 
 
 def delay_centrality(flights: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
-    """PageRank of every airport, with each route weighted by its number of delayed flights."""
+    """PageRank of every airport, with each route weighted by its number of delayed flights.
+
+    What does not flow along a route, by damping or for want of one, is shared equally. That common
+    part of all ranks is held by one extra node without a code, so an iteration is a single join and
+    sum, and no airport has to be linked to every other.
+    """
     delayed = F.count_if(is_delayed() & _is_leg()).alias("delayed")
     routes = checkpoint(flights.groupBy("origin", "dest").agg(delayed))
-    ends = routes.unpivot("delayed", ["origin", "dest"], "end", "airport")
-    airports, measured = checkpoint_measured(
-        ends.groupBy("airport").agg(
-            *(
-                F.sum(F.when(F.col("end") == end, F.col("delayed")).otherwise(0)).alias(name)
-                for end, name in (("dest", "delayed_in"), ("origin", "delayed_out"))
-            )
-        ),
-        count=F.count("*"),
+    airports = airport_totals(routes, "delayed", dest="delayed_in", origin="delayed_out")
+    equal_share = 1 / max(airports.count(), 1)
+
+    leaving = F.sum("delayed").over(Window.partitionBy("origin"))
+    along_routes = routes.where(F.col("delayed") > 0).select(
+        "origin", "dest", (damping * F.col("delayed") / leaving).alias("share")
     )
-    num_airports = max(measured["count"], 1)
-    share = F.zeroifnull(F.try_divide("delayed", "delayed_out")).alias("share")
-    links = broadcast_if_small(
-        _with_stays(routes).join(airports, "airport").select("airport", "dest", share)
+    unrouted = F.when(F.col("delayed_out") > 0, 1 - damping).otherwise(1.0)
+    no_code = F.lit(None).cast("string")
+    own = along_routes.union(airports.select("airport_code", no_code, unrouted * equal_share))
+    common = own.groupBy(no_code, "dest").sum("share")
+    links = broadcast_if_small(own.union(common))
+
+    sender = F.col("airport_code").eqNullSafe(F.col("origin"))
+    receiver = F.col("dest").alias("airport_code")
+    received = F.sum(F.col("part") * F.col("share")).alias("part")
+    parts = airports.select("airport_code", F.lit(equal_share).alias("part"))
+    for iteration in range(1, iterations + 1):
+        parts = parts.join(links, sender).groupBy(receiver).agg(received)
+        if iteration % _HOPS_PER_CHECKPOINT == 0 or iteration == iterations:
+            parts = checkpoint(parts)
+
+    common_part = parts.where(F.isnull("airport_code")).select("part").scalar()
+    centrality = F.zeroifnull("part") + F.zeroifnull(common_part)
+    return airports.join(parts, "airport_code", "left").select(
+        *airports.columns, centrality.alias("centrality")
     )
-    arrival = F.col("dest").alias("airport")
-    inflow = (damping * F.sum(F.col("centrality") * F.col("share"))).alias("inflow")
-
-    ranks = airports.select("airport", F.lit(1 / num_airports).alias("centrality"))
-    for _ in range(iterations):
-        inflows, measured = checkpoint_measured(
-            ranks.join(links, "airport").groupBy(arrival).agg(inflow),
-            total=F.zeroifnull(F.sum("inflow")),
-        )
-        # What did not flow along a route, by damping or for want of one, is shared equally.
-        rest = (1 - measured["total"]) / num_airports
-        ranks = inflows.select("airport", (F.col("inflow") + rest).alias("centrality"))
-    return airports.join(ranks, "airport").withColumnRenamed("airport", "airport_code")

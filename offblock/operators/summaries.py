@@ -33,6 +33,20 @@ def route_stats(flights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def airport_totals(routes: DataFrame, column: str, **names: str) -> DataFrame:
+    """Sum a column of routes for each ``airport_code`` at either end.
+
+    The keywords ``origin`` and ``dest`` name the sums over the leaving and the arriving routes.
+    """
+    ends = routes.unpivot(column, ["origin", "dest"], "end", "airport_code")
+    return ends.groupBy("airport_code").agg(
+        *(
+            F.sum(F.when(F.col("end") == end, F.col(column)).otherwise(0)).alias(name)
+            for end, name in names.items()
+        )
+    )
+
+
 def destinations(flights: DataFrame) -> DataFrame:
     """Each origin's sorted list of destinations, built from its routes rather than its flights."""
     return (

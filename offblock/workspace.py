@@ -4,9 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
@@ -41,14 +40,6 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def checkpoint_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``frame`` and evaluate whole-table aggregates in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    stored = checkpoint(frame.observe(observation, *named))
-    return stored, observation.get
-
-
 @dataclass(frozen=True)
 class JoinSide:
     """The smaller side of a join with a fact table, computed beforehand so that its size is known.
@@ -66,10 +57,10 @@ class JoinSide:
         cls, frame: DataFrame, columns: Sequence[str] = ("*",), where: Column | bool = True
     ) -> "JoinSide":
         """Checkpoint ``frame`` as ``rows``, and measure the part of it that the join needs."""
-        wanted = F.lit(where)
-        size = F.zeroifnull(F.sum(F.when(wanted, _width(frame.select(*columns).schema))))
-        rows, measured = checkpoint_measured(frame, size=size)
-        return cls(rows, rows.where(wanted).select(*columns), measured["size"])
+        rows = checkpoint(frame)
+        joined = rows.where(F.lit(where)).select(*columns)
+        (num_bytes,) = joined.agg(F.sum(_width(joined.schema))).first()
+        return cls(rows, joined, num_bytes or 0)
 
     @property
     def is_empty(self) -> bool:
