@@ -1,49 +1,48 @@
-"""Airline punctuality analytics on Spark: list the jobs, run one, or run the whole study."""
+"""Airline punctuality analytics on Spark."""
 
 import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from offblock.operators.cleaning import DEFAULT_AIRPORT
 from offblock.plans.catalog import JOBS, TOPICS, Job, jobs_of
 from offblock.schemas import TABLES
-from offblock.sources.tables import literal_table
+from offblock.sources.tables import scenario_rows
 from offblock.sources.text import scan_lines
 from offblock.stores.folders import publish
-from offblock.study import PunctualityStudy
+from offblock.study import ask_study, run_study
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Carry out one command, by default the one on the command line."""
     parser = _parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("offblock").setLevel(logging.INFO)
-    if args.command == "list":
-        print(_job_list())
-    elif args.command == "study":
-        _study(_session(), args).show(truncate=False)
-    else:
-        job = JOBS[args.job]
-        try:
-            options = dict(_option(job, setting) for setting in args.set)
-        except ValueError as error:
-            parser.error(str(error))
-        result = job(_session(), args.input, **options)
-        (publish(result, args.output) if args.output else result).show(truncate=40)
+    try:
+        args.command(args)
+    except argparse.ArgumentTypeError as error:
+        parser.error(str(error))
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="offblock", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="describe every job and its options")
+    commands = parser.add_subparsers(required=True)
+
+    def add(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        return subparser
+
+    add("list", _list)
 
-    run = commands.add_parser("run", help="run one job and show its first rows")
+    run = add("run", _run)
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from the list")
-    run.add_argument("input", help="the folder that holds the input tables")
+    run.add_argument("input", help="the folder that holds the job's input")
     run.add_argument("--output", help="a new folder in which to store the result as Parquet")
     run.add_argument(
         "--set",
@@ -53,15 +52,65 @@ def _parser() -> argparse.ArgumentParser:
         help="an option of the job; numbers and lists are written as JSON",
     )
 
-    study = commands.add_parser("study", help="run the whole study on raw text files")
+    study = add("study", _study)
     study.add_argument("--flights", required=True, help="flight files, plain or compressed")
     study.add_argument("--airports", required=True, help="the CSV airport file")
     study.add_argument("--scenarios", help="what-if questions as Parquet")
     study.add_argument("--airport", default=DEFAULT_AIRPORT, help="the airport to model")
     study.add_argument("--output", required=True, help="the folder for the results")
+
+    ask = add("ask", _ask)
+    ask.add_argument("study", help="the output folder of a finished study")
+    ask.add_argument("origin", help="the airport that the study modelled")
+    ask.add_argument("dest", help="the destination's code")
+    ask.add_argument("--month", type=int, required=True)
+    ask.add_argument("--weekday", type=int, required=True, help="1 for Monday to 7 for Sunday")
+    ask.add_argument("--hour", type=int, required=True, help="the scheduled hour of departure")
     return parser
 
 
+def _list(args: argparse.Namespace) -> None:
+    """Describe every job and its options."""
+    for topic in TOPICS:
+        print(topic.__doc__.splitlines()[0])
+        for name, job in jobs_of(topic).items():
+            print(f"  {name}", *(f"[{option}]" for option in _options(job)))
+            print(f"      {job.__doc__.splitlines()[0]}")
+        print()
+
+
+def _run(args: argparse.Namespace) -> None:
+    """Run one job and show its first rows."""
+    job = JOBS[args.job]
+    options = dict(_option(job, setting) for setting in args.set)
+    result = job(_session(), args.input, **options)
+    (publish(result, args.output) if args.output else result).show(truncate=40)
+
+
+def _study(args: argparse.Namespace) -> None:
+    """Run the whole study on raw text files, or finish one that was stopped."""
+    spark = _session()
+    if args.scenarios:
+        scenarios = spark.read.schema(TABLES["scenarios"]).parquet(args.scenarios)
+    else:
+        scenarios = scenario_rows(spark, [])
+    flights, airports = scan_lines(spark, args.flights), scan_lines(spark, args.airports)
+    run_study(flights, airports, scenarios, args.output, args.airport).show(truncate=False)
+
+
+def _ask(args: argparse.Namespace) -> None:
+    """Ask a study's model whether one flight will leave late."""
+    question = (args.origin, args.dest, args.month, args.weekday, args.hour)
+    answer = ask_study(args.study, scenario_rows(_session(), [question])).first()
+    if answer is None:
+        raise SystemExit(f"The study's model knows no route from {args.origin} to {args.dest}")
+    print(
+        f"{args.origin} to {args.dest}, {answer.distance} miles: "
+        f"expect to leave {'late' if answer.prediction else 'on time'} "
+        f"(chance of delay {answer.probability:.0%}, model accuracy {answer.model_accuracy:.2%})"
+    )
+
+
 def _session() -> SparkSession:
     return SparkSession.builder.appName("offblock").getOrCreate()
 
@@ -75,30 +124,10 @@ def _option(job: Job, setting: str) -> tuple[str, object]:
     name, _, text = setting.partition("=")
     options = _options(job)
     if name not in options:
-        raise ValueError(f"{job.__name__} has no option {name!r}; it has {list(options)}")
+        raise argparse.ArgumentTypeError(f"no option {name!r}; the job has {list(options)}")
     if options[name].annotation in (str, str | None):
         return name, text
     try:
         return name, json.loads(text)
     except json.JSONDecodeError:
-        raise ValueError(f"the value of {name} must be written as JSON, not {text!r}") from None
-
-
-def _job_list() -> str:
-    lines = []
-    for topic in TOPICS:
-        lines.append(topic.__doc__.splitlines()[0])
-        for name, job in jobs_of(topic).items():
-            lines.append(f"  {name}{''.join(f' [{option}]' for option in _options(job))}")
-            lines.append(f"      {job.__doc__.splitlines()[0]}")
-        lines.append("")
-    return "\n".join(lines)
-
-
-def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if args.scenarios:
-        scenarios = spark.read.schema(TABLES["scenarios"]).parquet(args.scenarios)
-    else:
-        scenarios = literal_table(spark, [], TABLES["scenarios"])
-    flights, airports = scan_lines(spark, args.flights), scan_lines(spark, args.airports)
-    return PunctualityStudy(flights, airports, scenarios, args.output, args.airport).run()
+        raise argparse.ArgumentTypeError(f"{name} must be written as JSON, not {text!r}") from None

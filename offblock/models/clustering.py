@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offblock.concurrency import concurrently
 from offblock.functions.delay import is_delayed
 from offblock.models.features import DEFAULT_SEED
 from offblock.workspace import checkpoint
@@ -26,7 +27,7 @@ def daily_profiles(flights: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(
-    profiles: DataFrame, clusters: int = 4, restarts: int = 3, seed: int = DEFAULT_SEED
+    profiles: DataFrame, clusters: int = 4, restarts: int = 4, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add a k-means ``cluster_id`` and the ``center_distance`` to that cluster's mean.
 
@@ -39,7 +40,9 @@ def cluster_profiles(
         assigned = _best_fit(points, clusters, restarts, seed).transform(points)
     else:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
-    means = assigned.groupBy("cluster_id").agg(*(F.avg(name).alias(f"mean_{name}") for name in SHARES))
+    means = assigned.groupBy("cluster_id").agg(
+        *(F.avg(name).alias(f"mean_{name}") for name in SHARES)
+    )
     distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in SHARES))
     return assigned.join(means, "cluster_id").select(
         *profiles.columns, "cluster_id", distance.alias("center_distance")
@@ -51,13 +54,12 @@ def _best_fit(points: DataFrame, clusters: int, restarts: int, seed: int) -> KMe
 
     Every seeding step finds at least one more distant profile, so there is a step per cluster.
     """
-    k_means = KMeans(
-        k=clusters, initSteps=clusters, maxIter=300, tol=0.0, predictionCol="cluster_id"
-    )
-    fits = [k_means.setSeed(seed + restart).fit(points) for restart in range(restarts)]
 
-    def shortfall_and_cost(fit: KMeansModel) -> tuple[int, float]:
-        filled = sum(size > 0 for size in fit.summary.clusterSizes)
-        return clusters - filled, fit.summary.trainingCost
+    def fit(own_seed: int) -> tuple[int, float, KMeansModel]:
+        k_means = KMeans(k=clusters, initSteps=clusters, maxIter=300, tol=0.0, seed=own_seed)
+        model = k_means.setPredictionCol("cluster_id").fit(points)
+        unfilled = clusters - sum(size > 0 for size in model.summary.clusterSizes)
+        return unfilled, model.summary.trainingCost, model
 
-    return min(fits, key=shortfall_and_cost)
+    fits = concurrently(points.sparkSession, fit, range(seed, seed + restarts))
+    return min(fits, key=lambda fitted: fitted[:2])[-1]

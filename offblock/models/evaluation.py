@@ -76,6 +76,17 @@ def holdout_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_accuracy(counts)
 
 
+def calibration(scored: DataFrame, bins: int) -> DataFrame:
+    """Per equally wide bin of probability, the promised and the observed share of delays."""
+    probability = F.col("probability")
+    lower_edge = F.least(F.floor(probability * bins), F.lit(bins - 1)) / bins
+    return scored.groupBy(lower_edge.alias("min_probability")).agg(
+        count_flights().alias("num_flights"),
+        mean_over_flights(probability).alias("avg_probability"),
+        mean_over_flights(F.col("label")).alias("delayed_share"),
+    )
+
+
 def _ranked_levels(scored: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
     """For each distinct score, the delayed and punctual flights at it, at or above it, and in all.
 

@@ -1,7 +1,7 @@
 """Flights as labelled examples, and the layout of their feature vectors.
 
 An example has a ``label`` and a number of ``copies``: how many flights it stands for. Everything
-that counts or fits weighs by that number, so equal examples can be merged without changing a result.
+that counts or fits weighs by that number, so merging equal examples changes no result.
 """
 
 from collections.abc import Mapping, Sequence

@@ -70,7 +70,7 @@ class GroupedModels:
         return cls(tuple(keys), tuple(numeric), checkpoint(weights))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``margin``, ``probability`` and ``prediction`` by each row's own model, if it has one.
+        """Add ``margin``, ``probability`` and ``prediction`` by each row's own model, if any.
 
         A destination that the model has not seen gets the mean weight of its training flights.
         """

@@ -158,7 +158,8 @@ class Search(NamedTuple):
         if not objective <= self.objective:
             return self._replace(weights=(self.weights + self.accepted) / 2)
         gradient = sums.gradient + self.penalty * self.weights
-        step = direction(gradient, sums.hessians + self.penalty[:, None] * np.eye(gradient.shape[1]))
+        hessians = sums.hessians + self.penalty[:, None] * np.eye(gradient.shape[1])
+        step = direction(gradient, hessians)
         promised = -(gradient * step).sum() / 2
         finished = promised < _TOLERANCE * sums.copies.sum()
         return Search(self.weights + step, self.weights, self.penalty, objective, finished)

@@ -54,8 +54,8 @@ def score_then_learn(
 ) -> tuple[DataFrame, DataFrame]:
     """The examples with their predictions, and the belief after learning from them.
 
-    ``examples`` have a ``day`` and are read twice. Each is scored by what the belief and the earlier
-    days taught, never by its own label. However many days there are, one pass sums their
+    ``examples`` have a ``day`` and should be stored. Each is scored by what the belief and the
+    earlier days taught, never by its own label. However many days there are, one pass sums their
     derivatives at the belief's weights, and only those sums are then worked through in order.
     """
     margin = newton.margin(numeric).alias("margin")
@@ -80,11 +80,11 @@ def _with_new_destinations(
     """A new destination starts with nothing known, at the mean of the well-known weights."""
     width = len(numeric) + 1
     firmness = F.element_at("curvature", -1) + _LEAST_CURVATURE
-    typical = F.array([F.sum(F.col("weights")[i] * firmness) / F.sum(firmness) for i in range(width)])
+    typical = [F.sum(F.col("weights")[i] * firmness) / F.sum(firmness) for i in range(width)]
     new = (
         examples.select("dest")
         .subtract(belief.select("dest"))
-        .withColumn("weights", belief.agg(typical).scalar())
+        .withColumn("weights", belief.agg(F.array(typical)).scalar())
         .withColumn("curvature", F.array_repeat(F.lit(0.0), width * (width + 1) // 2))
     )
     return belief.unionByName(new, allowMissingColumns=True)

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from offblock.concurrency import concurrently
 from offblock.functions.scores import log_loss
 from offblock.models import evaluation, scenarios
 from offblock.models.evaluation import count_flights, mean_over_flights
@@ -142,15 +143,16 @@ def cross_validate(
 
     margin, label = F.col("margin"), F.col("label")
     bounded = F.when(F.abs(margin) > _SURE_MARGIN, F.sign(margin) * _SURE_MARGIN).otherwise(margin)
+    right = (F.col("prediction") == label).cast("int")
     figures = {
         "train_log_loss": mean_over_flights(F.col("loss"), ~held_out),
         "validation_log_loss": mean_over_flights(F.col("loss"), held_out),
-        "validation_accuracy": mean_over_flights(F.col("right").cast("int"), held_out),
+        "validation_accuracy": mean_over_flights(right, held_out),
     }
     # This window sees one row per candidate.
     ranking = Window.orderBy(F.asc_nulls_last("validation_log_loss"), F.desc("reg_param"))
     return (
-        scored.withColumns({"loss": log_loss(bounded, label), "right": F.col("prediction") == label})
+        scored.withColumn("loss", log_loss(bounded, label))
         .groupBy(keys)
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .groupBy("reg_param")
@@ -188,10 +190,10 @@ def compare_classifiers(flights: DataFrame) -> DataFrame:
     """The base rate, the logistic model and a random forest on the same held-out flights."""
     training = TrainingSet.of(split_examples(flights))
     held_out = training.held_out()
-    predictions = {
-        "logistic": train_delay_model(training).predict(held_out),
-        "trees": train_forest(training).predict(held_out),
-    }
+    logistic, trees = concurrently(
+        flights.sparkSession, lambda train: train(training), (train_delay_model, train_forest)
+    )
+    predictions = {"logistic": logistic.predict(held_out), "trees": trees.predict(held_out)}
     base_rate = training.train_delayed / training.train_rows
     predictions["base_rate"] = held_out.withColumns(
         {"probability": F.lit(base_rate), "prediction": F.lit(int(base_rate > 0.5))}

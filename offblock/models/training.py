@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import PredictionModel, Predictor
 from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vector
 from pyspark.ml.regression import LinearRegression
@@ -62,22 +64,32 @@ class TrainingSet:
         """The examples that no fit sees."""
         return self.examples.where(F.col("split_name") == TEST)
 
-    def vectors(self) -> DataFrame:
-        """The training examples with their ``features``."""
+    def for_fitting(self) -> DataFrame:
+        """The training examples, of which there must be some."""
         if not self.train_rows:
             raise ValueError("Cannot train a delay model: the training set is empty")
-        return self.space.assemble(self.examples.where(F.col("split_name") == TRAIN))
+        return self.examples.where(F.col("split_name") == TRAIN)
 
-    def two_class_vectors(self) -> DataFrame:
-        """``vectors``, if there are both delayed and punctual flights to tell apart."""
-        vectors = self.vectors()
+    def for_classifier(self) -> DataFrame:
+        """The training examples, which must hold both delayed and punctual flights."""
+        examples = self.for_fitting()
         if self.train_delayed in (0, self.train_rows):
             label = "delayed" if self.train_delayed else "punctual"
             raise ValueError(
                 "Cannot train a delay model: the training set has only one label "
                 f"(all {self.train_rows} flights are {label})"
             )
-        return vectors
+        return examples
+
+
+def _fit(estimator: Predictor, vectors: DataFrame) -> PredictionModel:
+    """Fit with each example weighing its copies.
+
+    A solver reads its input more than once. From a checkpoint the vectors are assembled only once,
+    and its many small jobs do not each carry the plan that made them.
+    """
+    stored = checkpoint(vectors.select("features", estimator.getLabelCol(), "copies"))
+    return estimator.setWeightCol("copies").fit(stored)
 
 
 def _without_intercept(space: FeatureSpace, coefficients: Vector, intercept: float) -> LinearModel:
@@ -95,20 +107,25 @@ def _without_intercept(space: FeatureSpace, coefficients: Vector, intercept: flo
 
 def train_delay_model(training: TrainingSet, reg_param: float = 0.0) -> LinearModel:
     """Logistic regression for leaving late, optionally with an L2 penalty."""
-    fitted = LogisticRegression(
-        family="binomial", weightCol="copies", regParam=reg_param, maxIter=MAX_ITERATIONS
-    ).fit(training.two_class_vectors())
+    solver = LogisticRegression(family="binomial", regParam=reg_param, maxIter=MAX_ITERATIONS)
+    fitted = _fit(solver, training.space.assemble(training.for_classifier()))
     return _without_intercept(training.space, fitted.coefficients, fitted.intercept)
 
 
 def train_minutes_model(training: TrainingSet) -> LinearModel:
     """Least-squares regression whose margin is the expected delay in minutes."""
-    fitted = LinearRegression(
-        labelCol="dep_delay", weightCol="copies", maxIter=MAX_ITERATIONS, tol=1e-10
-    ).fit(training.vectors())
+    solver = LinearRegression(labelCol="dep_delay", maxIter=MAX_ITERATIONS, tol=1e-10)
+    fitted = _fit(solver, training.space.assemble(training.for_fitting()))
     return _without_intercept(training.space, fitted.coefficients, fitted.intercept)
 
 
+def _tree_vectors(space: FeatureSpace, rows: DataFrame) -> DataFrame:
+    """Trees need no indicators: they split the codes of a categorical feature into any two sets."""
+    indexes = [f"{category}_index" for category, codes in space.codes.items() if len(codes) > 1]
+    assembler = VectorAssembler(inputCols=[*space.numeric, *indexes], outputCol="features")
+    return assembler.transform(space.with_indexes(rows))
+
+
 @dataclass(frozen=True)
 class ForestModel:
     """A random forest over the same features as the logistic model."""
@@ -119,7 +136,7 @@ class ForestModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of delay and the ``prediction``, for rows with known codes."""
         probability = vector_to_array(F.col("probability"))[1]
-        return self.forest.transform(self.space.assemble(rows)).select(
+        return self.forest.transform(_tree_vectors(self.space, rows)).select(
             *rows.columns,
             probability.alias("probability"),
             (probability > 0.5).cast("int").alias("prediction"),
@@ -129,17 +146,13 @@ class ForestModel:
 def train_forest(
     training: TrainingSet, num_trees: int = 20, max_depth: int = 6, seed: int = DEFAULT_SEED
 ) -> ForestModel:
-    """A random forest for leaving late.
-
-    Each split chooses among half the features. Most are indicators, so the usual square root
-    would seldom offer it the hour.
-    """
+    """A random forest for leaving late, whose leaves each hold at least 0.5% of the flights."""
     forest = RandomForestClassifier(
-        weightCol="copies",
         numTrees=num_trees,
         maxDepth=max_depth,
-        featureSubsetStrategy="0.5",
+        maxBins=max(32, *map(len, training.space.codes.values())),
         minWeightFractionPerNode=0.005,
         seed=seed,
-    ).fit(training.two_class_vectors())
-    return ForestModel(training.space, forest)
+    )
+    vectors = _tree_vectors(training.space, training.for_classifier())
+    return ForestModel(training.space, _fit(forest, vectors))

@@ -57,7 +57,8 @@ def airport_delay_scores(airport_stats: DataFrame, by: Sequence[str] = ()) -> Da
 
 def route_delay_scores(routes: DataFrame) -> DataFrame:
     """Add ``score`` and ``color_bucket``, null if all routes have the same mean delay."""
-    return with_peers(routes, ("avg_delay",)).withColumns(_severity(ROUTE_COLOR_STEPS)).drop("peers")
+    compared = with_peers(routes, ("avg_delay",))
+    return compared.withColumns(_severity(ROUTE_COLOR_STEPS)).drop("peers")
 
 
 def _is_busy(min_flights: Column | int, exclude: Sequence[str]) -> Column:

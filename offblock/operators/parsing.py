@@ -64,13 +64,17 @@ def _typed_field(name: str) -> Column:
 def parse_flights(lines: DataFrame) -> DataFrame:
     """Add the typed flight fields to every line; an invalid line has a null among them.
 
-    One pattern checks the whole line, which is much cheaper than a pattern or a failing cast
-    per field.
+    One pattern checks the whole line, which is much cheaper than a pattern or a failing cast per
+    field. Both the split and the casts are fenced off from later filters. Copied into those, they
+    would make the generated code too long for the JVM to compile, and three times slower.
     """
     well_written = F.col("line_text").rlike(_line_pattern())
-    return lines.select(
-        "*", text.once(F.when(well_written, _leading_fields())).alias("fields")
-    ).select(*lines.columns, *(_typed_field(name).alias(name) for name in FLIGHT_FIELDS))
+    flight = F.struct([_typed_field(name).alias(name) for name in FLIGHT_FIELDS])
+    return (
+        lines.select("*", text.once(F.when(well_written, _leading_fields())).alias("fields"))
+        .select(*lines.columns, text.once(flight).alias("flight"))
+        .select(*lines.columns, "flight.*")
+    )
 
 
 def ingest_flights(

@@ -22,19 +22,28 @@ def knock_on_delays(flights: DataFrame, max_legs: int = MAX_LEGS_PER_WINDOW) ->
     Takes complete flights. Those without a known aircraft are left out, and copies count once.
 
     A real aircraft's day fits any task, but a placeholder tail number can stand on a large part
-    of the archive. Days of tail numbers with over ``max_legs`` records are therefore traced in
-    stretches of at most that many legs, which are then stitched together to the same result.
+    of the archive. A day with over ``max_legs`` records is therefore traced in stretches of at most
+    that many legs, which are then stitched together to the same result.
     """
     flown = flights.where(F.col("tail_num") != "")
-    records = flown.groupBy("tail_num").count()
-    crowded = JoinSide.of(records.where(F.col("count") > max_legs), ["tail_num"])
-    if crowded.is_empty:
+    crowded = _crowded_days(flown, max_legs)
+    if crowded is None:
         return _trace_whole_days(flown)
-    return _trace_whole_days(flown.join(crowded.for_join(), "tail_num", "anti")).unionByName(
-        _trace_in_stretches(flown.join(crowded.for_join(), "tail_num", "semi"), max_legs)
+    return _trace_whole_days(flown.join(crowded, list(_DAY), "anti")).unionByName(
+        _trace_in_stretches(flown.join(crowded, list(_DAY), "semi"), max_legs)
     )
 
 
+def _crowded_days(flown: DataFrame, max_legs: int) -> DataFrame | None:
+    """The days with too many records, if any. A count per aircraft rules most out cheaply."""
+    for keys in (["tail_num"], list(_DAY)):
+        crowded = JoinSide.of(flown.groupBy(keys).count().where(F.col("count") > max_legs), keys)
+        if crowded.is_empty:
+            return None
+        flown = flown.join(crowded.for_join(), keys, "semi")
+    return crowded.for_join()
+
+
 def _distinct_legs(flown: DataFrame) -> DataFrame:
     return flown.groupBy(*ARCHIVE_FIELDS).agg(F.min("flight_id").alias("flight_id"))
 

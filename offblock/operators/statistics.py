@@ -86,23 +86,21 @@ def monday_morning_effect(flights: DataFrame) -> DataFrame:
 
 
 def correlations(flights: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient for every two of the variables; null where one is constant."""
-    pairs = list(combinations(variables, 2))
-    moments = flights.agg(
-        F.count("*").alias("num_flights"),
-        *(spread(name)["deviation"].alias(name) for name in variables),
-        *(F.covar_pop(a, b).alias(f"{a}_by_{b}") for a, b in pairs),
-    )
-    cells = [
-        cell
-        for a, b in pairs
-        for cell in (
-            F.lit(a),
-            F.lit(b),
-            "num_flights",
-            F.try_divide(F.try_divide(f"{a}_by_{b}", a), b),
-        )
-    ]
-    return moments.select(F.stack(F.lit(len(pairs)), *cells)).toDF(
-        "variable_a", "variable_b", "num_flights", "correlation"
+    """Pearson's coefficient for every two of the variables; null where one is constant.
+
+    All coefficients share one set of plain sums; a ``corr`` for each would be too wide for Spark to
+    compile. Values are measured from those of an arbitrary flight, which keeps the sums small and
+    leaves a constant variable exactly zero.
+    """
+    anchor = flights.select(*variables).first() or dict.fromkeys(variables, 0)
+    shifted = flights.withColumns({name: F.col(name) - float(anchor[name]) for name in variables})
+
+    def co_moment(a: str, b: str) -> str:
+        return f"(sum({a} * {b}) - sum({a}) * avg({b}))"
+
+    coefficients = ", ".join(
+        f"struct('{a}' AS variable_a, '{b}' AS variable_b, count(*) AS num_flights, try_divide("
+        f"{co_moment(a, b)}, sqrt({co_moment(a, a)} * {co_moment(b, b)})) AS correlation)"
+        for a, b in combinations(variables, 2)
     )
+    return shifted.selectExpr(f"array({coefficients}) AS pairs").select(F.inline("pairs"))

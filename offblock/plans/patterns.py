@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offblock.operators import rotations, sketches, statistics, trends
+from offblock.operators import operations, rotations, sketches, statistics, trends
 from offblock.plans.inputs import archived_flights
+from offblock.sources.tables import read_table
 from offblock.stores.folders import publish
 from offblock.workspace import new_folder
 
@@ -52,6 +53,21 @@ def aircraft_knock_on_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotations.knock_on_delays(archived_flights(spark, data_dir))
 
 
+def delay_cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw files, the minutes that each airport's flights lose to each reported cause."""
+    return operations.delay_causes(read_table(spark, data_dir, "flight_lines"))
+
+
+def arrival_delay_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw files, how much of a late departure each route makes up before arrival."""
+    return operations.delay_recovery(read_table(spark, data_dir, "flight_lines"))
+
+
+def carrier_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw files, each carrier's cancelled and diverted flights, which delay figures omit."""
+    return operations.cancellations(read_table(spark, data_dir, "flight_lines"))
+
+
 def approx_route_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's median and tail delay, within 0.2% of its flights in rank."""
     return sketches.route_quantiles(archived_flights(spark, data_dir))

@@ -1,7 +1,7 @@
 WITH scored AS (
     SELECT timezone('UTC', departed_at)::DATE AS report_date, dep_delay > 15 AS delayed,
-           left(printf('%04d', crs_dep_time), 2)::INT / 4 + distance / 1024 - 5 - dest_index / 16 > 0
-               AS predicted
+           left(printf('%04d', crs_dep_time), 2)::INT / 4 + distance / 1024 - 5
+               - dest_index / 16 > 0 AS predicted
     FROM (SELECT DISTINCT * FROM departure_reports
           WHERE origin = 'JFK' AND COLUMNS(* EXCLUDE (carrier)) IS NOT NULL)
     LEFT JOIN {{destination_index}} USING (dest)

@@ -4,7 +4,7 @@ WITH split AS (
            line_text = arg_min(line_text, line_id) OVER (PARTITION BY file_name) AS is_header
     FROM flight_lines
 ), trimmed AS (
-    SELECT *, [regexp_replace(x, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') FOR x IN f[1:19]] AS t FROM split
+    SELECT *, [regexp_replace(x, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') FOR x IN f] AS t FROM split
 ), numbers AS (
     SELECT *,
            [CASE WHEN regexp_full_match(x, '[+-]?[0-9]+') THEN TRY_CAST(x AS BIGINT) END
@@ -17,7 +17,7 @@ WITH split AS (
             FOR x IN t] AS cut
     FROM trimmed
 ), typed AS (
-    SELECT line_id, file_name, line_text, is_header, f, t,
+    SELECT line_id, file_name, line_text, is_header, f, t, cut,
            whole[1] AS flight_year, whole[2] AS flight_month, whole[3] AS day_of_month,
            whole[4] AS day_of_week, cut[5] AS dep_time, whole[6] AS crs_dep_time,
            cut[7] AS arr_time, whole[8] AS crs_arr_time, f[9] AS carrier, cut[16] AS dep_delay,

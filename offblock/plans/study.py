@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offblock.operators.cleaning import DEFAULT_AIRPORT
 from offblock.sources.tables import read_table
-from offblock.study import PunctualityStudy
+from offblock.study import run_study
 from offblock.workspace import new_folder
 
 
 def run_punctuality_study(
     spark: SparkSession, data_dir: str, airport: str = DEFAULT_AIRPORT, folder: str | None = None
 ) -> DataFrame:
-    """From raw files to maps, reports, a model and its answers in ``folder``; resumes if stopped."""
-    return PunctualityStudy(
+    """From raw files to maps, reports, a model and its answers in ``folder``, resumably."""
+    return run_study(
         read_table(spark, data_dir, "flight_lines"),
         read_table(spark, data_dir, "airport_lines"),
         read_table(spark, data_dir, "scenarios"),
         folder or new_folder(spark, "study"),
         airport,
-    ).run()
+    )

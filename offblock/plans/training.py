@@ -56,6 +56,14 @@ def holdout_predictions(
     )
 
 
+def delay_model_calibration(
+    spark: SparkSession, data_dir: str, airport: str = DEFAULT_AIRPORT, bins: int = 10
+) -> DataFrame:
+    """Whether held-out flights leave late as often as the model's probabilities promise."""
+    training = TrainingSet.of(studies.split_examples(archived_flights(spark, data_dir, airport)))
+    return evaluation.calibration(train_delay_model(training).predict(training.held_out()), bins)
+
+
 def delay_minutes_regression(
     spark: SparkSession, data_dir: str, airport: str = DEFAULT_AIRPORT
 ) -> DataFrame:

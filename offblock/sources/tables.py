@@ -30,10 +30,16 @@ def stream_table(
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A table of given values, such as model weights or hand-written what-if questions.
+    """A table of given values, such as a model's weights.
 
     Passing them as Arrow makes them part of the plan, so no Python worker is needed to read them.
     """
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def scenario_rows(spark: SparkSession, questions: Sequence[Sequence]) -> DataFrame:
+    """Hand-written what-if questions, each as origin, destination, month, weekday and hour."""
+    numbered = [(number, *question) for number, question in enumerate(questions, start=1)]
+    return literal_table(spark, numbered, TABLES["scenarios"])

@@ -81,7 +81,7 @@ class UpsertTable:
         return self._changes.has(batch) or self._snapshots.has(batch)
 
     def append(self, frame: DataFrame, batch: int) -> None:
-        """Insert or replace rows. A key may occur once in ``frame``, and batch numbers must rise."""
+        """Insert or replace rows. A key may occur once in ``frame``; batch numbers must rise."""
         snapshot, changes = self._live_batches()
         if len(changes) + 1 < self._snapshot_every:
             self._changes.append(frame, batch)

@@ -94,7 +94,10 @@ class MonthlyFlights(_FileTable):
         new_files = JoinSide.of(self._not_loaded(lines))
         if new_files.is_empty:
             return None
-        new_lines = lines.join(new_files.for_join(), "file_name", "semi")
+        # Unlike the join, a range of names lets the Parquet reader skip the older files' lines.
+        first, last = new_files.rows.agg(F.min("file_name"), F.max("file_name")).first()
+        candidates = lines.where(F.col("file_name").between(first, last))
+        new_lines = candidates.join(new_files.for_join(), "file_name", "semi")
         flights = ingest_flights(new_lines, keep=("file_name", "line_id"))
         # Rebalancing gathers a month's stray flights into few files, yet splits a large month.
         return self._commit(flights.hint("rebalance", *_MONTH), new_files.rows, _MONTH)

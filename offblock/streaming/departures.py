@@ -44,7 +44,7 @@ def distinct_reports(reports: DataFrame, *required: str) -> DataFrame:
 
 
 class AirportScores(StreamJob):
-    """Keeps the airport map current. One new report moves every score, so each batch is a version."""
+    """Keeps the airport map current. One report moves every score, so each batch is a version."""
 
     def __init__(self, spark: SparkSession, folder: str, airports: DataFrame) -> None:
         super().__init__(spark, folder)

@@ -12,7 +12,7 @@ from offblock.stores.folders import exists
 
 
 class StreamJob(ABC):
-    """A job whose tables and checkpoints lie under one folder. Given the same folder, it resumes."""
+    """A job whose tables and checkpoints lie under one folder, from which it resumes."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark

@@ -27,10 +27,9 @@ _DAILY_COUNTS = "report_date date, num_unseen bigint, tp bigint, tn bigint, fp b
 
 def report_examples(reports: DataFrame, airport: str) -> DataFrame:
     """One airport's complete reports, each once, as labelled examples with all model features."""
-    complete = distinct_reports(
-        from_origin(reports, airport), "departed_at", "dest", "crs_dep_time", "dep_delay", "distance"
-    )
-    scheduled = clock.scheduled_local_date(*map(F.col, ("departed_at", "dep_delay", "crs_dep_time")))
+    timing = ("departed_at", "dep_delay", "crs_dep_time")
+    complete = distinct_reports(from_origin(reports, airport), *timing, "dest", "distance")
+    scheduled = clock.scheduled_local_date(*map(F.col, timing))
     date = F.col("flight_date")
     return labeled_examples(
         complete.withColumn("flight_date", scheduled).withColumns(

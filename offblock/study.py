@@ -2,11 +2,12 @@
 
 import logging
 from collections.abc import Callable
-from functools import cached_property, reduce
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offblock.concurrency import concurrently
 from offblock.models.linear import LinearModel
 from offblock.models.studies import AirportStudy, split_examples
 from offblock.models.training import TrainingSet, train_delay_model
@@ -18,92 +19,88 @@ from offblock.stores.folders import exists, publish
 _log = logging.getLogger(__name__)
 
 
-class PunctualityStudy:
-    """Writes nine results, each to the subfolder of ``folder`` that is named after its job.
+def run_study(
+    flight_lines: DataFrame,
+    airport_lines: DataFrame,
+    scenarios: DataFrame,
+    folder: str,
+    airport: str = DEFAULT_AIRPORT,
+) -> DataFrame:
+    """Write nine results under ``folder``, each named after its job, and list their sizes.
 
     A result's folder appears only when it is complete, so running again keeps the finished results
-    and makes the rest. Raw lines are parsed once; later steps read the stored flights. The trained
-    model is stored as well, so that its evaluation and its answers always describe the same one.
+    and makes the rest. Raw lines are parsed once; later steps read the stored flights.
     """
-
-    def __init__(
-        self,
-        flight_lines: DataFrame,
-        airport_lines: DataFrame,
-        scenarios: DataFrame,
-        folder: str,
-        airport: str = DEFAULT_AIRPORT,
-    ) -> None:
-        self._spark = flight_lines.sparkSession
-        self._flight_lines = flight_lines
-        self._airport_lines = airport_lines
-        self._scenarios = scenarios
-        self._folder = folder.rstrip("/")
-        self._airport = airport
-        self._results: dict[str, DataFrame] = {}
-
-    def run(self) -> DataFrame:
-        """Make the missing results, and list all nine with their rows and columns as stored."""
-        self._claim_folder()
-        for name, build in self._steps().items():
-            self._results[name] = self._stored(name, build)
-        shapes = (
-            summaries.table_shape(result).select(F.lit(name).alias("output_name"), "*")
-            for name, result in self._results.items()
-        )
-        return reduce(DataFrame.unionByName, shapes)
-
-    def _steps(self) -> dict[str, Callable[[], DataFrame]]:
-        """How each result is made, in an order in which each finds those that it needs."""
-        return {
-            "profile_flight_files": lambda: records.profile_fields(self._flight_lines),
-            "ingest_flight_files": lambda: parsing.ingest_flights(self._flight_lines),
-            "load_airport_file": lambda: parsing.parse_airports(self._airport_lines),
-            "airport_delay_map": lambda: maps.airport_map(self._flights, self._airports),
-            "route_delay_map": lambda: maps.route_map(self._flights, self._airports),
-            "carrier_month_report": lambda: summaries.carrier_month_pivot(
-                summaries.carrier_month_delay(self._departures)
-            ),
-            "weekday_hour_heatmap": lambda: summaries.weekday_hour_pivot(
-                summaries.weekday_hour_delay(self._departures)
-            ),
-            "train_and_evaluate_delay_model": lambda: self._trained.evaluate(),
-            "what_if_predictions": lambda: self._trained.answer(
-                self._scenarios, self._results["train_and_evaluate_delay_model"].first().accuracy
-            ),
-        }
-
-    @property
-    def _flights(self) -> DataFrame:
-        return self._results["ingest_flight_files"]
-
-    @property
-    def _airports(self) -> DataFrame:
-        return self._results["load_airport_file"]
-
-    @property
-    def _departures(self) -> DataFrame:
-        return from_origin(self._flights, self._airport)
-
-    @cached_property
-    def _trained(self) -> AirportStudy:
-        training = TrainingSet.of(split_examples(self._departures, "line_id"))
-        path = f"{self._folder}/model"
-        if not exists(self._spark, path):
-            train_delay_model(training).save(self._spark, path)
-        return AirportStudy(self._airport, training, LinearModel.load(self._spark, path))
-
-    def _claim_folder(self) -> None:
-        """Refuse to mix this airport's results with those of another."""
-        settings = literal_table(self._spark, [(self._airport,)], "airport string")
-        earlier = self._stored("settings", lambda: settings).first().airport
-        if earlier != self._airport:
-            raise ValueError(f"{self._folder} holds a study of {earlier}, not of {self._airport}")
-
-    def _stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        path = f"{self._folder}/{name}"
-        if exists(self._spark, path):
+    spark = flight_lines.sparkSession
+    _claim(spark, folder, airport)
+    results = _make_missing(
+        spark,
+        folder,
+        profile_flight_files=lambda: records.profile_fields(flight_lines),
+        ingest_flight_files=lambda: parsing.ingest_flights(flight_lines),
+        load_airport_file=lambda: parsing.parse_airports(airport_lines),
+    )
+    flights, airports = results["ingest_flight_files"], results["load_airport_file"]
+    departures = from_origin(flights, airport)
+    by_month = summaries.carrier_month_delay(departures)
+    by_hour = summaries.weekday_hour_delay(departures)
+    trained = cache(lambda: _trained(departures, airport, f"{folder}/model"))
+    results |= _make_missing(
+        spark,
+        folder,
+        airport_delay_map=lambda: maps.airport_map(flights, airports),
+        route_delay_map=lambda: maps.route_map(flights, airports),
+        carrier_month_report=lambda: summaries.carrier_month_pivot(by_month),
+        weekday_hour_heatmap=lambda: summaries.weekday_hour_pivot(by_hour),
+        train_and_evaluate_delay_model=lambda: trained().evaluate(),
+    )
+    accuracy = results["train_and_evaluate_delay_model"].first().accuracy
+    results |= _make_missing(
+        spark, folder, what_if_predictions=lambda: trained().answer(scenarios, accuracy)
+    )
+    sizes = (
+        summaries.table_shape(result).select(F.lit(name).alias("output_name"), "*")
+        for name, result in results.items()
+    )
+    return reduce(DataFrame.unionByName, sizes)
+
+
+def ask_study(folder: str, scenarios: DataFrame) -> DataFrame:
+    """Answer further what-if questions with the model of the finished study in ``folder``."""
+    spark = scenarios.sparkSession
+    report = spark.read.parquet(f"{folder}/train_and_evaluate_delay_model").first()
+    departures = from_origin(spark.read.parquet(f"{folder}/ingest_flight_files"), report.origin)
+    return _trained(departures, report.origin, f"{folder}/model").answer(scenarios, report.accuracy)
+
+
+def _make_missing(
+    spark: SparkSession, folder: str, **builders: Callable[[], DataFrame]
+) -> dict[str, DataFrame]:
+    """The named results as stored. Those not stored yet are made side by side."""
+
+    def stored(name: str) -> DataFrame:
+        path = f"{folder}/{name}"
+        if exists(spark, path):
             _log.info("Keeping %s", path)
-            return self._spark.read.parquet(path)
+            return spark.read.parquet(path)
         _log.info("Writing %s", path)
-        return publish(build(), path)
+        return publish(builders[name](), path)
+
+    return dict(zip(builders, concurrently(spark, stored, list(builders)), strict=True))
+
+
+def _claim(spark: SparkSession, folder: str, airport: str) -> None:
+    """Record the folder's airport, and refuse to mix its results with those of another."""
+    settings = literal_table(spark, [(airport,)], "airport string")
+    (claimed,) = _make_missing(spark, folder, settings=lambda: settings)["settings"].first()
+    if claimed != airport:
+        raise ValueError(f"{folder} holds a study of {claimed}, not of {airport}")
+
+
+def _trained(departures: DataFrame, airport: str, path: str) -> AirportStudy:
+    """The model is stored too, so that a resumed study answers with the one that it evaluated."""
+    spark = departures.sparkSession
+    training = TrainingSet.of(split_examples(departures, "line_id"))
+    if not exists(spark, path):
+        train_delay_model(training).save(spark, path)
+    return AirportStudy(airport, training, LinearModel.load(spark, path))

@@ -61,9 +61,9 @@ def lines(spark: SparkSession, *texts: str, file_name: str = "a.csv") -> DataFra
     return table(spark, "flight_lines", [{"file_name": file_name, "line_text": t} for t in texts])
 
 
-def line(**changes: object) -> str:
+def line(other_fields: Sequence[str] = "0" * 29, **changes: object) -> str:
     """The usual flight, with changes, as a line of a flight file."""
-    fields = ["0"] * 29
+    fields = list(other_fields)
     for name, position in FIELD_POSITIONS.items():
         value = (USUAL_FLIGHT | changes)[name]
         fields[position] = "NA" if value is None else str(value)
@@ -71,7 +71,7 @@ def line(**changes: object) -> str:
 
 
 def report(minutes: float = 0, late_by: float = 1, **changes: object) -> dict:
-    """A report of a delayed departure ``minutes`` after noon, received ``late_by`` minutes later."""
+    """A delayed departure ``minutes`` after noon, reported ``late_by`` minutes later."""
     departed_at = NOON + timedelta(minutes=minutes)
     times = {"departed_at": departed_at, "received_at": departed_at + timedelta(minutes=late_by)}
     return USUAL_FLIGHT | {"dep_delay": 20} | times | changes
@@ -151,7 +151,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         )
 
     def flight_line() -> str:
-        text = line(**flight())
+        text = line(rng.choices([*"0011ABCD", "", "NA", "-4", "15", "40.5"], k=29), **flight())
         corrupt = line(**flight() | {rng.choice(list(FIELD_POSITIONS)): rng.choice(ODD_NUMBERS)})
         cut = ",".join(text.split(",")[: rng.choice((1, 18, 19))])
         odd = ("", "Year,Month", "year,month", cut, text.replace(",", ";"), f"{text},{'谷' * 9000},")

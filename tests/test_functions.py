@@ -18,7 +18,8 @@ few_batches = settings(max_examples=8, deadline=None, database=None, derandomize
 
 def evaluate(spark, function, schema, rows):
     """The function's value for each row of arguments."""
-    table = literal_table(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
+    arguments = [row if isinstance(row, tuple) else (row,) for row in rows]
+    table = literal_table(spark, arguments, schema)
     return [value for (value,) in table.select(function(*map(F.col, table.columns))).collect()]
 
 

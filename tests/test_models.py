@@ -64,7 +64,8 @@ def test_vectors_arrays_and_weights_share_one_layout(spark, odd_data):
     space = FeatureSpace.fit(examples, categories=("dest", "origin"))
     model = LinearModel.given(space, range(1, space.size + 1))
     dense = space.assemble(examples).select("flight_id", vector_to_array("features").alias("dense"))
-    for row in model.with_margin(space.with_sparse_arrays(examples)).join(dense, "flight_id").collect():
+    sparse = model.with_margin(space.with_sparse_arrays(examples))
+    for row in sparse.join(dense, "flight_id").collect():
         assert row.feature_slots == np.flatnonzero(row.dense).tolist()
         assert row.feature_values == [value for value in row.dense if value]
         assert row.margin == np.dot(row.dense, model.weights)
@@ -125,6 +126,16 @@ def test_holdout_predictions_fit_the_training_rows(spark, data_dir):
     assert loss == pytest.approx(brute_force.least_log_loss(train), abs=0.002)
 
 
+@BOTH_INPUTS
+def test_calibration_bins_the_held_out_predictions(spark, data_dir):
+    test = training.holdout_predictions(spark, data_dir).where("split_name = 'test'").toPandas()
+    expected = test.groupby((test.probability * 4 // 1).clip(upper=3) / 4).agg(
+        flights=("label", "size"), promised=("probability", "mean"), observed=("label", "mean")
+    )
+    bins = sorted(training.delay_model_calibration(spark, data_dir, bins=4).collect())
+    assert np.array(bins) == pytest.approx(expected.reset_index().to_numpy(), abs=1e-4)
+
+
 def test_labels_of_test_rows_have_no_effect_on_the_fit(spark, small_data):
     examples = studies.split_examples(archived_flights(spark, small_data, "JFK"))
     label = F.col("label")
@@ -235,8 +246,8 @@ def test_every_origin_gets_its_own_best_model(spark, data_dir):
             assert line[-3:] == (None, None, None)
 
 
-@pytest.mark.parametrize("max_examples_per_task", [0, 300, 10_000])
-def test_grouped_fits_are_optimal_in_one_task_or_in_passes(spark, small_data, max_examples_per_task):
+@pytest.mark.parametrize("limit", [0, 300, 10_000])
+def test_grouped_fits_are_optimal_in_one_task_or_in_passes(spark, small_data, limit):
     rows = brute_force.read(small_data)
     origins = rows.origin.value_counts().index[[0, 1, 8]].tolist()
     examples = (
@@ -245,7 +256,7 @@ def test_grouped_fits_are_optimal_in_one_task_or_in_passes(spark, small_data, ma
         .withColumn("reg_param", F.explode(F.lit([0.01, 1.0])))
     )
     keys = ["origin", "reg_param"]
-    models = GroupedModels.fit(examples, keys, max_examples_per_task=max_examples_per_task)
+    models = GroupedModels.fit(examples, keys, max_examples_per_task=limit)
     fits = models.predict(examples).toPandas().groupby(keys)
     assert fits.ngroups == 6
     for (_, reg_param), own in fits:

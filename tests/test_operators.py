@@ -102,7 +102,7 @@ def test_a_punctual_leg_ends_a_run_of_delays(spark, max_legs):
     )
 
 
-@pytest.mark.parametrize("max_legs", [3, 400])
+@pytest.mark.parametrize("max_legs", [3, 15, 400])
 def test_crowded_tail_numbers_give_the_same_result_in_stretches(spark, odd_data, max_legs):
     traced = rotations.knock_on_delays(archived_flights(spark, odd_data), max_legs)
     assert_matches_sql(traced, load_sql("aircraft_knock_on_delay"), odd_data)
@@ -167,7 +167,7 @@ def test_quantile_estimates_keep_their_rank_error(spark, request, data):
 def test_aircraft_estimates_are_close_per_month_and_overall(spark, request, data):
     data_dir = request.getfixturevalue(data)
     delayed = brute_force.read(data_dir).query("label == 1")
-    exact = {key: group for key, group in delayed.groupby(["origin", "flight_year", "flight_month"])}
+    exact = dict(iter(delayed.groupby(["origin", "flight_year", "flight_month"])))
     exact |= {(origin, None, None): group for origin, group in delayed.groupby("origin")}
     estimates = patterns.approx_distinct_aircraft(spark, data_dir).collect()
     assert len(estimates) == len(exact)

@@ -81,8 +81,9 @@ def test_choosing_an_origin_equals_filtering_afterwards(spark, odd_data):
 
 
 def test_a_header_is_dropped_from_its_own_file_only(spark):
-    rows = [("a", "x"), ("a", "y"), ("a", "x"), ("b", "y"), ("b", "x")]
-    lines = samples.table(spark, "flight_lines", [{"file_name": f, "line_text": t} for f, t in rows])
+    texts = [("a", "x"), ("a", "y"), ("a", "x"), ("b", "y"), ("b", "x")]
+    rows = [{"file_name": name, "line_text": text} for name, text in texts]
+    lines = samples.table(spark, "flight_lines", rows)
     assert_rows(records.drop_header(lines), [(2, "a", "y"), (5, "b", "x")])
 
 

@@ -45,7 +45,8 @@ def test_order_batches_and_restarts_do_not_matter(spark, tmp_path, name, streame
     random.Random(1).shuffle(rows)
     write_tables(data, **tables)
     for batch in range(3):
-        result = getattr(live, name)(spark, write_tables(data, **{streamed: rows[batch::3]}), str(folder))
+        write_tables(data, **{streamed: rows[batch::3]})
+        result = getattr(live, name)(spark, str(data), str(folder))
         assert_matches_sql(result, load_sql(name), str(data))
         if batch == 1:
             forget_that_batch_finished(folder, batch)
@@ -137,7 +138,8 @@ def test_the_model_follows_a_change_but_only_after_predicting(spark, tmp_path, d
     for first in range(0, len(days), days_per_run):
         write_tables(tmp_path, departure_reports=sum(days[first : first + days_per_run], []))
         predictions = live.stream_model_retraining(spark, data, folder).toPandas()
-    accuracy = (predictions.label == predictions.prediction).groupby(predictions.received_date).mean()
+    right = predictions.label == predictions.prediction
+    accuracy = right.groupby(predictions.received_date).mean()
     assert accuracy.iloc[0] < 0.3 and accuracy.iloc[-3:].min() > 0.7
 
     model = ModelRetraining(spark, folder, archived_flights(spark, data), "JFK").current_model()

@@ -1,6 +1,7 @@
 """The whole study and the command line."""
 
 import bz2
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -52,6 +53,12 @@ def test_the_command_line_studies_text_files(spark, small_data, tmp_path, capsys
     stored = spark.read.parquet(str(output / "airport_delay_map")).drop("airport_line_id")
     assert_rows(stored, spark_rows(expected))
 
+    when = ["--month=2", "--weekday=3", "--hour=18"]
+    cli.main(["ask", str(output), "JFK", "CLE", *when])
+    assert re.match(r"JFK to CLE, \d+ miles: .* accuracy \d+\.\d\d%", capsys.readouterr().out)
+    with pytest.raises(SystemExit, match="no route from CLE to JFK"):
+        cli.main(["ask", str(output), "CLE", "JFK", *when])
+
 
 def test_the_command_line_passes_options_and_stores_the_result(spark, small_data, tmp_path):
     output = str(tmp_path / "report")
