@@ -8,12 +8,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from offblock.folders import publish
 from offblock.operators.cleaning import DEFAULT_AIRPORT
 from offblock.plans.catalog import JOBS, TOPICS, Job, jobs_of
 from offblock.schemas import TABLES
 from offblock.sources.tables import scenario_rows
 from offblock.sources.text import scan_lines
-from offblock.stores.folders import publish
 from offblock.study import ask_study, run_study
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path in Hadoop's form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,6 +26,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def enclosing_folder_uri(spark: SparkSession, path: str) -> str:
+    """The URI, ending in a slash, of the deepest folder that holds all of a path or pattern."""
+    file_system, location = _locate(spark, path)
+    location = file_system.makeQualified(location)
+    while not (location.isRoot() or file_system.isDirectory(location)):
+        location = location.getParent()
+    _, normalized = _locate(spark, location.toString())
+    return normalized.toUri().toString().rstrip("/") + "/"
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names inside a folder; none if it does not exist."""
     file_system, location = _locate(spark, path)

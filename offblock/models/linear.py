@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offblock.folders import publish
 from offblock.functions.scores import sigmoid
 from offblock.models.features import FeatureSpace
 from offblock.sources.tables import literal_table
-from offblock.stores.folders import publish
 
 _WEIGHTS_SCHEMA = "slot int, feature_name string, weight double"
 

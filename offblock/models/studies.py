@@ -25,7 +25,8 @@ from offblock.models.features import (
 from offblock.models.grouped import GroupedModels
 from offblock.models.linear import LinearModel
 from offblock.models.training import TrainingSet, train_delay_model, train_forest
-from offblock.workspace import broadcast_if_small, checkpoint
+from offblock.operators.cleaning import from_origin
+from offblock.workspace import broadcast_if_small, checkpoint, materialize
 
 REG_PARAMS = (0.0, 0.001, 0.01, 0.1, 1.0)
 
@@ -69,7 +70,7 @@ class AirportStudy:
         """Score the complete questions about routes flown from here, quoting the ``accuracy``."""
         flown = self.training.examples.withColumn("origin", F.lit(self.airport))
         answers = scenarios.predict_scenarios(
-            questions, self.model, scenarios.route_distances(flown)
+            from_origin(questions, self.airport), self.model, scenarios.route_distances(flown)
         )
         return answers.where(F.col("answer_status") == "scored").select(
             "scenario_id",
@@ -93,7 +94,7 @@ def network_report(flights: DataFrame) -> DataFrame:
 
 def per_origin_report(flights: DataFrame) -> DataFrame:
     """A separate model for every origin whose training flights hold both labels."""
-    examples = checkpoint(
+    examples = materialize(
         merge_copies(split_examples(flights), ["origin", "dest", *NUMERIC_FEATURES, "split_name"])
     )
     in_training = F.col("split_name") == TRAIN
@@ -133,7 +134,7 @@ def cross_validate(
     marked as best, and the strongest among equals.
     """
     assigned = assign_folds(labeled_examples(flights), "flight_id", folds)
-    examples = checkpoint(merge_copies(assigned, ["dest", *NUMERIC_FEATURES, "fold"]))
+    examples = materialize(merge_copies(assigned, ["dest", *NUMERIC_FEATURES, "fold"]))
     trials = examples.withColumn(
         "reg_param", F.explode(F.lit(sorted({float(value) for value in reg_params})))
     ).withColumn("held_fold", F.explode(F.lit(list(range(folds)))))

@@ -26,14 +26,14 @@ from offblock.models.features import (
     merge_copies,
 )
 from offblock.models.linear import LinearModel
-from offblock.workspace import checkpoint
+from offblock.workspace import materialize
 
 MAX_ITERATIONS = 100
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Examples ready for many passes: merged, checkpointed and with their codes numbered.
+    """Examples ready for many passes: merged, stored and with their codes numbered.
 
     Codes are numbered over all examples, so that no test example has an unknown one.
     """
@@ -53,7 +53,7 @@ class TrainingSet:
         """Read labelled examples once. Without a ``split_name``, all are for training."""
         if "split_name" not in examples.columns:
             examples = examples.withColumn("split_name", F.lit(TRAIN))
-        merged = checkpoint(merge_copies(examples, [*numeric, *categories, "split_name"]))
+        merged = materialize(merge_copies(examples, [*numeric, *categories, "split_name"]))
         in_training = F.col("split_name") == TRAIN
         counts = merged.agg(
             count_flights(in_training), count_flights(in_training & (F.col("label") == 1))
@@ -83,13 +83,12 @@ class TrainingSet:
 
 
 def _fit(estimator: Predictor, vectors: DataFrame) -> PredictionModel:
-    """Fit with each example weighing its copies.
-
-    A solver reads its input more than once. From a checkpoint the vectors are assembled only once,
-    and its many small jobs do not each carry the plan that made them.
-    """
-    stored = checkpoint(vectors.select("features", estimator.getLabelCol(), "copies"))
-    return estimator.setWeightCol("copies").fit(stored)
+    """Fit with each example weighing its copies. Cached, the vectors are assembled only once."""
+    cached = vectors.select("features", estimator.getLabelCol(), "copies").persist()
+    try:
+        return estimator.setWeightCol("copies").fit(cached)
+    finally:
+        cached.unpersist()
 
 
 def _without_intercept(space: FeatureSpace, coefficients: Vector, intercept: float) -> LinearModel:

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offblock.folders import publish
 from offblock.operators import parsing, records
 from offblock.operators.adhoc import sql_view
 from offblock.plans.inputs import delivered_airports, delivered_flights
 from offblock.sources.tables import read_table
 from offblock.stores.files import LineStaging, MonthlyFlights
-from offblock.stores.folders import publish
 from offblock.workspace import new_folder
 
 

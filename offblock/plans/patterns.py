@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offblock.folders import publish
 from offblock.operators import operations, rotations, sketches, statistics, trends
 from offblock.plans.inputs import archived_flights
 from offblock.sources.tables import read_table
-from offblock.stores.folders import publish
 from offblock.workspace import new_folder
 
 

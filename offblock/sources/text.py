@@ -5,16 +5,21 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offblock.folders import enclosing_folder_uri
 
-def _file_name() -> Column:
-    """The name of a row's file. Spark reports it URI-escaped, with a plus standing for itself."""
-    escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(escaped)
+
+def _file_name(spark: SparkSession, path: str) -> Column:
+    """The name of a row's file, with its subfolders if ``path`` reaches into any.
+
+    Spark reports a file's path URI-escaped, with a plus standing for itself.
+    """
+    below = F.substr("_metadata.file_path", F.lit(len(enclosing_folder_uri(spark, path)) + 1))
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name`` of every file that ``scan_lines`` would read, without opening any."""
-    return spark.read.format("binaryFile").load(path).select(_file_name().alias("file_name"))
+    return spark.read.format("binaryFile").load(path).select(_file_name(spark, path))
 
 
 def scan_lines(
@@ -26,11 +31,8 @@ def scan_lines(
     by many tasks. Ids are unique and rise within a file, since Spark hands out a file's pieces in
     order. Files not named in ``only`` are never opened.
     """
-    lines = spark.read.text(path)
+    lines, file_name = spark.read.text(path), _file_name(spark, path)
     if only is not None:
-        lines = lines.where(_file_name().isin(list(only)))
-    return lines.select(
-        (F.monotonically_increasing_id() + first_id).alias("line_id"),
-        _file_name().alias("file_name"),
-        F.col("value").alias("line_text"),
-    )
+        lines = lines.where(file_name.isin(list(only)))
+    line_id = (F.monotonically_increasing_id() + first_id).alias("line_id")
+    return lines.select(line_id, file_name, F.col("value").alias("line_text"))

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offblock.folders import atomic_folder, children, exists
 from offblock.sources.tables import literal_table
-from offblock.stores.folders import atomic_folder, children, exists
 
 _PREFIX = "batch="
 

@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offblock.folders import atomic_folder
 from offblock.operators.parsing import file_contents, ingest_flights
 from offblock.schemas import INGESTED_FLIGHTS, TABLES
 from offblock.sources.tables import literal_table
 from offblock.sources.text import list_files, scan_lines
 from offblock.stores.batches import BatchTable
-from offblock.stores.folders import atomic_folder
 from offblock.workspace import JoinSide
 
 _LEDGER = "file_name string, batch int"

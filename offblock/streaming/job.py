@@ -6,9 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from offblock.folders import exists
 from offblock.sources.tables import literal_table
 from offblock.stores.batches import BatchTable, UpsertTable
-from offblock.stores.folders import exists
 
 
 class StreamJob(ABC):

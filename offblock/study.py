@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.concurrency import concurrently
+from offblock.folders import exists, publish
 from offblock.models.linear import LinearModel
 from offblock.models.studies import AirportStudy, split_examples
 from offblock.models.training import TrainingSet, train_delay_model
 from offblock.operators import maps, parsing, records, summaries
 from offblock.operators.cleaning import DEFAULT_AIRPORT, from_origin
 from offblock.sources.tables import literal_table
-from offblock.stores.folders import exists, publish
 
 _log = logging.getLogger(__name__)
 

@@ -40,6 +40,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for a large table: as Parquet it is smaller and is read by column."""
+    spark = frame.sparkSession
+    path = new_folder(spark, "intermediate")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class JoinSide:
     """The smaller side of a join with a fact table, computed beforehand so that its size is known.

@@ -6,8 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
+from offblock import folders
 from offblock.schemas import TABLES
-from offblock.stores import folders
 from tests import samples
 
 

@@ -109,6 +109,17 @@ def test_plain_and_compressed_files_give_the_same_lines(spark, tmp_path):
         assert texts == ["Year,Month", "", "ünïcode,谷", "last"]
 
 
+def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path):
+    delivery = tmp_path / "délivery 100%"
+    for year in ("2007", "2008"):
+        (delivery / year).mkdir(parents=True)
+        (delivery / year / "flights.csv").write_text(year)
+    both = scan_lines(spark, f"{delivery}/*/*.csv").drop("line_id")
+    assert_rows(both, [("2007/flights.csv", "2007"), ("2008/flights.csv", "2008")])
+    one = scan_lines(spark, f"file://{delivery}/2007/flights.csv").drop("line_id")
+    assert_rows(one, [("flights.csv", "2007")])
+
+
 def test_line_ids_rise_within_files_that_many_tasks_read(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", "1000")
     sizes = {"a.csv": 3000, "b.csv": 10, "c.csv": 1234}

@@ -5,6 +5,7 @@ import bz2
 import pytest
 from pyspark.sql import functions as F
 
+from offblock.folders import atomic_folder, publish
 from offblock.operators.parsing import ingest_flights
 from offblock.plans import ingestion, upkeep
 from offblock.plans.sql import load_sql
@@ -12,7 +13,6 @@ from offblock.sources.tables import literal_table, read_table
 from offblock.stores.archive import FlightArchive, RouteSummary
 from offblock.stores.batches import UpsertTable
 from offblock.stores.files import LineStaging, MonthlyFlights
-from offblock.stores.folders import atomic_folder, publish
 from tests import samples
 from tests.compare import assert_matches_sql, assert_rows, spark_rows
 from tests.samples import line
