@@ -24,11 +24,12 @@ from offblock.models.features import (
 )
 from offblock.models.grouped import GroupedModels
 from offblock.models.linear import LinearModel
-from offblock.models.training import TrainingSet, train_delay_model, train_forest
+from offblock.models.training import TrainingSet, train_base_rate, train_delay_model, train_forest
 from offblock.operators.cleaning import from_origin
 from offblock.workspace import broadcast_if_small, checkpoint, materialize
 
 REG_PARAMS = (0.0, 0.001, 0.01, 0.1, 1.0)
+CLASSIFIERS = {"base_rate": train_base_rate, "logistic": train_delay_model, "trees": train_forest}
 
 # The log-odds of a probability 1e-15 away from 1.
 _SURE_MARGIN = -math.log(1e-15)
@@ -130,8 +131,8 @@ def cross_validate(
 ) -> DataFrame:
     """Training and validation figures of each L2 penalty, averaged over the same folds.
 
-    All fits share their passes over the examples. The penalty with the lowest validation loss is
-    marked as best, and the strongest among equals.
+    All the models are fitted side by side. The penalty with the lowest validation loss is marked
+    as best, and the strongest among equals.
     """
     assigned = assign_folds(labeled_examples(flights), "flight_id", folds)
     examples = materialize(merge_copies(assigned, ["dest", *NUMERIC_FEATURES, "fold"]))
@@ -189,29 +190,18 @@ def backtest(flights: DataFrame, train_year: int) -> DataFrame:
 
 def compare_classifiers(flights: DataFrame) -> DataFrame:
     """The base rate, the logistic model and a random forest on the same held-out flights."""
-    training = TrainingSet.of(split_examples(flights))
-    held_out = training.held_out()
-    logistic, trees = concurrently(
-        flights.sparkSession, lambda train: train(training), (train_delay_model, train_forest)
-    )
-    predictions = {"logistic": logistic.predict(held_out), "trees": trees.predict(held_out)}
-    base_rate = training.train_delayed / training.train_rows
-    predictions["base_rate"] = held_out.withColumns(
-        {"probability": F.lit(base_rate), "prediction": F.lit(int(base_rate > 0.5))}
-    )
-    scored = checkpoint(
-        reduce(
-            DataFrame.unionByName,
-            (
-                rows.select(
-                    F.lit(name).alias("model_name"), "label", "copies", "probability", "prediction"
-                )
-                for name, rows in predictions.items()
-            ),
+    spark, training = flights.sparkSession, TrainingSet.of(split_examples(flights))
+
+    def predictions(name: str) -> DataFrame:
+        scored = CLASSIFIERS[name](training).predict(training.held_out())
+        return scored.select(
+            F.lit(name).alias("model_name"), "label", "copies", "probability", "prediction"
         )
-    )
+
+    names = list(CLASSIFIERS)
+    scored = checkpoint(reduce(DataFrame.union, concurrently(spark, predictions, names)))
     models = training.examples.agg(count_flights().alias("num_flights")).select(
-        F.explode(F.lit(list(predictions))).alias("model_name"), "num_flights"
+        F.explode(F.lit(names)).alias("model_name"), "num_flights"
     )
     counts = scored.groupBy("model_name").agg(
         count_flights().alias("test_rows"), *evaluation.confusion_counts()

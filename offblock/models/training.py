@@ -1,5 +1,6 @@
 """Fitting one model at a time with Spark ML."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,7 +12,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vector
+from pyspark.ml.linalg import Vector, Vectors
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,10 @@ class TrainingSet:
     train_rows: int
     train_delayed: int
 
+    def __post_init__(self) -> None:
+        if not self.train_rows:
+            raise ValueError("Cannot train a delay model: the training set is empty")
+
     @classmethod
     def of(
         cls,
@@ -65,21 +70,17 @@ class TrainingSet:
         return self.examples.where(F.col("split_name") == TEST)
 
     def for_fitting(self) -> DataFrame:
-        """The training examples, of which there must be some."""
-        if not self.train_rows:
-            raise ValueError("Cannot train a delay model: the training set is empty")
+        """The training examples."""
         return self.examples.where(F.col("split_name") == TRAIN)
 
-    def for_classifier(self) -> DataFrame:
-        """The training examples, which must hold both delayed and punctual flights."""
-        examples = self.for_fitting()
+    def require_both_labels(self) -> None:
+        """Refuse a training set that has no delayed and punctual flights to tell apart."""
         if self.train_delayed in (0, self.train_rows):
             label = "delayed" if self.train_delayed else "punctual"
             raise ValueError(
                 "Cannot train a delay model: the training set has only one label "
                 f"(all {self.train_rows} flights are {label})"
             )
-        return examples
 
 
 def _fit(estimator: Predictor, vectors: DataFrame) -> PredictionModel:
@@ -106,11 +107,19 @@ def _without_intercept(space: FeatureSpace, coefficients: Vector, intercept: flo
 
 def train_delay_model(training: TrainingSet, reg_param: float = 0.0) -> LinearModel:
     """Logistic regression for leaving late, optionally with an L2 penalty."""
+    training.require_both_labels()
     solver = LogisticRegression(family="binomial", regParam=reg_param, maxIter=MAX_ITERATIONS)
-    fitted = _fit(solver, training.space.assemble(training.for_classifier()))
+    fitted = _fit(solver, training.space.assemble(training.for_fitting()))
     return _without_intercept(training.space, fitted.coefficients, fitted.intercept)
 
 
+def train_base_rate(training: TrainingSet) -> LinearModel:
+    """The model to beat: it gives every flight the training flights' share of delays."""
+    training.require_both_labels()
+    log_odds = math.log(training.train_delayed / (training.train_rows - training.train_delayed))
+    return _without_intercept(training.space, Vectors.zeros(training.space.size), log_odds)
+
+
 def train_minutes_model(training: TrainingSet) -> LinearModel:
     """Least-squares regression whose margin is the expected delay in minutes."""
     solver = LinearRegression(labelCol="dep_delay", maxIter=MAX_ITERATIONS, tol=1e-10)
@@ -146,6 +155,7 @@ def train_forest(
     training: TrainingSet, num_trees: int = 20, max_depth: int = 6, seed: int = DEFAULT_SEED
 ) -> ForestModel:
     """A random forest for leaving late, whose leaves each hold at least 0.5% of the flights."""
+    training.require_both_labels()
     forest = RandomForestClassifier(
         numTrees=num_trees,
         maxDepth=max_depth,
@@ -153,5 +163,5 @@ def train_forest(
         minWeightFractionPerNode=0.005,
         seed=seed,
     )
-    vectors = _tree_vectors(training.space, training.for_classifier())
+    vectors = _tree_vectors(training.space, training.for_fitting())
     return ForestModel(training.space, _fit(forest, vectors))

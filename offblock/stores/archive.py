@@ -1,10 +1,12 @@
 """The flight archive and its route summary, kept in step with carriers' corrections.
 
-Each update writes a new version beside the old one, and readers see the newest finished version.
 Both tables remember the winning filing of every corrected flight, withdrawals included, so an old
-filing that arrives in a later update cannot undo a newer one.
+filing that arrives in a later update cannot undo a newer one. An uncorrected flight is kept in the
+same form, as a filing without a ``correction_id``.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +14,11 @@ from offblock.operators.cleaning import complete_flights
 from offblock.operators.corrections import latest_corrections
 from offblock.schemas import ARCHIVE_FIELDS, TABLES
 from offblock.sources.tables import literal_table
-from offblock.stores.batches import BatchTable
-from offblock.workspace import JoinSide
+from offblock.stores.batches import BatchTable, LedgerTable
+from offblock.workspace import JoinSide, checkpoint
 
 _FILINGS = TABLES["flight_corrections"]
+_PERIOD = "period int"
 
 # Sums are exact, so that subtracting a corrected flight restores them to the last digit.
 _EXACT = "decimal(38, 0)"
@@ -28,14 +31,15 @@ _ROUTE_SUMS = (
 class FlightArchive:
     """A stored copy of the ``original`` flights with all corrections merged so far.
 
-    The first merge reads the original itself, so the archive is not written twice.
+    The first merge makes the copy from the original. A later one rewrites only the months that its
+    flights leave or enter. Readers take each month from the newest merge that wrote it, so they see
+    a merge entirely or not at all.
     """
 
     def __init__(self, original: DataFrame, path: str) -> None:
-        spark = original.sparkSession
-        self._versions = BatchTable(spark, path, _FILINGS)
-        no_filings = literal_table(spark, [], _FILINGS)
-        self._original = no_filings.unionByName(original, allowMissingColumns=True)
+        self._spark = original.sparkSession
+        self._original = original
+        self._table = LedgerTable(self._spark, path, f"{_FILINGS}, {_PERIOD}", _PERIOD)
 
     def merge(self, corrections: DataFrame) -> None:
         """Insert, replace and withdraw flights.
@@ -43,51 +47,80 @@ class FlightArchive:
         Only corrected flights are grouped. The others pass through an anti join on their unique
         id, without a shuffle if the corrected ids can be broadcast.
         """
-        stored = self._versions.latest(self._original)
-        filed_before = stored.where(F.isnotnull("correction_id"))
+        stored = self._stored()
+        if self._table.batches():
+            filed = JoinSide.of(corrections.select("flight_id").distinct())
+            displaced = checkpoint(filed.select_from(stored))
+        else:
+            displaced = stored
+        earlier = displaced.where(F.isnotnull("correction_id")).drop("period")
         winners = JoinSide.of(
-            latest_corrections(filed_before.unionByName(corrections)), ["flight_id"]
+            _with_period(latest_corrections(earlier.unionByName(corrections))), ["flight_id"]
+        )
+        touched = displaced.unionByName(winners.rows).select("period").distinct().collect()
+        merged = (
+            stored.where(F.col("period").isin([row.period for row in touched]))
+            .join(winners.for_join(), "flight_id", "anti")
+            .unionByName(winners.rows)
         )
-        untouched = stored.join(winners.for_join(), "flight_id", "anti")
-        self._versions.append(untouched.unionByName(winners.rows))
+        self._table.commit(merged, literal_table(self._spark, touched, _PERIOD).coalesce(1))
 
     def flights(self) -> DataFrame:
         """The current flights, each with the ``correction_id`` that last replaced it, if any."""
-        current = self._versions.latest(self._original).where(~F.col("withdrawn").eqNullSafe(True))
+        current = self._stored().where(~F.col("withdrawn").eqNullSafe(True))
         return current.select("flight_id", *ARCHIVE_FIELDS, "correction_id")
 
+    def _stored(self) -> DataFrame:
+        if not self._table.batches():
+            return _with_period(_as_filings(self._original))
+        newest = self._table.ledger().groupBy("period").agg(F.max("batch").alias("batch"))
+        parts = [
+            self._table.read([batch]).where(F.col("period").isin(periods))
+            for batch, periods in newest.groupBy("batch").agg(F.collect_list("period")).collect()
+        ]
+        return reduce(DataFrame.unionByName, parts, self._table.read([])).drop("batch")
+
 
 class RouteSummary:
     """Traffic, distance and delay per route, adjusted for corrections instead of being recounted.
 
     The first version sums the ``original`` flights. A refresh takes from it what the corrected
-    flights once contributed and adds what their winning filings say.
+    flights once contributed and adds what their winning filings say. A flight is looked up in the
+    original only the first time that it is corrected.
     """
 
     def __init__(self, original: DataFrame, path: str) -> None:
         spark = original.sparkSession
         self._original = original
         self._sums = BatchTable(spark, f"{path}/routes", _ROUTE_SUMS)
-        self._winners = BatchTable(spark, f"{path}/corrections", _FILINGS)
+        self._corrected = BatchTable(spark, f"{path}/corrected", _FILINGS)
 
     def refresh(self, corrections: DataFrame) -> None:
         """Bring the summary up to date with these corrections and all earlier ones."""
         if not self._sums.batches():
             uncorrected = _add_up(_contributions(self._original, +1))
             self._sums.append(uncorrected.withColumn("traffic_before", F.col("traffic")))
-        winners = JoinSide.of(
-            latest_corrections(self._winners.latest().unionByName(corrections)), ["flight_id"]
-        )
-        self._winners.append(winners.rows)
-        replaced = self._original.join(winners.for_join(), "flight_id", "semi")
+        self._corrected.append(self._corrected_flights(corrections))
+        corrected = self._corrected.latest()
         adjusted = (
             self._sums.read(self._sums.batches()[:1])
             .drop("batch")
-            .unionByName(_contributions(replaced, -1))
-            .unionByName(_contributions(winners.rows.where(~F.col("withdrawn")), +1))
+            .unionByName(_contributions(corrected.where(F.isnull("correction_id")), -1))
+            .unionByName(_contributions(corrected.where(~F.col("withdrawn")), +1))
         )
         self._sums.append(_add_up(adjusted))
 
+    def _corrected_flights(self, corrections: DataFrame) -> DataFrame:
+        """For each flight corrected so far, its winning filing and any original record."""
+        known = self._corrected.latest()
+        new = JoinSide.of(corrections.select("flight_id").subtract(known.select("flight_id")))
+        is_original = F.isnull("correction_id")
+        return (
+            latest_corrections(known.where(~is_original).unionByName(corrections))
+            .unionByName(known.where(is_original))
+            .unionByName(_as_filings(new.select_from(self._original)))
+        )
+
     def routes(self) -> DataFrame:
         """Every route with flights before or after the corrections; means are those after."""
         return self._sums.latest().select(
@@ -100,6 +133,18 @@ class RouteSummary:
         )
 
 
+def _as_filings(flights: DataFrame) -> DataFrame:
+    no_filings = literal_table(flights.sparkSession, [], _FILINGS)
+    return no_filings.unionByName(flights, allowMissingColumns=True)
+
+
+def _with_period(flights: DataFrame) -> DataFrame:
+    """Add the month as yyyymm, or 0 if it is implausible, so that there are at most 2,401."""
+    year, month = F.col("flight_year"), F.col("flight_month")
+    period = F.when(year.between(1900, 2099) & month.between(1, 12), 100 * year + month)
+    return flights.withColumn("period", period.otherwise(0).cast("int"))
+
+
 def _contributions(flights: DataFrame, sign: int) -> DataFrame:
     """What each complete flight adds to its route's sums, or with ``sign`` -1 takes away."""
     return complete_flights(flights).select(

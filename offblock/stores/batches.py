@@ -56,12 +56,39 @@ class BatchTable:
         return self.read(newest).drop("batch") if newest or default is None else default
 
 
+class LedgerTable(BatchTable):
+    """A batch table in which every batch lists what it covers, such as files or months.
+
+    The list lies in a hidden ``_ledger`` folder inside the batch. One rename makes both visible, so
+    no stop can leave rows stored but unrecorded, or the reverse.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, ledger_schema: str) -> None:
+        super().__init__(spark, path, schema)
+        self._ledger_schema = f"{ledger_schema}, batch int"
+
+    def ledger(self) -> DataFrame:
+        """All entries so far, each with its ``batch``."""
+        ledgers = [f"{self.folder(batch)}/_ledger/*.parquet" for batch in self.batches()]
+        if not ledgers:
+            return literal_table(self.spark, [], self._ledger_schema)
+        return self.spark.read.schema(self._ledger_schema).parquet(*ledgers)
+
+    def commit(self, rows: DataFrame, entries: DataFrame, partition_by: Sequence[str] = ()) -> int:
+        """Store rows and their ledger entries as the next batch, and return its number."""
+        batch = self.next_batch()
+        with atomic_folder(self.spark, self.folder(batch)) as draft:
+            rows.write.partitionBy(list(partition_by)).parquet(draft)
+            entries.withColumn("batch", F.lit(batch)).write.parquet(f"{draft}/_ledger")
+        return batch
+
+
 class UpsertTable:
     """One current row per key, at a cost per batch that follows the batch and not the table.
 
     A batch stores only the rows it changes, and reading takes each key's newest row. So that
-    readers never merge many folders, every ``snapshot_every``-th batch stores the whole table;
-    folders older than the newest snapshot are no longer read.
+    readers never merge many folders, every ``snapshot_every``-th batch stores the whole table.
+    Only the newest snapshot and the changes filed after it are read; the rest may be deleted.
     """
 
     def __init__(
@@ -72,38 +99,42 @@ class UpsertTable:
         key: Sequence[str],
         snapshot_every: int = 50,
     ) -> None:
-        self._changes = BatchTable(spark, f"{path}/changes", schema)
+        self._path = path
         self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
         self._key = list(key)
         self._snapshot_every = snapshot_every
 
     def has(self, batch: int) -> bool:
-        return self._changes.has(batch) or self._snapshots.has(batch)
+        snapshot, changes = self._live()
+        return batch <= max(snapshot + changes.batches(), default=-1)
 
     def append(self, frame: DataFrame, batch: int) -> None:
         """Insert or replace rows. A key may occur once in ``frame``; batch numbers must rise."""
-        snapshot, changes = self._live_batches()
-        if len(changes) + 1 < self._snapshot_every:
-            self._changes.append(frame, batch)
+        _, changes = self._live()
+        if len(changes.batches()) + 1 < self._snapshot_every:
+            changes.append(frame, batch)
         else:
-            numbered = frame.withColumn("batch", F.lit(batch))
-            merged = self._newest(numbered.unionByName(self._versions(snapshot, changes)))
+            versions, _ = self._versions()
+            merged = self._newest(versions.unionByName(frame.withColumn("batch", F.lit(batch))))
             self._snapshots.append(merged, batch)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        snapshot, changes = self._live_batches()
-        versions = self._versions(snapshot, changes)
-        return self._newest(versions) if len(snapshot + changes) > 1 else versions.drop("batch")
+        versions, num_batches = self._versions()
+        return self._newest(versions) if num_batches > 1 else versions.drop("batch")
 
-    def _live_batches(self) -> tuple[list[int], list[int]]:
+    def _live(self) -> tuple[list[int], BatchTable]:
         """The newest snapshot, if there is one, and the changes made since."""
         snapshot = self._snapshots.batches()[-1:]
-        since = max(snapshot, default=-1)
-        return snapshot, [batch for batch in self._changes.batches() if batch > since]
-
-    def _versions(self, snapshot: list[int], changes: list[int]) -> DataFrame:
-        return self._changes.read(changes).unionByName(self._snapshots.read(snapshot))
+        folder = f"{self._path}/changes-from-{max(snapshot, default=-1) + 1}"
+        return snapshot, BatchTable(self._snapshots.spark, folder, self._snapshots.schema)
+
+    def _versions(self) -> tuple[DataFrame, int]:
+        """The rows of all live batches, and the number of those."""
+        snapshot, changes = self._live()
+        since = changes.batches()
+        rows = changes.read(since).unionByName(self._snapshots.read(snapshot))
+        return rows, len(snapshot + since)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         row = F.struct([column for column in versions.columns if column != "batch"])

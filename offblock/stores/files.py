@@ -1,50 +1,29 @@
-"""Tables that take in each delivered file exactly once.
-
-A batch holds its rows and, in a hidden ``_files`` folder, the names of the files they came from.
-One rename makes both visible, so no stop can leave a file loaded but unrecorded, or the reverse.
-"""
-
-from collections.abc import Sequence
+"""Tables that take in each delivered file exactly once, even one that gives no rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offblock.folders import atomic_folder
 from offblock.operators.parsing import file_contents, ingest_flights
 from offblock.schemas import INGESTED_FLIGHTS, TABLES
 from offblock.sources.tables import literal_table
 from offblock.sources.text import list_files, scan_lines
-from offblock.stores.batches import BatchTable
+from offblock.stores.batches import LedgerTable
 from offblock.workspace import JoinSide
 
-_LEDGER = "file_name string, batch int"
+_FILE = "file_name string"
 _MONTH = ("flight_year", "flight_month")
 
 
-class _FileTable(BatchTable):
-    def loaded_files(self) -> DataFrame:
-        """Every ``file_name`` taken in so far and its ``batch``, even if it gave no rows."""
-        ledgers = [f"{self.folder(batch)}/_files/*.parquet" for batch in self.batches()]
-        if not ledgers:
-            return literal_table(self.spark, [], _LEDGER)
-        return self.spark.read.schema(_LEDGER).parquet(*ledgers)
-
-    def _not_loaded(self, files: DataFrame) -> DataFrame:
-        return files.select("file_name").distinct().join(self.loaded_files(), "file_name", "anti")
+def _new_files(offered: DataFrame, table: LedgerTable) -> DataFrame:
+    return offered.select("file_name").distinct().join(table.ledger(), "file_name", "anti")
 
-    def _commit(self, rows: DataFrame, files: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        batch = self.next_batch()
-        with atomic_folder(self.spark, self.folder(batch)) as draft:
-            rows.write.partitionBy(list(partition_by)).parquet(draft)
-            files.withColumn("batch", F.lit(batch)).write.parquet(f"{draft}/_files")
-        return batch
 
-
-class LineStaging(_FileTable):
+class LineStaging:
     """Delivered files unpacked into lines, so that slow codecs such as bzip2 are paid for once."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, TABLES["flight_lines"])
+        self._spark = spark
+        self._table = LedgerTable(spark, path, TABLES["flight_lines"], _FILE)
 
     def stage(self, delivery: str, files_per_batch: int = 10_000) -> int:
         """Stage every file of a folder whose name is new, and return how many there were.
@@ -53,59 +32,59 @@ class LineStaging(_FileTable):
         """
         staged = 0
         while True:
-            new_files = self._not_loaded(list_files(self.spark, delivery))
+            new_files = _new_files(list_files(self._spark, delivery), self._table)
             waiting = new_files.orderBy("file_name").take(files_per_batch)
             if waiting:
                 names = [row.file_name for row in waiting]
-                lines = scan_lines(self.spark, delivery, names, self._first_free_id())
-                self._commit(lines, literal_table(self.spark, waiting, "file_name string"))
+                lines = scan_lines(self._spark, delivery, names, self._first_free_id())
+                self._table.commit(lines, literal_table(self._spark, waiting, _FILE).coalesce(1))
             staged += len(waiting)
             if len(waiting) < files_per_batch:
                 return staged
 
     def lines(self) -> DataFrame:
         """All staged lines, with ids that are unique across batches."""
-        return self.read().drop("batch")
+        return self._table.read().drop("batch")
 
     def contents(self) -> DataFrame:
         """For each staged file, its number of lines, its valid flights and their summed delay."""
-        files = self.loaded_files().select("file_name")
+        files = self._table.ledger().select("file_name")
         return files.join(file_contents(self.lines()), "file_name", "left").fillna(0)
 
     def _first_free_id(self) -> int:
-        for batch in reversed(self.batches()):
-            (last_id,) = self.read([batch]).agg(F.max("line_id")).first()
+        for batch in reversed(self._table.batches()):
+            (last_id,) = self._table.read([batch]).agg(F.max("line_id")).first()
             if last_id is not None:
                 return last_id + 1
         return 0
 
 
-class MonthlyFlights(_FileTable):
+class MonthlyFlights:
     """Typed flights stored under their own year and month, whichever file brought them."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, f"file_name string, {INGESTED_FLIGHTS}")
+        self._table = LedgerTable(spark, path, f"{_FILE}, {INGESTED_FLIGHTS}", _FILE)
 
     def load(self, lines: DataFrame) -> int | None:
         """Append the valid flights of the files not loaded before.
 
         Returns the number of this load, counted from 1, or None if no file was new.
         """
-        new_files = JoinSide.of(self._not_loaded(lines))
+        new_files = JoinSide.of(_new_files(lines, self._table))
         if new_files.is_empty:
             return None
-        # Unlike the join, a range of names lets the Parquet reader skip the older files' lines.
-        first, last = new_files.rows.agg(F.min("file_name"), F.max("file_name")).first()
-        candidates = lines.where(F.col("file_name").between(first, last))
-        new_lines = candidates.join(new_files.for_join(), "file_name", "semi")
-        flights = ingest_flights(new_lines, keep=("file_name", "line_id"))
+        flights = ingest_flights(new_files.select_from(lines), keep=("file_name", "line_id"))
         # Rebalancing gathers a month's stray flights into few files, yet splits a large month.
-        return self._commit(flights.hint("rebalance", *_MONTH), new_files.rows, _MONTH)
+        return self._table.commit(flights.hint("rebalance", *_MONTH), new_files.rows, _MONTH)
+
+    def flights(self) -> DataFrame:
+        """All stored flights. A filter on year and month reads only the folders concerned."""
+        return self._table.read().drop("batch")
 
     def contents(self) -> DataFrame:
         """For each loaded file, the load that took it and what the table holds of it."""
         stored = (
-            self.read()
+            self.flights()
             .groupBy("file_name")
             .agg(
                 F.count("*").alias("num_flights"),
@@ -113,5 +92,5 @@ class MonthlyFlights(_FileTable):
                 F.sum("dep_delay").alias("total_delay"),
             )
         )
-        files = self.loaded_files().withColumnRenamed("batch", "loaded_in_run")
+        files = self._table.ledger().withColumnRenamed("batch", "loaded_in_run")
         return files.join(stored, "file_name", "left").fillna(0)

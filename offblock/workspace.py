@@ -78,6 +78,16 @@ class JoinSide:
         """The measured part, marked for broadcast only if it is small enough."""
         return F.broadcast(self.joined) if self.num_bytes <= MAX_BROADCAST_BYTES else self.joined
 
+    def select_from(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` that match this side's only column.
+
+        The join is preceded by a filter on the range of the values, since unlike a join that lets
+        the Parquet reader skip whole files.
+        """
+        (key,) = self.joined.columns
+        lowest, highest = self.joined.agg(F.min(key), F.max(key)).first()
+        return table.where(F.col(key).between(lowest, highest)).join(self.for_join(), key, "semi")
+
 
 def _width(schema: StructType) -> Column:
     """Roughly the bytes of a row whose columns are scalars or arrays of numbers."""

@@ -76,21 +76,21 @@ def test_staging_takes_only_new_files(spark, tmp_path, stopped_before):
     assert staging.stage(str(delivery)) == 0
 
     expected = [("a [1]%+.bz2", 4, 2, 5), ("b.bz2", 0, 0, 0), ("c.bz2", 2, 1, 30)]
-    assert_rows(ingestion.stage_delivery(spark, str(delivery), staging.path), expected)
+    assert_rows(ingestion.stage_delivery(spark, str(delivery), str(tmp_path / "staging")), expected)
     assert staging.lines().select("line_id").distinct().count() == 6
 
 
 def test_each_file_is_loaded_once_despite_a_stop(spark, odd_data, tmp_path, stopped_before):
     lines, table = read_table(spark, odd_data, "flight_lines"), MonthlyFlights(spark, str(tmp_path))
     assert table.load(lines.where(F.col("file_name").isin("", "flights_2007_01.csv"))) == 1
-    loaded = table.read().count()
+    loaded = table.flights().count()
     with stopped_before("batch=2"):
         table.load(lines)
     assert spark.read.parquet(str(tmp_path)).count() == loaded
     assert table.load(lines) == 2
     assert table.load(lines) is None
     expected = ingest_flights(lines)
-    assert_rows(table.read().select(expected.columns), spark_rows(expected))
+    assert_rows(table.flights().select(expected.columns), spark_rows(expected))
     assert sorted(row.loaded_in_run for row in table.contents().collect()) == [1, 1, 2, 2]
 
 
@@ -99,7 +99,7 @@ def test_a_late_flight_joins_its_own_month(spark, tmp_path):
     table.load(samples.lines(spark, line(), file_name="january"))
     table.load(samples.lines(spark, "Year", file_name="nothing valid"))
     table.load(samples.lines(spark, line(), line(flight_month=2), file_name="february"))
-    january = table.read().where("flight_year = 2007 AND flight_month = 1")
+    january = table.flights().where("flight_year = 2007 AND flight_month = 1")
     assert_rows(january.select("file_name"), [("january",), ("february",)])
     assert len(list(tmp_path.glob("batch=*/flight_year=2007/flight_month=1"))) == 2
     assert ("nothing valid", 2, 0, 0, 0) in table.contents().collect()
@@ -127,6 +127,22 @@ def test_merging_in_instalments_equals_one_merge(
         assert_matches_sql(archive.flights(), load_sql("merge_flight_corrections"), odd_data)
 
 
+def test_a_later_merge_rewrites_only_the_months_it_touches(spark, tmp_path):
+    def filing(**changes):
+        row = samples.USUAL_FLIGHT | {"issued_at": samples.NOON, "withdrawn": False} | changes
+        return samples.table(spark, "flight_corrections", [row])
+
+    original = samples.flights(spark, *({"flight_month": month} for month in (1, 2, 3)))
+    archive = FlightArchive(original, str(tmp_path))
+    archive.merge(filing(correction_id=7, flight_id=9, flight_month=3))
+    archive.merge(filing(correction_id=8, flight_id=1, flight_month=2))
+    assert_rows(spark.read.parquet(str(tmp_path / "batch=2")).select("flight_id"), [(1,), (2,)])
+    assert_rows(
+        archive.flights().select("flight_id", "flight_month", "correction_id"),
+        [(1, 2, 8), (2, 2, None), (3, 3, None), (9, 3, 7)],
+    )
+
+
 def test_refreshing_in_instalments_equals_a_fresh_summary(
     spark, odd_data, tmp_path, instalments, stopped_before
 ):

@@ -91,7 +91,7 @@ def test_a_backlog_can_be_spread_over_batches(spark, tmp_path):
     job = DelayEpisodes(spark, str(tmp_path / "job"))
     episodes = job.catch_up(stream_table(spark, data, "departure_reports", files_per_batch=1))
     assert_rows(episodes.select("num_delayed"), [(3,)])
-    assert len(list(tmp_path.glob("job/slots/changes/batch=*"))) == 3
+    assert len(list(tmp_path.glob("job/slots/changes-from-0/batch=*"))) == 3
 
 
 @pytest.mark.parametrize(("data", "least_auc"), [("medium_data", 0.6), ("odd_data", 0.3)])
