@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current and resume after a stop.
 
-Their results do not depend on the order in which rows arrive, however late, so they set no
-watermark. The price is one state entry per report or filing id; on a large feed, use Spark's
-RocksDB state store.
+They count a row however late it arrives, so they set no watermark and remember the id of every
+report or filing. If your feed has a limit to its disorder, pass it with a watermark on
+``received_at`` (``issued_at`` for corrections): older ids are forgotten and older rows ignored.
 """

@@ -39,8 +39,11 @@ _MICROS_PER_MINUTE = 60_000_000
 
 
 def distinct_reports(reports: DataFrame, *required: str) -> DataFrame:
-    """Each report once, if it has a value in all the required columns."""
-    return reports.where(is_complete(required)).dropDuplicates(["report_id"])
+    """Each report once, if it has a value in all the required columns.
+
+    Repeats agree in ``received_at`` anyway. It is in the key so that a watermark can expire it.
+    """
+    return reports.where(is_complete(required)).dropDuplicates(["report_id", "received_at"])
 
 
 class AirportScores(StreamJob):

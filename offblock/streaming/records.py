@@ -39,7 +39,7 @@ class CurrentCorrections(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         current = (
-            stream.dropDuplicates(["correction_id"])
+            stream.dropDuplicates(["correction_id", "issued_at"])
             .groupBy("flight_id")
             .agg(winning_filing().alias("filing"), F.count("*").alias("num_corrections"))
             .select("flight_id", "filing.*", "num_corrections")

@@ -85,6 +85,19 @@ def test_a_late_report_joins_two_episodes_of_a_running_stream(spark, tmp_path):
     assert_rows(job.result().select("num_delayed"), [(3,), (1,)])
 
 
+def test_a_watermark_on_the_feed_bounds_the_ids_remembered(spark, tmp_path):
+    job = DelayEpisodes(spark, str(tmp_path / "job"))
+    first = report(0, report_id=1)
+    for reports in ([first, report(1, report_id=2)], [report(10_000, report_id=3)], [first]):
+        data = write_tables(tmp_path, departure_reports=reports)
+        feed = stream_table(spark, data, "departure_reports").withWatermark("received_at", "1 day")
+        (query,) = job.start(feed)
+        query.awaitTermination()
+    state = {part.operatorName: part.numRowsTotal for part in query.lastProgress.stateOperators}
+    assert state["dedupe"] == 1
+    assert_rows(job.result().select("num_delayed"), [(2,), (1,)])
+
+
 def test_a_backlog_can_be_spread_over_batches(spark, tmp_path):
     for number in range(3):
         data = write_tables(tmp_path, departure_reports=[report(number, report_id=number)])
