@@ -127,24 +127,19 @@ def train_minutes_model(training: TrainingSet) -> LinearModel:
     return _without_intercept(training.space, fitted.coefficients, fitted.intercept)
 
 
-def _tree_vectors(space: FeatureSpace, rows: DataFrame) -> DataFrame:
-    """Trees need no indicators: they split the codes of a categorical feature into any two sets."""
-    indexes = [f"{category}_index" for category, codes in space.codes.items() if len(codes) > 1]
-    assembler = VectorAssembler(inputCols=[*space.numeric, *indexes], outputCol="features")
-    return assembler.transform(space.with_indexes(rows))
-
-
 @dataclass(frozen=True)
 class ForestModel:
     """A random forest over the same features as the logistic model."""
 
     space: FeatureSpace
+    assembler: VectorAssembler
     forest: RandomForestClassificationModel
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of delay and the ``prediction``, for rows with known codes."""
+        vectors = self.assembler.transform(self.space.with_indexes(rows))
         probability = vector_to_array(F.col("probability"))[1]
-        return self.forest.transform(_tree_vectors(self.space, rows)).select(
+        return self.forest.transform(vectors).select(
             *rows.columns,
             probability.alias("probability"),
             (probability > 0.5).cast("int").alias("prediction"),
@@ -154,14 +149,26 @@ class ForestModel:
 def train_forest(
     training: TrainingSet, num_trees: int = 20, max_depth: int = 6, seed: int = DEFAULT_SEED
 ) -> ForestModel:
-    """A random forest for leaving late, whose leaves each hold at least 0.5% of the flights."""
+    """A random forest for leaving late, whose leaves each hold at least 0.5% of the flights.
+
+    Trees need no indicators, since they split a column's codes into any two sets. Spark can do so
+    if there are several codes and no more of them than examples; other columns are left out.
+    """
     training.require_both_labels()
+    space, examples = training.space, training.for_fitting()
+    num_examples = examples.count()
+    num_codes = {
+        f"{category}_index": len(codes)
+        for category, codes in space.codes.items()
+        if 1 < len(codes) <= num_examples
+    }
+    assembler = VectorAssembler(inputCols=[*space.numeric, *num_codes], outputCol="features")
     forest = RandomForestClassifier(
         numTrees=num_trees,
         maxDepth=max_depth,
-        maxBins=max(32, *map(len, training.space.codes.values())),
+        maxBins=max([32, *num_codes.values()]),
         minWeightFractionPerNode=0.005,
         seed=seed,
     )
-    vectors = _tree_vectors(training.space, training.for_fitting())
-    return ForestModel(training.space, _fit(forest, vectors))
+    vectors = assembler.transform(space.with_indexes(examples))
+    return ForestModel(space, assembler, _fit(forest, vectors))

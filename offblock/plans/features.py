@@ -15,14 +15,20 @@ from offblock.sources.tables import read_table
 def destination_index(
     spark: SparkSession, data_dir: str, airport: str = DEFAULT_AIRPORT
 ) -> DataFrame:
-    """One airport's destinations numbered by frequency, as the model's features number them."""
+    """One airport's destinations numbered by frequency, as the model's features number them.
+
+    The busiest destination is 0, and ties go by code.
+    """
     return features.index_category(labeled_examples(archived_flights(spark, data_dir, airport)))
 
 
 def flight_feature_vectors(
     spark: SparkSession, data_dir: str, airport: str = DEFAULT_AIRPORT
 ) -> DataFrame:
-    """One airport's flights as labelled, dense feature vectors."""
+    """One airport's flights as labelled, dense feature vectors.
+
+    A vector holds year, month, day, weekday, hour and distance, then one indicator per destination.
+    """
     examples = labeled_examples(archived_flights(spark, data_dir, airport))
     vectors = FeatureSpace.fit(examples).assemble(examples)
     return vectors.select(
@@ -34,7 +40,10 @@ def flight_feature_vectors(
 
 
 def network_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All flights as labelled, sparse feature vectors that encode the origin as well."""
+    """All flights as labelled, sparse feature vectors that encode the origin as well.
+
+    The origins' indicators follow the destinations'. Only the non-zero slots are listed.
+    """
     examples = labeled_examples(archived_flights(spark, data_dir))
     space = FeatureSpace.fit(examples, categories=("dest", "origin"))
     return space.with_sparse_arrays(examples).select(
@@ -52,7 +61,10 @@ def train_test_split(
     airport: str = DEFAULT_AIRPORT,
     seed: int = features.DEFAULT_SEED,
 ) -> DataFrame:
-    """One airport's flights split repeatably into about 70% for training and 30% for testing."""
+    """One airport's flights split repeatably into about 70% for training and 30% for testing.
+
+    A flight's side depends only on its id and the seed, and is the one that the training jobs use.
+    """
     flights = label_delayed(archived_flights(spark, data_dir, airport))
     split = features.train_test_split(flights, "flight_id", seed=seed)
     return split.select("flight_id", "dep_delayed", "split_name")
@@ -61,13 +73,19 @@ def train_test_split(
 def feature_correlations(
     spark: SparkSession, data_dir: str, airport: str = DEFAULT_AIRPORT
 ) -> DataFrame:
-    """How the numeric features correlate with each other and with delay."""
+    """How the numeric features correlate with each other and with delay.
+
+    One row per pair of variables, for spotting features that are useless or say the same.
+    """
     flights = with_hour(archived_flights(spark, data_dir, airport))
     return correlations(flights, [*features.NUMERIC_FEATURES, "dep_delay"])
 
 
 def scenario_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The what-if questions about flown routes, completed with a distance, a year and a day."""
+    """The what-if questions about flown routes, completed with a distance, a year and a day.
+
+    Questions from every origin are kept as asked, even with a missing month, weekday or hour.
+    """
     distances = scenarios.route_distances(labeled_examples(archived_flights(spark, data_dir)))
     questions = scenarios.lookup_distance(read_table(spark, data_dir, "scenarios"), distances)
     return questions.select("scenario_id", "origin", "dest", *features.NUMERIC_FEATURES)

@@ -14,7 +14,11 @@ from offblock.workspace import new_folder
 def ingest_flight_files(
     spark: SparkSession, data_dir: str, folder: str | None = None, view: str = "ingested_flights"
 ) -> DataFrame:
-    """Store the valid lines as typed, labelled flights and name that table ``view`` for SQL."""
+    """Store the valid lines as typed, labelled flights and name that table ``view`` for SQL.
+
+    A line is valid if it has at least 19 fields and its ten numbers can be read; their ranges are
+    not checked. Headers and cancelled flights therefore drop out, while repeated lines stay.
+    """
     flights = delivered_flights(spark, data_dir)
     return sql_view(publish(flights, folder or new_folder(spark, "flights")), view)
 
@@ -22,40 +26,64 @@ def ingest_flight_files(
 def quarantine_rejected_lines(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Store every line that ingestion drops, with the reason."""
+    """Store every line that ingestion drops, with the reason.
+
+    One row per dropped line, unchanged, so that nothing is lost silently. The reason is 'header',
+    'short', 'missing_value' or 'bad_number', and the last two name the first field that fails.
+    """
     rejected = parsing.rejected_lines(read_table(spark, data_dir, "flight_lines"))
     return publish(rejected, folder or new_folder(spark, "quarantine"))
 
 
 def stage_delivery(spark: SparkSession, delivery_dir: str, folder: str | None = None) -> DataFrame:
-    """Unpack the new files of a folder of compressed flight files, and say what each one holds."""
+    """Unpack the new files of a folder of compressed flight files, and say what each one holds.
+
+    One row per file staged so far. Unlike the other jobs, this one reads text files and not tables.
+    """
     staging = LineStaging(spark, folder or new_folder(spark, "staging"))
     staging.stage(delivery_dir)
     return staging.contents()
 
 
 def load_new_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Append the files not loaded before to a table kept by month, and list all loaded files."""
+    """Append the files not loaded before to a table kept by month, and list all loaded files.
+
+    A file is known by its name and is loaded once, even if it has no valid line or the job is
+    stopped.
+    """
     table = MonthlyFlights(spark, folder or new_folder(spark, "monthly-flights"))
     table.load(read_table(spark, data_dir, "flight_lines"))
     return table.contents()
 
 
 def load_airport_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quoted CSV airport file as a typed directory."""
+    """The quoted CSV airport file as a typed directory.
+
+    One row per line after the header that is properly quoted and has an airport id.
+    """
     return delivered_airports(spark, data_dir)
 
 
 def profile_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's field names, an example record and its number of lines."""
+    """Each file's field names, an example record and its number of lines.
+
+    One row per file and header field: a first look that shows when a carrier has changed its
+    layout.
+    """
     return records.profile_fields(read_table(spark, data_dir, "flight_lines"))
 
 
 def split_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line but the headers as a list of fields, including those that typing discards."""
+    """Every line but the headers as a list of fields, including those that typing discards.
+
+    Nothing is trimmed or unquoted, so joining the fields with commas gives the line back.
+    """
     return records.split_fields(records.drop_header(read_table(spark, data_dir, "flight_lines")))
 
 
 def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each field position holds, to see which fields can be trusted before typing them."""
+    """What each field position holds, to see which fields can be trusted before typing them.
+
+    One row per position, over all lines but the headers.
+    """
     return records.field_quality(records.drop_header(read_table(spark, data_dir, "flight_lines")))

@@ -22,7 +22,10 @@ from offblock.workspace import new_folder
 def stream_ingest_flight_lines(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Append valid flights to a table as their lines land, and set the other lines aside."""
+    """Append valid flights to a table as their lines land, and set the other lines aside.
+
+    The table ends up with the same rows as that of ``ingest_flight_files``.
+    """
     job = LineIngestion(spark, folder or new_folder(spark, "line-ingestion"))
     return job.catch_up(stream_table(spark, data_dir, "flight_lines"))
 
@@ -30,7 +33,10 @@ def stream_ingest_flight_lines(
 def stream_flight_corrections(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Each corrected flight's current version, while corrections arrive in any order."""
+    """Each corrected flight's current version, while corrections arrive in any order.
+
+    One row per flight with its latest filing, which may be a withdrawal, and its number of filings.
+    """
     job = CurrentCorrections(spark, folder or new_folder(spark, "current-corrections"))
     return job.catch_up(stream_table(spark, data_dir, "flight_corrections")).select(
         "flight_id",
@@ -48,7 +54,11 @@ def stream_flight_corrections(
 def stream_airport_delay_scores(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """The airport map's traffic, mean delay and severity from the departure feed."""
+    """The airport map's traffic, mean delay and severity from the departure feed.
+
+    One row per directory entry whose code has reports. Each report counts once, however late it
+    comes.
+    """
     airports = read_table(spark, data_dir, "airports")
     job = AirportScores(spark, folder or new_folder(spark, "airport-scores"), airports)
     return job.catch_up(stream_table(spark, data_dir, "departure_reports"))
@@ -57,7 +67,10 @@ def stream_airport_delay_scores(
 def stream_hourly_delay_windows(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Hourly departures and delay per airport, with reports over six hours late set aside."""
+    """Hourly departures and delay per airport, with reports over six hours late set aside.
+
+    One row per origin and UTC hour of actual departure, the current hour included.
+    """
     job = HourlyWindows(spark, folder or new_folder(spark, "hourly-windows"))
     return job.catch_up(stream_table(spark, data_dir, "departure_reports"))
 
@@ -65,7 +78,10 @@ def stream_hourly_delay_windows(
 def stream_delay_episodes(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Bursts of delayed departures at each airport, at most half an hour apart."""
+    """Bursts of delayed departures at each airport, at most half an hour apart.
+
+    One row per burst, even a single report or one still going on. Punctual flights do not end it.
+    """
     job = DelayEpisodes(spark, folder or new_folder(spark, "delay-episodes"))
     return job.catch_up(stream_table(spark, data_dir, "departure_reports"))
 
@@ -77,7 +93,10 @@ def stream_scenario_scoring(
     airport: str = DEFAULT_AIRPORT,
     weights: Sequence[float] | None = None,
 ) -> DataFrame:
-    """Exactly one stored answer or refusal for each what-if question, from given weights."""
+    """Exactly one stored answer or refusal for each what-if question, from given weights.
+
+    A question is refused as 'incomplete' or 'unknown_route', or else it is 'scored'.
+    """
     model, examples = given_model(spark, data_dir, airport, weights)
     folder = folder or new_folder(spark, "scenario-answers")
     job = ScenarioAnswers(spark, folder, model, route_distances(examples))
@@ -91,7 +110,10 @@ def stream_model_accuracy(
     airport: str = DEFAULT_AIRPORT,
     weights: Sequence[float] | None = None,
 ) -> DataFrame:
-    """The daily confusion counts and accuracy of given weights on the departure feed."""
+    """The daily confusion counts and accuracy of given weights on the departure feed.
+
+    One row per UTC date. ``num_unseen`` counts reports to destinations that have no weight.
+    """
     model, _ = given_model(spark, data_dir, airport, weights)
     job = ModelAccuracy(spark, folder or new_folder(spark, "model-accuracy"), model, airport)
     return job.catch_up(stream_table(spark, data_dir, "departure_reports"))
@@ -100,7 +122,11 @@ def stream_model_accuracy(
 def stream_model_retraining(
     spark: SparkSession, data_dir: str, folder: str | None = None, airport: str = DEFAULT_AIRPORT
 ) -> DataFrame:
-    """Predict each report with a saved model, then learn from it; returns the predictions."""
+    """Predict each report with a saved model, then learn from it; returns the predictions.
+
+    The first model is fitted on the archive. One row per complete report from the airport, scored
+    before its own delay was learned, so the outcomes are a fair measure of the live model.
+    """
     folder = folder or new_folder(spark, "model-retraining")
     job = ModelRetraining(spark, folder, archived_flights(spark, data_dir), airport)
     return job.catch_up(stream_table(spark, data_dir, "departure_reports"))

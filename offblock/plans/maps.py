@@ -19,22 +19,36 @@ def _located_origins(spark: SparkSession, data_dir: str, by: Sequence[str] = ())
 
 
 def airport_delay_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From raw files, every airport's position, marker size, delay severity and label."""
+    """From raw files, every airport's position, marker size, delay severity and label.
+
+    One row per line of the airport file whose code has departures. The score, from 0 to 1, says how
+    its mean delay compares with the other airports'; it is not a probability.
+    """
     return maps.airport_map(delivered_flights(spark, data_dir), delivered_airports(spark, data_dir))
 
 
 def route_delay_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From raw files, every route's end points and delay severity."""
+    """From raw files, every route's end points and delay severity.
+
+    A route with an end that the airport file lacks is not shown, and one with an end listed twice
+    is shown twice. Positions are metres from the map's lower left corner.
+    """
     return maps.route_map(delivered_flights(spark, data_dir), delivered_airports(spark, data_dir))
 
 
 def airport_delay_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each origin's traffic and mean delay with everything the directory says about it."""
+    """Each origin's traffic and mean delay with everything the directory says about it.
+
+    One row per directory entry whose code has departures.
+    """
     return _located_origins(spark, data_dir).select(*AIRPORT_FIELDS, "num_flights", "avg_delay")
 
 
 def route_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's traffic and mean delay with the coordinates of both its airports."""
+    """Each route's traffic and mean delay with the coordinates of both its airports.
+
+    One row per route and pair of directory entries for its ends.
+    """
     routes = summaries.route_stats(archived_flights(spark, data_dir))
     return directory.route_endpoints(routes, read_table(spark, data_dir, "airports")).select(
         "origin_airport_id",
@@ -53,14 +67,21 @@ def route_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 def busy_airports(
     spark: SparkSession, data_dir: str, thresholds: Sequence[int] = LABEL_THRESHOLDS
 ) -> DataFrame:
-    """The airports busy enough to be labelled on the map, at each threshold."""
+    """The airports busy enough to be labelled on the map, at each threshold.
+
+    An airport needs strictly more departures than the threshold. HNL lies off the map and never
+    counts.
+    """
     return maps.busy_airports(_located_origins(spark, data_dir), thresholds).select(
         "min_flights", "airport_id", "iata", "lat", "lng", "num_flights"
     )
 
 
 def monthly_airport_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airport map's severity and marker size month by month."""
+    """The airport map's severity and marker size month by month.
+
+    Airports are compared within each month, which shows trouble moving rather than the season.
+    """
     month = ("flight_year", "flight_month")
     return maps.airport_delay_scores(_located_origins(spark, data_dir, month), by=month).select(
         *month,
@@ -77,6 +98,9 @@ def monthly_airport_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_cell_delay(
     spark: SparkSession, data_dir: str, cell_metres: int = maps.CELL_METRES
 ) -> DataFrame:
-    """Traffic and delay per square of the map, for a regional heat layer."""
+    """Traffic and delay per square of the map, for a regional heat layer.
+
+    One row per square with departures. A code listed twice is placed at its lowest airport id.
+    """
     airports = read_table(spark, data_dir, "airports")
     return maps.map_cells(archived_flights(spark, data_dir), airports, cell_metres)

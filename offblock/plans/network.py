@@ -8,22 +8,36 @@ from offblock.plans.inputs import archived_flights
 
 
 def airport_delay_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Airports ranked by how much delayed traffic flows toward them."""
+    """Airports ranked by how much delayed traffic flows toward them.
+
+    One row per airport with its PageRank after 20 iterations; the ranks sum to 1.
+    """
     return network.delay_centrality(archived_flights(spark, data_dir))
 
 
 def fewest_legs_between_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everywhere that connections lead from each airport, with the fewest legs needed."""
+    """Everywhere that connections lead from each airport, with the fewest legs needed.
+
+    One row per origin and reachable airport. Timetables are ignored, and of equally good first
+    stops the first by code is named.
+    """
     return network.fewest_legs(archived_flights(spark, data_dir))
 
 
 def least_delay_paths(
     spark: SparkSession, data_dir: str, airport: str = DEFAULT_AIRPORT
 ) -> DataFrame:
-    """From one airport, the connection to every other that gathers the least expected delay."""
+    """From one airport, the connection to every other that gathers the least expected delay.
+
+    One row per airport, with nulls if it cannot be reached. Following ``prev_airport`` leads back
+    to the start.
+    """
     return network.least_delay_paths(archived_flights(spark, data_dir), airport)
 
 
 def delayed_route_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each month, the groups of airports that chronically late routes tie together."""
+    """For each month, the groups of airports that chronically late routes tie together.
+
+    One row per month and airport at either end of a route whose mean delay is above 15 minutes.
+    """
     return network.late_route_clusters(archived_flights(spark, data_dir))

@@ -10,46 +10,73 @@ from offblock.workspace import new_folder
 
 
 def delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact delay percentiles per airport, which a few extreme flights cannot distort."""
+    """Exact delay percentiles per airport, which a few extreme flights cannot distort.
+
+    One row per origin with its extremes, its median and its 90th and 99th percentile.
+    """
     return statistics.delay_percentiles(archived_flights(spark, data_dir))
 
 
 def route_delay_outliers(
     spark: SparkSession, data_dir: str, min_z: float = statistics.OUTLIER_Z
 ) -> DataFrame:
-    """The single flights whose delay is abnormal for their route."""
+    """The single flights whose delay is abnormal for their route.
+
+    Abnormal means more than ``min_z`` standard deviations from the route's mean, late or early.
+    """
     return statistics.route_outliers(archived_flights(spark, data_dir), min_z)
 
 
 def monday_morning_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per airport, whether Monday mornings are more delayed than other working mornings."""
+    """Per airport, whether Monday mornings are more delayed than other working mornings.
+
+    A t statistic above about 2 says that they are. It is null where there is too little to compare.
+    """
     return statistics.monday_morning_effect(archived_flights(spark, data_dir))
 
 
 def hourly_delay_buildup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per airport, whether delay piles up as the day goes on."""
+    """Per airport, whether delay piles up as the day goes on.
+
+    One row per origin and scheduled hour, with the hour before and the day so far to compare it
+    with.
+    """
     return trends.hourly_buildup(archived_flights(spark, data_dir))
 
 
 def daily_delay_trend(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
-    """Each airport's daily delay with a moving figure."""
+    """Each airport's daily delay with a moving figure.
+
+    One row per origin and real date with flights. The moving mean weighs flights, not days.
+    """
     return trends.daily_trend(archived_flights(spark, data_dir), days)
 
 
 def disruption_spells(
     spark: SparkSession, data_dir: str, min_z: float = trends.DISRUPTION_Z
 ) -> DataFrame:
-    """Runs of days on which an airport was far more delayed than is usual for it."""
+    """Runs of days on which an airport was far more delayed than is usual for it.
+
+    A day is disrupted if its mean delay is more than ``min_z`` deviations above the mean of the
+    airport's days. One row per unbroken run of such days.
+    """
     return trends.disruption_spells(archived_flights(spark, data_dir), min_z)
 
 
 def congestion_and_delay(spark: SparkSession, data_dir: str, reach_minutes: int = 30) -> DataFrame:
-    """How delay depends on the number of other departures scheduled around the same time."""
+    """How delay depends on the number of other departures scheduled around the same time.
+
+    One row per origin and number of other departures within ``reach_minutes``, across midnight too.
+    """
     return trends.congestion(archived_flights(spark, data_dir), reach_minutes)
 
 
 def aircraft_knock_on_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delayed flight traced back to the leg where its aircraft's run of delays began."""
+    """Each delayed flight traced back to the leg where its aircraft's run of delays began.
+
+    One row per delayed flight of a known aircraft. ``root_origin`` shows which airports start the
+    delays that others inherit.
+    """
     return rotations.knock_on_delays(archived_flights(spark, data_dir))
 
 
@@ -69,14 +96,21 @@ def carrier_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_route_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's median and tail delay, within 0.2% of its flights in rank."""
+    """Each route's median and tail delay, within 0.2% of its flights in rank.
+
+    Each estimate is a delay that really occurs on the route.
+    """
     return sketches.route_quantiles(archived_flights(spark, data_dir))
 
 
 def approx_distinct_aircraft(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """How many aircraft left each airport late, per month and overall, from stored sketches."""
+    """How many aircraft left each airport late, per month and overall, from stored sketches.
+
+    The overall row has no year or month. It merges the monthly sketches in ``folder``, so an
+    aircraft seen in several months counts once and the flights are not read again.
+    """
     monthly = sketches.late_aircraft_sketches(archived_flights(spark, data_dir))
     return sketches.late_aircraft_counts(publish(monthly, folder or new_folder(spark, "aircraft")))
 
@@ -84,5 +118,8 @@ def approx_distinct_aircraft(
 def approx_frequent_delayed_services(
     spark: SparkSession, data_dir: str, min_share: float = 0.002
 ) -> DataFrame:
-    """The carrier routes that produce the most delayed departures."""
+    """The carrier routes that produce the most delayed departures.
+
+    One row per carrier and route with at least ``min_share`` of all delayed flights.
+    """
     return sketches.frequent_delayed_services(archived_flights(spark, data_dir), min_share)

@@ -19,17 +19,26 @@ CARRIER_MONTH_STATEMENT = f"""
 
 
 def origin_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic and mean delay of every origin, whether or not the directory knows it."""
+    """Traffic and mean delay of every origin, whether or not the directory knows it.
+
+    The mean is over all complete flights, so early departures lower it.
+    """
     return summaries.origin_stats(archived_flights(spark, data_dir))
 
 
 def route_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic, mean distance and mean delay of every route."""
+    """Traffic, mean distance and mean delay of every route.
+
+    The two directions between a pair of airports are different routes.
+    """
     return summaries.route_stats(archived_flights(spark, data_dir))
 
 
 def origin_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The destinations that a traveller can choose from at each airport."""
+    """The destinations that a traveller can choose from at each airport.
+
+    One row per origin, with its codes as a sorted list.
+    """
     return summaries.destinations(archived_flights(spark, data_dir))
 
 
@@ -46,7 +55,11 @@ def carrier_month_report(
     airport: str = DEFAULT_AIRPORT,
     carriers: Sequence[str] = summaries.REPORTED_CARRIERS,
 ) -> DataFrame:
-    """From raw files, how late one airport's delayed flights leave, by month and carrier."""
+    """From raw files, how late one airport's delayed flights leave, by month and carrier.
+
+    One row per month with delays and one column per carrier, ready for a bar chart. Punctual
+    flights are not in the means, and a cell without delays is null.
+    """
     stats = summaries.carrier_month_delay(delivered_flights(spark, data_dir, airport))
     return summaries.carrier_month_pivot(stats, carriers)
 
@@ -54,30 +67,46 @@ def carrier_month_report(
 def weekday_hour_heatmap(
     spark: SparkSession, data_dir: str, airport: str = DEFAULT_AIRPORT
 ) -> DataFrame:
-    """From raw files, how late one airport's delayed flights leave, by weekday and hour."""
+    """From raw files, how late one airport's delayed flights leave, by weekday and hour.
+
+    One row per weekday with delays and the columns ``h00`` to ``h24``. Punctual flights are not in
+    the means, and a cell without delays is null.
+    """
     stats = summaries.weekday_hour_delay(delivered_flights(spark, data_dir, airport))
     return summaries.weekday_hour_pivot(stats)
 
 
 def weekday_hour_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekday and hour pattern of every airport's delayed flights, in long form."""
+    """The weekday and hour pattern of every airport's delayed flights, in long form.
+
+    One row per origin, weekday and hour that has delayed flights.
+    """
     return summaries.weekday_hour_delay(archived_flights(spark, data_dir), by=["origin"])
 
 
 def delay_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delay by airport, carrier and month with every subtotal, for drilling down."""
+    """Delay by airport, carrier and month with every subtotal, for drilling down.
+
+    A column that is summed over is null, and ``total_level`` 7 marks the grand total.
+    """
     return summaries.delay_cube(archived_flights(spark, data_dir))
 
 
 def year_over_year_delay(spark: SparkSession, data_dir: str, first_year: int = 2007) -> DataFrame:
-    """Each route's traffic and delay in a year and the next, and whether it opened or closed."""
+    """Each route's traffic and delay in a year and the next, and whether it opened or closed.
+
+    One row per route flown in either year; the columns are named after the years.
+    """
     return summaries.year_over_year(archived_flights(spark, data_dir), first_year, first_year + 1)
 
 
 def carrier_month_delay_sql(
     spark: SparkSession, data_dir: str, airport: str = DEFAULT_AIRPORT
 ) -> DataFrame:
-    """Publish the flight views, and ask them in SQL for each carrier's monthly delays."""
+    """Publish the flight views, and ask them in SQL for each carrier's monthly delays.
+
+    The views ``complete_flights`` and ``airport_flights`` stay available to the session afterwards.
+    """
     adhoc.publish_flight_views(archived_flights(spark, data_dir), airport)
     return spark.sql(CARRIER_MONTH_STATEMENT, args={"threshold": DELAY_THRESHOLD_MINUTES})
 
@@ -92,31 +121,49 @@ def hour_by_user_function(
     function: Callable[[int | None], object] = _scheduled_hour,
     return_type: str = "int",
 ) -> DataFrame:
-    """Each stored flight's hour, as the caller's own function reads it from the scheduled time."""
+    """Each stored flight's hour, as the caller's own function reads it from the scheduled time.
+
+    The default function agrees with the built-in ``hour_of_day``, which the other jobs use.
+    """
     times = read_table(spark, data_dir, "flights").select("flight_id", "crs_dep_time")
     return adhoc.apply_udf(times, function, return_type, "crs_dep_time", "dep_hour")
 
 
 def most_delayed_airports(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The airports whose flights leave latest on average."""
+    """The airports whose flights leave latest on average.
+
+    There is no minimum of traffic, so read the mean together with ``num_flights``.
+    """
     return rankings.most_delayed_airports(archived_flights(spark, data_dir), count)
 
 
 def most_delayed_routes(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """The routes out of each airport whose flights leave latest on average."""
+    """The routes out of each airport whose flights leave latest on average.
+
+    The origin's own mean stands beside each, to tell a bad route from a bad airport.
+    """
     return rankings.most_delayed_routes(archived_flights(spark, data_dir), count)
 
 
 def worst_departures(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Each airport's latest-leaving flights."""
+    """Each airport's latest-leaving flights.
+
+    Ties go to the lower flight id, so the list is the same on every run.
+    """
     return rankings.worst_departures(archived_flights(spark, data_dir), count)
 
 
 def carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carriers by punctuality, beside the delay to be expected from where and when they fly."""
+    """Carriers by punctuality, beside the delay to be expected from where and when they fly.
+
+    One row per carrier. The lowest share of delayed flights takes place 1, and ties share a place.
+    """
     return rankings.carrier_scorecard(archived_flights(spark, data_dir))
 
 
 def best_carrier_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On every route with competition, the most punctual carrier and the runner-up."""
+    """On every route with competition, the most punctual carrier and the runner-up.
+
+    Carriers compare by mean delay, then by more flights, then by code.
+    """
     return rankings.best_carriers(archived_flights(spark, data_dir))

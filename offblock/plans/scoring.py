@@ -19,7 +19,10 @@ def fixed_model_outcomes(
     airport: str = DEFAULT_AIRPORT,
     weights: Sequence[float] | None = None,
 ) -> DataFrame:
-    """Every flight of one airport scored and tagged as a true or false positive or negative."""
+    """Every flight of one airport scored and tagged as a true or false positive or negative.
+
+    Delay is predicted where the ``margin``, the log-odds, is above zero.
+    """
     model, examples = given_model(spark, data_dir, airport, weights)
     return evaluation.tag_outcome(model.predict(examples)).select(
         "flight_id", "label", "margin", "probability", "prediction", "outcome"
@@ -43,7 +46,10 @@ def fixed_model_threshold_curve(
     airport: str = DEFAULT_AIRPORT,
     weights: Sequence[float] | None = None,
 ) -> DataFrame:
-    """Precision, recall and false alarm rate at every threshold, and the area under the ROC."""
+    """Precision, recall and false alarm rate at every threshold, and the area under the ROC.
+
+    One row per distinct margin, for choosing how cautious the warnings should be.
+    """
     model, examples = given_model(spark, data_dir, airport, weights)
     return evaluation.threshold_curve(model.predict(examples))
 
@@ -54,7 +60,10 @@ def fixed_model_what_if_grid(
     airport: str = DEFAULT_AIRPORT,
     weights: Sequence[float] | None = None,
 ) -> DataFrame:
-    """The answer to every question that the what-if form offers, computed in advance."""
+    """The answer to every question that the what-if form offers, computed in advance.
+
+    One row per destination, month, weekday and hour, so that the form needs only a lookup.
+    """
     model, examples = given_model(spark, data_dir, airport, weights)
     questions = scenarios.question_grid(scenarios.route_distances(examples))
     return model.predict(questions).select(

@@ -23,14 +23,22 @@ def _study_of_files(spark: SparkSession, data_dir: str, airport: str) -> studies
 def train_and_evaluate_delay_model(
     spark: SparkSession, data_dir: str, airport: str = DEFAULT_AIRPORT
 ) -> DataFrame:
-    """From raw files, one airport's delay model and its accuracy on held-out flights."""
+    """From raw files, one airport's delay model and its accuracy on held-out flights.
+
+    A logistic regression is fitted on about 70% of the flights and counted right or wrong on the
+    rest. Returns one row and logs the accuracy in per cent.
+    """
     return _study_of_files(spark, data_dir, airport).evaluate()
 
 
 def what_if_predictions(
     spark: SparkSession, data_dir: str, airport: str = DEFAULT_AIRPORT
 ) -> DataFrame:
-    """From raw files, a trained model's answers to travellers' what-if questions."""
+    """From raw files, a trained model's answers to travellers' what-if questions.
+
+    The model is that of ``train_and_evaluate_delay_model``. Incomplete questions, and those about
+    routes it has not seen, get no row.
+    """
     study = _study_of_files(spark, data_dir, airport)
     return study.answer(read_table(spark, data_dir, "scenarios"), study.evaluate().first().accuracy)
 
@@ -38,7 +46,11 @@ def what_if_predictions(
 def delay_model_weights(
     spark: SparkSession, data_dir: str, airport: str = DEFAULT_AIRPORT, reg_param: float = 0.0
 ) -> DataFrame:
-    """The weight of every named feature in a model fitted on all of one airport's flights."""
+    """The weight of every named feature in a model fitted on all of one airport's flights.
+
+    Weights apply to unscaled features. Distance nearly follows from the destination, so they mean
+    something together rather than one by one.
+    """
     training = TrainingSet.of(labeled_examples(archived_flights(spark, data_dir, airport)))
     model = train_delay_model(training, reg_param)
     loss = model.with_margin(training.examples).agg(evaluation.mean_log_loss())
@@ -48,7 +60,10 @@ def delay_model_weights(
 def holdout_predictions(
     spark: SparkSession, data_dir: str, airport: str = DEFAULT_AIRPORT
 ) -> DataFrame:
-    """A trained model's probability, prediction and outcome for each flight, held out or not."""
+    """A trained model's probability, prediction and outcome for each flight, held out or not.
+
+    Only the rows whose ``split_name`` is 'train' took part in the fit.
+    """
     examples = studies.split_examples(archived_flights(spark, data_dir, airport))
     scored = train_delay_model(TrainingSet.of(examples)).predict(examples)
     return evaluation.tag_outcome(scored).select(
@@ -59,7 +74,10 @@ def holdout_predictions(
 def delay_model_calibration(
     spark: SparkSession, data_dir: str, airport: str = DEFAULT_AIRPORT, bins: int = 10
 ) -> DataFrame:
-    """Whether held-out flights leave late as often as the model's probabilities promise."""
+    """Whether held-out flights leave late as often as the model's probabilities promise.
+
+    One row per bin of probability that has flights.
+    """
     training = TrainingSet.of(studies.split_examples(archived_flights(spark, data_dir, airport)))
     return evaluation.calibration(train_delay_model(training).predict(training.held_out()), bins)
 
@@ -67,7 +85,10 @@ def delay_model_calibration(
 def delay_minutes_regression(
     spark: SparkSession, data_dir: str, airport: str = DEFAULT_AIRPORT
 ) -> DataFrame:
-    """A least-squares estimate of how many minutes late each of one airport's flights leaves."""
+    """A least-squares estimate of how many minutes late each of one airport's flights leaves.
+
+    One row per flight; only those whose ``split_name`` is 'train' took part in the fit.
+    """
     examples = studies.split_examples(archived_flights(spark, data_dir, airport))
     estimated = train_minutes_model(TrainingSet.of(examples)).with_margin(examples)
     return estimated.select(
@@ -78,7 +99,11 @@ def delay_minutes_regression(
 def saved_model_scoring(
     spark: SparkSession, data_dir: str, airport: str = DEFAULT_AIRPORT, folder: str | None = None
 ) -> DataFrame:
-    """Fit on the archive, save the model, and score the raw files with the loaded copy."""
+    """Fit on the archive, save the model, and score the raw files with the loaded copy.
+
+    The probability from before saving stands beside it as a check. A flight to a destination that
+    the model has never seen keeps its row, without a prediction.
+    """
     folder = folder or new_folder(spark, "model")
     training = TrainingSet.of(labeled_examples(archived_flights(spark, data_dir, airport)))
     fitted = train_delay_model(training)
@@ -99,12 +124,20 @@ def saved_model_scoring(
 
 
 def network_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One delay model for all airports, evaluated airport by airport."""
+    """One delay model for all airports, evaluated airport by airport.
+
+    The origin is a feature, so small airports share what the large ones teach about hours and
+    seasons.
+    """
     return studies.network_report(archived_flights(spark, data_dir))
 
 
 def per_origin_delay_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A separate delay model for every airport, each with its held-out accuracy."""
+    """A separate delay model for every airport, each with its held-out accuracy.
+
+    An airport whose training flights are all delayed or all punctual is reported as not
+    ``trained``.
+    """
     return studies.per_origin_report(archived_flights(spark, data_dir))
 
 
@@ -114,25 +147,38 @@ def regularization_search(
     airport: str = DEFAULT_AIRPORT,
     reg_params: Sequence[float] = studies.REG_PARAMS,
 ) -> DataFrame:
-    """The delay model's penalty strength, chosen by three-fold cross-validation."""
+    """The delay model's penalty strength, chosen by three-fold cross-validation.
+
+    One row per candidate; ``is_best`` marks the one with the lowest validation loss.
+    """
     return studies.cross_validate(archived_flights(spark, data_dir, airport), reg_params)
 
 
 def next_year_backtest(
     spark: SparkSession, data_dir: str, airport: str = DEFAULT_AIRPORT, train_year: int = 2007
 ) -> DataFrame:
-    """A model trained on one year and checked month by month on the next."""
+    """A model trained on one year and checked month by month on the next.
+
+    Unlike a random split, this shows how the model ages. Flights to destinations that are new in
+    the second year are counted but not scored.
+    """
     return studies.backtest(archived_flights(spark, data_dir, airport), train_year)
 
 
 def delay_classifier_comparison(
     spark: SparkSession, data_dir: str, airport: str = DEFAULT_AIRPORT
 ) -> DataFrame:
-    """The logistic model against a random forest and the base rate, on the same test flights."""
+    """The logistic model against a random forest and the base rate, on the same test flights.
+
+    One row per model with its confusion counts, accuracy and area under the ROC curve.
+    """
     return studies.compare_classifiers(archived_flights(spark, data_dir, airport))
 
 
 def airport_profile_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
-    """Airports grouped by their share of delays in the morning, afternoon and evening."""
+    """Airports grouped by their share of delays in the morning, afternoon and evening.
+
+    One row per origin. Every airport weighs the same, and the clusters' numbers mean nothing.
+    """
     profiles = clustering.daily_profiles(archived_flights(spark, data_dir))
     return clustering.cluster_profiles(profiles, clusters)

@@ -14,7 +14,10 @@ from offblock.workspace import new_folder
 def merge_flight_corrections(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Merge corrections, late filings and withdrawals into a stored copy of the archive."""
+    """Merge corrections, late filings and withdrawals into a stored copy of the archive.
+
+    A flight's latest filing replaces its whole record, nulls included. Returns the merged archive.
+    """
     archive = FlightArchive(
         read_table(spark, data_dir, "flights"), folder or new_folder(spark, "archive")
     )
@@ -25,7 +28,11 @@ def merge_flight_corrections(
 def refresh_route_summary(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Adjust a stored route summary for the corrections, showing traffic before and after."""
+    """Adjust a stored route summary for the corrections, showing traffic before and after.
+
+    A correction can move a flight to another route, complete it or spoil it. A route that loses all
+    its flights keeps a row without means.
+    """
     summary = RouteSummary(
         read_table(spark, data_dir, "flights"), folder or new_folder(spark, "route-summary")
     )
@@ -36,7 +43,10 @@ def refresh_route_summary(
 def refresh_airport_directory(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Upsert the airport file into a stored copy of the directory, and say what changed."""
+    """Upsert the airport file into a stored copy of the directory, and say what changed.
+
+    One row per airport id in either. An airport that the file no longer lists is retained.
+    """
     stored = AirportDirectory(
         read_table(spark, data_dir, "airports"), folder or new_folder(spark, "airports")
     )
@@ -45,28 +55,44 @@ def refresh_airport_directory(
 
 
 def flight_plausibility_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the complete flights whose dates, times, codes or distances cannot be right."""
+    """Count the complete flights whose dates, times, codes or distances cannot be right.
+
+    Cleaning only looks for nulls, so these flights are in every report. One row per check, with the
+    lowest failing id as an example.
+    """
     return quality.plausibility_checks(archived_flights(spark, data_dir))
 
 
 def duplicate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flights that are stored more than once, and so count repeatedly in every statistic."""
+    """The flights that are stored more than once, and so count repeatedly in every statistic.
+
+    One row per group of copies, incomplete records included.
+    """
     return quality.duplicate_groups(read_table(spark, data_dir, "flights"))
 
 
 def cleaning_loss_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per carrier and month, the records that cleaning drops and the delays lost with them."""
+    """Per carrier and month, the records that cleaning drops and the delays lost with them.
+
+    Each record counts once: as never departed, never arrived, otherwise incomplete, or kept.
+    """
     return quality.cleaning_loss(read_table(spark, data_dir, "flights"))
 
 
 def airport_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airport codes that the maps would lose or multiply, and the flights that touches."""
+    """The airport codes that the maps would lose or multiply, and the flights that touches.
+
+    One row per code in use, which the directory has as 'missing', 'matched' or 'ambiguous'.
+    """
     airports = read_table(spark, data_dir, "airports")
     return directory.code_coverage(archived_flights(spark, data_dir), airports)
 
 
 def route_distance_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recorded against great-circle distance, to expose wrong distances and misplaced airports."""
+    """Recorded against great-circle distance, to expose wrong distances and misplaced airports.
+
+    One row per route. The great-circle distance is null if an end has no usable position.
+    """
     airports = read_table(spark, data_dir, "airports")
     return directory.distance_check(archived_flights(spark, data_dir), airports)
 
@@ -74,6 +100,9 @@ def route_distance_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def study_table_sizes(
     spark: SparkSession, data_dir: str, airport: str = DEFAULT_AIRPORT
 ) -> DataFrame:
-    """Row counts through cleaning, slicing and the airport joins, and the map's traffic range."""
+    """Row counts through cleaning, slicing and the airport joins, and the map's traffic range.
+
+    One row, for reconciling the other results with the archive.
+    """
     flights, airports = (read_table(spark, data_dir, name) for name in ("flights", "airports"))
     return directory.table_sizes(flights, airports, airport)

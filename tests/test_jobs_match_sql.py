@@ -1,5 +1,7 @@
 """Every job with a fixed result returns what its SQL statement does, on three kinds of input."""
 
+import re
+
 import pytest
 
 from offblock.plans.catalog import JOBS
@@ -9,6 +11,9 @@ from tests.compare import assert_matches_sql
 
 @pytest.mark.parametrize("data", ["small_data", "odd_data", "empty_data"])
 @pytest.mark.parametrize("name", [name for name in JOBS if has_sql(name)])
-def test_job_matches_its_sql(spark, request, name, data):
+def test_job_matches_its_sql_without_pairing_all_rows(spark, request, capsys, name, data):
     data_dir = request.getfixturevalue(data)
-    assert_matches_sql(JOBS[name](spark, data_dir), load_sql(name), data_dir)
+    result = JOBS[name](spark, data_dir)
+    assert_matches_sql(result, load_sql(name), data_dir)
+    result.explain()
+    assert not re.search("Cartesian|NestedLoop", capsys.readouterr().out)

@@ -94,6 +94,21 @@ def test_a_training_set_without_both_labels_is_refused(spark, delays, message):
         train_delay_model(TrainingSet.of(examples))
 
 
+@pytest.mark.parametrize("dests", ["A" * 8, "ABCDEFGH"])
+@pytest.mark.parametrize(
+    ("study", "num_rows"),
+    [
+        (studies.compare_classifiers, 3),
+        (studies.cross_validate, 5),
+        (studies.network_report, 1),
+        (studies.per_origin_report, 1),
+    ],
+)
+def test_studies_get_by_with_a_handful_of_flights(spark, study, num_rows, dests):
+    rows = flights(spark, *({"dest": d, "dep_delay": i % 2 * 30} for i, d in enumerate(dests)))
+    assert_rows(study(rows).select("num_flights"), [(8,)] * num_rows)
+
+
 def test_constant_features_and_a_single_destination_still_give_the_base_rate(spark):
     examples = labeled_examples(flights(spark, *({"dep_delay": d} for d in (0, 0, 10, 50))))
     same = TrainingSet.of(examples)
