@@ -13,8 +13,8 @@ def top_rows(
 ) -> DataFrame:
     """The first ``count`` rows in ``order``, overall or per group, with their ``place`` from 1.
 
-    Either way each task keeps only its own first rows before anything is shuffled, so a group
-    may be as large as the table.
+    For a count of up to 1000, Spark has each task keep only its own first rows before anything is
+    shuffled, so a group may be as large as the table.
     """
     place = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
     if per:

@@ -4,11 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offblock.models.features import FeatureSpace, labeled_examples
+from offblock.models.features import FeatureSpace, labeled_examples, merge_copies
 from offblock.models.linear import LinearModel
+from offblock.models.scenarios import route_distances
 from offblock.operators.cleaning import complete_flights, from_origin
 from offblock.operators.parsing import ingest_flights, parse_airports
 from offblock.sources.tables import read_table
+from offblock.workspace import checkpoint
 
 
 def archived_flights(spark: SparkSession, data_dir: str, airport: str | None = None) -> DataFrame:
@@ -33,3 +35,12 @@ def given_model(
     """A model with given weights for an airport's features, and the airport's examples."""
     examples = labeled_examples(archived_flights(spark, data_dir, airport))
     return LinearModel.given(FeatureSpace.fit(examples), weights), examples
+
+
+def given_model_and_distances(
+    spark: SparkSession, data_dir: str, airport: str, weights: Sequence[float] | None
+) -> tuple[LinearModel, DataFrame]:
+    """The same model and the airport's route distances, from one pass over the archive."""
+    examples = labeled_examples(archived_flights(spark, data_dir, airport))
+    routes = checkpoint(merge_copies(examples, ["origin", "dest", "distance"]))
+    return LinearModel.given(FeatureSpace.fit(routes), weights), route_distances(routes)

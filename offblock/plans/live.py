@@ -8,9 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offblock.models.scenarios import route_distances
 from offblock.operators.cleaning import DEFAULT_AIRPORT
-from offblock.plans.inputs import archived_flights, given_model
+from offblock.plans.inputs import archived_flights, given_model, given_model_and_distances
 from offblock.sources.tables import read_table, stream_table
 from offblock.streaming.departures import AirportScores, DelayEpisodes, HourlyWindows
 from offblock.streaming.records import CurrentCorrections, LineIngestion
@@ -97,9 +96,8 @@ def stream_scenario_scoring(
 
     A question is refused as 'incomplete' or 'unknown_route', or else it is 'scored'.
     """
-    model, examples = given_model(spark, data_dir, airport, weights)
-    folder = folder or new_folder(spark, "scenario-answers")
-    job = ScenarioAnswers(spark, folder, model, route_distances(examples))
+    model, distances = given_model_and_distances(spark, data_dir, airport, weights)
+    job = ScenarioAnswers(spark, folder or new_folder(spark, "scenario-answers"), model, distances)
     return job.catch_up(stream_table(spark, data_dir, "scenarios"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offblock.models import evaluation, scenarios
 from offblock.operators.cleaning import DEFAULT_AIRPORT
-from offblock.plans.inputs import given_model
+from offblock.plans.inputs import given_model, given_model_and_distances
 
 
 def fixed_model_outcomes(
@@ -64,8 +64,7 @@ def fixed_model_what_if_grid(
 
     One row per destination, month, weekday and hour, so that the form needs only a lookup.
     """
-    model, examples = given_model(spark, data_dir, airport, weights)
-    questions = scenarios.question_grid(scenarios.route_distances(examples))
-    return model.predict(questions).select(
+    model, distances = given_model_and_distances(spark, data_dir, airport, weights)
+    return model.predict(scenarios.question_grid(distances)).select(
         "dest", *scenarios.FORM_CHOICES, "distance", "probability", "prediction"
     )
