@@ -1,6 +1,6 @@
 """Folders on any Hadoop file system that appear whole or not at all.
 
-A result is written to a hidden draft and then renamed. Nothing is ever overwritten or deleted, so
+A result is written to a hidden draft and then renamed. No result is overwritten or deleted, so
 a job that stops midway leaves only a ``_draft-*`` folder that no reader sees. Like the checkpoints
 of Structured Streaming, this needs a file system that renames atomically.
 """
@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority that Spark would assume for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def enclosing_folder_uri(spark: SparkSession, path: str) -> str:
     """The URI, ending in a slash, of the deepest folder that holds all of a path or pattern."""
     file_system, location = _locate(spark, path)
@@ -68,6 +74,18 @@ def atomic_folder(spark: SparkSession, path: str) -> Iterator[str]:
     rename(spark, draft, path)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder of a new name inside ``parent``, and remove that folder after the block."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def publish(frame: DataFrame, path: str) -> DataFrame:
     """Store ``frame`` as a new Parquet folder and return it as stored."""
     with atomic_folder(frame.sparkSession, path) as draft:

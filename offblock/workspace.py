@@ -2,17 +2,22 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
+
+from offblock.folders import temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _WORD_BYTES = 8
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
@@ -42,10 +47,19 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Like ``checkpoint``, for a large table: as Parquet it is smaller and is read by column."""
-    spark = frame.sparkSession
-    path = new_folder(spark, "intermediate")
+    return _store(frame, new_folder(frame.sparkSession, "intermediate"))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """Yield a ``materialize`` whose tables are removed when the block ends."""
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        yield lambda frame: _store(frame, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _store(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -90,13 +104,15 @@ class JoinSide:
 
 
 def _width(schema: StructType) -> Column:
-    """Roughly the bytes of a row whose columns are scalars or arrays of numbers."""
+    """Roughly the bytes of a row of scalars, and of arrays of numbers or of structs of numbers."""
     width = F.lit(_WORD_BYTES * (len(schema) + 1)).cast("bigint")
     for field in schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, StringType | BinaryType):
             width += F.zeroifnull(F.octet_length(field.name)) + _WORD_BYTES
         elif isinstance(field.dataType, ArrayType):
-            width += (F.zeroifnull(F.array_size(field.name)) + 2) * _WORD_BYTES
+            element = field.dataType.elementType
+            words = len(element) + 2 if isinstance(element, StructType) else 1
+            width += (F.zeroifnull(F.array_size(field.name)) * words + 2) * _WORD_BYTES
     return width
 
 
