@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 DELAY_THRESHOLD_MINUTES = 15
 
+# Holds any sum of 64-bit numbers to the last digit.
+EXACT_SUM = "decimal(38, 0)"
+
 
 def is_delayed(threshold: int = DELAY_THRESHOLD_MINUTES) -> Column:
     """Whether a flight left more than ``threshold`` minutes late."""
@@ -39,6 +42,16 @@ def delayed_minutes() -> Column:
     return F.sum(F.when(is_delayed(), F.col("dep_delay").cast("double"))).alias("delayed_minutes")
 
 
+def exact_sum(minutes: Column) -> Column:
+    """A sum that absurd delays can neither overflow nor blur. Report it with ``whole_minutes``."""
+    return F.sum(minutes.cast(EXACT_SUM))
+
+
+def whole_minutes(total: Column) -> Column:
+    """An ``exact_sum`` as a 64-bit number: 0 if nothing was summed, and null if it does not fit."""
+    return F.zeroifnull(total).try_cast("bigint")
+
+
 def subtotals() -> list[Column]:
     """Figures of a fine group of flights that ``totals`` can combine into coarser groups."""
     return [num_flights(), num_delayed(), delay_minutes()]

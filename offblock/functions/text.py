@@ -14,6 +14,7 @@ _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 # A double holds this many decimal digits without loss.
 _DOUBLE_DIGITS = 15
+_BIGINT_DIGITS = 19
 
 
 def once(expression: Column) -> Column:
@@ -31,10 +32,20 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def truncate_decimal(text: Column) -> Column:
-    """Text known to match ``DECIMAL``, truncated toward zero; null beyond 64 bits."""
-    as_double = (F.octet_length(text) <= _DOUBLE_DIGITS) | text.rlike("[eE]")
-    whole_part = F.regexp_replace(text, r"\A(\s*[+-]?)(\d*)\.\d*", "$1\\0$2")
-    return F.when(as_double, text.try_cast("double").try_cast("bigint")).otherwise(
+    """Text known to match ``DECIMAL``, truncated toward zero; null beyond 64 bits.
+
+    Short text without an exponent fits a double. In any other, the decimal point is moved within
+    the digits, so nothing is rounded.
+    """
+    digits = F.regexp_replace(text, r"(?s)\A[^1-9eE]++|[eE].*|\D", "")
+    places = F.length(F.regexp_extract(text, r"\.(\d*)", 1))
+    exponent = F.zeroifnull(F.regexp_substr(text, F.lit(r"(?<=[eE])\S+")).cast("double"))
+    # One digit more than a 64-bit number has overflows just as well as a thousand.
+    width = F.least(F.length(digits) - places + exponent, F.lit(_BIGINT_DIGITS + 1))
+    whole_digits = F.rpad(digits, F.greatest(width, F.lit(0)).cast("int"), "0")
+    whole_part = F.concat(F.when(text.rlike(r"\A\s*-"), "-0").otherwise("0"), whole_digits)
+    is_short = (F.octet_length(text) <= _DOUBLE_DIGITS) & ~text.contains("e") & ~text.contains("E")
+    return F.when(is_short, text.try_cast("double").try_cast("bigint")).otherwise(
         whole_part.try_cast("bigint")
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions import text
+from offblock.functions.delay import exact_sum, whole_minutes
 from offblock.operators.cleaning import from_origin, is_complete, label_delayed, with_hour
 from offblock.operators.records import MISSING_NUMBER, file_headers
 from offblock.schemas import AIRPORT_FIELDS, FLIGHT_FIELDS
@@ -140,7 +141,7 @@ def file_contents(lines: DataFrame) -> DataFrame:
     return delays.groupBy("file_name").agg(
         F.count("*").alias("num_records"),
         F.count("dep_delay").alias("num_flights"),
-        F.zeroifnull(F.sum("dep_delay")).alias("total_delay"),
+        whole_minutes(exact_sum(F.col("dep_delay"))).alias("total_delay"),
     )
 
 

@@ -8,6 +8,7 @@ WITH delayed AS (
     FROM delayed
 )
 SELECT origin, min(departed_at) AS first_departed_at, max(departed_at) AS last_departed_at,
-       count(*) AS num_delayed, sum(dep_delay)::BIGINT AS total_delay, max(dep_delay) AS max_delay
+       count(*) AS num_delayed, TRY_CAST(sum(dep_delay) AS BIGINT) AS total_delay,
+       max(dep_delay) AS max_delay
 FROM numbered
 GROUP BY origin, episode

@@ -5,17 +5,27 @@ WITH split AS (
     FROM flight_lines
 ), trimmed AS (
     SELECT *, [regexp_replace(x, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') FOR x IN f] AS t FROM split
+), pieces AS (
+    SELECT *,
+           [regexp_extract(x, '^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$',
+                           ['sign', 'units', 'fraction', 'exponent']) FOR x IN t] AS p
+    FROM trimmed
+), shifted AS (
+    -- The digits, and how many of them stand before the point once the exponent has moved it.
+    SELECT *,
+           [{sign: x.sign, digits: x.units || x.fraction,
+             point: len(x.units) + coalesce(TRY_CAST(x.exponent AS DOUBLE), 0)} FOR x IN p] AS s
+    FROM pieces
 ), numbers AS (
     SELECT *,
            [CASE WHEN regexp_full_match(x, '[+-]?[0-9]+') THEN TRY_CAST(x AS BIGINT) END
             FOR x IN t] AS whole,
-           [CASE WHEN regexp_full_match(x, '[+-]?[0-9]+(\.[0-9]*)?')
-                 THEN TRY_CAST(split_part(x, '.', 1) AS BIGINT)
-                 WHEN regexp_full_match(x, '[+-]?\.[0-9]+') THEN 0
-                 WHEN regexp_full_match(x, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[eE][+-]?[0-9]+')
-                 THEN TRY_CAST(trunc(TRY_CAST(x AS DOUBLE)) AS BIGINT) END
-            FOR x IN t] AS cut
-    FROM trimmed
+           [CASE WHEN x.digits <> '' THEN TRY_CAST(
+                x.sign || '0'
+                || rpad(x.digits, greatest(0, least(x.point, len(x.digits) + 20))::INT, '0')
+                AS BIGINT) END
+            FOR x IN s] AS cut
+    FROM shifted
 ), typed AS (
     SELECT line_id, file_name, line_text, is_header, f, t, cut,
            whole[1] AS flight_year, whole[2] AS flight_month, whole[3] AS day_of_month,

@@ -33,7 +33,7 @@ _WINDOWS = (
 )
 _SLOTS = (
     "origin string, slot timestamp, first_departed_at timestamp, last_departed_at timestamp, "
-    "num_delayed bigint, total_delay bigint, max_delay bigint"
+    f"num_delayed bigint, total_delay {delay.EXACT_SUM}, max_delay bigint"
 )
 _MICROS_PER_MINUTE = 60_000_000
 
@@ -132,7 +132,7 @@ class DelayEpisodes(StreamJob):
                 F.min("departed_at").alias("first_departed_at"),
                 F.max("departed_at").alias("last_departed_at"),
                 F.count("*").alias("num_delayed"),
-                F.sum("dep_delay").alias("total_delay"),
+                delay.exact_sum(F.col("dep_delay")).alias("total_delay"),
                 F.max("dep_delay").alias("max_delay"),
             )
             .withColumn("slot", F.col("window.start"))
@@ -153,7 +153,7 @@ class DelayEpisodes(StreamJob):
                 F.min("first_departed_at").alias("first_departed_at"),
                 F.max("last_departed_at").alias("last_departed_at"),
                 F.sum("num_delayed").alias("num_delayed"),
-                F.sum("total_delay").alias("total_delay"),
+                delay.whole_minutes(F.sum("total_delay")).alias("total_delay"),
                 F.max("max_delay").alias("max_delay"),
             )
             .drop("episode")

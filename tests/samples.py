@@ -98,6 +98,20 @@ ODD_NUMBERS = (
     *("9223372036854775808", "-9223372036854775809", "1234567890123456789012"),
 )
 
+# Numbers that a double would round, and what they are when truncated; None is beyond 64 bits.
+EXPONENTS = {
+    "1.59999999999999999e1": 15,
+    "9007199254740993e0": 9007199254740993,
+    "9.223372036854775807e18": 2**63 - 1,
+    "9.223372036854775808e18": None,
+    "-9.223372036854775808E+18": -(2**63),
+    "-9.223372036854775809e18": None,
+    "0e999": 0,
+    "1e-999": 0,
+    "0." + "0" * 400 + "16e402": 16,
+    "1e" + "9" * 400: None,
+}
+
 ODD_AIRPORT_LINES = (
     '1,"Field, One","A","X","JFK","KJFK",40.64,-73.78,13,-5,"A","Zone/One"',
     '2,"The ""Two"" Field\\"," B ","X",CLE,\\N, 41.41 ,"-81.85", 3 ,5.5,"\\N",""',

@@ -3,6 +3,7 @@
 import csv
 import io
 from datetime import UTC, date, datetime
+from decimal import Decimal
 
 import pytest
 from hypothesis import given, settings
@@ -84,6 +85,24 @@ def test_numbers_in_text(spark, reader, cases):
     assert evaluate(spark, reader, "text string", cases) == list(cases.values())
 
 
+DIGITS = st.text("0019", max_size=22)
+MANTISSAS = st.tuples(DIGITS, st.sampled_from(["", "."]), DIGITS).map("".join)
+DECIMALS = st.tuples(
+    st.sampled_from(["", "+", "-", " -"]),
+    MANTISSAS.filter(lambda mantissa: mantissa.strip(".")),
+    st.just("") | st.integers(-45, 45).map("e{}".format) | st.integers(0, 9).map("E+0{}".format),
+    st.sampled_from(["", "\t", "\n"]),
+).map("".join)
+
+
+@few_batches
+@given(st.lists(DECIMALS, min_size=60, max_size=60))
+def test_decimals_are_truncated_exactly(spark, texts):
+    wholes = (int(Decimal(one)) for one in texts)
+    expected = [whole if -(2**63) <= whole < 2**63 else None for whole in wholes]
+    assert evaluate(spark, text.read_truncated, "text string", texts) == expected
+
+
 @few_batches
 @given(st.lists(st.lists(st.text('ab, "\\é😀'), min_size=2), min_size=30, max_size=30))
 def test_csv_fields_reads_back_what_a_csv_writer_wrote(spark, records):
