@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offblock.functions.delay import is_delayed
+from offblock.functions.delay import exact_sum, is_delayed, whole_minutes
+from offblock.operators.ordering import in_sorted_parts
 from offblock.schemas import ARCHIVE_FIELDS
 from offblock.workspace import JoinSide
 
@@ -13,16 +14,16 @@ MAX_LEGS_PER_WINDOW = 1_000_000
 
 _DAY = ("tail_num", "flight_year", "flight_month", "day_of_month")
 _ORDER = ("crs_dep_time", "flight_id")
-_STRETCH = ("crs_dep_time", "id_block")
 
 
 def knock_on_delays(flights: DataFrame, max_legs: int = MAX_LEGS_PER_WINDOW) -> DataFrame:
     """Trace each delayed flight back to the leg that began its aircraft's run of delays.
 
-    Takes complete flights. Those without a known aircraft are left out, and copies count once.
+    Takes complete flights. Those without a known aircraft are left out, and copies count once. A
+    run's summed delay is null if it does not fit 64 bits.
 
     A real aircraft's day fits any task, but a placeholder tail number can stand on a large part
-    of the archive. A day with over ``max_legs`` records is therefore traced in stretches of at most
+    of the archive. A day with over ``max_legs`` records is therefore traced in stretches of about
     that many legs, which are then stitched together to the same result.
     """
     flown = flights.where(F.col("tail_num") != "")
@@ -69,7 +70,7 @@ def _measure_runs(numbered: DataFrame, scope: Sequence[str]) -> DataFrame:
         {
             "root": F.first(F.when(delayed, F.struct("flight_id", "origin")), True).over(so_far),
             "run_length": F.count_if(delayed).over(so_far),
-            "run_delay": F.sum(F.when(delayed, F.col("dep_delay")).otherwise(0)).over(so_far),
+            "run_delay": exact_sum(F.when(delayed, F.col("dep_delay")).otherwise(0)).over(so_far),
         }
     )
 
@@ -84,7 +85,7 @@ def _report(traced: DataFrame) -> DataFrame:
         F.col("root.flight_id").alias("root_flight_id"),
         F.col("root.origin").alias("root_origin"),
         F.col("run_length").cast("int"),
-        "run_delay",
+        whole_minutes(F.col("run_delay")).alias("run_delay"),
     )
 
 
@@ -94,11 +95,15 @@ def _trace_whole_days(flown: DataFrame) -> DataFrame:
     return _report(_measure_runs(numbered.where(is_delayed()), _DAY))
 
 
+def cut_into_stretches(flown: DataFrame, max_legs: int) -> DataFrame:
+    """The legs in order, cut by range boundaries into even ``part``s, whatever their ids are."""
+    parts = 1 + flown.count() // max_legs
+    return in_sorted_parts(_distinct_legs(flown), [*_DAY, *_ORDER], parts)
+
+
 def _trace_in_stretches(flown: DataFrame, max_legs: int) -> DataFrame:
-    """Ids are unique, so a block of ``max_legs`` consecutive ids holds no more legs than that."""
-    scope = [*_DAY, *_STRETCH]
-    legs = _distinct_legs(flown).withColumn("id_block", F.expr(f"flight_id div {max_legs:d}"))
-    traced = _measure_runs(_number_legs(legs, scope), scope)
+    scope = [*_DAY, "part"]
+    traced = _measure_runs(_number_legs(cut_into_stretches(flown, max_legs), scope), scope)
     inherited = F.when(F.col("run") == 0, F.col("open_run"))
     return _report(
         traced.where(is_delayed())
@@ -120,8 +125,8 @@ def _state_before(last_legs: DataFrame) -> DataFrame:
 
     A run reaches back through wholly delayed stretches to the nearest one with a punctual leg.
     """
-    day = Window.partitionBy(*_DAY).orderBy(*_STRETCH)
-    chain = Window.partitionBy(*_DAY, "chain").orderBy(*_STRETCH)
+    day = Window.partitionBy(*_DAY).orderBy("part")
+    chain = Window.partitionBy(*_DAY, "chain").orderBy("part")
     run_at_end = F.struct(
         F.first("root", True).over(chain).alias("root"),
         F.sum("run_length").over(chain).alias("run_length"),
@@ -132,7 +137,7 @@ def _state_before(last_legs: DataFrame) -> DataFrame:
         .withColumn("run_at_end", run_at_end)
         .select(
             *_DAY,
-            *_STRETCH,
+            "part",
             (F.sum("leg_number").over(day) - F.col("leg_number")).alias("legs_before"),
             F.lag("dep_delay").over(day).alias("delay_before"),
             F.lag("run_at_end").over(day).alias("open_run"),

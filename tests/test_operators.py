@@ -108,6 +108,24 @@ def test_crowded_tail_numbers_give_the_same_result_in_stretches(spark, odd_data,
     assert_matches_sql(traced, load_sql("aircraft_knock_on_delay"), odd_data)
 
 
+def test_a_crowded_day_is_cut_evenly_whatever_its_ids(spark):
+    legs = (
+        {"flight_id": (n - 1000) * 10**15, "distance": n, "dep_delay": 20 * (n % 700 > 0)}
+        for n in range(2000)
+    )
+    rows = flights(spark, *legs)
+    assert_rows(rotations.knock_on_delays(rows, 250), rotations.knock_on_delays(rows).collect())
+    sizes = rotations.cut_into_stretches(rows, 250).groupBy("part").count().collect()
+    assert len(sizes) <= 9 and max(size for _, size in sizes) < 2 * 250
+
+
+@pytest.mark.parametrize("max_legs", [1, 100])
+def test_an_absurd_delay_spoils_only_its_own_run(spark, max_legs):
+    rows = flights(spark, *({"dep_delay": delay} for delay in (2**63 - 1, 20, 0, 30, 40)))
+    traced = rotations.knock_on_delays(rows, max_legs).select("flight_id", "run_delay")
+    assert_rows(traced, [(1, 2**63 - 1), (2, None), (4, 30), (5, 70)])
+
+
 def test_an_airport_code_is_only_ever_a_value_in_sql(spark, tmp_path):
     # A made-up code that would select every flight if it were pasted into the statement.
     hostile = "x' OR '1'='1"
