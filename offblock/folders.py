@@ -6,11 +6,15 @@ of Structured Streaming, this needs a file system that renames atomically.
 """
 
 import posixpath
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow import NativeFile
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,6 +36,21 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def task_file_system(path: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a ``qualified`` one, since a Python task has no JVM."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
+
+
+@contextmanager
+def task_file(folder: str, name: str) -> Iterator[NativeFile]:
+    """Let a task write a file under a hidden name first, so that a retry replaces it whole."""
+    files, path = task_file_system(folder)
+    attempt = f"{path}/_attempt-{uuid.uuid4().hex}"
+    with files.open_output_stream(attempt, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
+    files.move(attempt, f"{path}/{name}")
+
+
 def enclosing_folder_uri(spark: SparkSession, path: str) -> str:
     """The URI, ending in a slash, of the deepest folder that holds all of a path or pattern."""
     file_system, location = _locate(spark, path)
@@ -86,8 +105,8 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def publish(frame: DataFrame, path: str) -> DataFrame:
+def publish(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``frame`` as a new Parquet folder and return it as stored."""
     with atomic_folder(frame.sparkSession, path) as draft:
-        frame.write.parquet(draft)
+        frame.write.partitionBy(list(partition_by)).parquet(draft)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

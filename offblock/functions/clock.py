@@ -64,3 +64,9 @@ def scheduled_local_date(departed_at: Column, dep_delay: Column, crs_dep_time: C
     midnight = F.unix_seconds(departed_at) / 60 - dep_delay - minute_of_day(crs_dep_time)
     nearest_day = F.floor(midnight / MINUTES_PER_DAY + 0.5).try_cast("int")
     return F.coalesce(F.date_from_unix_date(nearest_day), utc_date(departed_at))
+
+
+def period(year: Column, month: Column) -> Column:
+    """The month as yyyymm, or 0 if it is implausible: at most 2,401 values to partition by."""
+    plausible = year.between(1900, 2099) & month.between(1, 12)
+    return F.when(plausible, 100 * year + month).otherwise(0).cast("int")

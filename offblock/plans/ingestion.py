@@ -1,8 +1,10 @@
 """Taking in raw files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offblock.folders import publish
+from offblock.functions.clock import period
 from offblock.operators import parsing, records
 from offblock.operators.adhoc import sql_view
 from offblock.plans.inputs import delivered_airports, delivered_flights
@@ -18,9 +20,14 @@ def ingest_flight_files(
 
     A line is valid if it has at least 19 fields and its ten numbers can be read; their ranges are
     not checked. Headers and cancelled flights therefore drop out, while repeated lines stay.
+
+    The table is partitioned by a further column ``period``, the month as yyyymm, so SQL that
+    filters on it reads only those months.
     """
-    flights = delivered_flights(spark, data_dir)
-    return sql_view(publish(flights, folder or new_folder(spark, "flights")), view)
+    month = period(F.col("flight_year"), F.col("flight_month"))
+    flights = delivered_flights(spark, data_dir).withColumn("period", month)
+    stored = publish(flights, folder or new_folder(spark, "flights"), partition_by=["period"])
+    return sql_view(stored, view).drop("period")
 
 
 def quarantine_rejected_lines(

@@ -1,11 +1,18 @@
-"""Raw text files as tables of lines."""
+"""Raw text files as tables of lines.
 
-from collections.abc import Collection
+Compressed files are recognised by their extension, and large plain or bzip2 files are read by many
+tasks.
+"""
+
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.folders import enclosing_folder_uri
+from offblock.operators.ordering import with_total_before
+from offblock.workspace import broadcast_if_small, materialize
 
 
 def _file_name(spark: SparkSession, path: str) -> Column:
@@ -18,21 +25,42 @@ def _file_name(spark: SparkSession, path: str) -> Column:
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` of every file that ``scan_lines`` would read, without opening any."""
-    return spark.read.format("binaryFile").load(path).select(_file_name(spark, path))
+    """The ``file_name`` and ``path`` of every file that ``scan_lines`` would read, opening none."""
+    return spark.read.format("binaryFile").load(path).select(_file_name(spark, path), "path")
 
 
-def scan_lines(
-    spark: SparkSession, path: str, only: Collection[str] | None = None, first_id: int = 0
-) -> DataFrame:
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_id``, ``file_name`` and ``line_text`` of a file, a folder or a pattern of files.
 
-    Compressed files are recognised by their extension, and large plain or bzip2 files are read
-    by many tasks. Ids are unique and rise within a file, since Spark hands out a file's pieces in
-    order. Files not named in ``only`` are never opened.
+    Lines are numbered from 0 in the order of file names and then of their places, so the same files
+    give the same ids on any cluster. The files are read once, into the shared folder; each piece
+    that a task has read then starts where the pieces before it end.
+    """
+    piece = ["file_name", "first_byte"]
+    lines = materialize(
+        spark.read.text(path).select(
+            _file_name(spark, path),
+            F.col("_metadata.file_block_start").alias("first_byte"),
+            F.monotonically_increasing_id().alias("read_as"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    pieces = lines.groupBy(piece).agg(F.count("*").alias("lines"), F.min("read_as").alias("first"))
+    starts = broadcast_if_small(with_total_before(pieces, piece, F.col("lines")))
+    line_id = (F.col("read_as") - F.col("first") + F.col("before")).alias("line_id")
+    return lines.join(starts, piece).select(line_id, "file_name", "line_text")
+
+
+def scan_listed_files(
+    spark: SparkSession, path: str, files: Sequence[str], first_id: int
+) -> DataFrame:
+    """The lines of some of the paths that ``list_files`` gives, for a caller that stores them.
+
+    Ids are unique, start at ``first_id`` and rise within a file, but depend on how it is split.
     """
-    lines, file_name = spark.read.text(path), _file_name(spark, path)
-    if only is not None:
-        lines = lines.where(file_name.isin(list(only)))
-    line_id = (F.monotonically_increasing_id() + first_id).alias("line_id")
-    return lines.select(line_id, file_name, F.col("value").alias("line_text"))
+    literal_paths = [re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", file) for file in files]
+    return spark.read.text(literal_paths).select(
+        (F.monotonically_increasing_id() + first_id).alias("line_id"),
+        _file_name(spark, path),
+        F.col("value").alias("line_text"),
+    )

@@ -5,80 +5,101 @@ filing that arrives in a later update cannot undo a newer one. An uncorrected fl
 same form, as a filing without a ``correction_id``.
 """
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from offblock.functions.clock import period
+from offblock.functions.delay import EXACT_SUM
 from offblock.operators.cleaning import complete_flights
-from offblock.operators.corrections import latest_corrections
-from offblock.schemas import ARCHIVE_FIELDS, TABLES
+from offblock.operators.corrections import FILING_COLUMNS, latest_corrections
+from offblock.schemas import ARCHIVE_FIELDS, TABLES, ddl
 from offblock.sources.tables import literal_table
 from offblock.stores.batches import BatchTable, LedgerTable
 from offblock.workspace import JoinSide, checkpoint
 
 _FILINGS = TABLES["flight_corrections"]
-_PERIOD = "period int"
+_FILING = ["flight_id", *FILING_COLUMNS]
+_FOLDERS = {"period": "int", "corrected": "int"}
+_BATCH_KIND = "is_snapshot boolean, num_rows bigint"
 
 # Sums are exact, so that subtracting a corrected flight restores them to the last digit.
-_EXACT = "decimal(38, 0)"
 _ROUTE_SUMS = (
     "origin string, dest string, traffic_before bigint, traffic bigint, "
-    f"miles {_EXACT}, minutes {_EXACT}"
+    f"miles {EXACT_SUM}, minutes {EXACT_SUM}"
 )
 
 
 class FlightArchive:
     """A stored copy of the ``original`` flights with all corrections merged so far.
 
-    The first merge makes the copy from the original. A later one rewrites only the months that its
-    flights leave or enter. Readers take each month from the newest merge that wrote it, so they see
-    a merge entirely or not at all.
+    The first merge stores a snapshot, partitioned by month. A later one stores only the filings
+    that change something, and readers lay those over the snapshot. A new snapshot is made when the
+    changes outnumber ``max_changed_share`` of its flights or fill ``max_changes`` batches. Either
+    kind of batch appears entirely or not at all.
     """
 
-    def __init__(self, original: DataFrame, path: str) -> None:
+    def __init__(
+        self, original: DataFrame, path: str, max_changed_share: float = 0.25, max_changes: int = 50
+    ) -> None:
         self._spark = original.sparkSession
         self._original = original
-        self._table = LedgerTable(self._spark, path, f"{_FILINGS}, {_PERIOD}", _PERIOD)
+        self._max_changed_share, self._max_changes = max_changed_share, max_changes
+        self._table = LedgerTable(self._spark, path, f"{_FILINGS}, {ddl(_FOLDERS)}", _BATCH_KIND)
 
     def merge(self, corrections: DataFrame) -> None:
-        """Insert, replace and withdraw flights.
+        """Insert, replace and withdraw flights. Nothing is written if no filing wins.
 
-        Only corrected flights are grouped. The others pass through an anti join on their unique
-        id, without a shuffle if the corrected ids can be broadcast.
+        Corrected flights lie in folders of their own, so the others are not even read for that.
         """
-        stored = self._stored()
-        if self._table.batches():
-            filed = JoinSide.of(corrections.select("flight_id").distinct())
-            displaced = checkpoint(filed.select_from(stored))
+        live = self._live_batches()
+        batches = [entry.batch for entry in live]
+        filed = JoinSide.of(corrections.select("flight_id").distinct())
+        earlier = filed.select_from(self._table.read(batches).where("corrected = 1"))
+        earlier, corrections = earlier.select(_FILING), corrections.select(_FILING)
+        winners = checkpoint(latest_corrections(earlier.union(corrections)).subtract(earlier))
+        num_winners = winners.count()
+        if live and not num_winners:
+            return
+        changed = num_winners + sum(entry.num_rows for entry in live[1:])
+        if 0 < len(live) <= self._max_changes and changed <= self._room(live[0]):
+            self._commit(_with_folders(winners).hint("rebalance", "period"), False, num_winners)
         else:
-            displaced = stored
-        earlier = displaced.where(F.isnotnull("correction_id")).drop("period")
-        winners = JoinSide.of(
-            _with_period(latest_corrections(earlier.unionByName(corrections))), ["flight_id"]
-        )
-        touched = displaced.unionByName(winners.rows).select("period").distinct().collect()
-        merged = (
-            stored.where(F.col("period").isin([row.period for row in touched]))
-            .join(winners.for_join(), "flight_id", "anti")
-            .unionByName(winners.rows)
-        )
-        self._table.commit(merged, literal_table(self._spark, touched, _PERIOD).coalesce(1))
+            merged = _overlay(self._stored(batches), winners)
+            self._commit(merged, True, merged.count())
+
+    def flights(self, month: tuple[int, int] | None = None) -> DataFrame:
+        """The current flights, each with the ``correction_id`` that last replaced it, if any.
 
-    def flights(self) -> DataFrame:
-        """The current flights, each with the ``correction_id`` that last replaced it, if any."""
-        current = self._stored().where(~F.col("withdrawn").eqNullSafe(True))
+        With a ``month`` such as (2007, 3), only that month's folder of the snapshot is read.
+        """
+        stored = self._stored([entry.batch for entry in self._live_batches()])
+        if month is not None:
+            year, number = map(F.lit, month)
+            in_month = (F.col("flight_year") == year) & (F.col("flight_month") == number)
+            stored = stored.where(in_month & (F.col("period") == period(year, number)))
+        current = stored.where(~F.col("withdrawn").eqNullSafe(True))
         return current.select("flight_id", *ARCHIVE_FIELDS, "correction_id")
 
-    def _stored(self) -> DataFrame:
-        if not self._table.batches():
-            return _with_period(_as_filings(self._original))
-        newest = self._table.ledger().groupBy("period").agg(F.max("batch").alias("batch"))
-        parts = [
-            self._table.read([batch]).where(F.col("period").isin(periods))
-            for batch, periods in newest.groupBy("batch").agg(F.collect_list("period")).collect()
-        ]
-        return reduce(DataFrame.unionByName, parts, self._table.read([])).drop("batch")
+    def _room(self, snapshot: Row) -> float:
+        return self._max_changed_share * snapshot.num_rows
+
+    def _commit(self, rows: DataFrame, is_snapshot: bool, num_rows: int) -> None:
+        entry = literal_table(self._spark, [(is_snapshot, num_rows)], _BATCH_KIND)
+        self._table.commit(rows, entry, partition_by=list(_FOLDERS))
+
+    def _live_batches(self) -> list[Row]:
+        """The ledger entries of the newest snapshot and of the changes since, in order."""
+        ledger = self._table.ledger()
+        newest = ledger.where("is_snapshot").agg(F.max("batch")).scalar()
+        return sorted(ledger.where(F.col("batch") >= newest).collect(), key=lambda one: one.batch)
+
+    def _stored(self, batches: list[int]) -> DataFrame:
+        if not batches:
+            return _with_folders(_as_filings(self._original))
+        snapshot = self._table.read(batches[:1]).drop("batch")
+        if len(batches) == 1:
+            return snapshot
+        return _overlay(snapshot, self._table.read(batches[1:]))
 
 
 class RouteSummary:
@@ -138,11 +159,17 @@ def _as_filings(flights: DataFrame) -> DataFrame:
     return no_filings.unionByName(flights, allowMissingColumns=True)
 
 
-def _with_period(flights: DataFrame) -> DataFrame:
-    """Add the month as yyyymm, or 0 if it is implausible, so that there are at most 2,401."""
-    year, month = F.col("flight_year"), F.col("flight_month")
-    period = F.when(year.between(1900, 2099) & month.between(1, 12), 100 * year + month)
-    return flights.withColumn("period", period.otherwise(0).cast("int"))
+def _with_folders(filings: DataFrame) -> DataFrame:
+    month = period(F.col("flight_year"), F.col("flight_month"))
+    corrected = F.isnotnull("correction_id").cast("int")
+    return filings.withColumns({"period": month, "corrected": corrected})
+
+
+def _overlay(flights: DataFrame, filings: DataFrame) -> DataFrame:
+    """Replace flights by the winners of stored filings, without a shuffle if those are few."""
+    replaced = JoinSide.of_stored(filings, ["flight_id"]).for_join()
+    winners = _with_folders(latest_corrections(filings))
+    return flights.join(replaced, "flight_id", "anti").unionByName(winners)
 
 
 def _contributions(flights: DataFrame, sign: int) -> DataFrame:
@@ -152,8 +179,8 @@ def _contributions(flights: DataFrame, sign: int) -> DataFrame:
         "dest",
         F.lit(0).alias("traffic_before"),
         F.lit(sign).alias("traffic"),
-        (F.col("distance").cast(_EXACT) * sign).alias("miles"),
-        (F.col("dep_delay").cast(_EXACT) * sign).alias("minutes"),
+        (F.col("distance").cast(EXACT_SUM) * sign).alias("miles"),
+        (F.col("dep_delay").cast(EXACT_SUM) * sign).alias("minutes"),
     )
 
 

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offblock.functions.delay import exact_sum, whole_minutes
+from offblock.operators.ordering import with_total_before
 from offblock.operators.parsing import file_contents, ingest_flights
 from offblock.schemas import INGESTED_FLIGHTS, TABLES
-from offblock.sources.tables import literal_table
-from offblock.sources.text import list_files, scan_lines
+from offblock.sources.text import list_files, scan_listed_files
 from offblock.stores.batches import LedgerTable
-from offblock.workspace import JoinSide
+from offblock.workspace import JoinSide, scratch
 
 _FILE = "file_name string"
 _MONTH = ("flight_year", "flight_month")
@@ -18,6 +19,13 @@ def _new_files(offered: DataFrame, table: LedgerTable) -> DataFrame:
     return offered.select("file_name").distinct().join(table.ledger(), "file_name", "anti")
 
 
+def _for_every_file(files: DataFrame, figures: DataFrame) -> DataFrame:
+    """Add ``figures`` to the files. A file without rows has zeros; a sum too large stays null."""
+    names = figures.drop("file_name").columns
+    filled = {name: F.nvl2("num_flights", name, F.lit(0)) for name in names}
+    return files.join(figures, "file_name", "left").withColumns(filled)
+
+
 class LineStaging:
     """Delivered files unpacked into lines, so that slow codecs such as bzip2 are paid for once."""
 
@@ -28,19 +36,19 @@ class LineStaging:
     def stage(self, delivery: str, files_per_batch: int = 10_000) -> int:
         """Stage every file of a folder whose name is new, and return how many there were.
 
-        Staged files are not opened again. A large delivery is worked off in several batches.
+        Staged files are not opened again. The delivery is listed once, and a large one is worked
+        off in several batches.
         """
-        staged = 0
-        while True:
-            new_files = _new_files(list_files(self._spark, delivery), self._table)
-            waiting = new_files.orderBy("file_name").take(files_per_batch)
-            if waiting:
-                names = [row.file_name for row in waiting]
-                lines = scan_lines(self._spark, delivery, names, self._first_free_id())
-                self._table.commit(lines, literal_table(self._spark, waiting, _FILE).coalesce(1))
-            staged += len(waiting)
-            if len(waiting) < files_per_batch:
-                return staged
+        offered = list_files(self._spark, delivery)
+        new_files = offered.join(self._table.ledger(), "file_name", "anti")
+        with scratch(self._spark) as store:
+            waiting = store(with_total_before(store(new_files), ["file_name"], F.lit(1)))
+            for first in range(0, num_new := waiting.count(), files_per_batch):
+                batch = waiting.where(F.col("before").between(first, first + files_per_batch - 1))
+                paths = [row.path for row in batch.collect()]
+                lines = scan_listed_files(self._spark, delivery, paths, self._first_free_id())
+                self._table.commit(lines, batch.select("file_name").coalesce(1))
+        return num_new
 
     def lines(self) -> DataFrame:
         """All staged lines, with ids that are unique across batches."""
@@ -49,7 +57,7 @@ class LineStaging:
     def contents(self) -> DataFrame:
         """For each staged file, its number of lines, its valid flights and their summed delay."""
         files = self._table.ledger().select("file_name")
-        return files.join(file_contents(self.lines()), "file_name", "left").fillna(0)
+        return _for_every_file(files, file_contents(self.lines()))
 
     def _first_free_id(self) -> int:
         for batch in reversed(self._table.batches()):
@@ -89,8 +97,8 @@ class MonthlyFlights:
             .agg(
                 F.count("*").alias("num_flights"),
                 F.count_distinct(*_MONTH).alias("num_months"),
-                F.sum("dep_delay").alias("total_delay"),
+                whole_minutes(exact_sum(F.col("dep_delay"))).alias("total_delay"),
             )
         )
         files = self._table.ledger().withColumnRenamed("batch", "loaded_in_run")
-        return files.join(stored, "file_name", "left").fillna(0)
+        return _for_every_file(files, stored)

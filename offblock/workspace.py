@@ -79,9 +79,15 @@ class JoinSide:
         cls, frame: DataFrame, columns: Sequence[str] = ("*",), where: Column | bool = True
     ) -> "JoinSide":
         """Checkpoint ``frame`` as ``rows``, and measure the part of it that the join needs."""
-        rows = checkpoint(frame)
+        return cls.of_stored(checkpoint(frame), columns, where)
+
+    @classmethod
+    def of_stored(
+        cls, rows: DataFrame, columns: Sequence[str] = ("*",), where: Column | bool = True
+    ) -> "JoinSide":
+        """Like ``of``, for rows that are cheap to read again."""
         joined = rows.where(F.lit(where)).select(*columns)
-        (num_bytes,) = joined.agg(F.sum(_width(joined.schema))).first()
+        (num_bytes,) = joined.agg(F.sum(row_bytes(joined.schema))).first()
         return cls(rows, joined, num_bytes or 0)
 
     @property
@@ -103,7 +109,7 @@ class JoinSide:
         return table.where(F.col(key).between(lowest, highest)).join(self.for_join(), key, "semi")
 
 
-def _width(schema: StructType) -> Column:
+def row_bytes(schema: StructType) -> Column:
     """Roughly the bytes of a row of scalars, and of arrays of numbers or of structs of numbers."""
     width = F.lit(_WORD_BYTES * (len(schema) + 1)).cast("bigint")
     for field in schema:

@@ -2,11 +2,15 @@
 
 import bz2
 
+import pytest
+
 from offblock.operators import parsing, records
+from offblock.plans.catalog import JOBS
+from offblock.plans.sql import load_sql
 from offblock.sources.tables import read_table
 from offblock.sources.text import scan_lines
 from tests import samples
-from tests.compare import assert_rows, spark_rows
+from tests.compare import assert_matches_sql, assert_rows, spark_rows
 from tests.samples import line
 
 HEADER = "Year,Month"
@@ -65,6 +69,20 @@ def test_each_rejected_line_gets_the_first_reason_that_applies(spark):
     )
 
 
+def test_exponents_are_exact_in_batch_quarantine_and_stream(spark, tmp_path):
+    texts = [HEADER, *(line(dep_delay=number) for number in samples.EXPONENTS)]
+    rows = [{"file_name": "a.csv", "line_text": text} for text in texts]
+    data, values = samples.write_tables(tmp_path, flight_lines=rows), samples.EXPONENTS.values()
+    valid = [(i, value, value > 15) for i, value in enumerate(values, start=2) if value is not None]
+    invalid = [(i, "bad_number", 15) for i, value in enumerate(values, start=2) if value is None]
+    for name in ("ingest_flight_files", "stream_ingest_flight_lines"):
+        flights = JOBS[name](spark, data)
+        assert_rows(flights.select("line_id", "dep_delay", "dep_delayed"), valid)
+        assert_matches_sql(flights, load_sql(name), data)
+    rejected = JOBS["quarantine_rejected_lines"](spark, data).where("line_id > 1")
+    assert_rows(rejected.select("line_id", "reason", "bad_position"), invalid)
+
+
 def test_every_line_is_either_ingested_or_rejected(spark, odd_data):
     lines = read_table(spark, odd_data, "flight_lines")
     kept, rejected = parsing.ingest_flights(lines), parsing.rejected_lines(lines)
@@ -120,12 +138,12 @@ def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path):
     assert_rows(one, [("flights.csv", "2007")])
 
 
-def test_line_ids_rise_within_files_that_many_tasks_read(spark, tmp_path, setting):
-    setting("spark.sql.files.maxPartitionBytes", "1000")
+@pytest.mark.parametrize("split_bytes", ["1000", "128m"])
+def test_line_ids_follow_the_files_however_they_are_split(spark, tmp_path, setting, split_bytes):
+    setting("spark.sql.files.maxPartitionBytes", split_bytes)
     sizes = {"a.csv": 3000, "b.csv": 10, "c.csv": 1234}
     for name, size in sizes.items():
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(size)))
     rows = sorted(scan_lines(spark, str(tmp_path)).collect())
-    assert len({row.line_id for row in rows}) == sum(sizes.values())
-    for name, size in sizes.items():
-        assert [int(row.line_text) for row in rows if row.file_name == name] == list(range(size))
+    lines = [(name, str(number)) for name, size in sizes.items() for number in range(size)]
+    assert rows == [(line_id, *one) for line_id, one in enumerate(lines)]

@@ -1,6 +1,7 @@
 """Stored tables under repeated, split and interrupted updates."""
 
 import bz2
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from offblock.operators.parsing import ingest_flights
 from offblock.plans import ingestion, upkeep
 from offblock.plans.sql import load_sql
 from offblock.sources.tables import literal_table, read_table
+from offblock.stores import files
 from offblock.stores.archive import FlightArchive, RouteSummary
 from offblock.stores.batches import UpsertTable
 from offblock.stores.files import LineStaging, MonthlyFlights
@@ -37,8 +39,10 @@ def test_of_two_writers_the_slower_one_fails(spark, tmp_path):
 def test_ingested_flights_are_stored_and_named_for_sql(spark, small_data, tmp_path):
     folder = str(tmp_path / "flights")
     expected = spark_rows(ingestion.ingest_flight_files(spark, small_data, folder, view="typed"))
-    assert_rows(spark.sql("SELECT * FROM typed"), expected)
-    assert_rows(spark.read.parquet(folder), expected)
+    assert_rows(spark.sql("SELECT * EXCEPT (period) FROM typed"), expected)
+    assert_rows(spark.read.parquet(folder).drop("period"), expected)
+    march = [flight for flight in expected if flight[1:3] == (2007, 3)]
+    assert_rows(spark.read.parquet(f"{folder}/period=200703"), march)
 
 
 def test_upserts_keep_the_newest_row_across_snapshots(spark, tmp_path):
@@ -80,6 +84,29 @@ def test_staging_takes_only_new_files(spark, tmp_path, stopped_before):
     assert staging.lines().select("line_id").distinct().count() == 6
 
 
+def test_staging_lists_a_delivery_once(spark, tmp_path, monkeypatch):
+    listing = Mock(wraps=files.list_files)
+    monkeypatch.setattr(files, "list_files", listing)
+    for name in ("a*", "ab", "{a,b}"):
+        deliver(tmp_path / "delivery", f"{name}.bz2", name)
+    staging = LineStaging(spark, str(tmp_path / "staging"))
+    assert staging.stage(str(tmp_path / "delivery"), files_per_batch=1) == 3
+    assert listing.call_count == 1
+    assert [row.line_text for row in sorted(staging.lines().collect())] == ["a*", "ab", "{a,b}"]
+
+
+def test_an_absurd_delay_spoils_only_its_own_files_total(spark, tmp_path):
+    for name, delays in {"a": [2**63 - 1, 1], "b": [2**63 - 1, 9, -9], "c": [3, 4]}.items():
+        deliver(tmp_path / "delivery", f"{name}.bz2", *(line(dep_delay=delay) for delay in delays))
+    staging = LineStaging(spark, str(tmp_path / "staging"))
+    staging.stage(str(tmp_path / "delivery"))
+    loaded = MonthlyFlights(spark, str(tmp_path / "flights"))
+    loaded.load(staging.lines())
+    for table in (staging, loaded):
+        totals = table.contents().select("file_name", "num_flights", "total_delay")
+        assert_rows(totals, [("a.bz2", 2, None), ("b.bz2", 3, 2**63 - 1), ("c.bz2", 2, 7)])
+
+
 def test_each_file_is_loaded_once_despite_a_stop(spark, odd_data, tmp_path, stopped_before):
     lines, table = read_table(spark, odd_data, "flight_lines"), MonthlyFlights(spark, str(tmp_path))
     assert table.load(lines.where(F.col("file_name").isin("", "flights_2007_01.csv"))) == 1
@@ -113,10 +140,11 @@ def instalments(spark, odd_data):
     return corrections.where(newer), corrections.where(~newer), corrections.where("withdrawn")
 
 
+@pytest.mark.parametrize("changed_share", [0.0, 1.0])
 def test_merging_in_instalments_equals_one_merge(
-    spark, odd_data, tmp_path, instalments, stopped_before
+    spark, odd_data, tmp_path, instalments, stopped_before, changed_share
 ):
-    archive = FlightArchive(read_table(spark, odd_data, "flights"), str(tmp_path))
+    archive = FlightArchive(read_table(spark, odd_data, "flights"), str(tmp_path), changed_share)
     archive.merge(instalments[0])
     before = spark_rows(archive.flights())
     with stopped_before("batch=2"):
@@ -127,20 +155,33 @@ def test_merging_in_instalments_equals_one_merge(
         assert_matches_sql(archive.flights(), load_sql("merge_flight_corrections"), odd_data)
 
 
-def test_a_later_merge_rewrites_only_the_months_it_touches(spark, tmp_path):
-    def filing(**changes):
-        row = samples.USUAL_FLIGHT | {"issued_at": samples.NOON, "withdrawn": False} | changes
-        return samples.table(spark, "flight_corrections", [row])
+def test_a_merge_writes_only_what_its_corrections_change(spark, tmp_path):
+    def filings(correction_id, flight_ids):
+        usual = samples.USUAL_FLIGHT | {"issued_at": samples.NOON, "withdrawn": False}
+        moved = ({"flight_id": i, "flight_month": 1 + (i + correction_id) % 12} for i in flight_ids)
+        rows = [usual | {"correction_id": correction_id} | change for change in moved]
+        return samples.table(spark, "flight_corrections", rows)
+
+    def rows_written():
+        return [spark.read.parquet(str(one)).count() for one in sorted(tmp_path.glob("batch=*"))]
 
-    original = samples.flights(spark, *({"flight_month": month} for month in (1, 2, 3)))
+    original = samples.flights(spark, *({"flight_month": 1 + i % 12} for i in range(1, 121)))
     archive = FlightArchive(original, str(tmp_path))
-    archive.merge(filing(correction_id=7, flight_id=9, flight_month=3))
-    archive.merge(filing(correction_id=8, flight_id=1, flight_month=2))
-    assert_rows(spark.read.parquet(str(tmp_path / "batch=2")).select("flight_id"), [(1,), (2,)])
-    assert_rows(
-        archive.flights().select("flight_id", "flight_month", "correction_id"),
-        [(1, 2, 8), (2, 2, None), (3, 3, None), (9, 3, 7)],
-    )
+    archive.merge(filings(1, [999]))
+    for correction_id in (2, 2, 1):
+        archive.merge(filings(correction_id, range(1, 13)))
+    assert rows_written() == [121, 12]
+    march = [(12, 2), *((flight_id, None) for flight_id in range(14, 121, 12))]
+    assert_rows(archive.flights((2007, 3)).select("flight_id", "correction_id"), march)
+
+    archive.merge(filings(12, range(13, 33)))
+    assert rows_written() == [121, 12, 121]
+    # Made-up damage to the files that reading March has no need to open.
+    for file in tmp_path.glob("batch=*/period=*/*/*.parquet"):
+        if "batch=3/period=200703" not in str(file):
+            file.write_bytes(b"damaged")
+    march[1:3] = [(14, 12), (26, 12)]
+    assert_rows(archive.flights((2007, 3)).select("flight_id", "correction_id"), march)
 
 
 def test_refreshing_in_instalments_equals_a_fresh_summary(

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from offblock import cli
+from offblock.models.studies import split_examples
 from offblock.plans.catalog import JOBS
 from offblock.plans.sql import has_sql, load_sql
 from offblock.plans.study import run_punctuality_study
@@ -37,14 +38,36 @@ def test_a_stopped_study_resumes_to_the_results_of_its_jobs(
         run_punctuality_study(spark, small_data, "CLE", str(tmp_path))
 
 
-def test_the_command_line_studies_text_files(spark, small_data, tmp_path, capsys):
+@pytest.fixture
+def text_files(small_data, tmp_path):
+    """The raw lines as a compressed flight file and an airport file."""
+
     def text_of(table):
         lines = pq.read_table(f"{small_data}/{table}.parquet").sort_by("line_id")["line_text"]
         return "\n".join(lines.to_pylist()).encode()
 
-    flights, airports, output = (tmp_path / name for name in ("f.csv.bz2", "a.csv", "out"))
+    flights, airports = tmp_path / "f.csv.bz2", tmp_path / "a.csv"
     flights.write_bytes(bz2.compress(text_of("flight_lines")))
     airports.write_bytes(text_of("airport_lines"))
+    return flights, airports
+
+
+def test_a_study_of_text_files_is_the_same_on_any_cluster(spark, text_files, tmp_path, setting):
+    flights, results = tmp_path / "f.csv", []
+    flights.write_bytes(bz2.decompress(text_files[0].read_bytes()))
+    for split_bytes in ("9000", "128m"):
+        setting("spark.sql.files.maxPartitionBytes", split_bytes)
+        inputs = [f"--flights={flights}", f"--airports={text_files[1]}"]
+        output = tmp_path / split_bytes
+        cli.main(["study", *inputs, f"--output={output}"])
+        split = split_examples(spark.read.parquet(f"{output}/ingest_flight_files"), "line_id")
+        report = spark.read.parquet(f"{output}/train_and_evaluate_delay_model")
+        results.append((sorted(split.collect()), report.drop("train_log_loss").collect()))
+    assert results[0] == results[1]
+
+
+def test_the_command_line_studies_text_files(spark, small_data, text_files, tmp_path, capsys):
+    (flights, airports), output = text_files, tmp_path / "out"
     cli.main(["study", f"--flights={flights}", f"--airports={airports}", f"--output={output}"])
 
     assert "weekday_hour_heatmap" in capsys.readouterr().out
