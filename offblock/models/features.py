@@ -8,12 +8,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.functions.delay import is_delayed
 from offblock.operators.cleaning import with_hour
+from offblock.operators.ordering import in_sorted_parts
 from offblock.sources.tables import literal_table
+from offblock.workspace import JoinSide, row_bytes
 
 # The delay model's numeric features, unscaled, in the order of their slots.
 NUMERIC_FEATURES = (
@@ -32,10 +34,6 @@ TRAIN, TEST = "train", "test"
 TRAIN_SHARE = 0.7
 DEFAULT_SEED = 42
 
-# A model holds a weight for every code, and every task holds the model. There are only 17,576
-# three-letter codes, so more than this means a corrupt column, and fitting is refused.
-MAX_CODES = 200_000
-
 
 def labeled_examples(flights: DataFrame) -> DataFrame:
     """Complete flights with their ``dep_hour``, a ``label`` of 1 if delayed, and one copy each."""
@@ -80,34 +78,25 @@ def merge_copies(examples: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _code_counts(examples: DataFrame, categories: Sequence[str]) -> DataFrame:
-    codes = examples.unpivot("copies", list(categories), "category", "code")
-    return codes.groupBy("category", "code").agg(F.sum("copies").alias("num_flights"))
-
-
-def _most_frequent_first() -> list[Column]:
-    return [F.desc("num_flights"), F.asc("code")]
-
-
 def index_category(examples: DataFrame, category: str = "dest") -> DataFrame:
     """Each code of a column with its ``num_flights`` and its number from 0, most frequent first."""
-    # This window sees one row per code, however many flights there are.
-    number = F.row_number().over(Window.orderBy(_most_frequent_first())) - 1
-    return _code_counts(examples, [category]).select(
-        F.col("code").alias(category), "num_flights", number.alias(f"{category}_index")
-    )
+    space = FeatureSpace.fit(examples, [category], numeric=())
+    index = space.codes.rows.select("code", "num_flights", "slot")
+    return index.toDF(category, "num_flights", f"{category}_index")
 
 
 @dataclass(frozen=True)
 class FeatureSpace:
     """The slots of a feature vector: the numeric features, then one indicator per known code.
 
-    ``codes`` maps each categorical column to its codes, most frequent first. No indicator is
-    dropped and there is none for unknown codes.
+    ``codes`` is a table of ``category``, ``code`` and ``slot``, so there may be any number of them;
+    ``num_codes`` counts those of each categorical column. No indicator is dropped and there is none
+    for unknown codes.
     """
 
     numeric: tuple[str, ...]
-    codes: Mapping[str, tuple[str, ...]]
+    num_codes: Mapping[str, int]
+    codes: JoinSide
 
     @classmethod
     def fit(
@@ -116,64 +105,94 @@ class FeatureSpace:
         categories: Sequence[str] = ("dest",),
         numeric: Sequence[str] = NUMERIC_FEATURES,
     ) -> "FeatureSpace":
-        """Number the codes that occur as ``index_category`` does, all columns in one pass."""
-        counts = _code_counts(examples, categories)
-        found = counts.orderBy(_most_frequent_first()).take(MAX_CODES + 1)
-        if len(found) > MAX_CODES:
-            raise ValueError(f"Cannot encode {', '.join(categories)}: over {MAX_CODES} codes")
-        codes = {
-            category: tuple(row.code for row in found if row.category == category)
-            for category in categories
-        }
-        return cls(tuple(numeric), codes)
+        """Give slots to each column's codes, most frequent first and ties by code, in one pass."""
+        return cls.fit_and_count(examples, categories, numeric, {})[0]
 
     @classmethod
-    def from_names(cls, names: Sequence[str]) -> "FeatureSpace":
-        """The space whose ``names`` these are."""
-        indicators = [name.split("=", 1) for name in names if "=" in name]
-        codes = {
-            category: tuple(code for column, code in indicators if column == category)
-            for category in dict(indicators)
+    def fit_and_count(
+        cls,
+        examples: DataFrame,
+        categories: Sequence[str],
+        numeric: Sequence[str],
+        conditions: Mapping[str, Column],
+    ) -> tuple["FeatureSpace", dict[str, int]]:
+        """``fit``, and from the same pass the number of flights that meet each condition."""
+        counted = {"num_flights": F.col("copies")} | {
+            name: F.when(met, F.col("copies")).otherwise(0) for name, met in conditions.items()
         }
-        return cls(tuple(name for name in names if "=" not in name), codes)
+        sums = [F.sum(name).alias(name) for name in counted]
+        codes = examples.withColumns(counted).unpivot([*counted], [*categories], "category", "code")
+        in_turn = F.array_position(F.lit([*categories]), F.col("category"))
+        ordered = in_sorted_parts(
+            codes.groupBy("category", "code").agg(*sums), [in_turn, F.desc("num_flights"), "code"]
+        )
+        stretches = ordered.groupBy("part", "category").agg(
+            F.min("row").alias("first_row"),
+            F.count("*").alias("num_codes"),
+            F.sum(row_bytes(ordered.schema)).alias("num_bytes"),
+            *sums,
+        )
+        # About one row per partition, however many codes there are.
+        found = sorted(stretches.collect(), key=lambda stretch: stretch.first_row)
+
+        num_codes, shifts = dict.fromkeys(categories, 0), [0] * (found[-1].part + 1 if found else 1)
+        for stretch in found:
+            shifts[stretch.part] = len(numeric) + sum(num_codes.values()) - stretch.first_row
+            num_codes[stretch.category] += stretch.num_codes
+        rows = ordered.withColumn("slot", (F.col("row") + F.lit(shifts)[F.col("part")]).cast("int"))
+        num_bytes = sum(stretch.num_bytes for stretch in found)
+        side = JoinSide(rows, rows.select("category", "code", "slot"), num_bytes)
+        totals = {name: sum(one[name] for one in found) // len(categories) for name in conditions}
+        return cls(tuple(numeric), num_codes, side), totals
 
-    @property
-    def names(self) -> list[str]:
-        """One name per slot, such as 'dep_hour' or 'dest=CLE'."""
-        indicators = (f"{column}={code}" for column, codes in self.codes.items() for code in codes)
-        return [*self.numeric, *indicators]
+    @classmethod
+    def from_names(cls, names: DataFrame) -> "FeatureSpace":
+        """The space whose ``names`` are in a stored table."""
+        halves = F.split("feature_name", "=", 2)
+        features = names.select(halves[0].alias("category"), F.get(halves, 1).alias("code"), "slot")
+        columns = features.groupBy("category").agg(F.min("slot"), F.count("code")).collect()
+        counts = {name: count for name, _, count in sorted(columns, key=lambda column: column[1])}
+        return cls(
+            tuple(name for name, count in counts.items() if not count),
+            {name: count for name, count in counts.items() if count},
+            JoinSide.of_stored(features.where(F.isnotnull("code"))),
+        )
+
+    def names(self, spark: SparkSession) -> DataFrame:
+        """Each ``slot`` with its ``feature_name``, such as 'dep_hour' or 'dest=CLE'."""
+        numeric = literal_table(spark, [*enumerate(self.numeric)], "slot int, feature_name string")
+        return numeric.union(self.codes.rows.select("slot", F.concat_ws("=", "category", "code")))
 
     @property
     def size(self) -> int:
-        return len(self.numeric) + sum(map(len, self.codes.values()))
+        return len(self.numeric) + sum(self.num_codes.values())
 
     def slots(self, category: str) -> range:
         """The slots of one categorical column's indicators."""
-        earlier = list(self.codes)[: list(self.codes).index(category)]
-        first = len(self.numeric) + sum(len(self.codes[column]) for column in earlier)
-        return range(first, first + len(self.codes[category]))
-
-    def lookup(self, rows: DataFrame, category: str, column: str, values: Sequence) -> DataFrame:
-        """Add a ``column``, given as name and type, with one value per code; null if unknown."""
-        entries = list(zip(self.codes[category], values, strict=True))
-        table = literal_table(rows.sparkSession, entries, f"{category} string, {column}")
-        # At most MAX_CODES rows.
-        return rows.join(F.broadcast(table), category, "left")
+        earlier = list(self.num_codes)[: list(self.num_codes).index(category)]
+        first = len(self.numeric) + sum(self.num_codes[column] for column in earlier)
+        return range(first, first + self.num_codes[category])
 
     def with_indexes(self, rows: DataFrame) -> DataFrame:
-        """Add each code's number, such as ``dest_index``, marked as categorical for Spark ML."""
-        for category, codes in self.codes.items():
-            index = f"{category}_index"
-            rows = self.lookup(rows, category, f"{index} int", range(len(codes))).withMetadata(
-                index, {"ml_attr": {"type": "nominal", "num_vals": max(len(codes), 1)}}
+        """Add each code's number, such as ``dest_index``, marked as categorical for Spark ML.
+
+        It is null for an unknown code. Works on streams too.
+        """
+        for category, count in self.num_codes.items():
+            name, nominal = f"{category}_index", {"type": "nominal", "num_vals": max(count, 1)}
+            own = self.codes.for_join().where(F.col("category") == category)
+            index = F.col("slot") - self.slots(category).start
+            numbers = own.select(
+                F.col("code").alias(category), index.alias(name, metadata={"ml_attr": nominal})
             )
+            rows = rows.drop(name).join(numbers, category, "left")
         return rows
 
     def one_hot(self, rows: DataFrame) -> DataFrame:
         """Add each code's number and its indicator vector, such as ``dest_vector``."""
         encoder = OneHotEncoder(
-            inputCols=[f"{category}_index" for category in self.codes],
-            outputCols=[f"{category}_vector" for category in self.codes],
+            inputCols=[f"{category}_index" for category in self.num_codes],
+            outputCols=[f"{category}_vector" for category in self.num_codes],
             dropLast=False,
         )
         indexed = self.with_indexes(rows)
@@ -181,7 +200,7 @@ class FeatureSpace:
 
     def assemble(self, rows: DataFrame) -> DataFrame:
         """Add the Spark ML vector ``features`` to rows whose codes are all known."""
-        inputs = [*self.numeric, *(f"{category}_vector" for category in self.codes)]
+        inputs = [*self.numeric, *(f"{category}_vector" for category in self.num_codes)]
         return VectorAssembler(inputCols=inputs, outputCol="features").transform(self.one_hot(rows))
 
     def with_sparse_arrays(self, rows: DataFrame) -> DataFrame:
@@ -189,9 +208,9 @@ class FeatureSpace:
         absent = -1
         slots = [
             *(F.when(F.col(name) != 0, i).otherwise(absent) for i, name in enumerate(self.numeric)),
-            *(F.col(f"{category}_index") + self.slots(category).start for category in self.codes),
+            *(F.col(f"{column}_index") + self.slots(column).start for column in self.num_codes),
         ]
-        values = [*self.numeric, *(F.lit(1.0) for _ in self.codes)]
+        values = [*self.numeric, *(F.lit(1.0) for _ in self.num_codes)]
         return self.with_indexes(rows).withColumns(
             {
                 "feature_slots": F.array_remove(F.array(slots), absent),

@@ -1,4 +1,4 @@
-"""Many logistic regressions fitted side by side: one per airport, or per penalty and fold.
+"""Many logistic regressions fitted side by side, each on its own examples: one per airport.
 
 Spark ML would run them one after another. Here a model with few examples is fitted inside one
 task. The examples of larger models stay spread over the cluster: those models share one pass per

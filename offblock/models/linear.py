@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.folders import publish
 from offblock.functions.scores import sigmoid
 from offblock.models.features import FeatureSpace
-from offblock.sources.tables import literal_table
 
 _WEIGHTS_SCHEMA = "slot int, feature_name string, weight double"
 
@@ -28,6 +27,11 @@ def classify(rows: DataFrame) -> DataFrame:
     )
 
 
+def constant_array(values: Sequence[float]) -> Column:
+    """Doubles as one constant of the plan. As text they reach the JVM exactly and in one call."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<double>")
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """Weights for the unscaled features of a space. There is no intercept."""
@@ -48,39 +52,42 @@ class LinearModel:
         if weights is None:
             weights = [RULE_OF_THUMB.get(name, 0.0) for name in space.numeric] + [
                 RULE_OF_THUMB_FIRST_DEST + RULE_OF_THUMB_NEXT_DEST * index
-                for index in range(len(space.codes["dest"]))
+                for index in range(space.num_codes["dest"])
             ]
         return cls(space, tuple(map(float, weights)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
-        """Read a model that ``save`` wrote."""
-        rows = sorted(spark.read.schema(_WEIGHTS_SCHEMA).parquet(path).collect())
-        space = FeatureSpace.from_names([row.feature_name for row in rows])
-        return cls(space, tuple(row.weight for row in rows))
+        """Read a model that ``save`` wrote. Its codes stay in the folder until it is applied."""
+        table = spark.read.schema(_WEIGHTS_SCHEMA).parquet(path)
+        weights = table.select("slot", "weight").toArrow().sort_by("slot")["weight"]
+        return cls(FeatureSpace.from_names(table), tuple(weights.to_pylist()))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write ``table`` to a new folder; the feature names carry the destination index."""
-        publish(self.table(spark).coalesce(1), path)
+        publish(self.table(spark), path)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per feature: ``slot``, ``feature_name`` and ``weight``."""
-        rows = list(zip(range(self.space.size), self.space.names, self.weights, strict=True))
-        return literal_table(spark, rows, _WEIGHTS_SCHEMA)
+        weight = constant_array(self.weights)[F.col("slot")]
+        return self.space.names(spark).withColumn("weight", weight)
 
-    def with_margin(self, rows: DataFrame) -> DataFrame:
-        """Add ``margin``, the weighted sum of the features; null for a code the model never saw.
+    def code_weight(self, category: str) -> Column:
+        """The weight of a row's code, given its index; null for a code the model never saw."""
+        slot = F.col(f"{category}_index") + self.space.slots(category).start
+        return constant_array(self.weights)[slot]
 
-        No vectors are built: each code's weight is looked up. Works on streams too.
-        """
+    def margin(self) -> Column:
+        """The weighted sum of the features of a row with indexes. No vector is built for it."""
         numeric = zip(self.space.numeric, self.weights[: len(self.space.numeric)], strict=True)
         terms = [F.col(name) * weight for name, weight in numeric if weight]
-        looked_up = [f"{category}_weight" for category in self.space.codes]
-        for category, column in zip(self.space.codes, looked_up, strict=True):
-            weights = [self.weights[slot] for slot in self.space.slots(category)]
-            rows = self.space.lookup(rows, category, f"{column} double", weights)
-        margin = sum([*terms, *map(F.col, looked_up)], F.lit(0.0))
-        return rows.withColumn("margin", margin).drop(*looked_up)
+        return sum([*terms, *map(self.code_weight, self.space.num_codes)], F.lit(0.0))
+
+    def with_margin(self, rows: DataFrame) -> DataFrame:
+        """Add ``margin``, which is null for a code the model never saw. Works on streams too."""
+        indexed = self.space.with_indexes(rows)
+        added = set(indexed.columns) - set(rows.columns)
+        return indexed.withColumn("margin", self.margin()).drop(*added)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``margin``, the ``probability`` of delay and the ``prediction``."""

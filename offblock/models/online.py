@@ -1,120 +1,159 @@
 """A logistic model that keeps learning without keeping its examples.
 
 Beside its weights the model remembers the curvature of all the loss it has seen, which says how
-firmly each weight is known. New flights move the weights by one Newton step against that memory
-(an online Laplace approximation). The memory fades, so the model follows lasting change.
+firmly each weight is known. During a day the weights stand still and the derivatives of the day's
+flights add up. When a later day begins, the weights take one Newton step against that memory (an
+online Laplace approximation). The memory fades, so the model follows lasting change.
 
-A *belief* is such a model as a table, with one row per destination.
+Since only sums are kept, it makes no difference how a feed is cut into batches. A flight of a day
+that is already over counts toward the current one.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import combinations_with_replacement
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.models import newton
 from offblock.models.features import FeatureSpace
-from offblock.models.linear import LinearModel, classify
+from offblock.models.linear import LinearModel, classify, constant_array
 from offblock.models.training import TrainingSet, train_delay_model
-from offblock.workspace import JoinSide
+from offblock.workspace import JoinSide, Store
 
-# ``day`` counts from 1970: the newest day that the belief has learned from.
-BELIEF = "dest string, day int, weights array<double>, curvature array<double>"
+BELIEF = (
+    "dest string, weight double, gradient array<double>, curvature array<double>, "
+    "day int, typical array<double>"
+)
 
 # The least that is ever assumed to be known of a destination: as much as sixteen coin tosses tell.
 # It keeps a new destination's first few flights from deciding its weight.
 _LEAST_CURVATURE = 4.0
 
 
-def initial_belief(training: TrainingSet, trust: float) -> DataFrame:
-    """Fit on an archive, each of whose flights is remembered like ``trust`` new ones."""
-    model, numeric = train_delay_model(training), training.space.numeric
-    shared = list(model.weights[: len(numeric)])
-    rows = [[*shared, model.weights[slot]] for slot in model.space.slots("dest")]
-    sums = newton.derivative_sums(model.with_margin(training.examples), [], numeric)
-    return model.space.lookup(sums, "dest", "weights array<double>", rows).select(
-        "dest",
-        F.lit(None).cast("int").alias("day"),
-        "weights",
-        F.transform("curvature", lambda entry: entry * trust).alias("curvature"),
-    )
+def _sums(terms: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
 
 
-def as_model(belief: DataFrame, numeric: Sequence[str]) -> LinearModel:
-    """The belief's weights as a model for batch scoring."""
-    rows = sorted(belief.select("dest", "weights").collect())
-    space = FeatureSpace(tuple(numeric), {"dest": tuple(row.dest for row in rows)})
-    return LinearModel(space, (*rows[0].weights[:-1], *(row.weights[-1] for row in rows)))
+@dataclass(frozen=True)
+class Belief:
+    """The model as it stands during ``day``, which counts from 1970.
+
+    ``dests`` has each destination's ``weight``, remembered ``curvature`` and ``gradient`` of the
+    day so far, and is never gathered in one place. ``typical`` holds the numeric weights, followed
+    by the weight that a new destination starts with.
+    """
+
+    numeric: tuple[str, ...]
+    dests: DataFrame
+    typical: tuple[float, ...]
+    day: int | None = None
+
+    @classmethod
+    def fit(cls, training: TrainingSet, trust: float) -> "Belief":
+        """Fit on an archive, each of whose flights is remembered like ``trust`` new ones."""
+        model, space = train_delay_model(training), training.space
+        sums = newton.derivative_sums(model.with_margin(training.examples), [], space.numeric)
+        dests = space.with_indexes(sums).select(
+            "dest",
+            model.code_weight("dest").alias("weight"),
+            F.transform("gradient", lambda _: F.lit(0.0)).alias("gradient"),
+            F.transform("curvature", lambda entry: entry * trust).alias("curvature"),
+        )
+        return cls(space.numeric, dests, model.weights[: len(space.numeric) + 1])
+
+    @classmethod
+    def from_table(cls, table: DataFrame, numeric: Sequence[str]) -> "Belief":
+        """The inverse of ``table``."""
+        day, typical = table.select("day", "typical").first()
+        return cls(tuple(numeric), table.drop("day", "typical"), tuple(typical), day)
+
+    def table(self) -> DataFrame:
+        """The whole belief with the columns of ``BELIEF``."""
+        day, typical = F.lit(self.day).cast("int"), constant_array(self.typical)
+        return self.dests.withColumns({"day": day, "typical": typical})
+
+    def as_model(self) -> LinearModel:
+        """The weights that the day would end with now, as a model for batch scoring."""
+        learned = self._stepped()
+        space = FeatureSpace.fit(learned.dests.withColumn("copies", F.lit(1)), numeric=self.numeric)
+        indexed = space.with_indexes(learned.dests).select("dest_index", "weight")
+        weights = indexed.toArrow().sort_by("dest_index")["weight"].to_pylist()
+        return LinearModel.given(space, [*learned.typical[:-1], *weights])
+
+    def _stepped(self) -> "Belief":
+        """Take the step of ``newton.direction``, with the indicators eliminated by aggregation."""
+        last = len(self.numeric)
+        entry = {}
+        for place, (i, j) in enumerate(combinations_with_replacement(range(last + 1), 2)):
+            floor = _LEAST_CURVATURE if i == j else 0
+            entry[i, j] = entry[j, i] = f"(curvature[{place}] + {floor})"
+        own, shared = entry[last, last], range(last)
+        means = [f"{entry[i, last]} / {own}" for i in shared]
+        reduced = [f"{entry[i, j]} - {means[i]} * {entry[j, last]}" for i in shared for j in shared]
+        system, pull, mixed, (level, firmness) = self.dests.agg(
+            _sums(reduced),
+            _sums([f"{means[i]} * gradient[{last}] - gradient[{i}]" for i in shared]),
+            _sums([entry[i, last] for i in shared]),
+            _sums([f"{own} * weight - gradient[{last}]", own]),
+        ).first()
+        step = np.linalg.solve(np.reshape(system, (last, last)), pull)
+        shift = sum(F.expr(means[i]) * constant_array(step)[i] for i in shared)
+        dests = self.dests.withColumns(
+            {
+                "weight": F.expr(f"weight - gradient[{last}] / {own}") - shift,
+                "gradient": constant_array([0.0] * (last + 1)),
+            }
+        )
+        # New destinations start at the mean of the new weights, the well-known ones counting most.
+        typical = (*(self.typical[:-1] + step), (level - step @ mixed) / firmness)
+        return replace(self, dests=dests, typical=tuple(map(float, typical)))
+
+    def on_day(self, day: int, half_life_days: float) -> "Belief":
+        """The belief with which flights of ``day`` are scored."""
+        if self.day is not None and day <= self.day:
+            return self
+        fading = 1.0 if self.day is None else 0.5 ** ((day - self.day) / half_life_days)
+        stepped = self._stepped()
+        faded = F.transform("curvature", lambda entry: entry * fading)
+        return replace(stepped, dests=stepped.dests.withColumn("curvature", faded), day=day)
+
+    def with_margin(self, examples: DataFrame) -> DataFrame:
+        """Add the log-odds of each example as ``margin``."""
+        weights = JoinSide.of_stored(self.dests, ["dest", "weight"]).for_join()
+        typical = constant_array(self.typical)
+        terms = (F.col(name) * typical[i] for i, name in enumerate(self.numeric))
+        margin = sum(terms, F.coalesce("weight", typical[len(self.numeric)])).alias("margin")
+        return examples.join(weights, "dest", "left").select(*examples.columns, margin)
+
+    def having_seen(self, scored: DataFrame, store: Store) -> "Belief":
+        """The belief with the derivatives of examples from ``with_margin`` added to its day's."""
+        width = len(self.typical)
+        sizes = {"gradient": width, "curvature": width * (width + 1) // 2}
+        sums = newton.derivative_sums(scored, [], self.numeric).select("dest", *sizes)
+        both = self.dests.unionByName(sums, allowMissingColumns=True)
+        dests = both.groupBy("dest").agg(
+            F.coalesce(F.max("weight"), constant_array(self.typical)[width - 1]).alias("weight"),
+            *(_sums([f"{name}[{i}]" for i in range(n)]).alias(name) for name, n in sizes.items()),
+        )
+        return replace(self, dests=store(dests))
 
 
 def score_then_learn(
-    belief: DataFrame, examples: DataFrame, numeric: Sequence[str], half_life_days: float
-) -> tuple[DataFrame, DataFrame]:
-    """The examples with their predictions, and the belief after learning from them.
+    belief: Belief, examples: DataFrame, half_life_days: float, store: Store
+) -> tuple[DataFrame, Belief]:
+    """The examples with their predictions, and the belief after seeing them.
 
-    ``examples`` have a ``day`` and should be stored. Each is scored by what the belief and the
-    earlier days taught, never by its own label. However many days there are, one pass sums their
-    derivatives at the belief's weights, and only those sums are then worked through in order.
+    ``examples`` have a ``day``. Each is scored by what earlier days taught, never by its own label.
+    Both results read tables made by ``store``.
     """
-    margin = newton.margin(numeric).alias("margin")
-    start = JoinSide.of(_with_new_destinations(belief, examples, numeric), ["dest", "weights"])
-    sums = newton.derivative_sums(
-        examples.join(start.for_join(), "dest").select("*", margin), ["day"], numeric
-    )
-    steps = JoinSide.of(
-        start.rows.groupBy()
-        .cogroup(sums.groupBy())
-        .applyInArrow(lambda known, new: _walk_days(known, new, half_life_days), BELIEF),
-        ["dest", "day", "weights"],
-        where=F.isnull("curvature"),
-    )
-    scored = examples.join(steps.for_join(), ["dest", "day"]).select(*examples.columns, margin)
-    return classify(scored), steps.rows.where(F.isnotnull("curvature"))
-
-
-def _with_new_destinations(
-    belief: DataFrame, examples: DataFrame, numeric: Sequence[str]
-) -> DataFrame:
-    """A new destination starts with nothing known, at the mean of the well-known weights."""
-    width = len(numeric) + 1
-    firmness = F.element_at("curvature", -1) + _LEAST_CURVATURE
-    typical = [F.sum(F.col("weights")[i] * firmness) / F.sum(firmness) for i in range(width)]
-    new = (
-        examples.select("dest")
-        .subtract(belief.select("dest"))
-        .withColumn("weights", belief.agg(F.array(typical)).scalar())
-        .withColumn("curvature", F.array_repeat(F.lit(0.0), width * (width + 1) // 2))
-    )
-    return belief.unionByName(new, allowMissingColumns=True)
-
-
-def _walk_days(belief: pa.Table, sums: pa.Table, half_life_days: float) -> pa.Table:
-    """The weights in force on each day, without curvature, and then the final belief with it."""
-    start, memory = newton.to_matrix(belief["weights"]), newton.to_matrix(belief["curvature"])
-    newest = max(belief["day"].drop_null().to_pylist(), default=None)
-    row_of = {dest: row for row, dest in enumerate(belief["dest"].to_pylist())}
-    floor = _LEAST_CURVATURE * np.eye(start.shape[1])
-
-    def table(day: int | None, weights: np.ndarray, curvature: pa.Array) -> pa.Table:
-        days = pa.array([day] * len(start), pa.int32())
-        columns = [belief["dest"], days, newton.from_matrix(weights), curvature]
-        return pa.table(columns, names=["dest", "day", "weights", "curvature"])
-
-    weights, in_force = start, []
-    for day in sorted(sums["day"].unique().to_pylist()):
-        in_force.append(table(day, weights, pa.nulls(len(start), pa.list_(pa.float64()))))
-        today = sums.filter(sums["day"].to_numpy() == day)
-        rows = [row_of[dest] for dest in today["dest"].to_pylist()]
-        gradient, curvature = np.zeros_like(start), np.zeros_like(memory)
-        gradient[rows] = newton.to_matrix(today["gradient"])
-        curvature[rows] = newton.to_matrix(today["curvature"])
-        # The sums were taken at the starting weights; carry the gradient to the current ones.
-        gradient += np.einsum("dij,dj->di", newton.unpack(curvature), weights - start)
-
-        days_passed = 0 if newest is None else max(day - newest, 0)
-        newest = day if newest is None else max(day, newest)
-        memory = memory * 0.5 ** (days_passed / half_life_days) + curvature
-        weights = weights + newton.direction(gradient, newton.unpack(memory) + floor)
-    return pa.concat_tables([*in_force, table(newest, weights, newton.from_matrix(memory))])
+    examples = store(examples.sortWithinPartitions("day"))
+    scored = [examples.limit(0).withColumn("margin", F.lit(0.0))]
+    for (day,) in sorted(examples.select("day").distinct().collect()):
+        belief = belief.on_day(day, half_life_days)
+        scored.append(belief.with_margin(examples.where(F.col("day") == day)))
+        belief = belief.having_seen(scored[-1], store)
+    return classify(reduce(DataFrame.union, scored)), belief

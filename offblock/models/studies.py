@@ -4,9 +4,10 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.concurrency import concurrently
@@ -17,6 +18,7 @@ from offblock.models.features import (
     NUMERIC_FEATURES,
     TRAIN,
     YEARLESS_FEATURES,
+    FeatureSpace,
     assign_folds,
     labeled_examples,
     merge_copies,
@@ -24,7 +26,14 @@ from offblock.models.features import (
 )
 from offblock.models.grouped import GroupedModels
 from offblock.models.linear import LinearModel
-from offblock.models.training import TrainingSet, train_base_rate, train_delay_model, train_forest
+from offblock.models.penalised import Trial, fit_trials
+from offblock.models.training import (
+    MAX_ITERATIONS,
+    TrainingSet,
+    train_base_rate,
+    train_delay_model,
+    train_forest,
+)
 from offblock.operators.cleaning import from_origin
 from offblock.workspace import broadcast_if_small, checkpoint, materialize
 
@@ -56,10 +65,19 @@ class AirportStudy:
         training = TrainingSet.of(examples)
         return cls(airport, training, train_delay_model(training))
 
+    @cached_property
+    def _holdout(self) -> pa.Table:
+        return evaluation.holdout_report(self.model.predict(self.training.examples)).toArrow()
+
+    @property
+    def accuracy(self) -> float:
+        """The share of held-out flights that the model gets right."""
+        return self._holdout["accuracy"][0].as_py()
+
     def evaluate(self) -> DataFrame:
         """One row with the sizes, training loss and held-out accuracy, which is also logged."""
-        report = checkpoint(evaluation.holdout_report(self.model.predict(self.training.examples)))
-        _log.info("Delay model accuracy at %s: %.2f%%", self.airport, 100 * report.first().accuracy)
+        _log.info("Delay model accuracy at %s: %.2f%%", self.airport, 100 * self.accuracy)
+        report = self.training.examples.sparkSession.createDataFrame(self._holdout)
         return report.select(
             F.lit(self.airport).alias("origin"),
             *report.columns[:2],
@@ -126,46 +144,47 @@ def per_origin_report(flights: DataFrame) -> DataFrame:
     )
 
 
+def _trial_figures(
+    examples: DataFrame, trials: Sequence[Trial], models: Sequence[LinearModel]
+) -> DataFrame:
+    """The losses and accuracy of every trial, from one pass that has a column for each."""
+    margins = {f"margin_{number}": model.margin() for number, model in enumerate(models)}
+
+    def figures(name: str, trial: Trial) -> Column:
+        margin, label, held_out = F.col(name), F.col("label"), F.col("fold") == trial.held_fold
+        bounded = F.least(F.greatest(margin, F.lit(-_SURE_MARGIN)), F.lit(_SURE_MARGIN))
+        loss = log_loss(bounded, label)
+        right = ((margin > 0).cast("int") == label).cast("int")
+        return F.struct(
+            F.lit(trial.reg_param).alias("reg_param"),
+            count_flights().alias("num_flights"),
+            mean_over_flights(loss, ~held_out).alias("train_log_loss"),
+            mean_over_flights(loss, held_out).alias("validation_log_loss"),
+            mean_over_flights(right, held_out).alias("validation_accuracy"),
+        )
+
+    scored = models[0].space.with_indexes(examples).withColumns(margins)
+    return scored.agg(F.array(*map(figures, margins, trials)).alias("all")).select(F.inline("all"))
+
+
 def cross_validate(
     flights: DataFrame, reg_params: Sequence[float] = REG_PARAMS, folds: int = 3
 ) -> DataFrame:
     """Training and validation figures of each L2 penalty, averaged over the same folds.
 
-    All the models are fitted side by side. The penalty with the lowest validation loss is marked
-    as best, and the strongest among equals.
+    The models are those of ``train_delay_model``, and share their passes over the flights. The
+    penalty with the lowest validation loss is marked as best, and the strongest among equals.
     """
     assigned = assign_folds(labeled_examples(flights), "flight_id", folds)
     examples = materialize(merge_copies(assigned, ["dest", *NUMERIC_FEATURES, "fold"]))
-    trials = examples.withColumn(
-        "reg_param", F.explode(F.lit(sorted({float(value) for value in reg_params})))
-    ).withColumn("held_fold", F.explode(F.lit(list(range(folds)))))
-    keys = ["reg_param", "held_fold"]
-    held_out = F.col("fold") == F.col("held_fold")
-    scored = GroupedModels.fit(trials.where(~held_out), keys).predict(trials)
-
-    margin, label = F.col("margin"), F.col("label")
-    bounded = F.when(F.abs(margin) > _SURE_MARGIN, F.sign(margin) * _SURE_MARGIN).otherwise(margin)
-    right = (F.col("prediction") == label).cast("int")
-    figures = {
-        "train_log_loss": mean_over_flights(F.col("loss"), ~held_out),
-        "validation_log_loss": mean_over_flights(F.col("loss"), held_out),
-        "validation_accuracy": mean_over_flights(right, held_out),
-    }
+    trials = [Trial(value, fold) for value in set(map(float, reg_params)) for fold in range(folds)]
+    models = fit_trials(FeatureSpace.fit(examples), examples, trials, MAX_ITERATIONS)
+    figures = _trial_figures(examples, trials, models)
+    means = (F.avg(name).alias(name) for name in figures.columns[2:])
     # This window sees one row per candidate.
     ranking = Window.orderBy(F.asc_nulls_last("validation_log_loss"), F.desc("reg_param"))
-    return (
-        scored.withColumn("loss", log_loss(bounded, label))
-        .groupBy(keys)
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
-        .groupBy("reg_param")
-        .agg(*(F.avg(name).alias(name) for name in figures))
-        .select(
-            "reg_param",
-            examples.agg(count_flights()).scalar().alias("num_flights"),
-            *figures,
-            (F.row_number().over(ranking) == 1).alias("is_best"),
-        )
-    )
+    candidates = figures.groupBy("reg_param", "num_flights").agg(*means)
+    return candidates.withColumn("is_best", F.row_number().over(ranking) == 1)
 
 
 def backtest(flights: DataFrame, train_year: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Fitting one model at a time with Spark ML."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PredictionModel, Predictor
@@ -27,10 +27,14 @@ from offblock.models.features import (
     merge_copies,
 )
 from offblock.models.linear import LinearModel
-from offblock.workspace import materialize
+from offblock.models.penalised import Trial, fit_trials
+from offblock.workspace import broadcast_if_small, materialize
 
 MAX_ITERATIONS = 100
 
+# The forest sees a code's share of delays as if the code had this many more, average flights.
+_PRIOR_FLIGHTS = 20
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -60,10 +64,9 @@ class TrainingSet:
             examples = examples.withColumn("split_name", F.lit(TRAIN))
         merged = materialize(merge_copies(examples, [*numeric, *categories, "split_name"]))
         in_training = F.col("split_name") == TRAIN
-        counts = merged.agg(
-            count_flights(in_training), count_flights(in_training & (F.col("label") == 1))
-        )
-        return cls(FeatureSpace.fit(merged, categories, numeric), merged, *counts.first())
+        counted = {"train_rows": in_training, "train_delayed": in_training & (F.col("label") == 1)}
+        space, counts = FeatureSpace.fit_and_count(merged, categories, numeric, counted)
+        return cls(space, merged, **counts)
 
     def held_out(self) -> DataFrame:
         """The examples that no fit sees."""
@@ -106,9 +109,12 @@ def _without_intercept(space: FeatureSpace, coefficients: Vector, intercept: flo
 
 
 def train_delay_model(training: TrainingSet, reg_param: float = 0.0) -> LinearModel:
-    """Logistic regression for leaving late, optionally with an L2 penalty."""
+    """Logistic regression for leaving late, optionally with the L2 penalty of a ``Trial``."""
     training.require_both_labels()
-    solver = LogisticRegression(family="binomial", regParam=reg_param, maxIter=MAX_ITERATIONS)
+    if reg_param:
+        examples = training.for_fitting().withColumn("fold", F.lit(0))
+        return fit_trials(training.space, examples, [Trial(reg_param)], MAX_ITERATIONS)[0]
+    solver = LogisticRegression(family="binomial", maxIter=MAX_ITERATIONS)
     fitted = _fit(solver, training.space.assemble(training.for_fitting()))
     return _without_intercept(training.space, fitted.coefficients, fitted.intercept)
 
@@ -131,15 +137,13 @@ def train_minutes_model(training: TrainingSet) -> LinearModel:
 class ForestModel:
     """A random forest over the same features as the logistic model."""
 
-    space: FeatureSpace
-    assembler: VectorAssembler
+    encode: Callable[[DataFrame], DataFrame]
     forest: RandomForestClassificationModel
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the ``probability`` of delay and the ``prediction``, for rows with known codes."""
-        vectors = self.assembler.transform(self.space.with_indexes(rows))
+        """Add the ``probability`` of delay and the ``prediction``."""
         probability = vector_to_array(F.col("probability"))[1]
-        return self.forest.transform(vectors).select(
+        return self.forest.transform(self.encode(rows)).select(
             *rows.columns,
             probability.alias("probability"),
             (probability > 0.5).cast("int").alias("prediction"),
@@ -151,24 +155,28 @@ def train_forest(
 ) -> ForestModel:
     """A random forest for leaving late, whose leaves each hold at least 0.5% of the flights.
 
-    Trees need no indicators, since they split a column's codes into any two sets. Spark can do so
-    if there are several codes and no more of them than examples; other columns are left out.
+    Trees need no indicators. The best way to split a column's codes in two is a cut in the order of
+    their shares of delays, so that share among the training flights stands for the code, however
+    many codes there are.
     """
     training.require_both_labels()
     space, examples = training.space, training.for_fitting()
-    num_examples = examples.count()
-    num_codes = {
-        f"{category}_index": len(codes)
-        for category, codes in space.codes.items()
-        if 1 < len(codes) <= num_examples
+    usual = training.train_delayed / training.train_rows
+    delayed = count_flights(F.col("label") == 1) + _PRIOR_FLIGHTS * usual
+    share = delayed / (count_flights() + _PRIOR_FLIGHTS)
+    names = {category: f"{category}_share" for category in space.num_codes}
+    shares = {
+        category: broadcast_if_small(examples.groupBy(category).agg(share.alias(name)))
+        for category, name in names.items()
     }
-    assembler = VectorAssembler(inputCols=[*space.numeric, *num_codes], outputCol="features")
+    assembler = VectorAssembler(inputCols=[*space.numeric, *names.values()], outputCol="features")
+
+    def encode(rows: DataFrame) -> DataFrame:
+        for category, table in shares.items():
+            rows = rows.join(table, category, "left")
+        return assembler.transform(rows.fillna(usual, list(names.values())))
+
     forest = RandomForestClassifier(
-        numTrees=num_trees,
-        maxDepth=max_depth,
-        maxBins=max([32, *num_codes.values()]),
-        minWeightFractionPerNode=0.005,
-        seed=seed,
+        numTrees=num_trees, maxDepth=max_depth, minWeightFractionPerNode=0.005, seed=seed
     )
-    vectors = assembler.transform(space.with_indexes(examples))
-    return ForestModel(space, assembler, _fit(forest, vectors))
+    return ForestModel(encode, _fit(forest, encode(examples)))

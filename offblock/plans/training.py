@@ -40,7 +40,7 @@ def what_if_predictions(
     routes it has not seen, get no row.
     """
     study = _study_of_files(spark, data_dir, airport)
-    return study.answer(read_table(spark, data_dir, "scenarios"), study.evaluate().first().accuracy)
+    return study.answer(read_table(spark, data_dir, "scenarios"), study.accuracy)
 
 
 def delay_model_weights(

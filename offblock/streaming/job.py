@@ -56,22 +56,34 @@ class StreamJob(ABC):
         return self.spark.read.schema(schema).parquet(path)
 
 
-def write_batches(
+def each_new_batch(
     stream: DataFrame,
     output_mode: str,
     table: BatchTable | UpsertTable,
-    prepare: Callable[[DataFrame, int], DataFrame] = lambda rows, batch: rows,
+    store: Callable[[DataFrame, int], None],
 ) -> DataStreamWriter:
-    """Store each micro-batch, as ``prepare`` turns it out, as the table's batch of that number.
+    """Call ``store`` with each micro-batch and its number, unless the table has that batch.
 
     After a stop Spark may repeat a batch that is stored already. It is then only run through,
     because that is what commits the stream's state.
     """
 
-    def store(rows: DataFrame, batch: int) -> None:
+    def handle(rows: DataFrame, batch: int) -> None:
         if table.has(batch):
             rows.write.format("noop").mode("append").save()
         else:
-            table.append(prepare(rows, batch), batch)
+            store(rows, batch)
+
+    return stream.writeStream.outputMode(output_mode).foreachBatch(handle)
 
-    return stream.writeStream.outputMode(output_mode).foreachBatch(store)
+
+def write_batches(
+    stream: DataFrame,
+    output_mode: str,
+    table: BatchTable | UpsertTable,
+    prepare: Callable[[DataFrame, int], DataFrame] = lambda rows, batch: rows,
+) -> DataStreamWriter:
+    """Store each micro-batch, as ``prepare`` turns it out, as the table's batch of that number."""
+    return each_new_batch(
+        stream, output_mode, table, lambda rows, batch: table.append(prepare(rows, batch), batch)
+    )

@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from offblock.functions.clock import utc_date
-from offblock.models import online
 from offblock.models.evaluation import tag_outcome
 from offblock.models.features import YEARLESS_FEATURES, labeled_examples
 from offblock.models.linear import LinearModel
+from offblock.models.online import BELIEF, Belief, score_then_learn
 from offblock.models.training import TrainingSet
 from offblock.operators.cleaning import from_origin
 from offblock.schemas import ddl
 from offblock.stores.batches import BatchTable
-from offblock.streaming.job import StreamJob, write_batches
+from offblock.streaming.job import StreamJob, each_new_batch
 from offblock.streaming.scoring import report_examples
-from offblock.workspace import checkpoint
+from offblock.workspace import scratch
 
 _PREDICTION_FIELDS = {
     "report_id": "bigint",
@@ -33,8 +33,8 @@ class ModelRetraining(StreamJob):
 
     Version 0 of the model is fitted on the ``archive`` of complete flights, each of which counts as
     ``archive_trust`` reports. Micro-batch n reads version n and stores version n + 1 before its
-    predictions, so a repeated batch is neither learned twice nor scored by what it taught. A
-    backlog is learned in order of the day of receipt.
+    predictions, so a repeated batch is neither learned twice nor scored by what it taught. Each
+    day of receipt is learned once, so replaying a feed gives the predictions that were made live.
     """
 
     def __init__(
@@ -51,7 +51,7 @@ class ModelRetraining(StreamJob):
         self._airport = airport
         self._half_life_days = half_life_days
         self._archive_trust = archive_trust
-        self._versions = BatchTable(spark, f"{self.folder}/model", online.BELIEF)
+        self._versions = BatchTable(spark, f"{self.folder}/model", BELIEF)
         self._predictions = BatchTable(spark, f"{self.folder}/predictions", ddl(_PREDICTION_FIELDS))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -61,7 +61,7 @@ class ModelRetraining(StreamJob):
             .withColumn("received_date", utc_date(F.col("received_at")))
             .withColumn("day", F.unix_date("received_date"))
         )
-        return {"predictions": write_batches(examples, "append", self._predictions, self._learn)}
+        return {"predictions": each_new_batch(examples, "append", self._predictions, self._learn)}
 
     def result(self) -> DataFrame:
         """Each report's label beside the prediction made before it was learned."""
@@ -70,20 +70,17 @@ class ModelRetraining(StreamJob):
     def current_model(self) -> LinearModel:
         """The newest stored version of the model."""
         self._fit_first_version()
-        return online.as_model(self._versions.latest(), YEARLESS_FEATURES)
+        return Belief.from_table(self._versions.latest(), YEARLESS_FEATURES).as_model()
 
     def _fit_first_version(self) -> None:
         if not self._versions.batches():
             training = TrainingSet.of(labeled_examples(self._archive), numeric=YEARLESS_FEATURES)
-            self._versions.append(online.initial_belief(training, self._archive_trust), 0)
+            self._versions.append(Belief.fit(training, self._archive_trust).table(), 0)
 
-    def _learn(self, examples: DataFrame, batch: int) -> DataFrame:
-        scored, learned = online.score_then_learn(
-            self._versions.read([batch]).drop("batch"),
-            checkpoint(examples),
-            YEARLESS_FEATURES,
-            self._half_life_days,
-        )
-        if not self._versions.has(batch + 1):
-            self._versions.append(learned, batch + 1)
-        return tag_outcome(scored).select(*_PREDICTION_FIELDS)
+    def _learn(self, examples: DataFrame, batch: int) -> None:
+        belief = Belief.from_table(self._versions.read([batch]).drop("batch"), YEARLESS_FEATURES)
+        with scratch(self.spark) as store:
+            scored, learned = score_then_learn(belief, examples, self._half_life_days, store)
+            if not self._versions.has(batch + 1):
+                self._versions.append(learned.table(), batch + 1)
+            self._predictions.append(tag_outcome(scored).select(*_PREDICTION_FIELDS), batch)

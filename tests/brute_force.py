@@ -6,7 +6,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 
-from offblock.models.features import NUMERIC_FEATURES
+from offblock.models.features import NUMERIC_FEATURES, YEARLESS_FEATURES
 from offblock.plans.sql import load_sql
 from tests.compare import connect
 
@@ -73,6 +73,31 @@ def least_log_loss(rows: pd.DataFrame, categories: Sequence[str] = ("dest",)) ->
     return log_loss(features @ logistic_weights(features, rows.label), rows.label)
 
 
+def learn_day_by_day(model: pd.DataFrame, archive: pd.DataFrame, feed: pd.DataFrame) -> np.ndarray:
+    """The feed's probabilities under dense Newton steps, one after each day of receipt."""
+    weights = model.sort_values("slot").set_index("feature_name").weight
+    shared = len(YEARLESS_FEATURES)
+
+    def derivatives(rows: pd.DataFrame) -> tuple:
+        x = design(rows, numeric=YEARLESS_FEATURES).reindex(columns=weights.index, fill_value=0)
+        p = sigmoid(x @ weights)
+        slope = np.maximum(p * (1 - p), abs(p - rows.label) / 100)
+        return p, x.T @ (p - rows.label), (x.T * slope) @ x
+
+    memory, probabilities = 0.2 * derivatives(archive)[2], pd.Series(np.nan, feed.index)
+    previous = feed.received_date.min()
+    for day, rows in feed.groupby("received_date"):
+        typical = np.average(weights.iloc[shared:], weights=np.diag(memory)[shared:] + 4)
+        names = list(dict.fromkeys([*weights.index, *("dest=" + rows.dest)]))
+        weights = weights.reindex(names, fill_value=typical)
+        memory = memory.reindex(index=names, columns=names, fill_value=0)
+        probabilities[rows.index], gradient, curvature = derivatives(rows)
+        memory = memory * 0.5 ** ((day - previous).days / 90) + curvature
+        floor = [4 * (len(names) - shared)] * shared + [4] * (len(names) - shared)
+        weights, previous = weights - np.linalg.solve(memory + np.diag(floor), gradient), day
+    return probabilities.to_numpy()
+
+
 def confusion(labels: pd.Series, predictions: pd.Series) -> tuple[int, ...]:
     """The counts tp, tn, fp and fn."""
     cells = ((1, 1), (0, 0), (0, 1), (1, 0))

@@ -9,18 +9,24 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from offblock import workspace
 from offblock.models import clustering, features, studies
 from offblock.models.features import YEARLESS_FEATURES, FeatureSpace, labeled_examples
 from offblock.models.grouped import GroupedModels
 from offblock.models.linear import LinearModel
-from offblock.models.training import TrainingSet, train_delay_model, train_minutes_model
+from offblock.models.training import (
+    TrainingSet,
+    train_delay_model,
+    train_forest,
+    train_minutes_model,
+)
 from offblock.plans import features as feature_jobs
 from offblock.plans import scoring, training
 from offblock.plans.inputs import archived_flights, delivered_flights
 from offblock.sources.tables import literal_table, read_table
 from tests import brute_force
 from tests.compare import assert_rows, spark_rows
-from tests.samples import flights
+from tests.samples import USUAL_FLIGHT, flights
 
 BOTH_INPUTS = pytest.mark.parametrize("data_dir", ["medium_data", "odd_data"], indirect=True)
 
@@ -71,10 +77,34 @@ def test_vectors_arrays_and_weights_share_one_layout(spark, odd_data):
         assert row.margin == np.dot(row.dense, model.weights)
 
 
-def test_a_column_of_endless_codes_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(features, "MAX_CODES", 2)
-    with pytest.raises(ValueError, match="over 2 codes"):
-        FeatureSpace.fit(labeled_examples(flights(spark, *({"dest": code} for code in "ABC"))))
+@pytest.mark.parametrize("max_broadcast_bytes", [workspace.MAX_BROADCAST_BYTES, 0])
+def test_any_number_of_codes_is_numbered_and_scored(
+    spark, setting, monkeypatch, max_broadcast_bytes
+):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    codes = spark.range(200_002).selectExpr("least(id, 200000) AS number")
+    usual = {name: F.lit(value) for name, value in USUAL_FLIGHT.items()}
+    examples = labeled_examples(
+        codes.withColumns(usual | {"dest": F.format_string("%06d", "number")})
+    )
+    model = LinearModel.given(FeatureSpace.fit(examples))
+    assert model.space.size == 6 + 200_001
+    # The last code has two flights, and so comes before all others.
+    margin = 9 / 4 + 425 / 1024 - 5 - (F.col("number") + 1) % 200_001 / 16
+    assert model.predict(examples).where(F.col("margin") == margin).count() == 200_002
+
+
+def test_the_forest_uses_destinations_even_if_they_outnumber_its_examples(spark):
+    telling = [{"dest": "LATE", "dep_delay": 60}, {"dest": "SOON"}] * 20
+    rare = [{"dest": f"R{n}", "dep_delay": n % 2 * 60} for n in range(40)]
+    examples = labeled_examples(flights(spark, *telling, *rare)).withColumn(
+        "split_name", F.when(F.col("flight_id") <= 60, "train").otherwise("test")
+    )
+    merged = TrainingSet.of(examples)
+    assert merged.for_fitting().count() < merged.space.num_codes["dest"]
+    scored = train_forest(merged).predict(examples.where("flight_id <= 2"))
+    assert_rows(scored.select("dest", "prediction"), [("LATE", 1), ("SOON", 0)])
 
 
 def test_given_weights_are_used_and_must_fit_the_features(spark, small_data):
@@ -193,7 +223,8 @@ def test_what_if_answers_come_from_that_model(spark, data_dir):
     examples = studies.split_examples(delivered_flights(spark, data_dir, "JFK"), "line_id")
     study = studies.AirportStudy.train("JFK", examples)
     vectors = brute_force.design(answers.assign(flight_year=2007, day_of_month=2))
-    margins = vectors.reindex(columns=study.model.space.names, fill_value=0) @ study.model.weights
+    names = [row.feature_name for row in sorted(study.model.table(spark).collect())]
+    margins = vectors.reindex(columns=names, fill_value=0) @ study.model.weights
     assert answers.probability.to_numpy() == pytest.approx(brute_force.sigmoid(margins), abs=1e-6)
     assert (answers.prediction == (answers.probability > 0.5)).all()
     assert set(answers.model_accuracy) == {study.evaluate().first().accuracy}
@@ -212,10 +243,14 @@ def test_a_loaded_model_scores_like_the_saved_one(spark, data_dir):
 
 
 def test_saving_keeps_every_code_and_weight(spark, tmp_path):
-    space = FeatureSpace(("dep_hour",), {"dest": ("", "a=b", "CLE "), "origin": ("JFK",)})
+    examples = labeled_examples(flights(spark, *({"dest": code} for code in ("", "CLE ", "a=b"))))
+    space = FeatureSpace.fit(examples, ("origin", "dest"), ("dep_hour",))
     model = LinearModel(space, (0.1, -1e-300, 0.0, 3.0, 1 / 3))
     model.save(spark, str(tmp_path / "model"))
-    assert LinearModel.load(spark, str(tmp_path / "model")) == model
+    loaded = LinearModel.load(spark, str(tmp_path / "model"))
+    names = ["dep_hour", "origin=JFK", "dest=", "dest=CLE ", "dest=a=b"]
+    assert sorted(loaded.table(spark).collect()) == list(zip(range(5), names, model.weights))
+    assert sorted(loaded.predict(examples).collect()) == sorted(model.predict(examples).collect())
 
 
 @BOTH_INPUTS
@@ -300,20 +335,55 @@ def test_cross_validation_matches_fifteen_separate_fits(spark, data_dir):
     folds = features.assign_folds(archived_flights(spark, data_dir), "flight_id", 3)
     rows = brute_force.read(data_dir, origin="JFK").merge(folds["flight_id", "fold"].toPandas())
     x = brute_force.design(rows)
+
+    def figures(fitted, reg_param):
+        weights = brute_force.logistic_weights(x[fitted], rows.label[fitted], reg_param)
+        flown = x[fitted].to_numpy()[:, 6:].sum(axis=0)
+        weights[6:][flown == 0] = np.average(weights[6:], weights=flown)
+        margins = x @ weights
+        losses = [brute_force.log_loss(margins[s], rows.label[s]) for s in (fitted, ~fitted)]
+        return *losses, ((margins > 0) == rows.label)[~fitted].mean()
+
     report = sorted(training.regularization_search(spark, data_dir).collect())
     assert [line.reg_param for line in report] == [0, 0.001, 0.01, 0.1, 1]
     for line in report:
-        losses = []
-        for fitted in (rows.fold != fold for fold in range(3)):
-            weights = brute_force.logistic_weights(x[fitted], rows.label[fitted], line.reg_param)
-            losses.append(brute_force.log_loss(x[fitted] @ weights, rows.label[fitted]))
+        per_fold = [figures(rows.fold != fold, line.reg_param) for fold in range(3)]
+        train_loss, validation_loss, accuracy = np.mean(per_fold, axis=0)
         assert line.num_flights == len(rows)
-        assert line.train_log_loss == pytest.approx(np.mean(losses), abs=0.002)
+        assert line.train_log_loss == pytest.approx(train_loss, abs=0.002)
         assert line.train_log_loss < line.validation_log_loss
+        assert line.validation_accuracy == pytest.approx(accuracy, abs=0.005)
+        # Without a penalty, the weight of a destination with only one label has no limit.
+        if line.reg_param:
+            assert line.validation_log_loss == pytest.approx(validation_loss, abs=0.002)
     best = min(report, key=lambda line: line.validation_log_loss)
     assert [line for line in report if line.is_best] == [best]
 
 
+@BOTH_INPUTS
+def test_published_weights_have_the_penalty_that_the_search_tunes(spark, data_dir):
+    rows = brute_force.read(data_dir, origin="JFK")
+    x = brute_force.design(rows)
+    table = training.delay_model_weights(spark, data_dir, reg_param=0.1).toPandas()
+    published = brute_force.sigmoid(x[table.feature_name] @ table.weight.to_numpy())
+    searched = brute_force.sigmoid(x @ brute_force.logistic_weights(x, rows.label, 0.1))
+    assert published.to_numpy() == pytest.approx(searched.to_numpy(), abs=0.002)
+
+
+def test_each_origins_model_is_counted_right_or_wrong_on_its_test_flights(spark, medium_data):
+    rows = split_flights(spark, medium_data, origin=None)
+    rows = rows[rows.groupby(["origin", "dest"]).label.transform("size") >= 100]
+    chosen = F.col("flight_id").isin(spark.createDataFrame(rows[["flight_id"]]))
+    report = studies.per_origin_report(archived_flights(spark, medium_data).where(chosen)).collect()
+    assert len(report) > 1
+    for line in report:
+        own = rows[rows.origin == line.origin]
+        x, train = brute_force.design(own), own.split_name == "train"
+        margins = x[~train] @ brute_force.logistic_weights(x[train], own.label[train])
+        tp, tn, _, _ = brute_force.confusion(own.label[~train], margins > 0)
+        assert abs(line.num_correct - (tp + tn)) <= (margins.abs() < 0.01).sum()
+
+
 @BOTH_INPUTS
 def test_backtest_scores_the_next_year_with_the_best_fit_of_the_first(spark, data_dir):
     rows = brute_force.read(data_dir, origin="JFK")

@@ -2,17 +2,21 @@
 
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
-from offblock.models.features import labeled_examples
+from offblock.models.features import YEARLESS_FEATURES, labeled_examples
+from offblock.models.training import TrainingSet, train_delay_model
 from offblock.plans import live
 from offblock.plans.inputs import archived_flights
 from offblock.plans.sql import load_sql
-from offblock.sources.tables import stream_table
+from offblock.sources.tables import read_table, stream_table
 from offblock.streaming.departures import DelayEpisodes, HourlyWindows
 from offblock.streaming.records import LineIngestion
 from offblock.streaming.retraining import ModelRetraining
+from offblock.streaming.scoring import report_examples
+from offblock.workspace import shared_folder
 from tests import brute_force, samples
 from tests.compare import assert_matches_sql, assert_rows, spark_rows
 from tests.samples import NOON, report, write_tables
@@ -85,6 +89,13 @@ def test_a_late_report_joins_two_episodes_of_a_running_stream(spark, tmp_path):
     assert_rows(job.result().select("num_delayed"), [(3,), (1,)])
 
 
+def test_an_absurd_delay_spoils_only_its_own_episode(spark, tmp_path):
+    absurd = [report(0, dep_delay=2**63 - 1), report(1), report(31)]
+    data = write_tables(tmp_path, departure_reports=[*absurd, report(200), report(0, origin="CLE")])
+    episodes = live.stream_delay_episodes(spark, data).select("num_delayed", "total_delay")
+    assert_rows(episodes, [(3, None), (1, 20), (1, 20)])
+
+
 def test_a_watermark_on_the_feed_bounds_the_ids_remembered(spark, tmp_path):
     job = DelayEpisodes(spark, str(tmp_path / "job"))
     first = report(0, report_id=1)
@@ -107,15 +118,26 @@ def test_a_backlog_can_be_spread_over_batches(spark, tmp_path):
     assert len(list(tmp_path.glob("job/slots/changes-from-0/batch=*"))) == 3
 
 
-@pytest.mark.parametrize(("data", "least_auc"), [("medium_data", 0.6), ("odd_data", 0.3)])
-def test_retraining_predicts_each_usable_report_once(spark, request, data, least_auc):
+@pytest.mark.parametrize("data", ["medium_data", "odd_data"])
+def test_retraining_predicts_each_usable_report_once(spark, request, data):
     data_dir = request.getfixturevalue(data)
     predictions = live.stream_model_retraining(spark, data_dir).toPandas()
     reports = spark.read.parquet(f"{data_dir}/departure_reports.parquet").drop("carrier")
     usable = reports.where("origin = 'JFK'").dropna().distinct().toPandas()
     assert sorted(predictions.report_id) == sorted(usable.report_id)
     assert predictions.probability.between(0, 1).all()
-    assert brute_force.auc(predictions.label, predictions.probability) > least_auc
+    # The odd reports' delays are drawn at random, so there is nothing in them to predict.
+    if data == "medium_data":
+        assert brute_force.auc(predictions.label, predictions.probability) > 0.6
+
+    archive = labeled_examples(archived_flights(spark, data_dir, "JFK"))
+    first_model = train_delay_model(TrainingSet.of(archive, numeric=YEARLESS_FEATURES))
+    examples = report_examples(read_table(spark, data_dir, "departure_reports"), "JFK").toPandas()
+    examples = examples.merge(predictions)
+    expected = brute_force.learn_day_by_day(
+        first_model.table(spark).toPandas(), archive.toPandas(), examples
+    )
+    assert examples.probability.to_numpy() == pytest.approx(expected, abs=1e-4)
 
 
 def changing_world():
@@ -160,6 +182,18 @@ def test_the_model_follows_a_change_but_only_after_predicting(spark, tmp_path, d
     assert model.predict(morning).first().prediction == 1
 
 
+def test_batch_boundaries_change_no_prediction_and_leave_nothing_behind(spark, tmp_path):
+    archive, days = changing_world()
+    feed, folder = days[0] + days[1] + days[3], str(tmp_path / "job")
+    data, kept = write_tables(tmp_path, flights=archive), []
+    for first, last in ((0, 100), (100, 450), (450, 900)):
+        write_tables(tmp_path, departure_reports=feed[first:last])
+        in_pieces = live.stream_model_retraining(spark, data, folder)
+        kept.append(set(Path(shared_folder(spark).removeprefix("file:")).iterdir()))
+    assert kept[-1] <= kept[0]
+    assert_rows(live.stream_model_retraining(spark, data), spark_rows(in_pieces))
+
+
 def test_a_stop_between_model_and_predictions_learns_nothing_twice(spark, tmp_path, stopped_before):
     archive, days = changing_world()
     data = write_tables(tmp_path, flights=archive, departure_reports=days[0] + days[1])
@@ -177,6 +211,6 @@ def test_a_batch_without_usable_reports_leaves_the_model_alone(spark, tmp_path):
     archive, _ = changing_world()
     data = write_tables(tmp_path, flights=archive, departure_reports=[report(origin="CLE")])
     job = ModelRetraining(spark, str(tmp_path / "job"), archived_flights(spark, data), "JFK")
-    before = job.current_model()
+    before = sorted(job.current_model().table(spark).collect())
     assert job.catch_up(stream_table(spark, data, "departure_reports")).isEmpty()
-    assert job.current_model() == before
+    assert sorted(job.current_model().table(spark).collect()) == before
