@@ -11,6 +11,7 @@ from offblock.functions.text import matches
 from offblock.workspace import broadcast_if_small
 
 MISSING_NUMBER = "NA"
+_LANES = 4
 
 
 def _fields(line: str = "line_text") -> Column:
@@ -22,8 +23,9 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
     Joining on both columns spreads a huge file evenly even where the headers cannot be broadcast.
     """
-    headers = lines.groupBy("file_name").agg(F.min_by("line_text", "line_id").alias("line_text"))
-    return broadcast_if_small(headers)
+    firsts = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
+    headers = lines.join(broadcast_if_small(firsts), firsts.columns, "semi")
+    return broadcast_if_small(headers.select("file_name", "line_text").distinct())
 
 
 def drop_header(lines: DataFrame) -> DataFrame:
@@ -38,26 +40,32 @@ def split_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def record_count(lines: DataFrame) -> DataFrame:
-    """Each file's ``num_records``, counting headers, blank and invalid lines too."""
-    return lines.groupBy("file_name").agg(F.count("*").alias("num_records"))
+def record_count(lines: DataFrame, *figures: Column) -> DataFrame:
+    """Each file's ``num_records``, counting headers, blank and invalid lines too, and figures."""
+    return lines.groupBy("file_name").agg(F.count("*").alias("num_records"), *figures)
 
 
 def profile_fields(lines: DataFrame) -> DataFrame:
-    """Each file's header fields beside the values of its second line, and the file's size."""
-    place = F.row_number().over(Window.partitionBy("file_name").orderBy("line_id"))
-    # Spark applies the limit before the shuffle too: a task passes on two lines per file.
-    openings = (
-        lines.withColumn("place", place)
-        .where(F.col("place") <= 2)
-        .groupBy("file_name")
-        .agg(
-            F.max(F.when(F.col("place") == 1, F.col("line_text"))).alias("header"),
-            F.max(F.when(F.col("place") == 2, F.col("line_text"))).alias("example"),
-        )
-    )
+    """Each file's header fields beside the values of its second line, and the file's size.
+
+    A file's ids are dealt into a few lanes. Its second line is no later than the second of the
+    lanes' first lines, so only the handful of lines up to there have to be sorted.
+    """
+    lane = F.pmod(F.hash("line_id"), F.lit(_LANES))
+    firsts = F.array([F.min(F.when(lane == i, F.col("line_id"))) for i in range(_LANES)])
+    files = broadcast_if_small(record_count(lines, F.array_sort(firsts)[1].alias("bound")))
+    in_order = Window.partitionBy("file_name").orderBy("line_id")
     return (
-        openings.join(record_count(lines), "file_name")
+        lines.join(files, "file_name")
+        .where(F.col("line_id") <= F.coalesce("bound", "line_id"))
+        .select(
+            "file_name",
+            "num_records",
+            F.row_number().over(in_order).alias("place"),
+            F.col("line_text").alias("header"),
+            F.lead("line_text").over(in_order).alias("example"),
+        )
+        .where(F.col("place") == 1)
         .withColumn("example", _fields("example"))
         .select("*", F.posexplode(_fields("header")).alias("field_position", "field_name"))
         .select(

@@ -2,10 +2,12 @@
 
 import re
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
 from offblock import workspace
+from offblock.folders import exists
 from offblock.plans.catalog import JOBS
 from offblock.plans.inputs import delivered_flights
 from offblock.plans.sql import load_sql
@@ -35,6 +37,28 @@ def test_the_airport_filter_reaches_the_scan(spark, small_data, plan_of):
     assert "StringContains(line_text,,JFK,)" in plan_of(delivered_flights(spark, small_data, "JFK"))
 
 
+def test_headers_are_found_without_sorting_the_lines(spark, small_data, plan_of, monkeypatch):
+    computed = Mock(wraps=workspace.checkpoint)
+    monkeypatch.setattr(workspace, "checkpoint", computed)
+    records, profile = (
+        JOBS[name](spark, small_data) for name in ("split_flight_records", "profile_flight_files")
+    )
+    for step in [records, *(call.args[0] for call in computed.call_args_list)]:
+        assert "Sort" not in plan_of(step)
+    below_the_last_sort = plan_of(profile).rsplit("Sort ", 1)[1]
+    assert re.search(r"BroadcastHashJoin.*line_id#\w+ <=", below_the_last_sort)
+
+
+def test_sql_on_ingested_flights_prunes_months(spark, small_data, plan_of):
+    JOBS["ingest_flight_files"](spark, small_data, view="by_month")
+    plan = plan_of(spark.sql("SELECT * FROM by_month WHERE period = 200703"))
+    assert re.search(r"PartitionFilters: \[[^]]*200703", plan)
+
+
+def test_codes_are_numbered_without_a_window(spark, small_data, plan_of):
+    assert not re.search("Window|Exchange", plan_of(JOBS["destination_index"](spark, small_data)))
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -94,6 +118,15 @@ def test_a_side_is_measured_in_bytes_not_rows(spark):
     assert workspace.JoinSide.of(side.rows, ["id"]).num_bytes < 100
 
 
+def test_scratch_tables_are_removed_even_after_an_error(spark):
+    lasting = workspace.materialize(spark.range(2))
+    with pytest.raises(InterruptedError), workspace.scratch(spark) as store:
+        file = store(spark.range(3)).inputFiles()[0]
+        assert exists(spark, file)
+        raise InterruptedError
+    assert not exists(spark, file) and lasting.count() == 2
+
+
 def session_without_checkpoint_folder(master, settings):
     """Just enough of a session, made up for the test, to choose a shared folder with."""
     chosen = [None]
