@@ -26,7 +26,8 @@ def _compare(postings: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     starts, sizes = runs(keys)
     several = np.add.reduceat(changes(keys, doc_ids), starts, dtype=np.int64) > 1
     is_shared, is_first = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
-    is_shared[order[np.repeat(several, sizes)]] = is_first[order[starts]] = True
+    is_shared[order[np.repeat(several, sizes)]] = True
+    is_first[np.minimum.reduceat(order, starts)] = True
     return is_shared, is_first
 
 
@@ -71,5 +72,7 @@ def shared_postings(
 
     fields = StructType.fromDDL(f"{schema}, is_shared boolean")
     lists = StructType([StructField(field.name, ArrayType(field.dataType)) for field in fields])
-    bundled = texts.mapInArrow(bundles, lists.add("bucket", "long"))
+    # A task that is repeated must cut the same chunks, or its postings would change buckets.
+    in_order = texts.sortWithinPartitions("doc_id", "text")
+    bundled = in_order.mapInArrow(bundles, lists.add("bucket", "long"))
     return bundled.groupBy("bucket").applyInArrow(_keep_shared, schema)
