@@ -86,11 +86,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Slices that cover all rows, each of one row or of sizes that add up to at most ``limit``."""
+    offsets, start = offsets_of(sizes), 0
+    while start < len(sizes):
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
+        yield slice(start, stop)
+        start = stop
+
+
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Slices that cover a column, each of one text or of at most ``max_bytes``."""
-    offsets = offsets_of(pc.fill_null(pc.binary_length(texts), 0).to_numpy())
-    start = 0
-    while start < len(texts):
-        stop = max(start + 1, np.searchsorted(offsets, offsets[start] + max_bytes, "right") - 1)
-        yield slice(start, int(stop))
-        start = int(stop)
+    """The ``slices`` of a column by the bytes of its texts."""
+    return slices(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), max_bytes)

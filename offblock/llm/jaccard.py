@@ -1,10 +1,10 @@
 """An exact Jaccard self-join on word shingles, which groups near-duplicate documents.
 
 Sets are compared in tiles of bounded size. There, bitmap signatures bound each pair's overlap from
-above, and only pairs that may still link have their sorted arrays intersected. A tile holds sets of
-one size band that share a prefix shingle: with all shingles in one order, rare ones first, two sets
-that link must have one of their first few in common. So no link is missed, and unrelated documents
-never meet.
+above, and only the texts of pairs that may still link are fetched to intersect their sorted arrays.
+A tile holds sets of one size band that share a prefix shingle with one central set: with all
+shingles in one order, rare ones first, two sets that link must have one of their first few in
+common. So no link is missed, and unrelated documents never meet.
 
 Equal sets are compared only once. A group of near copies is first compared with one central member,
 and after that only pairs that are not yet connected are, so its cost does not grow with its square.
@@ -22,10 +22,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from offblock.llm.arrays import chunks, list_column, offsets_of, owners, ranges, stable_order
+from offblock.llm.arrays import (
+    changes,
+    chunks,
+    list_column,
+    offsets_of,
+    owners,
+    ranges,
+    runs,
+    slices,
+    stable_order,
+)
 from offblock.llm.components import connected_components, relabel
-from offblock.llm.postings import shared_postings
-from offblock.llm.shingles import overlap, overlap_bound, shingle_sets, signatures
+from offblock.llm.postings import bucket_count, shared_postings
+from offblock.llm.shingles import fold, overlap, overlap_bound, shingle_sets, signatures
 from offblock.workspace import Store, broadcast_if_small, checkpoint, scratch
 
 # How many of the commonest shingles are ordered last. Any order finds the same links.
@@ -33,7 +43,15 @@ COMMON_SHINGLES = 250_000
 # A tile's side holds about this many shingles, counting each set as _SET_WEIGHT more than it has.
 TILE_SIDE = 200_000
 _SET_WEIGHT = 200
-_GROUP = ["key", "band"]
+_SIDES_PER_TASK = 100
+_WORDS_AT_ONCE = 1 << 18
+
+_TEXT, _GROUP = ["doc_id", "text_key"], ["band", "centre"]
+_TILE = [*_GROUP, "tile"]
+_SETS = """
+    doc_id bigint, text_key bigint, n_shingles bigint, digest binary, signature array<bigint>,
+    recurring array<bigint>
+"""
 
 
 @dataclass(frozen=True)
@@ -56,7 +74,7 @@ class Similarity:
 
 
 def _describe_sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each set's size and digest. A chunk's first row also lists what recurs in its sets."""
+    """The columns of ``_SETS``. A chunk's first row lists the shingles that recur in it."""
     for batch in batches:
         for rows in chunks(batch["text"]):
             values, offsets = shingle_sets(batch["text"][rows], width)
@@ -70,6 +88,7 @@ def _describe_sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                     "text_key": batch["text_key"][rows],
                     "n_shingles": np.diff(offsets),
                     "digest": digests,
+                    "signature": list_column(*signatures(values, offsets)),
                     "recurring": list_column(recurring, np.r_[0, [len(recurring)] * len(sets)]),
                 }
             )
@@ -94,19 +113,39 @@ def _post_prefixes(similarity: Similarity, common: pa.Array, docs: pa.RecordBatc
     )
 
 
-def _list_shingles(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in chunks(batch["text"]):
-            shingles = list_column(*shingle_sets(batch["text"][rows], width))
-            yield pa.record_batch({"doc_id": batch["doc_id"][rows], "shingles": shingles})
+def _may_link(similarity: Similarity, tiles: pa.Table) -> np.ndarray:
+    """Which members of one band's sorted tiles have a partner that the bitmaps do not rule out."""
+    lists = tiles["signature"].combine_chunks()
+    bitmaps = fold(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
+    sizes, labels = tiles["n_shingles"].to_numpy(), tiles["component"].to_numpy()
+    tile = np.cumsum(changes(*(tiles[name].to_numpy() for name in _TILE)))
+    rows, columns = (np.flatnonzero(tiles[name].to_numpy()) for name in ("is_row", "is_column"))
+    first = np.searchsorted(tile[columns], tile[rows])
+    counts = np.searchsorted(tile[columns], tile[rows], "right") - first
+
+    may_link = np.zeros(len(tiles), bool)
+    for some in slices(counts * bitmaps.shape[1], _WORDS_AT_ONCE):
+        partners = columns[ranges(first[some], counts[some])]
+        pairs = np.stack((rows[some].repeat(counts[some]), partners))
+        left, right = pairs[:, labels[pairs[0]] != labels[pairs[1]]]
+        size_sums = sizes[left] + sizes[right]
+        close = similarity.links(overlap_bound(bitmaps[left], bitmaps[right], size_sums), size_sums)
+        may_link[left[close]] = may_link[right[close]] = True
+    return may_link
+
+
+def _screen_tiles(similarity: Similarity, tiles: pa.Table) -> pa.Table:
+    tiles = tiles.sort_by([(name, "ascending") for name in _TILE])
+    bands = map(tiles.slice, *runs(tiles["band"].to_numpy()))
+    may_link = np.concatenate([_may_link(similarity, band) for band in bands])
+    return tiles.drop_columns(["n_shingles", "signature"]).filter(may_link)
 
 
 def _link_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
-    """Compare a tile's rows with its columns, and say which components that joins."""
-    lists = tile["shingles"].combine_chunks()
-    values, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
-    offsets = offsets_of(sizes)
-    sets, bitmaps = np.split(values, offsets[1:-1]), signatures(values, offsets)
+    """Compare a tile's rows with its columns exactly, and say which components that joins."""
+    values, offsets = shingle_sets(tile["text"].combine_chunks(), similarity.words)
+    sets, sizes = np.split(values, offsets[1:-1]), np.diff(offsets)
+    bitmaps = fold(*signatures(values, offsets))
     before, is_column = tile["component"].to_numpy(), tile["is_column"].to_numpy()
     labels = before.copy()
     for row in np.flatnonzero(tile["is_row"].to_numpy()):
@@ -119,8 +158,8 @@ def _link_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
     return pa.table({"node": before[labels != before], "label": labels[labels != before]})
 
 
-def _link_groups(members: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of components that link, comparing each group's probes with all its members."""
+def _lay_out_tiles(members: DataFrame) -> DataFrame:
+    """Cut each group's grid, of its probes as rows and all its members as columns, into tiles."""
 
     def blocks(counted: Column) -> Column:
         weight = F.sum(F.when(counted, F.col("size") + _SET_WEIGHT))
@@ -137,15 +176,32 @@ def _link_groups(members: DataFrame, shingles: DataFrame, similarity: Similarity
     as_row = F.when(is_probe, along("columns", row * columns, 1)).otherwise(F.array())
     tile = F.explode(F.array_union(along("rows", column, columns), as_row))
     placed = members.join(grids, _GROUP).withColumn("tile", tile)
-    tiles = placed.join(shingles, "doc_id").select(
-        *_GROUP,
-        "tile",
+    return placed.select(
+        *_TILE,
+        "doc_id",
+        "size",
         "component",
-        "shingles",
         (is_probe & (F.expr("tile div columns") == row)).alias("is_row"),
         (F.col("tile") % columns == column).alias("is_column"),
     )
-    return tiles.groupBy(*_GROUP, "tile").applyInArrow(
+
+
+def _link_groups(
+    members: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
+    """Pairs of components that link, comparing each group's probes with all its members."""
+    tiles = store(_lay_out_tiles(members))
+    (weight,) = tiles.agg(F.zeroifnull(F.sum(F.col("size") + _SET_WEIGHT))).first()
+    buckets = bucket_count(members.sparkSession, weight, _SIDES_PER_TASK * TILE_SIDE)
+    needed = sets.join(broadcast_if_small(members.select("doc_id")), "doc_id", "semi")
+    signed = tiles.join(needed.select(*_TEXT, "n_shingles", "signature").distinct(), "doc_id")
+    bucketed = signed.withColumn("bucket", F.pmod(F.xxhash64(*_TILE), F.lit(buckets)))
+    screened = bucketed.groupBy("bucket").applyInArrow(
+        lambda rows: _screen_tiles(similarity, rows),
+        bucketed.drop("n_shingles", "signature").schema,
+    )
+    fetched = texts.join(broadcast_if_small(screened), _TEXT).distinct()
+    return fetched.groupBy(_TILE).applyInArrow(
         lambda rows: _link_tile(similarity, rows), "node bigint, label bigint"
     )
 
@@ -165,12 +221,11 @@ def _shared_prefixes(texts: DataFrame, sets: DataFrame, similarity: Similarity)
 
 
 def _candidate_groups(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of each group of one prefix shingle and size band, with the group's ``centre``.
+    """Groups, by ``band`` and ``centre``, such that every pair that links is within one.
 
-    A pair meets in the band of its smaller set. If the shingle is the first that they share, its
-    position limits the partner's size; a group needs a set that could link with one as large as
-    itself, and the centre is such a set with the fewest rare shingles. Of groups with the same
-    members, one is enough.
+    A pair meets in the band of its smaller set. If a shingle is the first that they share, its
+    position limits the partner's size, so the smaller set is one that could link with an equally
+    large one. Of such sets, that with the fewest rare shingles is the centre for the shingle.
     """
     size, percent = F.col("size").cast("bigint"), similarity.percent
     smallest = F.ceil(size * percent / 100)
@@ -178,16 +233,11 @@ def _candidate_groups(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     bands = F.sequence(similarity.band(smallest), similarity.band(F.least(size, largest)))
     members = prefixes.withColumn("band", F.explode(bands))
     centrality = F.when(largest >= size, F.col("n_rare").cast("bigint") * 2**32 + F.hash("doc_id"))
-    fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), "doc_id")).alias(seed) for seed in "ab"]
-    groups = members.groupBy(_GROUP).agg(
-        F.count("*").alias("count"), F.min_by("doc_id", centrality).alias("centre"), *fingerprint
+    centres = members.groupBy("key", "band").agg(
+        F.count("*").alias("count"), F.min_by("doc_id", centrality).alias("centre")
     )
-    different = (
-        groups.where("count > 1 AND centre IS NOT NULL")
-        .groupBy("band", "a", "b")
-        .agg(F.min("key").alias("key"), F.min("centre").alias("centre"))
-    )
-    return members.join(different, _GROUP).select(*_GROUP, "centre", "doc_id", "size")
+    grouped = members.join(centres.where("count > 1 AND centre IS NOT NULL"), ["key", "band"])
+    return grouped.select(*_GROUP, "doc_id", "size", F.col("doc_id").alias("component")).distinct()
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
@@ -200,32 +250,21 @@ def _unsettled(members: DataFrame) -> DataFrame:
 
 
 def _components(docs: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    keyed = texts.withColumn("text_key", F.xxhash64("text"))
-    described = keyed.mapInArrow(
-        partial(_describe_sets, similarity.words),
-        "doc_id bigint, text_key bigint, n_shingles bigint, digest binary, recurring array<bigint>",
-    )
-    sets = store(described)
+    text_key = F.xxhash64("text").alias("text_key")
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_key, "text")
+    sets = store(texts.mapInArrow(partial(_describe_sets, similarity.words), _SETS))
     linkable = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
     firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    later = linkable.join(firsts, "digest").where("doc_id > first")
-    copies = store(later.select("doc_id", "text_key", "first"))
-    copied = broadcast_if_small(copies.drop("first"))
-    originals = keyed.join(copied, ["doc_id", "text_key"], "anti").where("doc_id IS NOT NULL")
+    copies = store(linkable.join(firsts, "digest").where("doc_id > first").select(*_TEXT, "first"))
+    originals = texts.join(broadcast_if_small(copies.select(_TEXT)), _TEXT, "anti")
 
-    prefixes = store(_shared_prefixes(originals, sets, similarity))
+    prefixes = store(_shared_prefixes(originals.where("doc_id IS NOT NULL"), sets, similarity))
     members = store(_candidate_groups(prefixes, similarity))
-    members = members.withColumn("component", F.col("doc_id"))
-    wanted = texts.join(broadcast_if_small(members.select("doc_id").distinct()), "doc_id", "semi")
-    listing = partial(_list_shingles, similarity.words)
-    shingles = store(wanted.mapInArrow(listing, "doc_id bigint, shingles array<bigint>"))
-
-    stars = members.withColumns({"key": F.col("centre"), "is_probe": F.expr("doc_id = centre")})
-    central_links = _link_groups(store(stars.distinct()), shingles, similarity)
+    link = partial(_link_groups, sets=linkable, texts=texts, similarity=similarity, store=store)
+    central_links = link(members.withColumn("is_probe", F.col("doc_id") == F.col("centre")))
     partial_labels = connected_components(central_links.union(copies.drop("text_key")), store)
     remaining = store(_unsettled(relabel(members, "component", partial_labels)))
-    final_labels = connected_components(_link_groups(remaining, shingles, similarity), store)
+    final_labels = connected_components(link(remaining), store)
 
     alone = sets.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return relabel(relabel(alone, "component_id", partial_labels), "component_id", final_labels)

@@ -6,9 +6,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, StructField, StructType
-
-from offblock.llm.arrays import changes, chunks, list_column, offsets_of, runs, stable_order
+from pyspark.sql.types import StructType
+
+from offblock.llm.arrays import (
+    changes,
+    chunks,
+    list_column,
+    offsets_of,
+    runs,
+    scramble,
+    stable_order,
+)
 
 POSTINGS_PER_BUCKET = 1_000_000
 
@@ -32,24 +40,32 @@ def _compare(postings: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bundle(postings: pa.Table, buckets: int) -> pa.RecordBatch:
-    """One row per bucket, with its postings as lists.
+    """Rows of postings as lists, whose keys are cut to 32 bits beside the ``home`` that they share.
 
-    A key that is already seen to be shared sends only one posting to its bucket. The others are
-    spread by document, so the commonest key weighs no more than one posting per chunk of text.
+    A key that is already seen to be shared sends only one posting home. The others go to a bucket
+    that differs by chunk, so the commonest key weighs no more than one posting per chunk of text.
     """
     is_shared, is_first = _compare(postings)
-    salt = np.where(is_shared & ~is_first, postings["doc_id"].to_numpy(), 0)
-    bucket = (postings["key"].to_numpy() ^ salt) % buckets
-    order = stable_order(bucket)
-    starts, sizes = runs(bucket[order])
-    ordered = postings.append_column("is_shared", pa.array(is_shared)).take(order)
+    keys = postings["key"].to_numpy()
+    routes = (keys >> 32) % buckets * 2 + (is_shared & ~is_first)
+    order = stable_order(routes)
+    starts, sizes = runs(routes[order])
+    home, is_spare = np.divmod(routes[order[starts]], 2)
+    salt = int(scramble(postings["doc_id"][:1].to_numpy().view(np.uint64))[0]) % buckets
+    bucket = (home + is_spare * salt) % buckets
+
+    shortened = postings.set_column(0, "key", pa.array(keys.astype(np.int32)))
+    ordered = shortened.append_column("is_shared", pa.array(is_shared)).take(order)
     lists = [list_column(column.combine_chunks(), offsets_of(sizes)) for column in ordered.columns]
-    return pa.record_batch([*lists, bucket[order[starts]]], [*ordered.column_names, "bucket"])
+    return pa.record_batch([*lists, home, bucket], [*ordered.column_names, "home", "bucket"])
 
 
 def _keep_shared(bundles: pa.Table) -> pa.Table:
-    lists = bundles.drop_columns("bucket")
+    lists = bundles.drop_columns(["home", "bucket"])
     postings = pa.table(list(map(pc.list_flatten, lists.columns)), lists.column_names)
+    home = bundles["home"].to_numpy().repeat(pc.list_value_length(bundles["key"]).to_numpy())
+    keys = home << 32 | postings["key"].to_numpy().view(np.uint32)
+    postings = postings.set_column(0, "key", pa.array(keys))
     is_shared = _compare(postings)[0] | postings["is_shared"].to_numpy()
     return postings.drop_columns("is_shared").filter(is_shared).combine_chunks()
 
@@ -59,8 +75,10 @@ def shared_postings(
 ) -> DataFrame:
     """The postings whose ``key`` occurs under more than one ``doc_id``.
 
-    ``post`` makes postings with the columns of ``schema`` from some rows of ``texts``, about
-    ``expected`` in all. They cross the one shuffle as lists, at a fraction of the cost of rows.
+    ``post`` makes postings with the columns of ``schema``, the key first, from some rows of
+    ``texts``, about ``expected`` in all. They cross the one shuffle as lists and with shortened
+    keys, at a fraction of the cost of rows. Equal keys stay equal, so none that is shared is lost;
+    about one in 4,000 of the others comes to equal another and is returned too.
     """
     buckets = bucket_count(texts.sparkSession, expected, POSTINGS_PER_BUCKET)
 
@@ -71,8 +89,8 @@ def shared_postings(
                     yield _bundle(postings, buckets)
 
     fields = StructType.fromDDL(f"{schema}, is_shared boolean")
-    lists = StructType([StructField(field.name, ArrayType(field.dataType)) for field in fields])
+    lists = ", ".join(f"{one.name} array<{one.dataType.simpleString()}>" for one in fields[1:])
     # A task that is repeated must cut the same chunks, or its postings would change buckets.
     in_order = texts.sortWithinPartitions("doc_id", "text")
-    bundled = in_order.mapInArrow(bundles, lists.add("bucket", "long"))
+    bundled = in_order.mapInArrow(bundles, f"key array<int>, {lists}, home bigint, bucket bigint")
     return bundled.groupBy("bucket").applyInArrow(_keep_shared, schema)

@@ -8,7 +8,7 @@ from xxhash import xxh3_64_intdigest
 from offblock.llm.arrays import changes, offsets_of, owners, ranges, scramble
 from offblock.llm.words import folding, split_words
 
-SIGNATURE_BITS_PER_SHINGLE = 8
+SIGNATURE_BITS_PER_SHINGLE = 2
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -36,17 +36,30 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return values[is_new], offsets_of(is_new)[offsets]
 
 
-def signatures(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A row of 64-bit words for each set, in which every shingle sets the bit that it hashes to."""
-    words = int(np.diff(offsets).max()) * SIGNATURE_BITS_PER_SHINGLE // 64 + 1
-    bits = np.zeros((len(offsets) - 1, 64 * words), bool)
-    bits[owners(offsets), values % (64 * words)] = True
-    return np.packbits(bits, axis=1).view(np.uint64)
+def signatures(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit words and offsets of each set's bitmap, in which every shingle flips one bit.
 
+    A bitmap's length is a power of two, so that ``fold`` can shorten it to any other's.
+    """
+    least_words = np.maximum(np.diff(offsets) * SIGNATURE_BITS_PER_SHINGLE / 64, 1)
+    lengths = 1 << np.ceil(np.log2(least_words)).astype(np.int64)
+    first_words, row = offsets_of(lengths), owners(offsets)
+    words = np.zeros(first_words[-1], np.int64)
+    places = first_words[row] + ((values >> 6) & (lengths - 1)[row])
+    np.bitwise_xor.at(words, places, 1 << (values & 63))
+    return words, first_words
 
-def overlap_bound(signature: np.ndarray, others: np.ndarray, size_sums: np.ndarray) -> np.ndarray:
-    """The most that sets can share: a bit in only one signature is a shingle not shared."""
-    return (size_sums - np.bitwise_count(others ^ signature).sum(axis=1, dtype=np.int64)) // 2
+
+def fold(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The bitmaps as rows of a matrix, each as if it had been made as short as the shortest."""
+    length = np.diff(offsets).min()
+    layers = words.view(np.uint64).reshape(-1, length)
+    return np.bitwise_xor.reduceat(layers, offsets[:-1] // length)
+
+
+def overlap_bound(left: np.ndarray, right: np.ndarray, size_sums: np.ndarray) -> np.ndarray:
+    """The most that sets can share: each bit in which bitmaps differ takes a shingle not shared."""
+    return (size_sums - np.bitwise_count(left ^ right).sum(axis=-1, dtype=np.int64)) // 2
 
 
 def overlap(left: np.ndarray, right: np.ndarray) -> int:

@@ -18,10 +18,11 @@ from tests.llm.corpus import documents, edited, prose
 SETS = st.sets(st.integers(-300, 300), min_size=1).map(sorted).map(np.array)
 
 
-@given(SETS, SETS)
-def test_bit_counts_never_understate_an_overlap(left, right):
-    bitmaps = shingles.signatures(np.r_[left, right], offsets_of([len(left), len(right)]))
-    (bound,) = shingles.overlap_bound(bitmaps[0], bitmaps[1:], len(left) + len(right))
+@given(SETS, SETS, st.integers(0, 150))
+def test_bit_counts_never_understate_an_overlap(left, right, n_shared):
+    left, right = (np.union1d(own, 7 * np.arange(n_shared)) for own in (left, right))
+    signatures = shingles.signatures(np.r_[left, right], offsets_of([len(left), len(right)]))
+    bound = shingles.overlap_bound(*shingles.fold(*signatures), len(left) + len(right))
     assert bound >= shingles.overlap(left, right) == len(set(left) & set(right))
 
 
