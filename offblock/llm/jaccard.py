@@ -11,7 +11,7 @@ and after that only pairs that are not yet connected are, so its cost does not g
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -36,7 +36,7 @@ from offblock.llm.arrays import (
 from offblock.llm.components import connected_components, relabel
 from offblock.llm.postings import bucket_count, shared_postings
 from offblock.llm.shingles import fold, overlap, overlap_bound, shingle_sets, signatures
-from offblock.workspace import Store, broadcast_if_small, checkpoint, scratch
+from offblock.workspace import JoinSide, Store, broadcast_if_small, checkpoint, materialize, scratch
 
 # How many of the commonest shingles are ordered last. Any order finds the same links.
 COMMON_SHINGLES = 250_000
@@ -141,23 +141,40 @@ def _screen_tiles(similarity: Similarity, tiles: pa.Table) -> pa.Table:
     return tiles.drop_columns(["n_shingles", "signature"]).filter(may_link)
 
 
-def _link_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
-    """Compare a tile's rows with its columns exactly, and say which components that joins."""
+def _exact_links(
+    similarity: Similarity, tile: pa.Table, is_wanted: Callable[[int, np.ndarray | int], np.ndarray]
+) -> Iterator[tuple[int, int, float]]:
+    """The row, column and similarity of a tile's links, of those still wanted when they are due."""
     values, offsets = shingle_sets(tile["text"].combine_chunks(), similarity.words)
     sets, sizes = np.split(values, offsets[1:-1]), np.diff(offsets)
     bitmaps = fold(*signatures(values, offsets))
-    before, is_column = tile["component"].to_numpy(), tile["is_column"].to_numpy()
+    rows, columns = (np.flatnonzero(tile[name].to_numpy()) for name in ("is_row", "is_column"))
+    for row in rows:
+        wanted, size_sums = columns[is_wanted(row, columns)], sizes + sizes[row]
+        bounds = overlap_bound(bitmaps[row], bitmaps[wanted], size_sums[wanted])
+        close = wanted[similarity.links(bounds, size_sums[wanted])]
+        for column in filter(partial(is_wanted, row), close):
+            if similarity.links(shared := overlap(sets[row], sets[column]), size_sums[column]):
+                yield row, column, shared / (size_sums[column] - shared)
+
+
+def _join_components(similarity: Similarity, tile: pa.Table) -> pa.Table:
+    """Which components a tile's links join. Pairs that are connected already are not compared."""
+    before = tile["component"].to_numpy()
     labels = before.copy()
-    for row in np.flatnonzero(tile["is_row"].to_numpy()):
-        apart, size_sums = np.flatnonzero(is_column & (labels != labels[row])), sizes + sizes[row]
-        bounds = overlap_bound(bitmaps[row], bitmaps[apart], size_sums[apart])
-        for other in apart[similarity.links(bounds, size_sums[apart])]:
-            low, high = sorted((labels[row], labels[other]))
-            if low != high and similarity.links(overlap(sets[row], sets[other]), size_sums[other]):
-                labels[labels == high] = low
+    for row, column, _ in _exact_links(similarity, tile, lambda a, b: labels[a] != labels[b]):
+        low, high = sorted((labels[row], labels[column]))
+        labels[labels == high] = low
     return pa.table({"node": before[labels != before], "label": labels[labels != before]})
 
 
+def _list_links(similarity: Similarity, tile: pa.Table) -> pa.Table:
+    ids = tile["doc_id"].to_numpy()
+    found = _exact_links(similarity, tile, lambda a, b: ids[a] > ids[b])
+    links = np.array([(ids[a], ids[b], jaccard) for a, b, jaccard in found], "i8, i8, f8")
+    return pa.table([links[name] for name in links.dtype.names], ["doc_id", "other_id", "jaccard"])
+
+
 def _lay_out_tiles(members: DataFrame) -> DataFrame:
     """Cut each group's grid, of its probes as rows and all its members as columns, into tiles."""
 
@@ -186,26 +203,6 @@ def _lay_out_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _link_groups(
-    members: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
-) -> DataFrame:
-    """Pairs of components that link, comparing each group's probes with all its members."""
-    tiles = store(_lay_out_tiles(members))
-    (weight,) = tiles.agg(F.zeroifnull(F.sum(F.col("size") + _SET_WEIGHT))).first()
-    buckets = bucket_count(members.sparkSession, weight, _SIDES_PER_TASK * TILE_SIDE)
-    needed = sets.join(broadcast_if_small(members.select("doc_id")), "doc_id", "semi")
-    signed = tiles.join(needed.select(*_TEXT, "n_shingles", "signature").distinct(), "doc_id")
-    bucketed = signed.withColumn("bucket", F.pmod(F.xxhash64(*_TILE), F.lit(buckets)))
-    screened = bucketed.groupBy("bucket").applyInArrow(
-        lambda rows: _screen_tiles(similarity, rows),
-        bucketed.drop("n_shingles", "signature").schema,
-    )
-    fetched = texts.join(broadcast_if_small(screened), _TEXT).distinct()
-    return fetched.groupBy(_TILE).applyInArrow(
-        lambda rows: _link_tile(similarity, rows), "node bigint, label bigint"
-    )
-
-
 def _shared_prefixes(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The prefix shingles that are in the prefix of another text too."""
     counts = sets.select(F.explode("recurring").alias("key")).groupBy("key").count()
@@ -249,25 +246,43 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return members.join(groups, _GROUP).select(*members.columns, is_probe.alias("is_probe"))
 
 
-def _components(docs: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    text_key = F.xxhash64("text").alias("text_key")
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_key, "text")
-    sets = store(texts.mapInArrow(partial(_describe_sets, similarity.words), _SETS))
-    linkable = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    copies = store(linkable.join(firsts, "digest").where("doc_id > first").select(*_TEXT, "first"))
-    originals = texts.join(broadcast_if_small(copies.select(_TEXT)), _TEXT, "anti")
-
-    prefixes = store(_shared_prefixes(originals.where("doc_id IS NOT NULL"), sets, similarity))
-    members = store(_candidate_groups(prefixes, similarity))
-    link = partial(_link_groups, sets=linkable, texts=texts, similarity=similarity, store=store)
-    central_links = link(members.withColumn("is_probe", F.col("doc_id") == F.col("centre")))
-    partial_labels = connected_components(central_links.union(copies.drop("text_key")), store)
-    remaining = store(_unsettled(relabel(members, "component", partial_labels)))
-    final_labels = connected_components(link(remaining), store)
-
-    alone = sets.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return relabel(relabel(alone, "component_id", partial_labels), "component_id", final_labels)
+class _SelfJoin:
+    """The stored steps of one join: all ``sets``, the ``copies`` and the groups' ``members``."""
+
+    def __init__(self, docs: DataFrame, similarity: Similarity, store: Store) -> None:
+        self._similarity, self._store = similarity, store
+        text_key = F.xxhash64("text").alias("text_key")
+        self._texts = docs.select(F.col("doc_id").cast("bigint"), text_key, "text")
+        self.sets = store(self._texts.mapInArrow(partial(_describe_sets, similarity.words), _SETS))
+
+        self._linkable = self.sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        firsts = self._linkable.groupBy("digest").agg(F.min("doc_id").alias("first"))
+        later = self._linkable.join(firsts, "digest").where("doc_id > first")
+        copies = store(later.select(*_TEXT, "first"))
+        self.copies = copies.select("doc_id", "first")
+
+        identified = self._texts.where("doc_id IS NOT NULL")
+        originals = identified.join(JoinSide.of_stored(copies, _TEXT).for_join(), _TEXT, "anti")
+        prefixes = store(_shared_prefixes(originals, self.sets, similarity))
+        self.members = store(_candidate_groups(prefixes, similarity))
+
+    def compare(
+        self, members: DataFrame, finish: Callable[[Similarity, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """Screen each group's probes against its members, and ``finish`` what is left of a tile."""
+        similarity, tiles = self._similarity, self._store(_lay_out_tiles(members))
+        (weight,) = tiles.agg(F.zeroifnull(F.sum(F.col("size") + _SET_WEIGHT))).first()
+        buckets = bucket_count(members.sparkSession, weight, _SIDES_PER_TASK * TILE_SIDE)
+        ids = JoinSide.of_stored(members, ["doc_id"]).for_join()
+        sets = self._linkable.join(ids, "doc_id", "semi").select(*_TEXT, "n_shingles", "signature")
+        signed = tiles.join(sets.distinct(), "doc_id")
+        bucketed = signed.withColumn("bucket", F.pmod(F.xxhash64(*_TILE), F.lit(buckets)))
+        screened = bucketed.groupBy("bucket").applyInArrow(
+            lambda rows: _screen_tiles(similarity, rows),
+            bucketed.drop("n_shingles", "signature").schema,
+        )
+        fetched = self._texts.join(broadcast_if_small(screened), _TEXT).distinct()
+        return fetched.groupBy(_TILE).applyInArrow(lambda rows: finish(similarity, rows), schema)
 
 
 def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -282,7 +297,29 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     with nothing. Other columns are ignored, and an empty table gives an empty result.
     """
     with scratch(docs.sparkSession) as store:
-        return checkpoint(_components(docs, similarity, store))
+        join = _SelfJoin(docs, similarity, store)
+        link = partial(join.compare, finish=_join_components, schema="node bigint, label bigint")
+        central_links = link(join.members.withColumn("is_probe", F.expr("doc_id = centre")))
+        partial_labels = connected_components(central_links.union(join.copies), store)
+        remaining = store(_unsettled(relabel(join.members, "component", partial_labels)))
+        result = join.sets.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+        for labels in (partial_labels, connected_components(link(remaining), store)):
+            result = relabel(result, "component_id", labels)
+        return checkpoint(result)
+
+
+def jaccard_links(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The links behind ``jaccard_components``: ``doc_id``, a smaller ``other_id``, ``jaccard``.
+
+    Of documents with equal sets, the first stands for all, and the others link only with it. Every
+    link between different sets is listed, so many near copies of one text give very many rows;
+    finding the components avoids that work. Odd rows are treated as they are there.
+    """
+    with scratch(docs.sparkSession) as store:
+        join = _SelfJoin(docs, similarity, store)
+        everyone = join.members.withColumn("is_probe", F.lit(True))
+        links = join.compare(everyone, _list_links, "doc_id long, other_id long, jaccard double")
+        return materialize(links.union(join.copies.select("*", F.lit(1.0))).distinct())
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -293,10 +330,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     components = jaccard_components(docs, similarity).where("doc_id IS NOT NULL")
     per_id = components.groupBy("doc_id", "component_id").count()
     contested = checkpoint(per_id.where("doc_id != component_id OR count > 1"))
-    others = docs.join(broadcast_if_small(contested.select("doc_id")), "doc_id", "anti")
-    repeated = contested.where("doc_id = component_id").select("doc_id")
-    if not repeated.isEmpty():
-        rows = docs.join(broadcast_if_small(repeated), "doc_id", "semi")
-        chosen = F.min_by(F.struct("*"), F.struct("text")).alias("chosen")
-        others = others.unionByName(rows.groupBy("doc_id").agg(chosen).select("chosen.*"))
-    return others.select(docs.columns)
+    repeated = JoinSide.of_stored(contested, ["doc_id"], F.expr("doc_id = component_id"))
+
+    def rows(side: JoinSide, how: str) -> DataFrame:
+        ids = side.for_join()
+        return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
+
+    others = rows(JoinSide.of_stored(contested, ["doc_id"]), "anti")
+    if repeated.is_empty:
+        return others
+    chosen = F.min_by(F.struct("*"), F.struct("text")).alias("chosen")
+    return others.union(rows(repeated, "semi").groupBy("doc_id").agg(chosen).select("chosen.*"))

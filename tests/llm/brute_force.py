@@ -33,12 +33,13 @@ def base_quality(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), symbols, n_dup_lines, len(repeated), failed
 
 
-def components(rows: list[tuple], width: int = 5, percent: int = 75) -> list[tuple]:
-    def shingles(text: str | None) -> set:
-        words = _WORD.findall(_lower(text))
-        return set(_windows(words, min(width, len(words)))) if words else set()
+def shingles(text: str | None, width: int = 5) -> frozenset:
+    words = _WORD.findall(_lower(text))
+    return frozenset(_windows(words, min(width, len(words))) if words else ())
+
 
-    sets = [(doc_id, shingles(text)) for doc_id, text in rows]
+def components(rows: list[tuple], width: int = 5, percent: int = 75) -> list[tuple]:
+    sets = [(doc_id, shingles(text, width)) for doc_id, text in rows]
     label = {doc_id: doc_id for doc_id, _ in rows}
     linkable = [(doc_id, own) for doc_id, own in sets if own and doc_id is not None]
     for (one, left), (other, right) in combinations(linkable, 2):

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from offblock.sources.tables import literal_table
 
-# Names that the operators use for their own columns.
+# Names that the operators use for their own columns, and one that looks like a path.
 CLASHING = """
     anchor bucket chosen component_id content count digest doc first found group hits host ids kept
     key kinds label length message_id n_words offset parent_id payload position rank removed score
-    start text_key wrapper
+    start text_key wrapper with.dot
 """.split()
 
 

@@ -52,6 +52,20 @@ def test_hot_groups_are_tiled_without_losing_links(spark, monkeypatch, words, pe
     assert_rows(jaccard_components(documents(spark, rows), Similarity(words, percent)), expected)
 
 
+def test_every_link_between_different_sets_is_listed(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_SIDE", 3000)
+    rows = [(i, edited(prose(i % 2, 90), i % 50, i % 50 % 4)) for i in range(60)]
+    firsts, expected = {}, []
+    for doc_id, text in rows:
+        own = brute_force.shingles(text)
+        for other in [own] if own in firsts else firsts:
+            if (similarity := len(own & other) / len(own | other)) >= 0.75:
+                expected.append((doc_id, firsts[other], similarity))
+        firsts.setdefault(own, doc_id)
+    odd = [(60, None), (61, None), (None, rows[0][1]), rows[1]]
+    assert_rows(jaccard.jaccard_links(documents(spark, rows + odd)), expected)
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 80), prose(2, 80)
     staying = [(1, text), (4, "a"), (5, None), (6, None), (7, other), (None, text)]
