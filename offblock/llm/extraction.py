@@ -19,7 +19,7 @@ from xxhash import xxh3_64_intdigest
 from offblock.llm.arrays import chunks
 from offblock.llm.expressions import or_empty
 from offblock.llm.markup import ARTICLE, FURNITURE, HEADER, MAIN
-from offblock.llm.wrappers import GROUP, TEXT, Part, read_page
+from offblock.llm.wrappers import GROUP, PROSE_TAGS, TEXT, Part, read_page
 from offblock.workspace import broadcast_if_small
 
 # A wrapper keeps this many of its commonest parts. Others are judged by the page at hand alone.
@@ -31,27 +31,34 @@ _LAYOUT_GROUPS = 1024
 _WRAPPERS = "host string, layout bigint, n_pages bigint, wrapper string"
 _WRAPPERS_PER_BATCH = 256
 
-# Elements that are pieces of a text, as opposed to the containers that hold a whole one.
-_PROSE_TAGS = {TEXT.tag, GROUP} | frozenset(
-    "blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
-)
 
-
-def _is_template(part: Part) -> bool:
-    return part.constant is not None and part.pages > TEMPLATE_PAGES
+def _is_template(part: Part, least_pages: int = TEMPLATE_PAGES) -> bool:
+    """Whether a text has been the same on the page at hand and on that many of the wrapper's."""
+    return part.constant is not None and part.pages > least_pages
 
 
 def _is_menu(part: Part) -> bool:
-    if part.label.tag not in ("ul", "ol") or part.pages <= TEMPLATE_PAGES or part.optional:
+    """Whether a box, or a list that every page has, holds only links and perhaps a fixed title."""
+    is_regular = part.pages > TEMPLATE_PAGES and not part.optional
+    if not (part.label.tag == "div" or (part.label.tag in ("ul", "ol") and is_regular)):
         return False
-    return all(20 * inner.link_chars >= 19 * inner.chars for inner in part.walk())
+    texts = [inner for inner in part.walk() if inner.label == TEXT]
+    others = [text for text in texts if not text.is_links]
+    return len(others) < len(texts) and len(others) < 2 and all(map(_is_template, others))
+
+
+def _is_thread(part: Part) -> bool:
+    """Whether a part repeats boxes of several fields, as of a name and a comment, not chapters."""
+    boxes = (inner for inner in part.walk() if inner.label.tag in ("div", "article"))
+    records = (box.children for box in boxes if box.repeated and len(box.children) > 1)
+    return any({"h2", "h3"}.isdisjoint(one.label.tag for one in fields) for fields in records)
 
 
-def _prose(part: Part, with_template: bool) -> int:
+def _prose(part: Part, with_constants: bool = False) -> int:
     """The characters outside links that a part has held, leaving out containers within it."""
-    own = part.chars - part.link_chars if with_template or not _is_template(part) else 0
-    pieces = (child for child in part.children if child.label.tag in _PROSE_TAGS)
-    return own + sum(_prose(piece, with_template) for piece in pieces)
+    own = part.chars - part.link_chars if with_constants or not _is_template(part, 2) else 0
+    pieces = (child for child in part.children if child.label.tag in PROSE_TAGS)
+    return own + sum(_prose(piece, with_constants) for piece in pieces)
 
 
 def _holds_article(part: Part) -> bool:
@@ -63,41 +70,60 @@ def _holds_article(part: Part) -> bool:
 
 
 def _stripped(part: Part, in_article: bool = False) -> Part | None:
-    """A copy without furniture and without what the page does not have, if any text is left."""
+    """A copy without furniture and without what the page does not have, if any text is left.
+
+    The prose that only other pages have is evidence too, and is counted as the container's own.
+    """
     role = part.label.role
     is_furniture = role == FURNITURE or (role == HEADER and not in_article) or _is_menu(part)
     if is_furniture and not _holds_article(part):
         return None
     in_article |= role in (ARTICLE, MAIN)
     children = [kept for child in part.children if (kept := _stripped(child, in_article))]
-    return replace(part, children=children) if children or part.blocks else None
+    if not children:
+        return part if part.blocks else None
+    stripped = replace(part, children=children)
+    if part.label.tag not in PROSE_TAGS:
+        stripped.chars = _prose(part) - _prose(stripped)
+    return stripped
 
 
 def _paths(part: Part, above: tuple[Part, ...] = ()) -> Iterator[tuple[Part, ...]]:
     """The way down from ``part`` to itself and to every container within it."""
-    if not above or part.label.tag not in _PROSE_TAGS:
+    if not above or part.label.tag not in PROSE_TAGS:
         yield (*above, part)
     for child in part.children:
         yield from _paths(child, (*above, part))
 
 
+def _is_piece(part: Part, parent: Part) -> bool:
+    """Whether a container's text goes on in its parent."""
+    if part.label.role == ARTICLE:
+        return False
+    is_section = part.repeated or part.label.tag in ("section", GROUP) or parent.repeated
+    return is_section or 4 * _prose(parent) > _prose(part, with_constants=True)
+
+
 def _article(root: Part) -> Part:
-    """The container with the most prose per match, widened to the text that it is a piece of."""
+    """The container with the most prose per match, widened to the text that it is a piece of.
+
+    A thread that follows the container's own prose is left out.
+    """
 
     def merit(path: tuple[Part, ...]) -> tuple:
-        roles = {part.label.role for part in path}
-        prose = (_prose(path[-1], also) / path[-1].matches for also in (False, True))
+        roles, own = {part.label.role for part in path}, path[-1]
+        has_headline = any(child.label.tag == "h1" and _prose(child) for child in own.children)
+        prose = (_prose(own, also) / own.matches * (1 + has_headline) for also in (False, True))
         return MAIN in roles, ARTICLE in roles, *prose
 
     *above, best = path = max(_paths(root), key=merit)
-    if marked := [part for part in path if part.label.role == ARTICLE]:
-        return marked[0]
-    while above:
-        beside = {child.label.tag for child in above[-1].children}
-        is_piece = best.repeated or best.label.tag in ("section", GROUP) or {"h1", "p"} & beside
-        if not (is_piece or (above[-1] is not root and above[-1].label.tag in _PROSE_TAGS)):
-            break
+    while above and (any(one.label.role == ARTICLE for one in above) or _is_piece(best, above[-1])):
         best = above.pop()
+    kept, on_path = len(best.children), set(map(id, path))
+    for place, child in reversed(list(enumerate(best.children))):
+        if child.label.tag in PROSE_TAGS or id(child) in on_path:
+            return replace(best, children=best.children[:kept])
+        kept = place if _is_thread(child) else kept
     return best
 
 

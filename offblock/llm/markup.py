@@ -53,7 +53,7 @@ _QUALIFIER = re.compile(r"(?:has|with|no|is|tag|category)[-_]")
 
 
 class Open(NamedTuple):
-    """The start of an element. Its ``name`` is its first class or its id, without digits."""
+    """The start of an element. Its ``name`` is its first class or id, less serial numbers."""
 
     tag: str
     name: str
@@ -89,7 +89,8 @@ def _describe(tag: str, attributes: str) -> Open:
         role = ARTICLE
     else:
         role = HEADER if tag == "header" or "header" in words else PLAIN
-    return Open(tag, re.sub(r"\d+", "", names[0]) if names else "", role)
+    serial = r"[-_]\d{3,}" if given.get("class") else r"[-_]\d+|\d{3,}"
+    return Open(tag, re.sub(serial, "", names[0]) if names else "", role)
 
 
 def _decode(text: str) -> str:

@@ -14,6 +14,11 @@ from xxhash import xxh3_64_intdigest
 from offblock.llm.markup import CLOSE, FURNITURE, PLAIN, Block, Open, tokenize
 
 TEXT, GROUP = Open("#text", "", PLAIN), "#group"
+# Parts that are pieces of a text, as opposed to the containers that hold a whole one.
+PROSE_TAGS = {TEXT.tag, GROUP} | frozenset(
+    "blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
+)
+_LAYOUT_TAGS = frozenset("div table td tr".split())
 # The most parts in the body of a repeated group, and in one optional stretch.
 _LONGEST_GROUP, _LOOKAHEAD = 4, 32
 # Elements nested deeper add no level, as in browsers; their text still counts.
@@ -54,6 +59,10 @@ class Part:
         ]
         return self
 
+    @property
+    def is_links(self) -> bool:
+        return 3 * self.link_chars > 2 * self.chars
+
     def walk(self) -> Iterator["Part"]:
         pending = [self]
         while pending:
@@ -164,6 +173,29 @@ def _align(left: list[Part], right: list[Part]) -> Iterator[tuple[Part | None, P
     yield from ((None, part) for part in right[j:])
 
 
+def _content(part: Part) -> str:
+    """``h1`` for a part with a headline, ``a`` for mere links, or else the tag it opens with."""
+    if part.label == TEXT:
+        return "a" if part.is_links else ""
+    if part.label.tag in _LAYOUT_TAGS and ":" in part.label.name:
+        return part.label.name.rpartition(":")[2]
+    kinds = [_content(child) for child in part.children]
+    if "h1" in (part.label.tag, *kinds):
+        return "h1"
+    return next((kind or part.label.tag for kind in kinds if kind != "a"), "a")
+
+
+def _finished(element: Part) -> Part:
+    """Fold an element's children, and name a layout box after its content too.
+
+    A menu, an article and a footer in three plain boxes are not three repetitions of one thing.
+    """
+    element.children = _fold(element.children)
+    if element.label.tag in _LAYOUT_TAGS:
+        element.label = element.label._replace(name=f"{element.label.name}:{_content(element)}")
+    return element
+
+
 def read_page(html: str) -> tuple[Part, list[str]]:
     """The wrapper of a single page, and the page's blocks of text."""
     stack, texts, too_deep = [Part(Open(GROUP, "", PLAIN))], [], []
@@ -181,6 +213,5 @@ def read_page(html: str) -> tuple[Part, list[str]]:
         elif too_deep:
             too_deep.pop()
         elif (element := stack.pop()).children:
-            element.children = _fold(element.children)
-            stack[-1].children.append(element)
+            stack[-1].children.append(_finished(element))
     return replace(stack[0], children=_fold(stack[0].children)), texts

@@ -1,6 +1,7 @@
 """The sites here are made up for the tests."""
 
 import html
+import random
 import re
 from functools import reduce
 
@@ -110,6 +111,44 @@ def test_the_wrapper_finds_what_no_single_page_shows(spark, monkeypatch):
     assert_rows(extract_main_text(table, wrappers).select("page_id", "text"), expected)
 
 
+LAYOUTS = [
+    "<table><tr><td>{menu}<tr><td>{links}<td>{title}{body}<td>{side}<tr><td>{end}</table>",
+    "{notice}<div>{menu}</div><div>{title}{body}{comments}</div><div>{side}</div><div>{end}</div>",
+    "<div class=c1>{menu}</div><div class=c2>{title}<div class=c3>{body}</div>{comments}</div>"
+    "<div class=c4>{side}</div><p>{end}",
+    "<div class=row>{links}</div><div class=row><div class=col>{side}</div><div class=col>{title}"
+    "{body}<div>{menu}</div></div></div><div class=row>{comments}</div>{notice}",
+]
+
+
+@pytest.mark.parametrize("layout", LAYOUTS, ids=range(len(LAYOUTS)))
+def test_held_out_pages_of_sites_without_telling_markup(spark, layout):
+    draw, rows, expected = random.Random(7), [], []
+
+    def text(least: int, most: int) -> str:
+        return prose(draw.getrandbits(32), draw.randint(least, most))
+
+    for number in range(30):
+        tags = ["p", *draw.choices(["p", "p", "p", "h2", "blockquote"], k=draw.randrange(8))]
+        title, blocks = text(3, 8), [text(3, 80) for _ in tags]
+        links = [f"<a href=#>{text(1, 3)}</a>" for _ in range(draw.randint(3, 7))]
+        said = [f"<div><h4>{text(1, 2)}</h4><p>{text(5, 90)}</div>" for _ in range(number % 4)]
+        page = layout.format(
+            title=f"<h1>{title}</h1>",
+            body="".join(f"<{tag}>{block}</{tag}>" for tag, block in zip(tags, blocks)),
+            menu=" | ".join(links),
+            links=f"<ul><li>{'<li>'.join(links)}</ul>",
+            side=f"<h3>{text(1, 3)}</h3><p>{text(10, 60)}</p>",
+            comments=f"<div><h3>Replies</h3>{''.join(said)}</div>",
+            notice=f"<div><p>{prose(1, 40)}</div>" * (number % 2),
+            end=text(5, 20),
+        )
+        rows.append((number, "https://site.example/", page))
+        expected.append((number, " ".join([title, *blocks])))
+    extracted = extract_main_text(pages(spark, rows[15:]), infer_wrappers(pages(spark, rows[:15])))
+    assert_rows(extracted.select("page_id", "text"), expected[15:])
+
+
 def test_odd_pages(spark):
     paragraphs, copied = [prose(i, 8) for i in range(20_000)], "http://copies.example/"
     rows = [(1, None, None), (2, "", ""), (None, "not a url", "<p>谷😀")]
