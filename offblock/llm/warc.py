@@ -17,14 +17,13 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from offblock.folders import atomic_folder, qualified
+from offblock.folders import atomic_folder, qualified, task_file, task_file_system
 from offblock.llm.arrays import CHUNK_BYTES, chunks
 from offblock.llm.expressions import or_empty
 from offblock.workspace import broadcast_if_small, materialize
@@ -39,11 +38,6 @@ _GZIP_START, _GZIP_FORMAT = b"\x1f\x8b\x08", 16 + zlib.MAX_WBITS
 _READ_BYTES = 1 << 16
 
 
-def _file_system(path: str) -> tuple[FileSystem, str]:
-    """PyArrow's file system and path for a qualified Hadoop path."""
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
-
-
 def _digest(data: bytes) -> str:
     return f"sha1:{base64.b32encode(hashlib.sha1(data).digest()).decode()}"
 
@@ -83,19 +77,16 @@ def _record(page: Mapping, date: str) -> bytes:
 def _write_file(
     folder: str, date: str, level: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Write a partition under a hidden name, then rename it: a repeated task replaces it whole."""
+    """Write a partition as the file of its number, which a repeated task replaces whole."""
     slices = (batch[rows] for batch in batches for rows in chunks(batch["payload"]))
     pages = chain.from_iterable(rows.to_pylist() for rows in slices)
     if (first := next(pages, None)) is None:
         return
-    files, path = _file_system(folder)
-    name = f"part-{TaskContext.get().partitionId():05d}.warc.gz"
-    attempt, n_records = f"{path}/_attempt-{uuid.uuid4().hex}", 0
-    with files.open_output_stream(attempt, compression=None, buffer_size=CHUNK_BYTES) as stream:
+    name, n_records = f"part-{TaskContext.get().partitionId():05d}.warc.gz", 0
+    with task_file(folder, name) as stream:
         for page in chain([first], pages):
             stream.write(zlib.compress(_record(page, date), level, _GZIP_FORMAT))
             n_records += 1
-    files.move(attempt, f"{path}/{name}")
     yield pa.record_batch({"file": [name], "n_records": [n_records]})
 
 
@@ -210,7 +201,7 @@ def _read_files(
     schema: pa.Schema, strict: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for file in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-        files, path = _file_system(file)
+        files, path = task_file_system(file)
         rows, held = [], 0
         with files.open_input_file(path) as stream:
             for offset, member in _members(stream):
