@@ -26,6 +26,7 @@ SEQUENCE_TOKENS = 4096
 # Pieces of one length are ranked in groups of about this many, so no length is one task's work.
 PIECES_PER_GROUP = 1000
 _ID = np.dtype("<u4")
+_MARK, _WORDS_PER_TEXT = "~", 64
 
 
 class Slots(NamedTuple):
@@ -66,18 +67,33 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     return plan
 
 
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, _ID).tobytes()
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    """The ids of each word. Many are encoded as one text, with marks to cut them apart again.
+
+    That takes half the time. If a word yields the mark's ids too, its group is encoded one by one.
+    """
+    mark, encoded = _encode(tokenizer, _MARK), []
+    for start in range(0, len(words), _WORDS_PER_TEXT):
+        group = words[start : start + _WORDS_PER_TEXT]
+        parts = _encode(tokenizer, f" {_MARK} ".join(group)).split(mark) if mark else []
+        if len(parts) != len(group) or any(len(part) % _ID.itemsize for part in parts):
+            parts = [_encode(tokenizer, word) for word in group]
+        encoded += parts
+    return encoded
+
+
 def _encode_pieces(
     definition: str, end_id: int, capacity: int, by_word: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(texts: list[str]) -> list[bytes]:
-        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
-
-    encode_words = WordCache(encode, pa.binary())
+    encode_words = WordCache(partial(_encode_words, tokenizer), pa.binary())
     for batch in batches:
         for rows in chunks(batch["text"]):
             if by_word:
@@ -85,7 +101,8 @@ def _encode_pieces(
                 data, offsets = flat_bytes(encode_words(words))
                 offsets = offsets[first_words]
             else:
-                data, offsets = flat_bytes(pa.array(encode(batch["text"][rows].to_pylist())))
+                texts = batch["text"][rows].to_pylist()
+                data, offsets = flat_bytes(pa.array([_encode(tokenizer, text) for text in texts]))
             offsets //= _ID.itemsize
             ids = np.insert(data.view(_ID), offsets[1:], end_id)
             sizes = np.diff(offsets) + 1

@@ -50,6 +50,8 @@ def test_the_plan_does_not_grow_with_the_corpus():
 
 
 def test_pieces_are_the_tokenizers_and_packed_tightly(spark, rows):
+    if rows:
+        rows += [(1000, "~ a~ ~~ \xa0 b"), (1001, "a " * 4095), (1002, "a " * 4096)]
     packed = pack_for_training(documents(spark, rows)).collect()
     assert_same_rows([row[:6] for row in packed], expected_pieces(rows, PACKING_TOKENIZER, 1, 4096))
     assert_best_fit([(row.sequence_id, row.offset, row.length) for row in packed], 4096)
