@@ -34,7 +34,7 @@ from offblock.llm.arrays import (
 from offblock.llm.expressions import SPANS, cut, let, merge_spans, or_empty, span
 from offblock.llm.postings import bucket_count, shared_postings
 from offblock.llm.suffixes import common_prefixes, eight_bytes, suffix_array
-from offblock.workspace import Store, broadcast_if_small, scratch
+from offblock.workspace import JoinSide, Store, broadcast_if_small, scratch
 
 MIN_REPEAT_BYTES = 50
 SHARD_BYTES = 1 << 19
@@ -215,30 +215,47 @@ def _merge_by_window(fragments: DataFrame, width: int) -> DataFrame:
     return repeats.select(*_TEXT, "start", (F.col("start") + width).alias("end"))
 
 
-def _repeats(texts: DataFrame, windows: Windows, shard_bytes: int, store: Store) -> DataFrame:
-    """Possibly overlapping places that together cover all repeated windows."""
-
+def _search_shards(excerpts: DataFrame, windows: Windows, shard_bytes: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in chunks(batch["text"], shard_bytes):
                 yield _search_shard(windows, batch[rows])
 
-    excerpts = store(_excerpts(texts, windows).where(F.length("text") >= windows.width))
     # Ranges, unlike hashes, spread the copies of one passage over as many tasks as they need.
     shards = excerpts.repartitionByRange("topic", "doc_id").sortWithinPartitions("topic", "doc_id")
-    found = store(shards.mapInArrow(search, f"{_PLACE}, shard bigint, anchor bigint, text binary"))
+    return shards.mapInArrow(search, f"{_PLACE}, shard bigint, anchor bigint, text binary")
 
-    fragments = found.where("anchor IS NOT NULL")
+
+def _across_shards(fragments: DataFrame, windows: Windows) -> DataFrame:
+    """The places of the repeats among fragments whose anchor occurs in more than one shard."""
     anchors = fragments.groupBy("anchor").agg(
-        (F.min("shard") < F.max("shard")).alias("crosses"),
-        (F.count("*") > FRAGMENTS_PER_MERGE).alias("is_hot"),
+        (F.min("shard") < F.max("shard")).alias("crosses"), F.count("*").alias("count")
+    )
+    is_hot = F.col("count") > FRAGMENTS_PER_MERGE
+    usual = JoinSide.of(anchors.where("crosses"), ["anchor"], where=~is_hot)
+    hot = JoinSide.of_stored(usual.rows, ["anchor"], where=is_hot)
+    (crossing,) = usual.rows.agg(F.zeroifnull(F.sum("count"))).first()
+    buckets = bucket_count(fragments.sparkSession, crossing, FRAGMENTS_PER_MERGE)
+    merged = (
+        fragments.drop("shard")
+        .join(usual.for_join(), "anchor", "semi")
+        .withColumn("anchor", F.pmod("anchor", F.lit(buckets)))
+        .groupBy("anchor")
+        .applyInArrow(lambda rows: _merge_shards(windows, rows), _PLACE)
     )
-    crossing = store(fragments.join(broadcast_if_small(anchors.where("crosses")), "anchor"))
-    buckets = bucket_count(texts.sparkSession, crossing.count(), FRAGMENTS_PER_MERGE)
-    usual = crossing.where("NOT is_hot").withColumn("bucket", F.pmod("anchor", F.lit(buckets)))
-    merged = usual.groupBy("bucket").applyInArrow(lambda rows: _merge_shards(windows, rows), _PLACE)
-    within = found.where("anchor IS NULL").select(merged.columns)
-    return within.union(merged).union(_merge_by_window(crossing.where("is_hot"), windows.width))
+    if hot.is_empty:
+        return merged
+    crowded = fragments.join(hot.for_join(), "anchor", "semi")
+    return merged.union(_merge_by_window(crowded, windows.width))
+
+
+def _repeats(texts: DataFrame, windows: Windows, shard_bytes: int, store: Store) -> DataFrame:
+    """Possibly overlapping places that together cover all repeated windows."""
+    with scratch(texts.sparkSession) as store_briefly:
+        excerpts = store_briefly(_excerpts(texts, windows).where(F.length("text") >= windows.width))
+        found = store(_search_shards(excerpts, windows, shard_bytes))
+    across = _across_shards(found.where("anchor IS NOT NULL"), windows)
+    return found.where("anchor IS NULL").select(across.columns).union(across)
 
 
 def _without(data: Column, removed: Column) -> Column:
