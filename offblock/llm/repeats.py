@@ -39,7 +39,8 @@ from offblock.workspace import JoinSide, Store, broadcast_if_small, scratch
 MIN_REPEAT_BYTES = 50
 SHARD_BYTES = 1 << 19
 EXCERPT_WINDOWS = 1 << 14
-FRAGMENTS_PER_MERGE = 20_000
+# A merge takes about this many windows. An anchor with over a tenth of that is split up.
+WINDOWS_PER_MERGE = 300_000
 _WINDOWS_PER_RUN = 1 << 16
 _TEXT = ["doc_id", "text_key"]
 _PLACE = "doc_id bigint, text_key bigint, start bigint, end bigint"
@@ -162,15 +163,17 @@ def _search_shard(windows: Windows, shard: pa.RecordBatch) -> pa.RecordBatch:
     doc_ids = shard["doc_id"].to_numpy()
     is_repeat = _come_later(doc_ids[row], string[starts])
     words = eight_bytes(data)
-    anchors = np.where(is_repeat, -1, windows.anchor_starts(words)[starts])
-    firsts, counts = runs(row, anchors)
+    anchors = windows.anchor_starts(words)
+    firsts, counts = runs(anchors)
+    keys = windows.anchor_keys(words, anchors[firsts]).repeat(counts)[starts] * ~is_repeat
+    firsts, counts = runs(row, is_repeat, keys)
     starts, row, is_repeat = starts[firsts], row[firsts], is_repeat[firsts]
     sizes = counts + windows.width - 1
     sent = np.where(is_repeat, 0, sizes)
     identity = xxh3_64_intdigest(b"".join(part.tobytes() for part in (doc_ids, offsets, data)))
     columns = {
         "shard": np.full(len(row), identity >> 1),
-        "anchor": pa.array(windows.anchor_keys(words, anchors[firsts]), mask=is_repeat),
+        "anchor": pa.array(keys[firsts], mask=is_repeat),
         "text": binary_column(data[ranges(starts, sent)], offsets_of(sent)),
     }
     return pa.record_batch(_places(shard, row, starts - offsets[row], sizes) | columns)
@@ -203,7 +206,7 @@ def _merge_shards(windows: Windows, fragments: pa.Table) -> pa.Table:
 
 
 def _merge_by_window(fragments: DataFrame, width: int) -> DataFrame:
-    """Like ``_merge_shards``, for anchors with too many fragments for one task."""
+    """Like ``_merge_shards``, for anchors with too many windows for one task."""
     shifts = F.explode(F.sequence(F.lit(0), F.length("text") - width)).alias("shift")
     single = fragments.select("*", shifts).select(
         *_TEXT,
@@ -229,13 +232,14 @@ def _search_shards(excerpts: DataFrame, windows: Windows, shard_bytes: int) -> D
 def _across_shards(fragments: DataFrame, windows: Windows) -> DataFrame:
     """The places of the repeats among fragments whose anchor occurs in more than one shard."""
     anchors = fragments.groupBy("anchor").agg(
-        (F.min("shard") < F.max("shard")).alias("crosses"), F.count("*").alias("count")
+        (F.min("shard") < F.max("shard")).alias("crosses"),
+        F.sum(F.col("end") - F.col("start") - windows.width + 1).alias("n_windows"),
     )
-    is_hot = F.col("count") > FRAGMENTS_PER_MERGE
+    is_hot = F.col("n_windows") > WINDOWS_PER_MERGE // 10
     usual = JoinSide.of(anchors.where("crosses"), ["anchor"], where=~is_hot)
     hot = JoinSide.of_stored(usual.rows, ["anchor"], where=is_hot)
-    (crossing,) = usual.rows.agg(F.zeroifnull(F.sum("count"))).first()
-    buckets = bucket_count(fragments.sparkSession, crossing, FRAGMENTS_PER_MERGE)
+    (crossing,) = usual.rows.agg(F.zeroifnull(F.sum("n_windows"))).first()
+    buckets = bucket_count(fragments.sparkSession, crossing, WINDOWS_PER_MERGE)
     merged = (
         fragments.drop("shard")
         .join(usual.for_join(), "anchor", "semi")

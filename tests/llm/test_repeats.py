@@ -21,9 +21,9 @@ def test_removed_bytes_match_brute_force(spark, rows):
     assert_rows(repeats.remove_repeats(documents(spark, rows)), brute_force.repeats(rows))
 
 
-@pytest.mark.parametrize(("min_bytes", "fragments_per_merge"), [(50, 20_000), (50, 6), (11, 40)])
-def test_repeats_are_found_across_many_shards(spark, monkeypatch, min_bytes, fragments_per_merge):
-    monkeypatch.setattr(repeats, "FRAGMENTS_PER_MERGE", fragments_per_merge)
+@pytest.mark.parametrize(("min_bytes", "windows_per_merge"), [(50, 10**6), (50, 900), (11, 300)])
+def test_repeats_are_found_across_many_shards(spark, monkeypatch, min_bytes, windows_per_merge):
+    monkeypatch.setattr(repeats, "WINDOWS_PER_MERGE", windows_per_merge)
     monkeypatch.setattr(repeats, "EXCERPT_WINDOWS", 100)
     monkeypatch.setattr(repeats, "_WINDOWS_PER_RUN", 64)
     monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", -1)
