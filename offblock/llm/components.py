@@ -6,17 +6,17 @@ from pyspark.sql import functions as F
 from offblock.workspace import Store
 
 
-def _least_labels(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("label").alias("least"))
+def _contract(links: DataFrame, store: Store) -> DataFrame:
+    """Point each node's larger neighbours, and then its smaller ones, at its least neighbour."""
 
+    def least_labels(rows: DataFrame) -> DataFrame:
+        return store(rows.groupBy("node").agg(F.min("label").alias("least")))
 
-def _contract(links: DataFrame) -> DataFrame:
-    """Point each node's larger neighbours, and then its smaller ones, at its least neighbour."""
-    lifted = links.join(_least_labels(links).toDF("label", "least"), "label", "left").select(
+    lifted = links.join(least_labels(links).toDF("label", "least"), "label", "left").select(
         "node", F.coalesce("least", "label").alias("label")
     )
     moved = F.when(F.col("label") == F.col("least"), F.col("node")).otherwise(F.col("label"))
-    joined = lifted.join(_least_labels(lifted), "node")
+    joined = lifted.join(least_labels(lifted), "node")
     return joined.select(moved.alias("node"), F.col("least").alias("label")).distinct()
 
 
@@ -32,12 +32,13 @@ def connected_components(pairs: DataFrame, store: Store) -> DataFrame:
 
     ``pairs`` has two columns of ids. Each pass is aggregations and joins, so no neighbourhood is
     ever gathered in one place, and the passes grow only with the logarithm of a component's size.
+    Aggregates are stored before they are joined, since only then can Spark split a hot key.
     """
     ends = pairs.columns
     ordered = pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("label"))
     links = store(ordered.where("node != label").distinct())
     while not _are_stars(links):
-        links = store(_contract(links))
+        links = store(_contract(links, store))
     return links
 
 

@@ -8,9 +8,9 @@ common. So no link is missed, and unrelated documents never meet.
 
 Equal sets are compared only once. A group of near copies is first compared with one central member,
 and after that only pairs that are not yet connected are, so its cost does not grow with its square.
+Aggregates are stored before they are joined back, since only then can Spark split a hot key.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -68,9 +68,12 @@ class Similarity:
     def links(self, shared: np.ndarray | int, size_sum: np.ndarray | int) -> np.ndarray | bool:
         return 100 * shared >= self.percent * (size_sum - shared)
 
-    def band(self, size: Column) -> Column:
-        """Sizes in steps about as wide as those of two linked sets can differ."""
-        return F.floor(F.log(size) / math.log(101 / self.percent)).cast("int")
+    def band_edges(self) -> list[int]:
+        """The least size of each band. Bands are as wide as the sizes of linked sets can differ."""
+        edges = [1]
+        while edges[-1] < 2**31:
+            edges.append(edges[-1] * 101 // self.percent + 1)
+        return edges
 
 
 def _describe_sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,22 +98,28 @@ def _describe_sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _post_prefixes(similarity: Similarity, common: pa.Array, docs: pa.RecordBatch) -> pa.Table:
-    """The first shingles of each set, with those of ``common`` last and in its order."""
+    """The first shingles of each set, with those of ``common`` last and in its order.
+
+    A pair meets in the band of its smaller set. If a shingle is the first that two sets share, its
+    position limits the partner's size, which gives the bands to try. The smaller set must be one
+    that could link with an equally large one; for any other, ``n_rare`` is -1.
+    """
     values, offsets = shingle_sets(docs["text"], similarity.words)
     sizes, commonness = np.diff(offsets), pc.index_in(values, common).fill_null(-1).to_numpy() + 1
     order = stable_order(owners(offsets) * (len(common) + 1) + commonness)
-    n_rare = np.diff(offsets_of(commonness == 0)[offsets])
-    prefixes = np.minimum(sizes, sizes * (100 - similarity.percent) // 100 + 1)
+    n_rare = np.minimum(np.diff(offsets_of(commonness == 0)[offsets]), np.iinfo(np.int16).max)
+    percent, edges = similarity.percent, similarity.band_edges()
+    smallest = -(-sizes * percent // 100)
+    prefixes = np.minimum(sizes, sizes - smallest + 1)
     chosen, row = ranges(offsets[:-1], prefixes), owners(offsets_of(prefixes))
-    return pa.table(
-        {
-            "key": values[order[chosen]],
-            "doc_id": docs["doc_id"].take(row),
-            "size": sizes.astype(np.int32)[row],
-            "n_rare": n_rare.astype(np.int32)[row],
-            "position": (chosen - offsets[row]).astype(np.int32),
-        }
-    )
+    largest = (offsets[row + 1] - chosen) * (100 + percent) // percent - sizes[row]
+    figures = {
+        "low_band": np.digitize(smallest, edges)[row] - 1,
+        "high_band": np.digitize(np.minimum(sizes[row], largest), edges) - 1,
+        "n_rare": np.where(largest >= sizes[row], n_rare[row], -1),
+    }
+    postings = {"key": values[order[chosen]], "doc_id": docs["doc_id"].take(row)}
+    return pa.table(postings | {name: figure.astype(np.int16) for name, figure in figures.items()})
 
 
 def _may_link(similarity: Similarity, tiles: pa.Table) -> np.ndarray:
@@ -175,7 +184,15 @@ def _list_links(similarity: Similarity, tile: pa.Table) -> pa.Table:
     return pa.table([links[name] for name in links.dtype.names], ["doc_id", "other_id", "jaccard"])
 
 
-def _lay_out_tiles(members: DataFrame) -> DataFrame:
+def _each_tile(
+    finish: Callable[[pa.Table], pa.Table], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        results = [finish(pa.Table.from_struct_array(tile.values)) for tile in batch["members"]]
+        yield from pa.concat_tables(results).combine_chunks().to_batches()
+
+
+def _lay_out_tiles(members: DataFrame, store: Store) -> DataFrame:
     """Cut each group's grid, of its probes as rows and all its members as columns, into tiles."""
 
     def blocks(counted: Column) -> Column:
@@ -192,7 +209,7 @@ def _lay_out_tiles(members: DataFrame) -> DataFrame:
     row, column = (F.pmod(F.xxhash64("doc_id"), F.col(name)) for name in ("rows", "columns"))
     as_row = F.when(is_probe, along("columns", row * columns, 1)).otherwise(F.array())
     tile = F.explode(F.array_union(along("rows", column, columns), as_row))
-    placed = members.join(grids, _GROUP).withColumn("tile", tile)
+    placed = members.join(store(grids), _GROUP).withColumn("tile", tile)
     return placed.select(
         *_TILE,
         "doc_id",
@@ -212,38 +229,35 @@ def _shared_prefixes(texts: DataFrame, sets: DataFrame, similarity: Similarity)
     return shared_postings(
         texts,
         partial(_post_prefixes, similarity, common),
-        "key bigint, doc_id bigint, size int, n_rare int, position int",
+        "key bigint, doc_id bigint, low_band short, high_band short, n_rare short",
         expected=n_shingles * (101 - similarity.percent) // 100,
     )
 
 
-def _candidate_groups(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+def _candidate_groups(prefixes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Groups, by ``band`` and ``centre``, such that every pair that links is within one.
 
-    A pair meets in the band of its smaller set. If a shingle is the first that they share, its
-    position limits the partner's size, so the smaller set is one that could link with an equally
-    large one. Of such sets, that with the fewest rare shingles is the centre for the shingle.
+    Of the sets that can be the smaller of a pair, that with the fewest rare shingles is the centre
+    for a shingle and band. ``size`` is about the most that a member of the band has.
     """
-    size, percent = F.col("size").cast("bigint"), similarity.percent
-    smallest = F.ceil(size * percent / 100)
-    largest = F.floor((size - F.col("position")) * (100 + percent) / percent) - size
-    bands = F.sequence(similarity.band(smallest), similarity.band(F.least(size, largest)))
-    members = prefixes.withColumn("band", F.explode(bands))
-    centrality = F.when(largest >= size, F.col("n_rare").cast("bigint") * 2**32 + F.hash("doc_id"))
+    members = prefixes.withColumn("band", F.explode(F.sequence("low_band", "high_band")))
+    centrality = F.when(F.col("n_rare") >= 0, F.col("n_rare") * 2**32 + F.hash("doc_id"))
     centres = members.groupBy("key", "band").agg(
         F.count("*").alias("count"), F.min_by("doc_id", centrality).alias("centre")
     )
-    grouped = members.join(centres.where("count > 1 AND centre IS NOT NULL"), ["key", "band"])
-    return grouped.select(*_GROUP, "doc_id", "size", F.col("doc_id").alias("component")).distinct()
+    needed = store(centres.where("count > 1 AND centre IS NOT NULL").drop("count"))
+    grouped = members.join(needed, ["key", "band"]).select(*_GROUP, "doc_id").distinct()
+    size = F.lit(similarity.band_edges())[F.col("band") + 1]
+    return grouped.withColumns({"size": size, "component": F.col("doc_id")})
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
+def _unsettled(members: DataFrame, store: Store) -> DataFrame:
     """Groups that span several components. Members outside the largest one are the probes."""
     parts = members.groupBy(*_GROUP, "component").count()
     largest = F.max_by("component", "count").alias("largest")
     groups = parts.groupBy(_GROUP).agg(largest, F.count("*").alias("parts")).where("parts > 1")
     is_probe = F.col("component") != F.col("largest")
-    return members.join(groups, _GROUP).select(*members.columns, is_probe.alias("is_probe"))
+    return members.join(store(groups), _GROUP).select(*members.columns, is_probe.alias("is_probe"))
 
 
 class _SelfJoin:
@@ -255,34 +269,40 @@ class _SelfJoin:
         self._texts = docs.select(F.col("doc_id").cast("bigint"), text_key, "text")
         self.sets = store(self._texts.mapInArrow(partial(_describe_sets, similarity.words), _SETS))
 
-        self._linkable = self.sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        firsts = self._linkable.groupBy("digest").agg(F.min("doc_id").alias("first"))
-        later = self._linkable.join(firsts, "digest").where("doc_id > first")
+        linkable = self.sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        firsts = linkable.groupBy("digest").agg(
+            F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+        )
+        copied = store(firsts.where("first < last").drop("last"))
+        later = linkable.join(copied, "digest").where("doc_id > first")
         copies = store(later.select(*_TEXT, "first"))
         self.copies = copies.select("doc_id", "first")
 
         identified = self._texts.where("doc_id IS NOT NULL")
         originals = identified.join(JoinSide.of_stored(copies, _TEXT).for_join(), _TEXT, "anti")
         prefixes = store(_shared_prefixes(originals, self.sets, similarity))
-        self.members = store(_candidate_groups(prefixes, similarity))
+        self.members = store(_candidate_groups(prefixes, similarity, store))
+        ids = JoinSide.of_stored(self.members, ["doc_id"]).for_join()
+        signed = linkable.join(ids, "doc_id", "semi").select(*_TEXT, "n_shingles", "signature")
+        self._signatures = signed.repartition("doc_id").distinct()
 
     def compare(
         self, members: DataFrame, finish: Callable[[Similarity, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Screen each group's probes against its members, and ``finish`` what is left of a tile."""
-        similarity, tiles = self._similarity, self._store(_lay_out_tiles(members))
+        similarity, tiles = self._similarity, self._store(_lay_out_tiles(members, self._store))
         (weight,) = tiles.agg(F.zeroifnull(F.sum(F.col("size") + _SET_WEIGHT))).first()
         buckets = bucket_count(members.sparkSession, weight, _SIDES_PER_TASK * TILE_SIDE)
-        ids = JoinSide.of_stored(members, ["doc_id"]).for_join()
-        sets = self._linkable.join(ids, "doc_id", "semi").select(*_TEXT, "n_shingles", "signature")
-        signed = tiles.join(sets.distinct(), "doc_id")
+        signed = tiles.drop("size").join(self._signatures, "doc_id")
         bucketed = signed.withColumn("bucket", F.pmod(F.xxhash64(*_TILE), F.lit(buckets)))
         screened = bucketed.groupBy("bucket").applyInArrow(
             lambda rows: _screen_tiles(similarity, rows),
             bucketed.drop("n_shingles", "signature").schema,
         )
-        fetched = self._texts.join(broadcast_if_small(screened), _TEXT).distinct()
-        return fetched.groupBy(_TILE).applyInArrow(lambda rows: finish(similarity, rows), schema)
+        member = F.struct("doc_id", "component", "is_row", "is_column", "text")
+        fetched = self._texts.join(broadcast_if_small(screened), _TEXT)
+        left_over = fetched.groupBy(_TILE).agg(F.collect_set(member).alias("members"))
+        return left_over.mapInArrow(partial(_each_tile, partial(finish, similarity)), schema)
 
 
 def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -301,7 +321,8 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
         link = partial(join.compare, finish=_join_components, schema="node bigint, label bigint")
         central_links = link(join.members.withColumn("is_probe", F.expr("doc_id = centre")))
         partial_labels = connected_components(central_links.union(join.copies), store)
-        remaining = store(_unsettled(relabel(join.members, "component", partial_labels)))
+        others = relabel(join.members.where("doc_id != centre"), "component", partial_labels)
+        remaining = store(_unsettled(others, store))
         result = join.sets.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
         for labels in (partial_labels, connected_components(link(remaining), store)):
             result = relabel(result, "component_id", labels)
