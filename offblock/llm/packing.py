@@ -5,7 +5,7 @@ is as good as packing the whole corpus piece by piece, and its size depends only
 """
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from pathlib import Path
 from typing import NamedTuple
@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from offblock.llm.arrays import binary_column, chunks, flat_bytes, offsets_of, owners
 from offblock.llm.expressions import or_empty
-from offblock.llm.words import WordCache, split_words
+from offblock.llm.words import WordCache, per_worker, split_words
 from offblock.sources.tables import literal_table
 from offblock.workspace import broadcast_if_small, materialize
 
@@ -87,23 +87,29 @@ def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
     return encoded
 
 
-def _encode_pieces(
-    definition: str, end_id: int, capacity: int, by_word: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _encoder(definition: str, by_word: bool) -> WordCache:
+    """Gives the ids of words, or else of whole texts."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encode_words = WordCache(partial(_encode_words, tokenizer), pa.binary())
+    if by_word:
+        return WordCache(partial(_encode_words, tokenizer), pa.binary())
+    return WordCache(lambda texts: [_encode(tokenizer, text) for text in texts], pa.binary())
+
+
+def _encode_pieces(
+    encoder: Callable[[], WordCache],
+    end_id: int,
+    capacity: int,
+    by_word: bool,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in chunks(batch["text"]):
-            if by_word:
-                words, first_words = split_words(batch["text"][rows])
-                data, offsets = flat_bytes(encode_words(words))
-                offsets = offsets[first_words]
-            else:
-                texts = batch["text"][rows].to_pylist()
-                data, offsets = flat_bytes(pa.array([_encode(tokenizer, text) for text in texts]))
-            offsets //= _ID.itemsize
+            texts = batch["text"][rows]
+            units, firsts = split_words(texts) if by_word else (texts, np.arange(len(texts) + 1))
+            data, offsets = flat_bytes(encoder()(units))
+            offsets = offsets[firsts] // _ID.itemsize
             ids = np.insert(data.view(_ID), offsets[1:], end_id)
             sizes = np.diff(offsets) + 1
             first_pieces = offsets_of(-(-sizes // capacity))
@@ -136,9 +142,10 @@ def tokenize_pieces(
     independently, ``by_word`` gives the same ids much faster by encoding each different word once.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder = per_worker(docs.sparkSession, partial(_encoder, definition, by_word))
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty().alias("text"))
     pieces = texts.mapInArrow(
-        partial(_encode_pieces, definition, end_id, capacity, by_word),
+        partial(_encode_pieces, encoder, end_id, capacity, by_word),
         "doc_id bigint, piece int, start bigint, length bigint, ids binary",
     )
     return pieces.withColumn("ids_crc32", F.crc32("ids"))

@@ -7,7 +7,7 @@ library's Unigram model behind its Metaspace pre-tokenizer.
 
 import json
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 
 from offblock.llm.arrays import chunks, offsets_of
 from offblock.llm.expressions import or_empty
-from offblock.llm.words import WordCache
+from offblock.llm.words import WordCache, per_worker
 
 WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 # How much less than the worst piece an unknown character scores.
@@ -59,7 +59,7 @@ class Vocabulary:
         return cls(dict(pieces), model.get("byte_fallback", False))
 
 
-class _PieceCounter:
+class _Viterbi:
     """The Viterbi pass. Of equally good ways to a position, that with the longest last piece wins.
 
     That is the tokenizer's rule, and it follows from the automaton's order: matches come by their
@@ -102,13 +102,12 @@ class _PieceCounter:
 
 
 def _count_batches(
-    vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
+    counter: Callable[[], WordCache], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    count_words = WordCache(_PieceCounter(vocabulary), pa.int64())
     for batch in batches:
         for rows in chunks(batch["text"]):
             words = pc.split_pattern(batch["text"][rows], " ")
-            so_far = offsets_of(count_words(words.values).to_numpy())
+            so_far = offsets_of(counter()(words.values).to_numpy())
             n_tokens = pa.array(np.diff(so_far[words.offsets.to_numpy()]))
             yield batch[rows].drop_columns("text").append_column("n_tokens", n_tokens)
 
@@ -131,4 +130,5 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         F.regexp_replace(spaced, "^ ", "").alias("text"),
     )
     schema = "doc_id bigint, n_chars bigint, n_bytes bigint, n_tokens bigint"
-    return texts.mapInArrow(partial(_count_batches, vocabulary), schema)
+    counter = per_worker(docs.sparkSession, lambda: WordCache(_Viterbi(vocabulary), pa.int64()))
+    return texts.mapInArrow(partial(_count_batches, counter), schema)

@@ -2,16 +2,15 @@
 
 import string
 from collections.abc import Callable
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from offblock.llm.arrays import binary_column, flat_bytes, offsets_of
 
-_ENTRY_BYTES = 160
-_WORDS_PER_CALL = 4096
+_MAX_CHUNKS = 1000
 
 
 def folding(separators: str = "") -> bytes:
@@ -31,27 +30,43 @@ def split_words(texts: pa.Array, table: bytes | None = None) -> tuple[pa.Array,
     return lists.values.filter(is_word), offsets_of(is_word)[lists.offsets.to_numpy()]
 
 
-@dataclass
 class WordCache:
     """Remembers a function of words, and starts afresh when that takes over ``max_bytes``."""
 
-    compute: Callable[[list[str]], list]
-    result_type: pa.DataType
-    max_bytes: int = 160 << 20
-    _known: dict = field(default_factory=dict)
-    _num_bytes: int = 0
+    def __init__(
+        self, compute: Callable[[list[str]], list], kind: pa.DataType, max_bytes: int = 64 << 20
+    ) -> None:
+        self._compute, self._max_bytes = compute, max_bytes
+        self._known = pa.schema({"word": pa.string(), "result": kind}).empty_table()
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        if self._num_bytes > self.max_bytes:
-            self._known, self._num_bytes = {}, 0
+        known = self._known
+        if known.nbytes > self._max_bytes or known["word"].num_chunks > _MAX_CHUNKS:
+            known = known.schema.empty_table()
         encoded = pc.dictionary_encode(words)
-        different = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(self._known.get, different))
-        unknown = [index for index, result in enumerate(results) if result is None]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            indexes = unknown[start : start + _WORDS_PER_CALL]
-            new = [different[index] for index in indexes]
-            for index, word, result in zip(indexes, new, self.compute(new), strict=True):
-                results[index] = self._known[word] = result
-            self._num_bytes += _ENTRY_BYTES * len(new) + 4 * sum(map(len, new))
-        return pa.array(results, self.result_type).take(encoded.indices)
+        places = pc.index_in(known["word"], encoded.dictionary)
+        is_new = np.ones(len(encoded.dictionary), bool)
+        is_new[found := places.drop_null().to_numpy()] = False
+
+        new_words = encoded.dictionary.filter(is_new)
+        results = self._compute(new_words.to_numpy(zero_copy_only=False).tolist())
+        new = pa.table([new_words, results], schema=known.schema)
+        self._known = pa.concat_tables([known, new])
+        needed = pa.concat_tables([known.filter(places.is_valid()), new])["result"]
+        row_of = np.argsort(np.concatenate((found, np.flatnonzero(is_new))))
+        return needed.combine_chunks().take(row_of[encoded.indices.to_numpy()])
+
+
+def per_worker(spark: SparkSession, make: Callable[[], WordCache]) -> Callable[[], WordCache]:
+    """Lets the tasks of one Python worker share a cache, which changes nothing but their speed.
+
+    A worker keeps its own copy of a broadcast value for as long as its tasks use it.
+    """
+    holder = spark.sparkContext.broadcast([])
+
+    def cache() -> WordCache:
+        if not holder.value:
+            holder.value.append(make())
+        return holder.value[0]
+
+    return cache
