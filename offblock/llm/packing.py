@@ -24,7 +24,7 @@ from offblock.workspace import broadcast_if_small, materialize
 
 SEQUENCE_TOKENS = 4096
 # Pieces of one length are ranked in groups of about this many, so no length is one task's work.
-PIECES_PER_GROUP = 1000
+PIECES_PER_GROUP = 200
 _ID = np.dtype("<u4")
 _MARK, _WORDS_PER_TEXT = "~", 64
 
