@@ -1,9 +1,14 @@
 """Connected components by alternating large and small stars (Kiveris et al., 2014)."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.workspace import Store
+from offblock.workspace import JoinSide, Store
+
+# A core of up to this many links is solved in one task, which saves dozens of stages.
+MAX_LINKS_PER_TASK = 1_000_000
 
 
 def _contract(links: DataFrame, store: Store) -> DataFrame:
@@ -20,29 +25,50 @@ def _contract(links: DataFrame, store: Store) -> DataFrame:
     return joined.select(moved.alias("node"), F.col("least").alias("label")).distinct()
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node has one label, and no label has a label itself."""
+def _inner_nodes(links: DataFrame) -> DataFrame:
+    """The nodes that have a label and some further link. Without any, the links are stars."""
     ends = links.select(F.posexplode(F.array("label", "node")).alias("is_node", "id"))
     roles = ends.groupBy("id").agg(F.max("is_node").alias("is_node"), F.count("*").alias("links"))
-    return roles.where("is_node = 1 AND links > 1").count() == 0
+    return roles.where("is_node = 1 AND links > 1").select(F.col("id").alias("node"))
+
+
+def _solve_in_task(links: pa.Table) -> pa.Table:
+    """Hook the root at each link's larger end to that at its smaller, until all ends agree."""
+    nodes, ends = np.unique(np.stack([links["node"], links["label"]]), return_inverse=True)
+    root, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while ((roots := root[ends])[0] != roots[1]).any():
+        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    return pa.table({"node": nodes, "label": nodes[root]}).filter(nodes != nodes[root])
 
 
 def connected_components(pairs: DataFrame, store: Store) -> DataFrame:
     """``node`` and the least id of its component as ``label``, for all nodes but those least ones.
 
-    ``pairs`` has two columns of ids. Each pass is aggregations and joins, so no neighbourhood is
-    ever gathered in one place, and the passes grow only with the logarithm of a component's size.
-    Aggregates are stored before they are joined, since only then can Spark split a hot key.
+    ``pairs`` has two columns of ids. Most nodes are leaves with one link, to a smaller node, and
+    simply take its label in the end. The other links are the core, which is counted. Passes over a
+    large one are aggregations and joins, so no neighbourhood is ever gathered in one place, and
+    they grow only with the logarithm of a component's size. Aggregates are stored before they are
+    joined, since only then can Spark split a hot key.
     """
     ends = pairs.columns
     ordered = pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("label"))
     links = store(ordered.where("node != label").distinct())
-    while not _are_stars(links):
-        links = store(_contract(links, store))
-    return links
+    inner = JoinSide.of_stored(store(_inner_nodes(links)))
+    if inner.is_empty:
+        return links
+    core = store(links.join(inner.for_join(), "node", "semi"))
+    if core.count() <= MAX_LINKS_PER_TASK:
+        core = store(core.groupBy().applyInArrow(_solve_in_task, core.schema))
+    else:
+        while _inner_nodes(core).count():
+            core = store(_contract(core, store))
+    leaves = links.join(inner.for_join(), "node", "anti")
+    return store(relabel(leaves, "label", core).union(core))
 
 
 def relabel(rows: DataFrame, name: str, components: DataFrame) -> DataFrame:
     """``rows`` with the ids in column ``name`` replaced by the labels of their components."""
-    labelled = rows.join(components.toDF(name, "label"), name, "left")
-    return labelled.withColumn(name, F.coalesce("label", name)).select(rows.columns)
+    labelled = rows.join(components.toDF(name, "least"), name, "left")
+    return labelled.withColumn(name, F.coalesce("least", name)).select(rows.columns)

@@ -36,7 +36,8 @@ from offblock.llm.arrays import (
 from offblock.llm.components import connected_components, relabel
 from offblock.llm.postings import bucket_count, shared_postings
 from offblock.llm.shingles import fold, overlap, overlap_bound, shingle_sets, signatures
-from offblock.workspace import JoinSide, Store, broadcast_if_small, checkpoint, materialize, scratch
+from offblock.sources.tables import literal_table
+from offblock.workspace import JoinSide, Store, checkpoint, materialize, scratch
 
 # How many of the commonest shingles are ordered last. Any order finds the same links.
 COMMON_SHINGLES = 250_000
@@ -299,8 +300,11 @@ class _SelfJoin:
             lambda rows: _screen_tiles(similarity, rows),
             bucketed.drop("n_shingles", "signature").schema,
         )
+        survivors = JoinSide.of_stored(self._store(screened))
+        if survivors.is_empty:
+            return literal_table(members.sparkSession, [], schema)
         member = F.struct("doc_id", "component", "is_row", "is_column", "text")
-        fetched = self._texts.join(broadcast_if_small(screened), _TEXT)
+        fetched = self._texts.join(survivors.for_join(), _TEXT)
         left_over = fetched.groupBy(_TILE).agg(F.collect_set(member).alias("members"))
         return left_over.mapInArrow(partial(_each_tile, partial(finish, similarity)), schema)
 

@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from offblock import workspace
-from offblock.llm import jaccard, shingles
+from offblock.llm import components, jaccard, shingles
 from offblock.llm.arrays import offsets_of
 from offblock.llm.components import connected_components
 from offblock.llm.jaccard import Similarity, drop_near_duplicates, jaccard_components
@@ -76,7 +76,9 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(kept.select("doc_id", "text"), staying)
 
 
-def test_a_long_path_becomes_one_component(spark):
+@pytest.mark.parametrize("max_links_per_task", [0, 1000])
+def test_a_long_path_becomes_one_component(spark, monkeypatch, max_links_per_task):
+    monkeypatch.setattr(components, "MAX_LINKS_PER_TASK", max_links_per_task)
     nodes = random.Random(5).sample(range(100), 100)
     links = [*zip(nodes, nodes[1:]), (200, 200), (301, 300), (300, 301)]
     with workspace.scratch(spark) as store:
