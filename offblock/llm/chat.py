@@ -130,9 +130,14 @@ def format_branches(
     are ignored. Null or missing ones are empty, none is cut however long, and of rows that repeat
     an id the least by role and text counts.
     """
-    said = F.min(F.struct("role", "text")).alias("said")
-    unique = messages.groupBy(_MESSAGE).agg(said).select(*_MESSAGE, "said.*")
-    turns = steps.join(unique, _MESSAGE, "left").withColumn("text", escape(or_empty()))
+    # Unlike a join, this leaves texts where they are if they are partitioned by conversation.
+    step = F.struct("branch", "score", "position").alias("step")
+    both = messages.select(*_MESSAGE, F.struct("role", "text").alias("said")).unionByName(
+        steps.repartition("conv_id").select(*_MESSAGE, step), allowMissingColumns=True
+    )
+    said, on = F.min("said").alias("said"), F.collect_list("step").alias("on")
+    met = both.groupBy(_MESSAGE).agg(said, on)
+    turns = met.select("conv_id", F.inline("on"), "said.*").withColumn("text", escape(or_empty()))
     role = escape(or_empty("role"))
     turns = turns.withColumn(
         "rendered", F.concat(F.lit(TURN_START), role, F.lit(TEXT_START), "text", F.lit(TURN_END))
