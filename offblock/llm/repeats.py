@@ -93,10 +93,10 @@ class Windows:
             keys = scramble(keys + words[starts + offset])
         return keys.view(np.int64)
 
-    def of(self, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and the row of every window that lies within one row."""
-        counts = np.maximum(np.diff(offsets) - self.width + 1, 0)
-        return ranges(offsets[:-1], counts), owners(offsets_of(counts))
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the row of every window within the rows that have these bounds."""
+        counts = np.maximum(ends - starts - self.width + 1, 0)
+        return ranges(starts, counts), owners(offsets_of(counts))
 
 
 def _post_anchors(windows: Windows, docs: pa.RecordBatch) -> pa.Table:
@@ -159,7 +159,7 @@ def _search_shard(windows: Windows, shard: pa.RecordBatch) -> pa.RecordBatch:
     string = np.empty(len(data), np.int64)
     string[order] = np.cumsum(common_prefixes(data, order, windows.width) < windows.width)
 
-    starts, row = windows.of(offsets)
+    starts, row = windows.of(offsets[:-1], offsets[1:])
     doc_ids = shard["doc_id"].to_numpy()
     is_repeat = _come_later(doc_ids[row], string[starts])
     words = eight_bytes(data)
@@ -188,8 +188,9 @@ def _come_later(doc_ids: np.ndarray, strings: np.ndarray) -> np.ndarray:
 
 def _merge_shards(windows: Windows, fragments: pa.Table) -> pa.Table:
     """The repeats among fragments of many shards, whose windows are merged into one sorted list."""
-    data, offsets = flat_bytes(fragments["text"].combine_chunks())
-    starts, row = windows.of(offsets)
+    different = fragments["text"].combine_chunks().dictionary_encode()
+    data, offsets = flat_bytes(different.dictionary)
+    starts, _ = windows.of(offsets[:-1], offsets[1:])
     every = np.ndarray(len(data) - windows.width + 1, f"S{windows.width}", data, strides=(1,))
     strings, merged = every[starts], every[:0]
     for first in range(0, len(strings), _WINDOWS_PER_RUN):
@@ -197,10 +198,14 @@ def _merge_shards(windows: Windows, fragments: pa.Table) -> pa.Table:
         slots = np.searchsorted(merged, run)
         is_new = changes(run) & (slots == np.searchsorted(merged, run, "right"))
         merged = np.insert(merged, slots[is_new], run[is_new])
+    string = np.empty(len(data), np.int64)
+    string[starts] = np.searchsorted(merged, strings)
 
-    is_repeat = _come_later(fragments["doc_id"].to_numpy()[row], np.searchsorted(merged, strings))
+    text = different.indices.to_numpy()
+    starts, row = windows.of(offsets[text], offsets[text + 1])
+    is_repeat = _come_later(fragments["doc_id"].to_numpy()[row], string[starts])
     firsts, counts = runs(row, is_repeat)
-    shifts = starts[firsts] - offsets[row[firsts]]
+    shifts = starts[firsts] - offsets[text[row[firsts]]]
     places = _places(fragments, row[firsts], shifts, counts + windows.width - 1)
     return pa.table(places).filter(is_repeat[firsts])
 
