@@ -96,5 +96,11 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """The ``slices`` of a column by the bytes of its texts."""
-    return slices(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), max_bytes)
+    """The ``slices`` of a column by the bytes of its texts.
+
+    Arrow holds on to memory that it has freed, and a Python worker outlives its tasks, so that
+    memory is handed back before and after.
+    """
+    pa.default_memory_pool().release_unused()
+    yield from slices(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), max_bytes)
+    pa.default_memory_pool().release_unused()
