@@ -44,6 +44,12 @@ def flight_date() -> Column:
     return calendar_date(F.col("flight_year"), F.col("flight_month"), F.col("day_of_month"))
 
 
+def scheduled_minute() -> Column:
+    """When a flight is due, in local minutes since 1970; null for an impossible date or time."""
+    midnight = F.unix_date(flight_date()).cast("bigint") * MINUTES_PER_DAY
+    return midnight + minute_of_day(F.col("crs_dep_time"))
+
+
 def iso_weekday(date: Column) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(date) + 1

@@ -14,9 +14,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vector, Vectors
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offblock.functions.scores import sigmoid
 from offblock.models.evaluation import count_flights
 from offblock.models.features import (
     DEFAULT_SEED,
@@ -28,7 +29,7 @@ from offblock.models.features import (
 )
 from offblock.models.linear import LinearModel
 from offblock.models.penalised import Trial, fit_trials
-from offblock.workspace import broadcast_if_small, materialize
+from offblock.workspace import broadcast_if_small, materialize, scratch
 
 MAX_ITERATIONS = 100
 
@@ -36,6 +37,21 @@ MAX_ITERATIONS = 100
 _PRIOR_FLIGHTS = 20
 
 
+def _require_flights(num_flights: int) -> None:
+    if not num_flights:
+        raise ValueError("Cannot train a delay model: the training set is empty")
+
+
+def _require_both_labels(num_flights: int, num_delayed: int) -> None:
+    _require_flights(num_flights)
+    if num_delayed in (0, num_flights):
+        label = "delayed" if num_delayed else "punctual"
+        raise ValueError(
+            "Cannot train a delay model: the training set has only one label "
+            f"(all {num_flights} flights are {label})"
+        )
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Examples ready for many passes: merged, stored and with their codes numbered.
@@ -49,8 +65,7 @@ class TrainingSet:
     train_delayed: int
 
     def __post_init__(self) -> None:
-        if not self.train_rows:
-            raise ValueError("Cannot train a delay model: the training set is empty")
+        _require_flights(self.train_rows)
 
     @classmethod
     def of(
@@ -78,12 +93,7 @@ class TrainingSet:
 
     def require_both_labels(self) -> None:
         """Refuse a training set that has no delayed and punctual flights to tell apart."""
-        if self.train_delayed in (0, self.train_rows):
-            label = "delayed" if self.train_delayed else "punctual"
-            raise ValueError(
-                "Cannot train a delay model: the training set has only one label "
-                f"(all {self.train_rows} flights are {label})"
-            )
+        _require_both_labels(self.train_rows, self.train_delayed)
 
 
 def _fit(estimator: Predictor, vectors: DataFrame) -> PredictionModel:
@@ -119,6 +129,21 @@ def train_delay_model(training: TrainingSet, reg_param: float = 0.0) -> LinearMo
     return _without_intercept(training.space, fitted.coefficients, fitted.intercept)
 
 
+def fit_probability(flights: DataFrame, numeric: Sequence[str]) -> Column:
+    """The chance of delay by a logistic regression of ``label`` on numeric columns alone.
+
+    It has an intercept and no penalty. Equal rows are merged before the solver's passes.
+    """
+    with scratch(flights.sparkSession) as store:
+        merged = store(flights.groupBy(*numeric, "label").agg(F.count("*").alias("copies")))
+        counts = merged.agg(count_flights(), count_flights(F.col("label") == 1)).first()
+        _require_both_labels(*counts)
+        vectors = VectorAssembler(inputCols=list(numeric), outputCol="features").transform(merged)
+        fitted = _fit(LogisticRegression(family="binomial", maxIter=MAX_ITERATIONS), vectors)
+    weights = zip(numeric, fitted.coefficients.toArray().tolist(), strict=True)
+    return sigmoid(sum(F.col(name) * weight for name, weight in weights) + fitted.intercept)
+
+
 def train_base_rate(training: TrainingSet) -> LinearModel:
     """The model to beat: it gives every flight the training flights' share of delays."""
     training.require_both_labels()

@@ -92,7 +92,6 @@ def congestion(flights: DataFrame, reach_minutes: int = 30) -> DataFrame:
     that a hub is shared among tasks; minutes near a block's edge are lent to its neighbour.
     """
     block_minutes = clock.MINUTES_PER_DAY + 2 * reach_minutes
-    midnight = F.unix_date(clock.flight_date()).cast("bigint") * clock.MINUTES_PER_DAY
     minute = F.col("minute")
     blocks_in_reach = F.sequence(
         F.floor((minute - reach_minutes) / block_minutes),
@@ -104,7 +103,7 @@ def congestion(flights: DataFrame, reach_minutes: int = 30) -> DataFrame:
         .rangeBetween(-reach_minutes, reach_minutes)
     )
     return (
-        flights.withColumn("minute", midnight + clock.minute_of_day(F.col("crs_dep_time")))
+        flights.withColumn("minute", clock.scheduled_minute())
         .groupBy("origin", "minute")
         .agg(*delay.subtotals())
         # An impossible date or time has no minute and therefore lands in no block.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.folders import publish
-from offblock.operators import operations, rotations, sketches, statistics, trends
+from offblock.operators import connections, operations, rotations, sketches, statistics, trends
 from offblock.plans.inputs import archived_flights
 from offblock.sources.tables import read_table
 from offblock.workspace import new_folder
@@ -80,6 +80,15 @@ def aircraft_knock_on_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotations.knock_on_delays(archived_flights(spark, data_dir))
 
 
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often delays make travellers miss a connecting flight of the same carrier.
+
+    One row per airport, carrier and half hour of planned layover, from 30 to 179 minutes. A
+    connection is missed if fewer than 30 minutes were really left to change planes.
+    """
+    return connections.missed_connections(archived_flights(spark, data_dir))
+
+
 def delay_cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw files, the minutes that each airport's flights lose to each reported cause."""
     return operations.delay_causes(read_table(spark, data_dir, "flight_lines"))

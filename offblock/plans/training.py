@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offblock.models import clustering, evaluation, studies
+from offblock.models import clustering, evaluation, forecast, studies
 from offblock.models.features import labeled_examples
 from offblock.models.linear import LinearModel
 from offblock.models.training import TrainingSet, train_delay_model, train_minutes_model
 from offblock.operators.cleaning import DEFAULT_AIRPORT
+from offblock.operators.drift import input_drift
 from offblock.plans.inputs import archived_flights, delivered_flights
 from offblock.sources.tables import read_table
 from offblock.workspace import new_folder
@@ -165,6 +166,29 @@ def next_year_backtest(
     return studies.backtest(archived_flights(spark, data_dir, airport), train_year)
 
 
+def pre_departure_delay_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    train_year: int = 2007,
+    lead_minutes: int = forecast.LEAD_MINUTES,
+) -> DataFrame:
+    """Every flight's chance of delay an hour before it is due, from what was known by then.
+
+    The model sees the scheduled hour and the shares of delays at the airport over the last three
+    hours and on the route over the last 28 days. Only ``train_year`` takes part in the fit.
+    """
+    return forecast.forecast_delays(archived_flights(spark, data_dir), train_year, lead_minutes)
+
+
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw files, how far each airport's new flights differ from its archived ones.
+
+    One row per origin and feature or label of the delay model. A ``drift`` near 1, or many unseen
+    values, says that the model is being asked about flights unlike those it learned from.
+    """
+    return input_drift(archived_flights(spark, data_dir), delivered_flights(spark, data_dir))
+
+
 def delay_classifier_comparison(
     spark: SparkSession, data_dir: str, airport: str = DEFAULT_AIRPORT
 ) -> DataFrame:

@@ -207,3 +207,43 @@ def test_code_coverage(run):
     result = run("airport_code_coverage", {}, {"dest": "JFK"}, {"dest": ""}, airports=airports)
     expected = [("JFK", 3, 1, 1, "matched"), ("CLE", 0, 1, 2, "ambiguous")]
     assert_rows(result, [*expected, ("", 0, 1, 0, "missing")])
+
+
+def onward(crs_dep_time, dep_delay=0, **changes):
+    """A flight from where the usual one lands."""
+    leg = {"origin": "CLE", "dest": "HNL", "crs_dep_time": crs_dep_time, "dep_delay": dep_delay}
+    return leg | changes
+
+
+def test_missed_connections(run):
+    planned_for_1100 = [{"arr_time": 1100}, {"arr_time": 1101}, {"arr_time": 1101}]
+    in_reach = [onward(1130), onward(1159, -200), onward(1200, 2**63 - 1), onward(1359, -(2**63))]
+    others = [onward(1129), onward(1400), onward(1230, dest="JFK"), onward(1230, carrier="UA")]
+    expected = [
+        ("CLE", "AA", 30, 6, 5, 5 / 6),
+        ("CLE", "AA", 60, 3, 0, 0.0),
+        ("CLE", "AA", 150, 3, 3, 1.0),
+    ]
+    assert_rows(run("missed_connections", *planned_for_1100, *in_reach, *others), expected)
+
+
+def test_connections_across_midnight_and_time_zones(run):
+    overnight = {"crs_dep_time": 2200, "crs_arr_time": 2400, "arr_time": 20}
+    westbound = {"day_of_month": 2, "crs_dep_time": 230, "crs_arr_time": 2330, "arr_time": 2330}
+    a_day_later = westbound | {"crs_dep_time": 231}
+    after_midnight = onward(45, day_of_month=2)
+    result = run("missed_connections", overnight, westbound, a_day_later, after_midnight)
+    assert_rows(result, [("CLE", "AA", 30, 1, 1, 1.0), ("CLE", "AA", 60, 1, 0, 0.0)])
+
+
+def test_input_drift(run):
+    archive = [{"distance": miles} for miles in (9, 100, 100, 2000)] + [{"origin": "HNL"}]
+    lines = [line(distance=100), line(distance=30, dest="HNL"), line(dep_delay=None)]
+    result = run("model_input_drift", *archive, lines=lines)
+    expected = [
+        ("JFK", "distance", 4, 2, 1, 0.25),
+        ("JFK", "dest", 4, 2, 1, 0.5),
+        ("JFK", "dep_hour", 4, 2, 0, 0.0),
+        *(("HNL", name, 1, 0, 0, None) for name in ("distance", "dest", "dep_hour")),
+    ]
+    assert_rows(result.where("variable_name IN ('distance', 'dest', 'dep_hour')"), expected)
