@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -42,6 +42,7 @@ EXCERPT_WINDOWS = 1 << 14
 # A merge takes about this many windows. An anchor with over a tenth of that is split up.
 WINDOWS_PER_MERGE = 300_000
 _WINDOWS_PER_RUN = 1 << 16
+_GROUPS_PER_WINDOW = 1024
 _TEXT = ["doc_id", "text_key"]
 _PLACE = "doc_id bigint, text_key bigint, start bigint, end bigint"
 
@@ -211,15 +212,26 @@ def _merge_shards(windows: Windows, fragments: pa.Table) -> pa.Table:
 
 
 def _merge_by_window(fragments: DataFrame, width: int) -> DataFrame:
-    """Like ``_merge_shards``, for anchors with too many windows for one task."""
+    """Like ``_merge_shards``, for anchors with too many windows for one task.
+
+    The places of a window are compared in many groups first, and only the earliest of each go on
+    to meet the others, so no window is one task's work either.
+    """
+
+    def compared(rows: DataFrame, *keys: str) -> DataFrame:
+        first = F.min("doc_id").over(Window.partitionBy(*keys))
+        return rows.withColumn("is_later", F.col("doc_id") > first)
+
     shifts = F.explode(F.sequence(F.lit(0), F.length("text") - width)).alias("shift")
     single = fragments.select("*", shifts).select(
         *_TEXT,
         (F.col("start") + F.col("shift")).alias("start"),
         cut(F.col("text"), span(F.col("shift"), F.col("shift") + width)).alias("window"),
     )
-    firsts = single.groupBy("window").agg(F.min("doc_id").alias("first"))
-    repeats = single.join(broadcast_if_small(firsts), "window").where("doc_id > first")
+    group = F.pmod(F.hash("doc_id", "start"), F.lit(_GROUPS_PER_WINDOW))
+    in_groups = compared(single.withColumn("group", group), "window", "group")
+    overall = compared(in_groups.where("NOT is_later"), "window")
+    repeats = in_groups.union(overall).where("is_later")
     return repeats.select(*_TEXT, "start", (F.col("start") + width).alias("end"))
 
 
