@@ -7,8 +7,8 @@ menus, and which element usually holds the prose. What a page says of itself, by
 
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
-from functools import lru_cache, reduce
-from itertools import chain, groupby, islice
+from functools import reduce
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -16,20 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from offblock.llm.arrays import chunks
+from offblock.llm.arrays import CHUNK_BYTES, chunks
 from offblock.llm.expressions import or_empty
 from offblock.llm.markup import ARTICLE, FURNITURE, HEADER, MAIN
 from offblock.llm.wrappers import GROUP, PROSE_TAGS, TEXT, Part, read_page
 from offblock.workspace import broadcast_if_small
 
-# A wrapper keeps this many of its commonest parts. Others are judged by the page at hand alone.
-MAX_WRAPPER_PARTS = 500
 # On how many pages a text must be the same, or a list all links, to count as template.
 TEMPLATE_PAGES = 5
 # A host's layouts are aligned in this many groups first, so that no host is one task's work.
 _LAYOUT_GROUPS = 1024
 _WRAPPERS = "host string, layout bigint, n_pages bigint, wrapper string"
-_WRAPPERS_PER_BATCH = 256
 
 
 def _is_template(part: Part, least_pages: int = TEMPLATE_PAGES) -> bool:
@@ -157,13 +154,21 @@ def _rows(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
     return zip(*(batch[name].to_pylist() for name in names), strict=True)
 
 
+def _chunked(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for batch in batches for rows in chunks(batch[name]))
+
+
 def _as_batches(wrappers: Iterable[tuple[tuple[str, int], Part]]) -> Iterator[pa.RecordBatch]:
-    rows = (
-        {"host": host, "layout": layout, "n_pages": wrapper.pages, "wrapper": wrapper.dumps()}
-        for (host, layout), wrapper in wrappers
-    )
-    while some := list(islice(rows, _WRAPPERS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some)
+    """Batches that are filled by bytes, since a wrapper may be of any size."""
+    rows, size = [], 0
+    for (host, layout), wrapper in wrappers:
+        text = wrapper.dumps()
+        rows.append({"host": host, "layout": layout, "n_pages": wrapper.pages, "wrapper": text})
+        if (size := size + len(text)) >= CHUNK_BYTES:
+            yield pa.RecordBatch.from_pylist(rows)
+            rows, size = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
 
 
 def _read_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +177,7 @@ def _read_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for rows in chunks(batch["html"]):
             layouts = {}
             for host, html in _rows(batch[rows], "host", "html"):
-                page = read_page(html)[0].pruned(MAX_WRAPPER_PARTS)
+                page = read_page(html)[0]
                 key = host, xxh3_64_intdigest(page.expression().encode()) >> 1
                 layouts[key] = layouts[key].absorb(page) if key in layouts else page
             yield from _as_batches(layouts.items())
@@ -185,13 +190,13 @@ def _generalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
 
     def align(wrappers: Iterable[Part]) -> Part:
-        return reduce(lambda one, other: one.absorb(other).pruned(MAX_WRAPPER_PARTS), wrappers)
+        return reduce(Part.absorb, wrappers)
 
     def of_group(rows: Iterable[tuple]) -> Part:
         layouts = groupby(rows, itemgetter(2))
         return align(align(Part.loads(row[3]) for row in same) for _, same in layouts)
 
-    slices = (batch[rows] for batch in batches for rows in chunks(batch["wrapper"]))
+    slices = _chunked(batches, "wrapper")
     rows = chain.from_iterable(_rows(one, "host", "group", "layout", "wrapper") for one in slices)
     return _as_batches((key, of_group(group)) for key, group in groupby(rows, itemgetter(0, 1)))
 
@@ -199,7 +204,8 @@ def _generalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Per ``host``: ``n_pages`` and the ``wrapper`` that all of them give, for ``Part.loads``.
 
-    Only wrappers are shuffled, never pages, and a task holds two of them at a time.
+    Pages are aligned whole and no part is forgotten, so a wrapper grows with the different parts
+    of its host. Only wrappers are shuffled, never pages, and a task holds two of them at a time.
     """
     sources = pages.select(_host(), or_empty("html").alias("html"))
     wrappers = sources.mapInArrow(_read_layouts, _WRAPPERS)
@@ -212,12 +218,14 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    load = lru_cache(maxsize=128)(Part.loads)
-    for batch in batches:
-        for rows in chunks(batch["html"]):
-            pages = _rows(batch[rows], "html", "wrapper")
-            texts = [main_text(html, wrapper and load(wrapper)) for html, wrapper in pages]
-            yield batch[rows].select(["page_id", "url"]).append_column("text", pa.array(texts))
+    """The main texts. Only the wrappers that the chunk at hand needs stay loaded."""
+    loaded = {}
+    for chunk in _chunked(_chunked(batches, "html"), "wrapper"):
+        pages = list(_rows(chunk, "html", "wrapper"))
+        needed = {wrapper for _, wrapper in pages if wrapper}
+        loaded = {wrapper: loaded.get(wrapper) or Part.loads(wrapper) for wrapper in needed}
+        texts = [main_text(html, loaded.get(wrapper)) for html, wrapper in pages]
+        yield chunk.select(["page_id", "url"]).append_column("text", pa.array(texts))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:

@@ -69,14 +69,6 @@ class Part:
             yield (part := pending.pop())
             pending += reversed(part.children)
 
-    def pruned(self, max_parts: int) -> "Part":
-        """Forget the parts that the fewest pages have, until at most ``max_parts`` are left."""
-        parts = sorted(self.walk(), key=lambda part: -part.pages)
-        if forgotten := set(map(id, parts[max_parts:])):
-            for part in parts[:max_parts]:
-                part.children = [child for child in part.children if id(child) not in forgotten]
-        return self
-
     def expression(self) -> str:
         """The regular expression, such as ``<ul>(<li>#text</li>)+</ul>``."""
         tag, name, role = self.label

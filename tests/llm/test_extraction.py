@@ -89,10 +89,19 @@ SOUP = st.lists(
 ).map(" ".join)
 
 
+def pruned(wrapper: Part, max_parts: int) -> Part:
+    """Forget the parts that the fewest pages have, until at most ``max_parts`` are left."""
+    parts = sorted(wrapper.walk(), key=lambda part: -part.pages)
+    forgotten = set(map(id, parts[max_parts:]))
+    for part in parts[:max_parts]:
+        part.children = [child for child in part.children if id(child) not in forgotten]
+    return wrapper
+
+
 @given(st.lists(SOUP, min_size=1, max_size=4), st.integers(1, 30))
 def test_no_word_of_an_article_is_lost_whatever_the_wrapper(bodies, max_parts):
     samples = [f"<article>{body}</article>" for body in bodies]
-    inferred = reduce(Part.absorb, (read_page(sample)[0] for sample in samples)).pruned(max_parts)
+    inferred = pruned(reduce(Part.absorb, (read_page(sample)[0] for sample in samples)), max_parts)
     wrapper = Part.loads(inferred.dumps())
     for sample in samples:
         assert main_text(sample, wrapper).count("word") == sample.count("word")
@@ -111,6 +120,24 @@ def test_the_wrapper_finds_what_no_single_page_shows(spark, monkeypatch):
     assert_rows(extract_main_text(table, wrappers).select("page_id", "text"), expected)
 
 
+@pytest.mark.parametrize(
+    ("entries", "counts"), [(300, [12]), (120, [20, 16, 12])], ids=["long page", "three templates"]
+)
+def test_the_wrapper_keeps_every_part_of_large_templates(spark, entries, counts):
+    menu = "".join(f"<div class=m{i}><a href=#>Entry</a></div>" for i in range(entries))
+    site = [
+        (f"<div class=t{template}><nav>{menu}</nav>{page}</div>", article)
+        for template, count in enumerate(counts)
+        for page, article in map(unmarked_page, range(count))
+    ]
+    table = pages(spark, [(i, "http://site.example/", page) for i, (page, _) in enumerate(site)])
+    expected = [(i, article) for i, (_, article) in enumerate(site)]
+    assert_rows(extract_main_text(table).select("page_id", "text"), expected)
+    parts = Part.loads(infer_wrappers(table).first().wrapper).walk()
+    seen = [part.pages for part in parts if part.label.name.startswith("m")]
+    assert sorted(seen) == sorted(counts * entries)
+
+
 LAYOUTS = [
     "<table><tr><td>{menu}<tr><td>{links}<td>{title}{body}<td>{side}<tr><td>{end}</table>",
     "{notice}<div>{menu}</div><div>{title}{body}{comments}</div><div>{side}</div><div>{end}</div>",
