@@ -6,8 +6,12 @@ slot (after Crescenzi, Mecca and Merialdo, 2001). Each part counts the text that
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from functools import lru_cache, reduce
+from itertools import accumulate
+from math import isqrt
 
 from xxhash import xxh3_64_intdigest
 
@@ -19,8 +23,8 @@ PROSE_TAGS = {TEXT.tag, GROUP} | frozenset(
     "blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
 )
 _LAYOUT_TAGS = frozenset("div table td tr".split())
-# The most parts in the body of a repeated group, and in one optional stretch.
-_LONGEST_GROUP, _LOOKAHEAD = 4, 32
+# The most parts in the body of a repeated group.
+_LONGEST_GROUP = 4
 # Elements nested deeper add no level, as in browsers; their text still counts.
 _DEEPEST = 80
 
@@ -139,30 +143,51 @@ def _regroup(parts: list[Part], others: list[Part]) -> list[Part]:
     return regrouped or parts
 
 
-def _align(left: list[Part], right: list[Part]) -> Iterator[tuple[Part | None, Part | None]]:
-    """Pair parts with equal labels in order. At a mismatch, skip where they resume soonest."""
+def _spare_places(left: list[Open], right: list[Open]) -> Iterator[int]:
+    """For each ``j`` in turn, a bit per label of ``left``, the last label's being the lowest.
+
+    The bit of place ``i`` is set if ``left[i + 1 :]`` has as long a subsequence in common with
+    ``right[j:]`` as ``left[i:]`` has (after Crochemore, Iliopoulos, Pinzon and Reid, 2001). The
+    rows arise backwards, so one per stretch is kept and the others are computed again.
+    """
+    places, full = defaultdict(list), (1 << len(left)) - 1
+    for place, label in enumerate(reversed(left)):
+        places[label].append(place)
+
+    @lru_cache
+    def mask(label: Open) -> int:
+        return sum(1 << place for place in places[label])
 
-    def distance(label: Open, parts: list[Part], start: int) -> int:
-        ahead = _labels(parts[start : start + _LOOKAHEAD])
-        return ahead.index(label) if label in ahead else _LOOKAHEAD
+    def step(row: int, label: Open) -> int:
+        paired = row & mask(label) if label in places else 0
+        return ((row + paired) | (row - paired)) & full if paired else row
 
+    size = isqrt(len(right)) + 1
+    stretches = [right[start : start + size][::-1] for start in range(0, len(right), size)]
+    ends = [full]
+    for stretch in stretches[:0:-1]:
+        ends.append(reduce(step, stretch, ends[-1]))
+    for stretch in stretches:
+        yield from list(accumulate(stretch, step, initial=ends.pop()))[:0:-1]
+
+
+def _align(left: list[Part], right: list[Part]) -> Iterator[tuple[Part | None, Part | None]]:
+    """Pair as many parts with equal labels as their order allows, however far apart they lie."""
     if _labels(left) == _labels(right):
         yield from zip(left, right, strict=True)
         return
     left, right = _regroup(left, right), _regroup(right, left)
-    i = j = 0
-    while i < len(left) and j < len(right):
-        if left[i].label == right[j].label:
-            yield left[i], right[j]
-            i, j = i + 1, j + 1
-        elif distance(right[j].label, left, i) <= distance(left[i].label, right, j):
+    i, last = 0, len(left) - 1
+    for part, spare in zip(right, _spare_places(_labels(left), _labels(right)), strict=True):
+        while i <= last and left[i].label != part.label and spare >> (last - i) & 1:
             yield left[i], None
             i += 1
+        if i <= last and left[i].label == part.label:
+            yield left[i], part
+            i += 1
         else:
-            yield None, right[j]
-            j += 1
+            yield None, part
     yield from ((part, None) for part in left[i:])
-    yield from ((None, part) for part in right[j:])
 
 
 def _content(part: Part) -> str:

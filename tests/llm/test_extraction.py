@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from offblock.llm import extraction
 from offblock.llm.extraction import extract_main_text, infer_wrappers, main_text
 from offblock.llm.jobs import page_articles
+from offblock.llm.markup import PLAIN, Open
 from offblock.llm.wrappers import Part, read_page
 from offblock.sources.tables import literal_table
 from tests.compare import assert_rows
@@ -138,6 +139,38 @@ def test_the_wrapper_keeps_every_part_of_large_templates(spark, entries, counts)
     assert sorted(seen) == sorted(counts * entries)
 
 
+@pytest.mark.parametrize("optional", [31, 32, 33, 400])
+@pytest.mark.parametrize("ending", ["", "Last words"])
+def test_template_text_is_found_behind_any_number_of_optional_parts(optional, ending):
+    def page(number: int, tags: list[str], end: str) -> str:
+        body = "".join(f"<{tag}>{prose(number, 20)}</{tag}>" for tag in ["p", "p", *tags])
+        return f"<article>{body}<div class=d>Tell a friend</div><p>{end}</article>"
+
+    tags = ["p" if i % 2 else f"box{i}" for i in range(optional)]
+    samples = (page(number, tags, prose(number, 3)) for number in range(8))
+    wrapper = reduce(Part.absorb, (read_page(sample)[0] for sample in samples))
+    text = main_text(page(9, [], ending), Part.loads(wrapper.dumps()))
+    assert text == f"{prose(9, 20)} {prose(9, 20)} {ending}".strip()
+
+
+@given(st.text("abcd", max_size=40), st.text("abcde", max_size=40))
+def test_alignment_pairs_as_many_parts_as_possible(left, right):
+    common = [0] * (len(right) + 1)
+    for tag in left:
+        above = common.copy()
+        for j, other in enumerate(right):
+            common[j + 1] = above[j] + 1 if tag == other else max(above[j + 1], common[j])
+
+    def element(tags: str) -> Part:
+        return Part(Open("div", "", PLAIN), [Part(Open(tag, "", PLAIN)) for tag in tags])
+
+    merged = "".join(part.label.tag for part in element(left).absorb(element(right)).children)
+    assert len(merged) == len(left) + len(right) - common[-1]
+    for tags in (left, right):
+        rest = iter(merged)
+        assert all(tag in rest for tag in tags)
+
+
 LAYOUTS = [
     "<table><tr><td>{menu}<tr><td>{links}<td>{title}{body}<td>{side}<tr><td>{end}</table>",
     "{notice}<div>{menu}</div><div>{title}{body}{comments}</div><div>{side}</div><div>{end}</div>",
