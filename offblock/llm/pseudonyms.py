@@ -211,8 +211,8 @@ _MAILBOX = r"[\p{L}\p{N}._%+-]"
 # Where several formats match at one place, the first counts.
 FORMATS = (
     Format("email", rf"{_MAILBOX}{{1,64}}+@(?:[\w-]{{1,63}}+\.){{1,8}}[A-Za-z]{{2,24}}", _email),
-    Format("secret", r"\p{XDigit}{32,256}+", _hex_secret),
-    Format("secret", _KEY_PREFIX + r"[\w-]{16,256}+", _access_key),
+    Format("secret", r"\p{XDigit}{32,}+", _hex_secret),
+    Format("secret", _KEY_PREFIX + r"[\w-]{16,}+", _access_key),
     Format("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?", _iban),
     Format("card", r"\d{4}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})", _card),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security),

@@ -94,6 +94,19 @@ def test_values_side_by_side_change_alike_and_look_alikes_stay(spark, pseudonyms
     assert_rows(pseudonym_report(docs, KEY).drop("kinds"), expected)
 
 
+def test_secrets_of_any_length_change_from_end_to_end(spark):
+    # These secrets are made up for the test.
+    secrets = [("0123456789abcdef" * 512)[:size] for size in (257, 512, 8192)]
+    secrets += ["sk-" + "MadeUp" * 100, "sk-" + "MadeUp0-" * 100 + "End"]
+    docs = documents(spark, [(1, " ".join(secrets))]).coalesce(1)
+    (row,) = pseudonym_report(docs, KEY).collect()
+    assert row.kinds == ["secret"] * len(secrets) and row.n_replaced == len(secrets)
+    for old, new in zip(secrets, row.text.split(), strict=True):
+        assert shape(new) == shape(old)
+        assert all(new[i : i + 32] != old[i : i + 32] for i in range(len(old) - 31))
+    assert restore(documents(spark, [(1, row.text)]), KEY).collect()[0].text == " ".join(secrets)
+
+
 def test_the_key_restores_every_row(spark, rows):
     docs = documents(spark, rows and [*rows, (1000, "\n".join(VALID))])
     hidden = pseudonymize(docs, KEY)
