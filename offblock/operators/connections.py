@@ -1,75 +1,156 @@
-"""Connections between flights, counted without ever pairing two flights.
+"""Connections between flights, counted without ever pairing two flights or two minutes.
 
-Arrivals and departures are reduced to one row per planned minute, which holds a histogram of the
-actual times. A minute of arrivals meets only the minutes of departures within a layover of it, so
-the join is bounded by the calendar, however many flights a hub has.
+The departures of a carrier at an airport on one day meet the arrivals that are within a layover of
+that day. In planned order, an arrival's connections in a band are one range of those departures,
+and the missed ones are those in the range that left before its travellers were ready.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offblock import partitions
 from offblock.functions import clock
+from offblock.functions.clock import MINUTES_PER_DAY
 
 MIN_LAYOVER, MAX_LAYOVER, BAND_MINUTES = 30, 179, 30
 # Clocks are local, so a westbound flight may seem to land this long before it leaves.
 CLOCK_SHIFT_MINUTES = 180
 
-_BLOCK_MINUTES = MAX_LAYOVER - MIN_LAYOVER + 1
-_MEETING = ["airport_code", "carrier", "sign", "far_end", "block"]
-# Holds a minute of the calendar plus any 64-bit delay.
-_EXACT_MINUTE = "decimal(20, 0)"
+_BAND_EDGES = np.arange(MIN_LAYOVER, MAX_LAYOVER + 2, BAND_MINUTES, dtype=np.int32)
+_STATION = ["airport_code", "carrier"]
+_COUNTS = ["num_connections", "num_missed"]
+_COUNTS_SCHEMA = (
+    "airport_code string, carrier string, layover_band int, "
+    "num_connections bigint, num_missed bigint"
+)
+# Most stations see few flights a day, so their days go to NumPy in bundles.
+_BUNDLES_PER_TASK = 16
 
 
 def _arrival(departure: Column, hhmm: str) -> Column:
     """The first minute that shows the clock time and is not impossibly early for the departure."""
     earliest = departure - CLOCK_SHIFT_MINUTES
-    return earliest + F.pmod(clock.minute_of_day(F.col(hhmm)) - earliest, clock.MINUTES_PER_DAY)
-
-
-def _block(minute: Column) -> Column:
-    return F.floor(minute / _BLOCK_MINUTES)
+    return earliest + F.pmod(clock.minute_of_day(F.col(hhmm)) - earliest, MINUTES_PER_DAY)
 
 
-def _movements(
-    legs: DataFrame, airport: str, far_end: str, planned: Column, actual: Column
-) -> DataFrame:
-    """The ``count`` of legs per ``planned`` and ``actual`` minute at one of their ends.
+def _movements(legs: DataFrame) -> DataFrame:
+    """Each leg as a departure on its ``day``, and as an arrival on each day that it connects to.
 
-    Each leg counts twice: with ``sign`` 1 among all of its carrier's there, and with -1 among those
-    with the same far end, which takes the flights straight back out of the totals again.
+    Times count from that day's start. A leg leaves, or its travellers are ready, ``days_late`` days
+    after the minute ``actual``; in two parts, the time cannot overflow whatever the delay.
     """
-    scopes = F.stack(F.lit(2), F.lit(1), F.lit(""), F.lit(-1), F.col(far_end))
-    movements = legs.select(
-        F.col(airport).alias("airport_code"),
-        "carrier",
-        planned.alias("planned"),
-        actual.cast(_EXACT_MINUTE).alias("actual"),
-        scopes.alias("sign", "far_end"),
+    due, planned, leaving = F.col("due"), F.col("planned"), F.col("leaving")
+    left = due + F.col("dep_delay") % MINUTES_PER_DAY
+    ready = _arrival(left, "arr_time") + MIN_LAYOVER
+    outbound = (F.lit(True), "origin", "dest", due, left)
+    inbound = (F.lit(False), "dest", "origin", _arrival(due, "crs_arr_time"), ready)
+    ends = F.stack(F.lit(2), *outbound, *inbound)
+    first_day, last_day = (
+        F.floor((planned + F.when(leaving, 0).otherwise(layover)) / MINUTES_PER_DAY)
+        for layover in (MIN_LAYOVER, MAX_LAYOVER)
     )
-    return movements.groupBy(movements.columns).count()
+    midnight = F.col("day") * MINUTES_PER_DAY
+    return (
+        legs.select(
+            "carrier",
+            F.expr(f"dep_delay div {MINUTES_PER_DAY}").alias("days_late"),
+            ends.alias("leaving", "airport_code", "far_end", "planned", "actual"),
+        )
+        .withColumn("day", F.explode(F.sequence(first_day, last_day)))
+        .withColumns({name: F.col(name) - midnight for name in ("planned", "actual")})
+    )
+
 
+def _group_numbers(table: pa.Table, keys: list[str], within: np.ndarray | int = 0) -> np.ndarray:
+    """A number from 0 for each combination of ``keys`` inside the groups numbered ``within``."""
+    for key in keys:
+        codes = table[key].combine_chunks().dictionary_encode()
+        combined = within * len(codes.dictionary) + codes.indices.to_numpy().astype(np.int64)
+        within = pa.array(combined).dictionary_encode().indices.to_numpy().astype(np.int64)
+    return within
 
-def _by_minute(movements: DataFrame, name: str, leaving: bool) -> DataFrame:
-    """One histogram per planned minute, partitioned as the join needs it."""
-    event = F.struct("actual", F.lit(leaving).alias("leaving"), "count")
-    minutes = movements.repartition(*_MEETING).groupBy(*_MEETING, "planned")
-    return minutes.agg(F.collect_list(event).alias(name))
 
+def _actual_order(movements: pa.Table) -> np.ndarray:
+    """Small numbers from 0 that compare as the actual times do."""
+    days, minute = np.divmod(movements["actual"].to_numpy(), MINUTES_PER_DAY)
+    days += movements["days_late"].to_numpy()
+    return np.searchsorted(np.unique(days), days) * MINUTES_PER_DAY + minute
 
-def _num_missed(ready: Column, departures: Column) -> Column:
-    """The pairs whose departure is gone before the travellers are ready, by one sweep in time."""
 
-    def step(so_far: Column, event: Column) -> Column:
-        leaving = F.when(event["leaving"], event["count"]).otherwise(0)
-        missed = so_far["missed"] + (event["count"] - leaving) * so_far["gone"]
-        return F.struct((so_far["gone"] + leaving).alias("gone"), missed.alias("missed"))
+def _totals_before(amounts: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(amounts)])
 
-    start = F.expr("struct(0L AS gone, 0L AS missed)")
-    return F.aggregate(F.sort_array(F.concat(ready, departures)), start, step)["missed"]
 
+def _weight_below(
+    values: np.ndarray, weights: np.ndarray, edges: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """For each limit, the weight of the smaller values between its successive ``edges``.
 
-def _num_flights(events: Column) -> Column:
-    return F.aggregate(events["count"], F.lit(0).cast("bigint"), lambda total, more: total + more)
+    This is a wavelet matrix. Bit by bit from the top, the values are stably split into zeros and
+    ones, and a range follows its limit's bit. The zeros that it leaves behind are smaller.
+    """
+    below = np.zeros_like(edges)
+    for bit in reversed(range(int(max(values.max(initial=0), limits.max(initial=0))).bit_length())):
+        is_zero = (values >> bit) & 1 == 0
+        zeros, passed = _totals_before(is_zero), _totals_before(weights * is_zero)
+        branch = edges + ((limits >> bit) & 1) * len(zeros)
+        below += np.concatenate([np.zeros_like(passed), passed])[branch]
+        edges = np.concatenate([zeros, zeros[-1] + np.arange(len(zeros)) - zeros])[branch]
+        order = np.argsort(~is_zero, kind="stable")
+        values, weights = values[order], weights[order]
+    return np.diff(below, axis=0)
+
+
+def _onward_flights(movements: pa.Table, actual: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The departures in each arrival's group, in all and missed, by band and then by arrival."""
+    # Groups lie so far apart on this line that no layover reaches from one into the next.
+    place = groups * 2 * MINUTES_PER_DAY + movements["planned"].to_numpy()
+    order = np.argsort(place)
+    leaving = movements["leaving"].to_numpy()[order]
+    departures, arrivals = order[leaving], order[~leaving]
+    edges = np.searchsorted(place[departures], place[arrivals] + _BAND_EDGES[:, None])
+    weights = movements["count"].to_numpy()[departures]
+    offered = np.diff(_totals_before(weights)[edges], axis=0)
+    missed = _weight_below(actual[departures], weights, edges, actual[arrivals])
+    return np.stack([offered, missed]).take(np.argsort(arrivals), axis=2)
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> pa.Table:
+    """Movements with their ``count``. Equal ones are merged whenever a crowd has built up."""
+    parts, room = [], partitions.MAX_TASK_ROWS
+    for batch in batches:
+        parts.append(pa.table(batch).append_column("count", [np.ones(len(batch), np.int64)]))
+        room -= len(batch)
+        if room < 0:
+            merged = pa.concat_tables(parts).group_by(batch.column_names, use_threads=False)
+            merged = merged.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+            parts = [merged.select(parts[0].column_names).cast(parts[0].schema)]
+            room = max(partitions.MAX_TASK_ROWS, len(merged))
+    return pa.concat_tables(parts).combine_chunks()
+
+
+def _count_bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The connections per station and band in a bundle of stations' days."""
+    movements = _gather(batches)
+    stations = _group_numbers(movements, _STATION)
+    days, actual = _group_numbers(movements, ["day"], stations), _actual_order(movements)
+    straight_back = _onward_flights(movements, actual, _group_numbers(movements, ["far_end"], days))
+    arriving = ~movements["leaving"].to_numpy()
+    onward = _onward_flights(movements, actual, days) - straight_back
+    onward *= movements["count"].to_numpy()[arriving]
+
+    _, first_rows = np.unique(stations, return_index=True)
+    bands, arrived_at = _BAND_EDGES[:-1], stations[arriving]
+    sums = np.zeros((len(_COUNTS), len(bands), len(first_rows)), np.int64)
+    for count_and_band in np.ndindex(sums.shape[:2]):
+        np.add.at(sums[count_and_band], arrived_at, onward[count_and_band])
+    names = movements.select(_STATION).take(np.tile(first_rows, len(bands)))
+    columns = [*names.columns, bands.repeat(len(first_rows)), *(one.ravel() for one in sums)]
+    yield from pa.table(columns, names=[*_STATION, "layover_band", *_COUNTS]).to_batches()
 
 
 def missed_connections(flights: DataFrame) -> DataFrame:
@@ -80,34 +161,22 @@ def missed_connections(flights: DataFrame) -> DataFrame:
     that is planned ``MIN_LAYOVER`` to ``MAX_LAYOVER`` minutes later and does not fly straight back.
     It is missed if fewer than ``MIN_LAYOVER`` minutes were really left.
     """
-    due, planned = F.col("due"), F.col("planned")
     legs = flights.withColumn("due", clock.scheduled_minute()).where(
-        due.isNotNull()
+        F.isnotnull("due")
         & clock.is_clock_time(F.col("crs_arr_time"))
         & clock.is_clock_time(F.col("arr_time"))
         & (F.col("origin") != F.col("dest"))
     )
-    left = due + F.col("dep_delay").cast(_EXACT_MINUTE)
-    ready_at = _arrival(left, "arr_time") + MIN_LAYOVER
-    inbound = _movements(legs, "dest", "origin", _arrival(due, "crs_arr_time"), ready_at)
-    outbound = _movements(legs, "origin", "dest", due, left)
-
-    in_reach = F.explode(F.sequence(_block(planned + MIN_LAYOVER), _block(planned + MAX_LAYOVER)))
-    arriving = _by_minute(inbound.withColumn("block", in_reach), "ready", leaving=False)
-    leaving = _by_minute(outbound.withColumn("block", _block(planned)), "departures", leaving=True)
-
-    layover, sign = planned - F.col("planned_arrival"), F.col("sign")
-    band = (layover - layover % BAND_MINUTES).cast("int").alias("layover_band")
-    ready, departures = F.col("ready"), F.col("departures")
+    tasks = partitions.num_tasks(flights.sparkSession, 2 * flights.count())
+    bundle = F.pmod(F.xxhash64(*_STATION, "day"), F.lit(tasks * _BUNDLES_PER_TASK))
     return (
-        arriving.withColumnRenamed("planned", "planned_arrival")
-        .join(leaving, _MEETING)
-        .where(layover.between(MIN_LAYOVER, MAX_LAYOVER))
-        .groupBy("airport_code", "carrier", band)
-        .agg(
-            F.sum(sign * _num_flights(ready) * _num_flights(departures)).alias("num_connections"),
-            F.sum(sign * _num_missed(ready, departures)).alias("num_missed"),
-        )
+        _movements(legs)
+        .withColumn("bundle", bundle)
+        .repartition(tasks, "bundle")
+        .groupBy("bundle")
+        .applyInArrow(_count_bundle, _COUNTS_SCHEMA)
         .where(F.col("num_connections") > 0)
+        .groupBy(*_STATION, "layover_band")
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
         .withColumn("missed_share", F.col("num_missed") / F.col("num_connections"))
     )

@@ -4,11 +4,13 @@ import random
 
 from pyspark.sql import functions as F
 
+from offblock import partitions
 from offblock.operators.connections import missed_connections
 from offblock.plans import patterns
 from offblock.plans.sql import load_sql
 from tests import samples
 from tests.compare import assert_matches_sql, assert_rows
+from tests.work import most_rows_of_a_step
 
 
 def test_a_crowded_timetable_gives_what_pairing_its_flights_does(spark, tmp_path):
@@ -31,3 +33,32 @@ def test_billions_of_connections_are_counted_without_being_listed(spark):
     flights = samples.flights(spark, {}, onward, onward | {"dep_delay": -1})
     crowd = flights.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100_000))))
     assert_rows(missed_connections(crowd), [("CLE", "AA", 30, 2 * 10**10, 10**10, 0.5)])
+
+
+def test_a_hub_that_is_busy_every_minute_costs_a_few_rows_per_flight(spark):
+    clocks = [100 * hour + minute for hour in range(24) for minute in range(60)]
+    inbound = [dict.fromkeys(("crs_dep_time", "crs_arr_time", "arr_time"), at) for at in clocks]
+    outbound = [{"origin": "CLE", "dest": "HNL", "crs_dep_time": at} for at in clocks]
+    result = missed_connections(samples.flights(spark, *inbound, *outbound))
+    assert most_rows_of_a_step(result) <= 3 * len(inbound + outbound)
+    pairs = {band: sum(1440 - band - i for i in range(30)) for band in range(30, 180, 30)}
+    assert_rows(result, [("CLE", "AA", band, count, 0, 0.0) for band, count in pairs.items()])
+
+
+def test_the_longest_delays_are_compared_to_the_minute(spark):
+    longest = 2**63 - 1
+    hour, minute = divmod((9 * 60 + 30 + longest + 89) % 1440, 60)
+    inbound = {"dep_delay": longest, "arr_time": 100 * hour + minute}
+    onward = {"origin": "CLE", "dest": "HNL", "crs_dep_time": 1130}
+    delays = (longest, longest - 1, longest - 2, -longest - 1)
+    flights = samples.flights(spark, inbound, *(onward | {"dep_delay": one} for one in delays))
+    assert_rows(missed_connections(flights), [("CLE", "AA", 30, 4, 2, 0.5)])
+
+
+def test_merging_equal_flights_of_a_crowded_day_changes_no_count(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "MAX_TASK_ROWS", 5000)
+    onward = {"origin": "CLE", "dest": "HNL", "crs_dep_time": 1130}
+    back = onward | {"dest": "JFK"}
+    flights = samples.flights(spark, {}, onward, onward | {"dep_delay": -1}, back)
+    crowd = flights.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(10_000))))
+    assert_rows(missed_connections(crowd), [("CLE", "AA", 30, 2 * 10**8, 10**8, 0.5)])
