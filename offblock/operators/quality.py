@@ -6,11 +6,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offblock import partitions
 from offblock.functions import clock
 from offblock.functions.delay import is_delayed
 from offblock.functions.text import matches
 from offblock.operators.cleaning import is_complete
 from offblock.schemas import ARCHIVE_FIELDS
+from offblock.workspace import JoinSide, materialize
 
 _CLOCK_FIELDS = ("dep_time", "crs_dep_time", "arr_time", "crs_arr_time")
 _AIRPORT_CODE = "[A-Z]{3}"
@@ -50,13 +52,9 @@ def plausibility_checks(flights: DataFrame) -> DataFrame:
     return failing_ids.agg(F.array(results).alias("checks")).select(F.inline("checks"))
 
 
-def duplicate_groups(flights: DataFrame) -> DataFrame:
-    """One row per group of records that agree in everything but their id.
-
-    Copies are counted within each task before the shuffle, so even a huge group stays cheap.
-    """
+def _groups_of_copies(records: DataFrame) -> DataFrame:
     return (
-        flights.groupBy(*ARCHIVE_FIELDS)
+        records.groupBy("fingerprint", *ARCHIVE_FIELDS)
         .agg(
             F.min("flight_id").alias("first_flight_id"),
             F.max("flight_id").alias("last_flight_id"),
@@ -67,6 +65,27 @@ def duplicate_groups(flights: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_groups(flights: DataFrame) -> DataFrame:
+    """One row per group of records that agree in everything but their id.
+
+    Only records whose fingerprint recurs can be copies, and those are compared field by field. If
+    their groups are too many for a task to hold, the records are shuffled before they are counted.
+    A huge group is always counted within each task first, so it stays cheap.
+    """
+    num_flights = flights.count()
+    records = flights.withColumn("fingerprint", F.xxhash64(*ARCHIVE_FIELDS))
+    fingerprints = partitions.spread(records.select("fingerprint"), num_flights, "fingerprint")
+    recurring = materialize(fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1))
+    if recurring.count() <= partitions.MAX_TASK_ROWS:
+        suspects = JoinSide.of_stored(recurring, ["fingerprint"]).for_join()
+        return _groups_of_copies(records.join(suspects, "fingerprint", "semi"))
+    is_huge = F.col("count") > partitions.MAX_TASK_ROWS
+    huge = JoinSide.of_stored(recurring, ["fingerprint"], is_huge).for_join()
+    crowds, others = (records.join(huge, "fingerprint", how) for how in ("semi", "anti"))
+    others = partitions.spread(others, num_flights, "fingerprint")
+    return _groups_of_copies(crowds).union(_groups_of_copies(others))
+
+
 def cleaning_loss(flights: DataFrame) -> DataFrame:
     """Per carrier and month, why cleaning drops records and how many known delays go with them."""
     fates = ("no_departure", "no_arrival", "other_incomplete", "num_kept")

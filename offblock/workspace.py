@@ -94,9 +94,13 @@ class JoinSide:
     def is_empty(self) -> bool:
         return self.num_bytes == 0
 
+    @property
+    def is_small(self) -> bool:
+        return self.num_bytes <= MAX_BROADCAST_BYTES
+
     def for_join(self) -> DataFrame:
         """The measured part, marked for broadcast only if it is small enough."""
-        return F.broadcast(self.joined) if self.num_bytes <= MAX_BROADCAST_BYTES else self.joined
+        return F.broadcast(self.joined) if self.is_small else self.joined
 
     def select_from(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that match this side's only column.
