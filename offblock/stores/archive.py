@@ -12,6 +12,7 @@ from offblock.functions.clock import period
 from offblock.functions.delay import EXACT_SUM
 from offblock.operators.cleaning import complete_flights
 from offblock.operators.corrections import FILING_COLUMNS, latest_corrections
+from offblock.partitions import num_tasks, spread
 from offblock.schemas import ARCHIVE_FIELDS, TABLES, ddl
 from offblock.sources.tables import literal_table
 from offblock.stores.batches import BatchTable, LedgerTable
@@ -64,8 +65,7 @@ class FlightArchive:
         if 0 < len(live) <= self._max_changes and changed <= self._room(live[0]):
             self._commit(_with_folders(winners).hint("rebalance", "period"), False, num_winners)
         else:
-            merged = _overlay(self._stored(batches), winners)
-            self._commit(merged, True, merged.count())
+            self._commit_snapshot(self._stored(batches), winners)
 
     def flights(self, month: tuple[int, int] | None = None) -> DataFrame:
         """The current flights, each with the ``correction_id`` that last replaced it, if any.
@@ -87,6 +87,17 @@ class FlightArchive:
         entry = literal_table(self._spark, [(is_snapshot, num_rows)], _BATCH_KIND)
         self._table.commit(rows, entry, partition_by=list(_FOLDERS))
 
+    def _commit_snapshot(self, flights: DataFrame, winners: DataFrame) -> None:
+        """Write in tasks of bounded size, since each sorts all its rows by folder."""
+        replaced = JoinSide.of_stored(winners, ["flight_id"])
+        merged = _overlay(flights, replaced)
+        num_rows = merged.count()
+        # A join that shuffles has already cut the flights to size.
+        if replaced.is_small:
+            tasks = num_tasks(self._spark, num_rows)
+            merged = merged.repartitionByRange(tasks, *_FOLDERS, "flight_id")
+        self._commit(merged, True, num_rows)
+
     def _live_batches(self) -> list[Row]:
         """The ledger entries of the newest snapshot and of the changes since, in order."""
         ledger = self._table.ledger()
@@ -99,7 +110,7 @@ class FlightArchive:
         snapshot = self._table.read(batches[:1]).drop("batch")
         if len(batches) == 1:
             return snapshot
-        return _overlay(snapshot, self._table.read(batches[1:]))
+        return _overlay(snapshot, JoinSide.of_stored(self._table.read(batches[1:]), ["flight_id"]))
 
 
 class RouteSummary:
@@ -165,10 +176,14 @@ def _with_folders(filings: DataFrame) -> DataFrame:
     return filings.withColumns({"period": month, "corrected": corrected})
 
 
-def _overlay(flights: DataFrame, filings: DataFrame) -> DataFrame:
+def _overlay(flights: DataFrame, filings: JoinSide) -> DataFrame:
     """Replace flights by the winners of stored filings, without a shuffle if those are few."""
-    replaced = JoinSide.of_stored(filings, ["flight_id"]).for_join()
-    winners = _with_folders(latest_corrections(filings))
+    replaced = filings.for_join()
+    if not filings.is_small:
+        num_rows = flights.count() + replaced.count()
+        flights = spread(flights, num_rows, "flight_id")
+        replaced = spread(replaced, num_rows, "flight_id").hint("shuffle_hash")
+    winners = _with_folders(latest_corrections(filings.rows))
     return flights.join(replaced, "flight_id", "anti").unionByName(winners)
 
 

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from offblock import partitions, workspace
 from offblock.folders import atomic_folder, publish
 from offblock.operators.parsing import ingest_flights
 from offblock.plans import ingestion, upkeep
@@ -184,6 +185,20 @@ def test_a_merge_writes_only_what_its_corrections_change(spark, tmp_path):
     assert_rows(archive.flights((2007, 3)).select("flight_id", "correction_id"), march)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, workspace.MAX_BROADCAST_BYTES])
+def test_no_task_writes_much_of_a_snapshot(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(partitions, "MAX_TASK_ROWS", 100)
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    original = samples.flights(spark, *({"flight_month": 1 + i % 2} for i in range(1000)))
+    withdrawal = {"flight_id": 1, "issued_at": samples.NOON, "withdrawn": True}
+    archive = FlightArchive(original.coalesce(1), str(tmp_path))
+    archive.merge(samples.table(spark, "flight_corrections", [withdrawal]))
+    assert_rows(archive.flights().select("flight_id"), [(i,) for i in range(2, 1001)])
+    writer = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)
+    written = spark.read.parquet(str(tmp_path)).select(writer.alias("task")).groupBy("task").count()
+    assert max(rows for _, rows in written.collect()) <= 150
+
+
 def test_refreshing_in_instalments_equals_a_fresh_summary(
     spark, odd_data, tmp_path, instalments, stopped_before
 ):
