@@ -1,7 +1,9 @@
 """Forecasting a flight's delay from what was known shortly before it was due.
 
-Departures are counted per minute, and running totals over those counts say how an airport or route
-stood at any cutoff. No flights are paired, and no window grows with an airport's traffic.
+Running totals over the departures say how an airport or route stood at any cutoff, so no flights
+are paired. A route's history is part of the cutoff's day, part of the day 28 days before, and whole
+days between, of which only the total matters. Flights are therefore shuffled once, into lanes: a
+few days of one airport that lie 28 days apart.
 """
 
 from collections.abc import Sequence
@@ -13,13 +15,17 @@ from pyspark.sql import functions as F
 from offblock.functions.clock import MINUTES_PER_DAY, scheduled_minute
 from offblock.models.features import labeled_examples
 from offblock.models.training import fit_probability
-from offblock.workspace import JoinSide, materialize, scratch
+from offblock.partitions import spread
+from offblock.workspace import materialize
 
 LEAD_MINUTES = 60
 FEATURES = ("dep_hour", "recent_share", "route_share")
 
 # A flight that is further off than the calendar is long is in no other flight's history.
 _CALENDAR_MINUTES = 10_000 * 366 * MINUTES_PER_DAY
+_ROUTE_DAYS = 28
+# Longer lanes make larger windows, and shorter ones more flights that two lanes need.
+_LANE_DAYS = 4
 
 
 @dataclass(frozen=True)
@@ -30,57 +36,110 @@ class History:
     keys: Sequence[str]
     span: int
 
-    def at_cutoffs(self, minutes: DataFrame) -> DataFrame:
-        """Per ``cutoff``, a struct of the history's name: how many ``left`` and were ``delayed``.
+    def _within_span(self, count: str) -> Column:
+        """The sum of ``count`` over the span before a row's ``minute``, in the row's lane.
 
-        Time is cut into blocks of a few spans, and the end of each is lent to the next. Two running
-        totals stand in for a sliding sum, which Spark would add up anew for every row.
+        Two running totals stand in for a sliding sum, which Spark would add up anew for every row.
         """
-        minute, block_minutes = F.col("minute"), 8 * self.span
-        own_block = F.floor(minute / block_minutes)
-        blocks = F.sequence(own_block, F.floor((minute + self.span) / block_minutes))
-        in_order = Window.partitionBy(*self.keys, "block").orderBy("minute")
-
-        def within_span(count: str) -> Column:
-            to_end, to_start = (
-                F.zeroifnull(F.sum(count).over(in_order.rangeBetween(Window.unboundedPreceding, i)))
-                for i in (-1, -1 - self.span)
-            )
-            return (to_end - to_start).alias(count)
-
-        return (
-            minutes.withColumn("block", F.explode(blocks))
-            .withColumn(self.name, F.struct(within_span("left"), within_span("delayed")))
-            .where(F.col("is_cutoff") & (F.col("block") == own_block))
-            .select(*self.keys, minute.alias("cutoff"), self.name)
+        in_order = Window.partitionBy("lane", *self.keys).orderBy("minute")
+        to_end, to_start = (
+            F.zeroifnull(F.sum(count).over(in_order.rangeBetween(Window.unboundedPreceding, i)))
+            for i in (-1, -1 - self.span)
         )
+        return to_end - to_start
 
-    def features(self, lead_minutes: int) -> list[Column]:
-        """The count and share of delays, without the flight itself if it left that early."""
+    def counts(self, lead_minutes: int) -> dict[str, Column]:
+        """How many left and were delayed, without the flight itself if it left that early."""
         earliest, latest = -lead_minutes - self.span, -lead_minutes - 1
         is_own = F.col("dep_delay").between(earliest, latest).cast("int")
-        others = F.col(self.name)["left"] - is_own
-        delayed = F.col(self.name)["delayed"] - is_own * F.col("label")
-        share = F.zeroifnull(F.try_divide(delayed, others))
-        return [others.alias(f"num_{self.name}"), share.alias(f"{self.name}_share")]
+        return {
+            f"num_{self.name}": self._within_span("left") - is_own,
+            f"delayed_{self.name}": self._within_span("delayed") - is_own * F.col("label"),
+        }
+
+    def features(self) -> list[Column]:
+        """From the ``counts``, the number of flights and their share of delays."""
+        others = F.col(f"num_{self.name}")
+        share = F.zeroifnull(F.try_divide(f"delayed_{self.name}", others))
+        return [others, share.alias(f"{self.name}_share")]
 
 
 AIRPORT_HISTORY = History("recent", ("origin",), 180)
-ROUTE_HISTORY = History("route", ("origin", "dest"), 28 * MINUTES_PER_DAY)
+ROUTE_HISTORY = History("route", ("origin", "dest"), _ROUTE_DAYS * MINUTES_PER_DAY)
+
+
+def _day(minute: Column) -> Column:
+    return F.floor(minute / MINUTES_PER_DAY)
+
+
+def _lane(day: Column) -> Column:
+    """The first day of the lane that holds this one."""
+    return day - F.pmod(day, _LANE_DAYS * _ROUTE_DAYS) + F.pmod(day, _ROUTE_DAYS)
+
+
+def _whole_days(examples: DataFrame) -> DataFrame:
+    """Per route and day with a cutoff, the whole days of its history as a single departure.
+
+    That lies a day before the day starts: in the route's span, and out of the airport's.
+    """
+    departure = (_day(F.col("departed")), F.lit(1), F.col("label"), F.lit(False))
+    cutoff = (_day(F.col("cutoff")), F.lit(0), F.lit(0), F.lit(True))
+    both = F.stack(F.lit(2), *departure, *cutoff).alias("day", "left", "delayed", "is_cutoff")
+    by_day = Window.partitionBy(*ROUTE_HISTORY.keys).orderBy("day")
+    between = by_day.rangeBetween(1 - _ROUTE_DAYS, -1)
+    totals = (F.sum(F.sum(name)).over(between).alias(name) for name in ("left", "delayed"))
+    return (
+        examples.select(*ROUTE_HISTORY.keys, both)
+        .groupBy(*ROUTE_HISTORY.keys, "day")
+        .agg(*totals, F.max("is_cutoff").alias("is_cutoff"))
+        .where(F.col("is_cutoff") & (F.col("left") > 0))
+        .select(
+            *ROUTE_HISTORY.keys,
+            _lane(F.col("day")).alias("lane"),
+            ((F.col("day") - 1) * MINUTES_PER_DAY).alias("departed"),
+            "left",
+            "delayed",
+            F.lit(True).alias("on_route"),
+        )
+    )
 
 
-def _per_minute(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    counts = (F.sum(name).alias(name) for name in ("left", "delayed"))
-    return events.groupBy(*keys, "minute").agg(*counts, F.max("is_cutoff").alias("is_cutoff"))
+def _in_lanes(examples: DataFrame) -> DataFrame:
+    """Each flight in the lane of its cutoff, and as a bare departure in others that count it."""
+    departed, lane = F.col("departed"), F.col("lane")
+    lanes = {
+        "cutoff_lane": F.col("cutoff"),
+        "own_lane": departed,
+        "airport_lane": departed + AIRPORT_HISTORY.span,
+        "route_lane": departed + ROUTE_HISTORY.span,
+    }
+    asked = ("cutoff", "dep_delay", "flight_id", "flight_year", "dep_hour")
+    return (
+        examples.withColumns({name: _lane(_day(minute)) for name, minute in lanes.items()})
+        .withColumn("lane", F.explode(F.array_distinct(F.array(*lanes))))
+        .select(
+            *ROUTE_HISTORY.keys,
+            "lane",
+            "departed",
+            F.lit(1).alias("left"),
+            F.col("label").alias("delayed"),
+            ((lane == F.col("own_lane")) | (lane == F.col("route_lane"))).alias("on_route"),
+            *(F.when(lane == F.col("cutoff_lane"), F.col(name)).alias(name) for name in asked),
+        )
+    )
 
 
-def _events(examples: DataFrame) -> DataFrame:
+def _events(lanes: DataFrame) -> DataFrame:
     """Each flight at the ``minute`` when it left, and once more, uncounted, at its cutoff."""
-    delay = F.greatest(F.least("dep_delay", F.lit(_CALENDAR_MINUTES)), F.lit(-_CALENDAR_MINUTES))
-    departure = (F.col("due") + delay, F.lit(1), F.col("label"), F.lit(False))
-    cutoff = (F.col("cutoff"), F.lit(0), F.lit(0), F.lit(True))
-    both = F.stack(F.lit(2), *departure, *cutoff).alias("minute", "left", "delayed", "is_cutoff")
-    return examples.select("origin", "dest", both)
+    is_cutoff, has_cutoff = F.col("is_cutoff"), F.isnotnull("cutoff")
+    kinds = F.when(has_cutoff, F.lit([False, True])).otherwise(F.lit([False]))
+    counts = {name: F.when(is_cutoff, 0).otherwise(F.col(name)) for name in ("left", "delayed")}
+    minute = F.when(is_cutoff, F.col("cutoff")).otherwise(F.col("departed"))
+    return (
+        lanes.withColumn("is_cutoff", F.explode(kinds))
+        .withColumn("label", F.when(is_cutoff, F.col("delayed")).cast("int"))
+        .withColumns({"minute": minute, **counts})
+    )
 
 
 def known_before_departure(flights: DataFrame, lead_minutes: int = LEAD_MINUTES) -> DataFrame:
@@ -89,21 +148,25 @@ def known_before_departure(flights: DataFrame, lead_minutes: int = LEAD_MINUTES)
     Takes complete flights, and leaves out those with an impossible date or scheduled time. Nothing
     that left at the cutoff or later counts, and a share of no flights is 0.
     """
+    delay = F.greatest(F.least("dep_delay", F.lit(_CALENDAR_MINUTES)), F.lit(-_CALENDAR_MINUTES))
     examples = (
         labeled_examples(flights)
         .withColumn("due", scheduled_minute())
         .where(F.isnotnull("due"))
-        .withColumn("cutoff", F.col("due") - lead_minutes)
+        .withColumns({"cutoff": F.col("due") - lead_minutes, "departed": F.col("due") + delay})
     )
-    with scratch(flights.sparkSession) as store:
-        minutes = store(_per_minute(_events(examples), ROUTE_HISTORY.keys))
-        airports = store(AIRPORT_HISTORY.at_cutoffs(_per_minute(minutes, AIRPORT_HISTORY.keys)))
-        known = store(ROUTE_HISTORY.at_cutoffs(minutes).join(airports, ["origin", "cutoff"]))
-        informed = examples.join(JoinSide.of_stored(known).for_join(), ["origin", "dest", "cutoff"])
-        features = [*AIRPORT_HISTORY.features(lead_minutes), *ROUTE_HISTORY.features(lead_minutes)]
-        return materialize(
-            informed.select("flight_id", "flight_year", "label", "dep_hour", *features)
-        )
+    lanes = _in_lanes(examples).unionByName(_whole_days(examples), allowMissingColumns=True)
+    recent, route = AIRPORT_HISTORY.counts(lead_minutes), ROUTE_HISTORY.counts(lead_minutes)
+    flight = ["flight_id", "flight_year", "label", "dep_hour"]
+    counted = materialize(
+        _events(spread(lanes, 2 * flights.count(), "lane", "origin"))
+        .withColumns(recent)
+        .where(F.col("is_cutoff") | F.col("on_route"))
+        .withColumns(route)
+        .where("is_cutoff")
+        .select(*flight, *recent, *route)
+    )
+    return counted.select(*flight, *AIRPORT_HISTORY.features(), *ROUTE_HISTORY.features())
 
 
 def forecast_delays(

@@ -29,6 +29,7 @@ from offblock.models.features import (
 )
 from offblock.models.linear import LinearModel
 from offblock.models.penalised import Trial, fit_trials
+from offblock.partitions import for_grouping
 from offblock.workspace import broadcast_if_small, materialize, scratch
 
 MAX_ITERATIONS = 100
@@ -134,8 +135,9 @@ def fit_probability(flights: DataFrame, numeric: Sequence[str]) -> Column:
 
     It has an intercept and no penalty. Equal rows are merged before the solver's passes.
     """
+    equal = for_grouping(flights, *numeric, "label").groupBy(*numeric, "label")
     with scratch(flights.sparkSession) as store:
-        merged = store(flights.groupBy(*numeric, "label").agg(F.count("*").alias("copies")))
+        merged = store(equal.agg(F.count("*").alias("copies")))
         counts = merged.agg(count_flights(), count_flights(F.col("label") == 1)).first()
         _require_both_labels(*counts)
         vectors = VectorAssembler(inputCols=list(numeric), outputCol="features").transform(merged)

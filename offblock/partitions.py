@@ -20,3 +20,9 @@ def num_tasks(spark: SparkSession, num_rows: int) -> int:
 def spread(rows: DataFrame, num_rows: int, *keys: str) -> DataFrame:
     """Shuffle about ``num_rows`` rows so that grouping by ``keys`` needs no further shuffle."""
     return rows.repartition(num_tasks(rows.sparkSession, num_rows), *keys)
+
+
+def for_grouping(rows: DataFrame, *keys: str) -> DataFrame:
+    """Count the rows, and ``spread`` them if a task might not hold their groups."""
+    num_rows = rows.count()
+    return spread(rows, num_rows, *keys) if num_rows > MAX_TASK_ROWS else rows

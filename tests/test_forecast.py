@@ -1,5 +1,8 @@
 """The forecast before departure: what it may know, and how well it fits, on made-up flights."""
 
+import random
+from datetime import date, timedelta
+
 import numpy as np
 import pytest
 
@@ -9,6 +12,7 @@ from offblock.plans.sql import load_sql
 from offblock.plans.training import pre_departure_delay_forecast
 from tests import samples
 from tests.compare import assert_matches_sql, assert_rows
+from tests.work import stages_run
 
 
 @pytest.mark.parametrize("data", ["small_data", "odd_data", "empty_data"])
@@ -51,3 +55,24 @@ def test_a_year_that_teaches_nothing_is_refused(spark, year, message):
     flights = samples.flights(spark, {}, {"flight_year": 2008, "dep_delay": 99})
     with pytest.raises(ValueError, match=message):
         forecast_delays(flights, year)
+
+
+def test_months_of_night_flights_match_their_sql_and_are_shuffled_about_once(spark, tmp_path):
+    draw = random.Random(7)
+
+    def flight():
+        day = date(1969, 10, 1) + timedelta(draw.randrange(240))
+        return samples.USUAL_FLIGHT | {
+            "flight_year": day.year,
+            "flight_month": day.month,
+            "day_of_month": day.day,
+            "crs_dep_time": draw.choice([0, 59, 100, 101, 359, 400, 1200, 2059, 2100, 2359, 2400]),
+            "dep_delay": draw.choice([0, 0, 0, 1, 16, 60, -61, -241, 1440, -1440, 20160, -40380]),
+            "dest": draw.choice(["CLE", "HNL"]),
+        }
+
+    data_dir = samples.write_tables(tmp_path, flights=[flight() for _ in range(3000)])
+    with stages_run(spark) as stages:
+        known = known_before_departure(archived_flights(spark, data_dir))
+    assert_matches_sql(known, load_sql("known_before_departure"), data_dir)
+    assert sum(stage.rows_shuffled for stage in stages) < 2.5 * 3000
