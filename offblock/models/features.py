@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from offblock.functions.delay import is_delayed
 from offblock.operators.cleaning import with_hour
 from offblock.operators.ordering import in_sorted_parts
+from offblock.partitions import for_grouping
 from offblock.sources.tables import literal_table
-from offblock.workspace import JoinSide, row_bytes
+from offblock.workspace import JoinSide, materialize, row_bytes
 
 # The delay model's numeric features, unscaled, in the order of their slots.
 NUMERIC_FEATURES = (
@@ -78,6 +79,11 @@ def merge_copies(examples: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def store_merged(examples: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``merge_copies`` as a stored table, for columns with more combinations than a task holds."""
+    return materialize(merge_copies(for_grouping(examples, *columns, "label"), columns))
+
+
 def index_category(examples: DataFrame, category: str = "dest") -> DataFrame:
     """Each code of a column with its ``num_flights`` and its number from 0, most frequent first."""
     space = FeatureSpace.fit(examples, [category], numeric=())

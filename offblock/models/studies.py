@@ -21,7 +21,7 @@ from offblock.models.features import (
     FeatureSpace,
     assign_folds,
     labeled_examples,
-    merge_copies,
+    store_merged,
     train_test_split,
 )
 from offblock.models.grouped import GroupedModels
@@ -35,7 +35,7 @@ from offblock.models.training import (
     train_forest,
 )
 from offblock.operators.cleaning import from_origin
-from offblock.workspace import broadcast_if_small, checkpoint, materialize
+from offblock.workspace import broadcast_if_small, checkpoint
 
 REG_PARAMS = (0.0, 0.001, 0.01, 0.1, 1.0)
 CLASSIFIERS = {"base_rate": train_base_rate, "logistic": train_delay_model, "trees": train_forest}
@@ -113,8 +113,8 @@ def network_report(flights: DataFrame) -> DataFrame:
 
 def per_origin_report(flights: DataFrame) -> DataFrame:
     """A separate model for every origin whose training flights hold both labels."""
-    examples = materialize(
-        merge_copies(split_examples(flights), ["origin", "dest", *NUMERIC_FEATURES, "split_name"])
+    examples = store_merged(
+        split_examples(flights), ["origin", "dest", *NUMERIC_FEATURES, "split_name"]
     )
     in_training = F.col("split_name") == TRAIN
     train_label = F.when(in_training, F.col("label"))
@@ -176,7 +176,7 @@ def cross_validate(
     penalty with the lowest validation loss is marked as best, and the strongest among equals.
     """
     assigned = assign_folds(labeled_examples(flights), "flight_id", folds)
-    examples = materialize(merge_copies(assigned, ["dest", *NUMERIC_FEATURES, "fold"]))
+    examples = store_merged(assigned, ["dest", *NUMERIC_FEATURES, "fold"])
     trials = [Trial(value, fold) for value in set(map(float, reg_params)) for fold in range(folds)]
     models = fit_trials(FeatureSpace.fit(examples), examples, trials, MAX_ITERATIONS)
     figures = _trial_figures(examples, trials, models)

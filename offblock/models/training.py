@@ -25,12 +25,12 @@ from offblock.models.features import (
     TEST,
     TRAIN,
     FeatureSpace,
-    merge_copies,
+    store_merged,
 )
 from offblock.models.linear import LinearModel
 from offblock.models.penalised import Trial, fit_trials
 from offblock.partitions import for_grouping
-from offblock.workspace import broadcast_if_small, materialize, scratch
+from offblock.workspace import broadcast_if_small, scratch
 
 MAX_ITERATIONS = 100
 
@@ -78,7 +78,7 @@ class TrainingSet:
         """Read labelled examples once. Without a ``split_name``, all are for training."""
         if "split_name" not in examples.columns:
             examples = examples.withColumn("split_name", F.lit(TRAIN))
-        merged = materialize(merge_copies(examples, [*numeric, *categories, "split_name"]))
+        merged = store_merged(examples, [*numeric, *categories, "split_name"])
         in_training = F.col("split_name") == TRAIN
         counted = {"train_rows": in_training, "train_delayed": in_training & (F.col("label") == 1)}
         space, counts = FeatureSpace.fit_and_count(merged, categories, numeric, counted)

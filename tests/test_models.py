@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from offblock import workspace
+from offblock import partitions, workspace
 from offblock.models import clustering, features, studies
 from offblock.models.features import YEARLESS_FEATURES, FeatureSpace, labeled_examples
 from offblock.models.grouped import GroupedModels
@@ -27,6 +27,7 @@ from offblock.sources.tables import literal_table, read_table
 from tests import brute_force
 from tests.compare import assert_rows, spark_rows
 from tests.samples import USUAL_FLIGHT, flights
+from tests.work import stages_run
 
 BOTH_INPUTS = pytest.mark.parametrize("data_dir", ["medium_data", "odd_data"], indirect=True)
 
@@ -438,3 +439,12 @@ def test_few_distinct_profiles_each_get_a_cluster(spark, levels):
     profiles = literal_table(spark, [(level, 0.0, 0.0) for level in levels * 3], schema)
     clustered = clustering.cluster_profiles(profiles).select("cluster_id", "center_distance")
     assert_rows(clustered, [(number, 0.0) for number in range(len(levels))] * 3)
+
+
+def test_more_examples_are_merged_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "MAX_TASK_ROWS", 50)
+    rows = flights(spark, *({"distance": i // 2, "dep_delay": i % 2} for i in range(1000)))
+    with stages_run(spark) as stages:
+        merged = TrainingSet.of(labeled_examples(rows.coalesce(1)), ("dest", "origin")).examples
+    assert max(stage.num_tasks for stage in stages) >= 20
+    assert_rows(merged.select("distance", "copies", "dep_delay"), [(i, 2, 0.5) for i in range(500)])
