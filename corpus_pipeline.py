@@ -12,6 +12,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.folders import exists, publish
+from offblock.llm.batches import limit_batches, limited_batches
 from offblock.llm.decontamination import decontaminate
 from offblock.llm.jaccard import drop_near_duplicates
 from offblock.llm.jobs import pack_for_training, pseudonym_key, read_corpus
@@ -31,7 +32,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows with 5% or more of their words from the benchmark. Wordless ones stay."""
+    """Drop the rows with 5% or more of their words from the benchmark. Wordless ones stay.
+
+    The search runs only when the result is written, so its limit on batches stays on the session.
+    ``run`` lifts it at the end.
+    """
+    limit_batches(spark)
     return decontaminate(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
@@ -61,17 +67,18 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     goes on after the last one finished. Without, only the last result is kept.
     """
     docs = read_corpus(spark, sf_dir, "documents")
-    if folder is None:
-        *cleaning, (_, last_stage) = STAGES
-        with scratch(spark) as store:
-            for _, stage in cleaning:
-                docs = store(stage(spark, docs, sf_dir))
-            return materialize(last_stage(spark, docs, sf_dir))
-    for name, stage in STAGES:
-        if not exists(spark, f"{folder}/{name}"):
-            publish(stage(spark, docs, sf_dir), f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    with limited_batches(spark):
+        if folder is None:
+            *cleaning, (_, last_stage) = STAGES
+            with scratch(spark) as store:
+                for _, stage in cleaning:
+                    docs = store(stage(spark, docs, sf_dir))
+                return materialize(last_stage(spark, docs, sf_dir))
+        for name, stage in STAGES:
+            if not exists(spark, f"{folder}/{name}"):
+                publish(stage(spark, docs, sf_dir), f"{folder}/{name}")
+            docs = spark.read.parquet(f"{folder}/{name}")
+        return docs
 
 
 if __name__ == "__main__":

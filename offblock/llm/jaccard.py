@@ -33,6 +33,7 @@ from offblock.llm.arrays import (
     slices,
     stable_order,
 )
+from offblock.llm.batches import limited_batches
 from offblock.llm.components import connected_components, relabel
 from offblock.llm.postings import bucket_count, shared_postings
 from offblock.llm.shingles import fold, overlap, overlap_bound, shingle_sets, signatures
@@ -320,7 +321,7 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     their own size and are in one component. A row with a null id has a null component and links
     with nothing. Other columns are ignored, and an empty table gives an empty result.
     """
-    with scratch(docs.sparkSession) as store:
+    with limited_batches(docs.sparkSession), scratch(docs.sparkSession) as store:
         join = _SelfJoin(docs, similarity, store)
         link = partial(join.compare, finish=_join_components, schema="node bigint, label bigint")
         central_links = link(join.members.withColumn("is_probe", F.expr("doc_id = centre")))
@@ -340,7 +341,7 @@ def jaccard_links(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     link between different sets is listed, so many near copies of one text give very many rows;
     finding the components avoids that work. Odd rows are treated as they are there.
     """
-    with scratch(docs.sparkSession) as store:
+    with limited_batches(docs.sparkSession), scratch(docs.sparkSession) as store:
         join = _SelfJoin(docs, similarity, store)
         everyone = join.members.withColumn("is_probe", F.lit(True))
         links = join.compare(everyone, _list_links, "doc_id long, other_id long, jaccard double")

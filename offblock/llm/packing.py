@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from offblock.llm.arrays import binary_column, chunks, flat_bytes, offsets_of, owners
+from offblock.llm.batches import limited_batches
 from offblock.llm.expressions import or_empty
 from offblock.llm.words import WordCache, per_worker, split_words
 from offblock.sources.tables import literal_table
@@ -188,7 +189,8 @@ def pack_documents(
     that repeat or have a null id are each packed like any other. Other columns are ignored, and an
     empty table gives an empty result.
     """
-    pieces = materialize(tokenize_pieces(docs, tokenizer_file, end_id, capacity, by_word))
+    with limited_batches(docs.sparkSession):
+        pieces = materialize(tokenize_pieces(docs, tokenizer_file, end_id, capacity, by_word))
     histogram = dict(pieces.groupBy("length").count().collect())
     schema = ", ".join(f"{name} bigint" for name in Slots._fields)
     plan = literal_table(docs.sparkSession, plan_slots(histogram, capacity), schema)
