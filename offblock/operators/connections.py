@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from offblock import partitions
 from offblock.functions import clock
 from offblock.functions.clock import MINUTES_PER_DAY
+from offblock.workspace import checkpoint
 
 MIN_LAYOVER, MAX_LAYOVER, BAND_MINUTES = 30, 179, 30
 # Clocks are local, so a westbound flight may seem to land this long before it leaves.
@@ -169,7 +170,7 @@ def missed_connections(flights: DataFrame) -> DataFrame:
     )
     tasks = partitions.num_tasks(flights.sparkSession, 2 * flights.count())
     bundle = F.pmod(F.xxhash64(*_STATION, "day"), F.lit(tasks * _BUNDLES_PER_TASK))
-    return (
+    counts = (
         _movements(legs)
         .withColumn("bundle", bundle)
         .repartition(tasks, "bundle")
@@ -180,3 +181,6 @@ def missed_connections(flights: DataFrame) -> DataFrame:
         .agg(*(F.sum(name).alias(name) for name in _COUNTS))
         .withColumn("missed_share", F.col("num_missed") / F.col("num_connections"))
     )
+    # Files are split only when a job runs, so the small result is computed here.
+    with partitions.split_scans(flights.sparkSession, tasks):
+        return checkpoint(counts)

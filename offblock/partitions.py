@@ -5,10 +5,13 @@ gigabytes once it is sorted or held in a hash table.
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 MIN_TASK_ROWS, MAX_TASK_ROWS = 50_000, 500_000
+SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def num_tasks(spark: SparkSession, num_rows: int) -> int:
@@ -17,6 +20,24 @@ def num_tasks(spark: SparkSession, num_rows: int) -> int:
     return max(1, busy, math.ceil(num_rows / MAX_TASK_ROWS))
 
 
+@contextmanager
+def split_scans(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Have the block's jobs read files in about ``tasks`` splits, unless they would be in more.
+
+    A task that feeds a shuffle of over 200 partitions holds all its rows until it ends. Parquet is
+    split between row groups only. After the block, the session is as it was.
+    """
+    own = spark.conf.get(SPLITS_SETTING, None)
+    spark.conf.set(SPLITS_SETTING, max(tasks, int(own or spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(SPLITS_SETTING)
+        else:
+            spark.conf.set(SPLITS_SETTING, own)
+
+
 def spread(rows: DataFrame, num_rows: int, *keys: str) -> DataFrame:
     """Shuffle about ``num_rows`` rows so that grouping by ``keys`` needs no further shuffle."""
     return rows.repartition(num_tasks(rows.sparkSession, num_rows), *keys)

@@ -2,15 +2,17 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from offblock import partitions
+from offblock.operators import connections
 from offblock.operators.connections import missed_connections
 from offblock.plans import patterns
 from offblock.plans.sql import load_sql
 from tests import samples
 from tests.compare import assert_matches_sql, assert_rows
-from tests.work import most_rows_of_a_step
+from tests.work import most_rows_of_a_step, stages_run
 
 
 def test_a_crowded_timetable_gives_what_pairing_its_flights_does(spark, tmp_path):
@@ -35,7 +37,9 @@ def test_billions_of_connections_are_counted_without_being_listed(spark):
     assert_rows(missed_connections(crowd), [("CLE", "AA", 30, 2 * 10**10, 10**10, 0.5)])
 
 
-def test_a_hub_that_is_busy_every_minute_costs_a_few_rows_per_flight(spark):
+def test_a_hub_that_is_busy_every_minute_costs_a_few_rows_per_flight(spark, monkeypatch):
+    # A checkpoint would hide the steps whose rows are counted below.
+    monkeypatch.setattr(connections, "checkpoint", lambda frame: frame)
     clocks = [100 * hour + minute for hour in range(24) for minute in range(60)]
     inbound = [dict.fromkeys(("crs_dep_time", "crs_arr_time", "arr_time"), at) for at in clocks]
     outbound = [{"origin": "CLE", "dest": "HNL", "crs_dep_time": at} for at in clocks]
@@ -62,3 +66,28 @@ def test_merging_equal_flights_of_a_crowded_day_changes_no_count(spark, monkeypa
     flights = samples.flights(spark, {}, onward, onward | {"dep_delay": -1}, back)
     crowd = flights.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(10_000))))
     assert_rows(missed_connections(crowd), [("CLE", "AA", 30, 2 * 10**8, 10**8, 0.5)])
+
+
+def test_the_archive_is_read_in_tasks_sized_by_its_rows(spark, tmp_path, setting, monkeypatch):
+    monkeypatch.setattr(partitions, "MAX_TASK_ROWS", 1000)
+    setting("spark.sql.files.minPartitionNum", "2")
+    onward = {"origin": "CLE", "dest": "HNL", "crs_dep_time": 1130}
+    odd = [{"carrier": None}, {"dest": None}, {"dep_delay": None}, {"arr_time": 1275}]
+    flights = samples.flights(spark, {}, onward, onward | {"dep_delay": -1}, *odd)
+    copies = flights.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(2000))))
+    copies.repartition(32).write.parquet(f"{tmp_path}/flights.parquet")
+    with stages_run(spark) as stages:
+        result = patterns.missed_connections(spark, str(tmp_path))
+        assert_rows(result, [("CLE", "AA", 30, 8 * 10**6, 4 * 10**6, 0.5)])
+    scan = max(stages, key=lambda stage: stage.rows_shuffled)
+    assert scan.rows_shuffled <= scan.num_tasks * partitions.MAX_TASK_ROWS
+    assert spark.conf.get("spark.sql.files.minPartitionNum") == "2"
+
+
+def test_splitting_scans_leaves_the_session_as_it_was(spark, setting):
+    with pytest.raises(InterruptedError), partitions.split_scans(spark, 1000):
+        raise InterruptedError
+    assert spark.conf.get(partitions.SPLITS_SETTING, None) is None
+    setting(partitions.SPLITS_SETTING, "5000")
+    with partitions.split_scans(spark, 1000):
+        assert spark.conf.get(partitions.SPLITS_SETTING) == "5000"
