Jaccard join (op6): keep chance matches out of the tiles

Symptom: Five times the documents took 6.7 times the shuffle.
Evidence: One shingle shared by chance put two texts into a tile, and each tile row carries a bitmap. Tile rows grew from 37,163 on 0.10 GB to 262,499 on 0.51 GB, and bitmap shuffles from 28 to 236 MB.
Fix: Shared prefix shingles are counted first: by pair if few texts have them, by text if many do. Only texts that share enough to link get a tile, and a pair no longer meets in two size bands. The bound loses no link; it needs about 5% more postings.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 744 -> 565 s, shuffle 1.40 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 2.66 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 3877 -> 3110 s, shuffle 23.96 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 28.55 -> 26.74 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 604 -> 287 MB; with hot keys, at 0.6 GB of input CPU 440 -> 475 s, shuffle 0.33 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.84 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 135 -> 82 MB.

@@ -4,7 +4,8 @@ Sets are compared in tiles of bounded size. There, bitmap signatures bound each
 above, and only the texts of pairs that may still link are fetched to intersect their sorted arrays.
 A tile holds sets of one size band that share a prefix shingle with one central set: with all
 shingles in one order, rare ones first, two sets that link must have one of their first few in
-common. So no link is missed, and unrelated documents never meet.
+common. So no link is missed. The larger a corpus, the more unrelated texts share such a shingle by
+chance. Shared prefix shingles are therefore counted first, and texts with too few get no tile.
 
 Equal sets are compared only once. A group of near copies is first compared with one central member,
 and after that only pairs that are not yet connected are, so its cost does not grow with its square.
@@ -18,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -42,6 +43,11 @@ from offblock.workspace import JoinSide, Store, checkpoint, materialize, scratch
 
 # How many of the commonest shingles are ordered last. Any order finds the same links.
 COMMON_SHINGLES = 250_000
+# A shingle in more prefixes than this is crowded: its pairs would take more rows than its groups.
+MAX_PAIRED = 8
+# Prefixes are longer than needed by this much of a set, so sets that link share as much of them.
+# Any margin finds the same links.
+MARGIN_PERCENT, MARGIN_SHINGLES = 1, 2
 # A tile's side holds about this many shingles, counting each set as _SET_WEIGHT more than it has.
 TILE_SIDE = 200_000
 _SET_WEIGHT = 200
@@ -54,6 +60,7 @@ _SETS = """
     doc_id bigint, text_key bigint, n_shingles bigint, digest binary, signature array<bigint>,
     recurring array<bigint>
 """
+_POSTINGS = "key bigint, doc_id bigint, low_band short, high_band short, n_rare short"
 
 
 @dataclass(frozen=True)
@@ -104,7 +111,8 @@ def _post_prefixes(similarity: Similarity, common: pa.Array, docs: pa.RecordBatc
 
     A pair meets in the band of its smaller set. If a shingle is the first that two sets share, its
     position limits the partner's size, which gives the bands to try. The smaller set must be one
-    that could link with an equally large one; for any other, ``n_rare`` is -1.
+    that could link with an equally large one; for any other, ``n_rare`` is -1. Shingles in the
+    margin come too late to be the first, and their ``high_band`` is -1.
     """
     values, offsets = shingle_sets(docs["text"], similarity.words)
     sizes, commonness = np.diff(offsets), pc.index_in(values, common).fill_null(-1).to_numpy() + 1
@@ -112,9 +120,10 @@ def _post_prefixes(similarity: Similarity, common: pa.Array, docs: pa.RecordBatc
     n_rare = np.minimum(np.diff(offsets_of(commonness == 0)[offsets]), np.iinfo(np.int16).max)
     percent, edges = similarity.percent, similarity.band_edges()
     smallest = -(-sizes * percent // 100)
-    prefixes = np.minimum(sizes, sizes - smallest + 1)
+    prefixes = sizes - np.maximum(sizes * (percent - MARGIN_PERCENT) // 100 - MARGIN_SHINGLES, 0)
     chosen, row = ranges(offsets[:-1], prefixes), owners(offsets_of(prefixes))
     largest = (offsets[row + 1] - chosen) * (100 + percent) // percent - sizes[row]
+    largest[largest < smallest[row]] = 0
     figures = {
         "low_band": np.digitize(smallest, edges)[row] - 1,
         "high_band": np.digitize(np.minimum(sizes[row], largest), edges) - 1,
@@ -124,6 +133,32 @@ def _post_prefixes(similarity: Similarity, common: pa.Array, docs: pa.RecordBatc
     return pa.table(postings | {name: figure.astype(np.int16) for name, figure in figures.items()})
 
 
+def _pair_up(postings: pa.Table) -> pa.Table:
+    """The postings of crowded shingles, and for each other one its pairs of texts of like size.
+
+    A pair has no ``key``, and its lesser id is the ``centre``. It ``is_early`` if this shingle
+    comes early enough in both sets to be the first that they share.
+    """
+    postings = postings.sort_by([("key", "ascending"), ("doc_id", "ascending")])
+    starts, sizes = runs(postings["key"].to_numpy())
+    is_split = np.logical_or.reduceat(postings["is_split"].to_numpy(), starts)
+    is_crowded = np.repeat(is_split | (sizes > MAX_PAIRED), sizes)
+    postings = postings.drop_columns("is_split")
+    keys, ids, low, high, n_rare = (column.to_numpy()[~is_crowded] for column in postings.columns)
+
+    parts = [postings.filter(is_crowded)]
+    for step in range(1, MAX_PAIRED):
+        left = np.flatnonzero(keys[:-step] == keys[step:])
+        right = left + step
+        band = np.maximum(low[left], low[right])
+        is_early = band <= np.minimum(high[left], high[right])
+        is_early &= (n_rare[left] >= 0) | (n_rare[right] >= 0)
+        pairs = {"doc_id": ids[right], "centre": ids[left], "band": band, "is_early": is_early}
+        is_like = (ids[left] != ids[right]) & (abs(low[left] - low[right]) <= 1)
+        parts.append(pa.table(pairs).filter(is_like))
+    return pa.concat_tables(parts, promote_options="default")
+
+
 def _may_link(similarity: Similarity, tiles: pa.Table) -> np.ndarray:
     """Which members of one band's sorted tiles have a partner that the bitmaps do not rule out."""
     lists = tiles["signature"].combine_chunks()
@@ -223,7 +258,7 @@ def _lay_out_tiles(members: DataFrame, store: Store) -> DataFrame:
 
 
 def _shared_prefixes(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The prefix shingles that are in the prefix of another text too."""
+    """The prefix shingles that are in the prefix of another text too, as rows of ``_pair_up``."""
     counts = sets.select(F.explode("recurring").alias("key")).groupBy("key").count()
     commonest = counts.orderBy(F.desc("count"), "key").limit(COMMON_SHINGLES).toArrow()
     common = pa.array(commonest["key"].to_numpy()[::-1])
@@ -231,24 +266,84 @@ def _shared_prefixes(texts: DataFrame, sets: DataFrame, similarity: Similarity)
     return shared_postings(
         texts,
         partial(_post_prefixes, similarity, common),
-        "key bigint, doc_id bigint, low_band short, high_band short, n_rare short",
-        expected=n_shingles * (101 - similarity.percent) // 100,
+        _POSTINGS,
+        expected=n_shingles * (101 + MARGIN_PERCENT - similarity.percent) // 100,
+        finish=_pair_up,
+        finished_schema=f"{_POSTINGS}, centre bigint, band short, is_early boolean",
+    )
+
+
+def _crowding(crowded: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per id: the ``least`` and ``most`` shingles of its texts, and its ``n_crowded`` postings.
+
+    It is ``in_crowd`` if those could fill its margin. If not, all its links are among the pairs.
+    """
+    own = sets.select("doc_id", "n_shingles").unionByName(crowded, allowMissingColumns=True)
+    figures = own.groupBy("doc_id").agg(
+        F.min("n_shingles").alias("least"),
+        F.max("n_shingles").alias("most"),
+        F.count("key").alias("n_crowded"),
     )
+    margin = F.col("least") * MARGIN_PERCENT / 100 + MARGIN_SHINGLES
+    needed = F.least(margin, F.col("least") * similarity.percent / 100)
+    return figures.withColumn("in_crowd", F.col("n_crowded") >= needed)
+
+
+def _close_pairs(listed: DataFrame, crowding: DataFrame, similarity: Similarity) -> DataFrame:
+    """The listed pairs that may share enough to link, unless they are sure to meet in a crowd.
+
+    Crowded shingles all count as shared. Whatever else two sets share lies beyond the prefix that
+    ends first, so it is no more than the larger set has beyond its own.
+    """
+    counted = listed.groupBy("centre", "doc_id").agg(
+        F.count("*").alias("n_listed"), *(F.max(name).alias(name) for name in ("band", "is_early"))
+    )
+    of_centre = crowding.toDF("centre", *(f"centre_{name}" for name in crowding.columns[1:]))
+    pairs = counted.join(of_centre, "centre").join(crowding, "doc_id")
+
+    n_crowded = F.least("n_crowded", "centre_n_crowded")
+    kept = F.greatest("most", "centre_most") * (similarity.percent - MARGIN_PERCENT) / 100
+    beyond = F.greatest(F.floor(kept) - MARGIN_SHINGLES, F.lit(0))
+    bound = F.least(F.col("n_listed") + n_crowded + beyond, "most", "centre_most")
+    is_close = similarity.links(bound, F.col("least") + F.col("centre_least"))
+    may_miss_crowd = (n_crowded > 0) & ~(F.col("in_crowd") & F.col("centre_in_crowd"))
+    return pairs.where(is_close & (F.col("is_early") | may_miss_crowd)).select(*_GROUP, "doc_id")
+
+
+def _pair_members(pairs: DataFrame, store: Store) -> DataFrame:
+    """Both ends of each pair as members of its centre's group.
+
+    A text always joins its ``first`` centre, so two that have the same one need not meet again.
+    """
+    first = F.min("centre").over(Window.partitionBy("band", "doc_id"))
+    pairs = store(pairs.withColumn("first", first))
+    firsts = pairs.where("centre = first").select("band", F.col("doc_id").alias("centre"), "first")
+    needed = pairs.join(firsts, firsts.columns, "anti")
+    return needed.select(*_GROUP, F.explode(F.array("centre", "doc_id")).alias("doc_id"))
 
 
-def _candidate_groups(prefixes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+def _candidate_groups(
+    prefixes: DataFrame, sets: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
     """Groups, by ``band`` and ``centre``, such that every pair that links is within one.
 
     Of the sets that can be the smaller of a pair, that with the fewest rare shingles is the centre
-    for a shingle and band. ``size`` is about the most that a member of the band has.
+    for a crowded shingle and band. ``size`` is about the most that a member of the band has.
     """
-    members = prefixes.withColumn("band", F.explode(F.sequence("low_band", "high_band")))
-    centrality = F.when(F.col("n_rare") >= 0, F.col("n_rare") * 2**32 + F.hash("doc_id"))
+    crowded = prefixes.where("key IS NOT NULL").drop(*_GROUP)
+    crowding = store(_crowding(crowded, sets, similarity))
+    close = _close_pairs(prefixes.where("key IS NULL"), crowding, similarity)
+
+    early = crowded.where("high_band >= 0").join(crowding.where("in_crowd"), "doc_id", "semi")
+    members = store(early).withColumn("band", F.explode(F.sequence("low_band", "high_band")))
+    may_be_smaller = F.expr("n_rare >= 0 AND band = high_band")
+    centrality = F.when(may_be_smaller, F.col("n_rare") * 2**32 + F.hash("doc_id"))
     centres = members.groupBy("key", "band").agg(
         F.count("*").alias("count"), F.min_by("doc_id", centrality).alias("centre")
     )
     needed = store(centres.where("count > 1 AND centre IS NOT NULL").drop("count"))
-    grouped = members.join(needed, ["key", "band"]).select(*_GROUP, "doc_id").distinct()
+    in_crowds = members.join(needed, ["key", "band"]).select(*_GROUP, "doc_id")
+    grouped = in_crowds.union(_pair_members(close, store)).distinct()
     size = F.lit(similarity.band_edges())[F.col("band") + 1]
     return grouped.withColumns({"size": size, "component": F.col("doc_id")})
 
@@ -283,7 +378,7 @@ class _SelfJoin:
         identified = self._texts.where("doc_id IS NOT NULL")
         originals = identified.join(JoinSide.of_stored(copies, _TEXT).for_join(), _TEXT, "anti")
         prefixes = store(_shared_prefixes(originals, self.sets, similarity))
-        self.members = store(_candidate_groups(prefixes, similarity, store))
+        self.members = store(_candidate_groups(prefixes, linkable, similarity, store))
         ids = JoinSide.of_stored(self.members, ["doc_id"]).for_join()
         signed = linkable.join(ids, "doc_id", "semi").select(*_TEXT, "n_shingles", "signature")
         self._signatures = signed.repartition("doc_id").distinct()

@@ -67,11 +67,16 @@ def _keep_shared(bundles: pa.Table) -> pa.Table:
     keys = home << 32 | postings["key"].to_numpy().view(np.uint32)
     postings = postings.set_column(0, "key", pa.array(keys))
     is_shared = _compare(postings)[0] | postings["is_shared"].to_numpy()
-    return postings.drop_columns("is_shared").filter(is_shared).combine_chunks()
+    return postings.rename_columns({"is_shared": "is_split"}).filter(is_shared).combine_chunks()
 
 
 def shared_postings(
-    texts: DataFrame, post: Callable[[pa.RecordBatch], pa.Table], schema: str, expected: int
+    texts: DataFrame,
+    post: Callable[[pa.RecordBatch], pa.Table],
+    schema: str,
+    expected: int,
+    finish: Callable[[pa.Table], pa.Table] = lambda postings: postings.drop_columns("is_split"),
+    finished_schema: str | None = None,
 ) -> DataFrame:
     """The postings whose ``key`` occurs under more than one ``doc_id``.
 
@@ -79,6 +84,9 @@ def shared_postings(
     ``texts``, about ``expected`` in all. They cross the one shuffle as lists and with shortened
     keys, at a fraction of the cost of rows. Equal keys stay equal, so none that is shared is lost;
     about one in 4,000 of the others comes to equal another and is returned too.
+
+    ``finish`` can turn each bucket's shared postings into rows of ``finished_schema``. It sees all
+    postings of a key together, unless one of those that it sees is marked ``is_split``.
     """
     buckets = bucket_count(texts.sparkSession, expected, POSTINGS_PER_BUCKET)
 
@@ -93,4 +101,6 @@ def shared_postings(
     # A task that is repeated must cut the same chunks, or its postings would change buckets.
     in_order = texts.sortWithinPartitions("doc_id", "text")
     bundled = in_order.mapInArrow(bundles, f"key array<int>, {lists}, home bigint, bucket bigint")
-    return bundled.groupBy("bucket").applyInArrow(_keep_shared, schema)
+    return bundled.groupBy("bucket").applyInArrow(
+        lambda rows: finish(_keep_shared(rows)), finished_schema or schema
+    )

@@ -1,4 +1,6 @@
 import random
+from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -13,8 +15,9 @@ from offblock.llm.jaccard import Similarity, drop_near_duplicates, jaccard_compo
 from offblock.sources.tables import literal_table
 from tests.compare import assert_rows
 from tests.llm import brute_force
-from tests.llm.corpus import documents, edited, prose
+from tests.llm.corpus import documents, edited, odd_rows, prose
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 SETS = st.sets(st.integers(-300, 300), min_size=1).map(sorted).map(np.array)
 
 
@@ -66,6 +69,57 @@ def test_every_link_between_different_sets_is_listed(spark, monkeypatch):
     assert_rows(jaccard.jaccard_links(documents(spark, rows + odd)), expected)
 
 
+def groups_by_id(spark, rows, similarity):
+    """The groups that each id is compared in."""
+    groups = defaultdict(set)
+    with workspace.scratch(spark) as store:
+        for row in jaccard._SelfJoin(documents(spark, rows), similarity, store).members.collect():
+            groups[row.doc_id].add((row.band, row.centre))
+    return groups
+
+
+def test_texts_that_share_only_a_phrase_get_no_tile(spark, setting):
+    # One text per batch stands for a large corpus, where related texts lie far apart.
+    setting(BATCH_ROWS, "1")
+    phrases = [(prose(1000 + i // 2, 5), prose(2000 + i % 10, 5)) for i in range(120)]
+    rows = [(i, f"{rare} {prose(i, 200)} {frequent}") for i, (rare, frequent) in enumerate(phrases)]
+    near_copies = [(i, edited(prose(500, 200), i, 1)) for i in range(500, 504)]
+    groups = groups_by_id(spark, rows + near_copies, Similarity())
+    assert {doc_id: len(own) for doc_id, own in groups.items()} == dict.fromkeys(range(500, 504), 1)
+
+
+@pytest.mark.parametrize(("percent", "batch_rows"), [(75, "1"), (40, "4"), (97, "2")])
+def test_sets_that_barely_link_still_meet(spark, setting, percent, batch_rows):
+    setting(BATCH_ROWS, batch_rows)
+    draw, sets = random.Random(percent), []
+    for family in range(120):
+        whole = [f"{family}-{word}" for word in range(draw.choice([2, 4, 9, 40, 100, 333]))]
+        least = -(-len(whole) * percent // 100)
+        sets.append(whole)
+        for _ in range(draw.choice([1, 2, 7, 10, 14])):
+            part = draw.sample(whole, draw.choice([least, draw.randint(least, len(whole))]))
+            sets.append(part + [f"any-{draw.randrange(40)}"] * draw.randrange(2))
+    sets = list(dict.fromkeys(map(frozenset, sets)))
+    numbered = list(zip(draw.choices(range(-2000, 2000), k=len(sets)), sets, strict=True))
+    similarity = Similarity(1, percent)
+    groups = groups_by_id(spark, [(i, " ".join(sorted(own))) for i, own in numbered], similarity)
+    links = [
+        (one, other)
+        for (one, left), (other, right) in combinations(numbered, 2)
+        if one != other and 100 * len(left & right) >= percent * len(left | right)
+    ]
+    assert len(links) > 200
+    assert [(one, other) for one, other in links if not groups[one] & groups[other]] == []
+
+
+def test_odd_rows_far_apart_match_brute_force(spark, setting):
+    setting(BATCH_ROWS, "1")
+    on_the_threshold = [(1, prose(1, 104)), (2, prose(1, 79)), (3, prose(1, 60))]
+    other_sizes = [(1, prose(2, 9)), (2, prose(3, 900)), (4, prose(2, 8)), (5, prose(3, 700))]
+    rows = odd_rows() + on_the_threshold + other_sizes + [(6, prose(907, 29))]
+    assert_rows(jaccard_components(documents(spark, rows)), brute_force.components(rows))
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 80), prose(2, 80)
     staying = [(1, text), (4, "a"), (5, None), (6, None), (7, other), (None, text)]
