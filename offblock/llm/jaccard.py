Jaccard join (op6): sort postings so that they stay compressible

Symptom: The shuffle of prefix shingles grew from 51 to 321 MB for five times the documents.
Evidence: A posting's size bands and count of rare shingles compressed only beside other postings of the same text. More data means more buckets, which leaves fewer such neighbours.
Fix: Postings are sorted by those figures, and high counts are made equal within a band. The receiving tasks are sized by the number of postings, so that smaller bytes do not make fuller tasks.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 744 -> 565 s, shuffle 1.40 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 2.66 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 3877 -> 3110 s, shuffle 23.96 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 28.55 -> 26.74 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 604 -> 287 MB; with hot keys, at 0.6 GB of input CPU 440 -> 475 s, shuffle 0.33 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.84 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 135 -> 82 MB.

@@ -38,6 +38,7 @@ from offblock.llm.batches import limited_batches
 from offblock.llm.components import connected_components, relabel
 from offblock.llm.postings import bucket_count, shared_postings
 from offblock.llm.shingles import fold, overlap, overlap_bound, shingle_sets, signatures
+from offblock.partitions import num_tasks
 from offblock.sources.tables import literal_table
 from offblock.workspace import JoinSide, Store, checkpoint, materialize, scratch
 
@@ -113,6 +114,9 @@ def _post_prefixes(similarity: Similarity, common: pa.Array, docs: pa.RecordBatc
     position limits the partner's size, which gives the bands to try. The smaller set must be one
     that could link with an equally large one; for any other, ``n_rare`` is -1. Shingles in the
     margin come too late to be the first, and their ``high_band`` is -1.
+
+    The more buckets there are, the fewer of a text's postings travel side by side. They are sorted
+    by their figures, so that those compress as runs all the same.
     """
     values, offsets = shingle_sets(docs["text"], similarity.words)
     sizes, commonness = np.diff(offsets), pc.index_in(values, common).fill_null(-1).to_numpy() + 1
@@ -120,17 +124,21 @@ def _post_prefixes(similarity: Similarity, common: pa.Array, docs: pa.RecordBatc
     n_rare = np.minimum(np.diff(offsets_of(commonness == 0)[offsets]), np.iinfo(np.int16).max)
     percent, edges = similarity.percent, similarity.band_edges()
     smallest = -(-sizes * percent // 100)
+    low_band = np.digitize(smallest, edges) - 1
+    # Only a low count makes a set central, so high counts are made equal within a band.
+    n_rare = np.minimum(n_rare, np.take(edges, low_band))
     prefixes = sizes - np.maximum(sizes * (percent - MARGIN_PERCENT) // 100 - MARGIN_SHINGLES, 0)
     chosen, row = ranges(offsets[:-1], prefixes), owners(offsets_of(prefixes))
     largest = (offsets[row + 1] - chosen) * (100 + percent) // percent - sizes[row]
     largest[largest < smallest[row]] = 0
     figures = {
-        "low_band": np.digitize(smallest, edges)[row] - 1,
+        "low_band": low_band[row],
         "high_band": np.digitize(np.minimum(sizes[row], largest), edges) - 1,
         "n_rare": np.where(largest >= sizes[row], n_rare[row], -1),
     }
     postings = {"key": values[order[chosen]], "doc_id": docs["doc_id"].take(row)}
-    return pa.table(postings | {name: figure.astype(np.int16) for name, figure in figures.items()})
+    figures = {name: figure.astype(np.int16) for name, figure in figures.items()}
+    return pa.table(postings | figures).take(np.lexsort(list(reversed(figures.values()))))
 
 
 def _pair_up(postings: pa.Table) -> pa.Table:
@@ -263,13 +271,18 @@ def _shared_prefixes(texts: DataFrame, sets: DataFrame, similarity: Similarity)
     commonest = counts.orderBy(F.desc("count"), "key").limit(COMMON_SHINGLES).toArrow()
     common = pa.array(commonest["key"].to_numpy()[::-1])
     (n_shingles,) = sets.agg(F.zeroifnull(F.sum("n_shingles"))).first()
+    expected = n_shingles * (101 + MARGIN_PERCENT - similarity.percent) // 100
+    # Left to merge partitions by bytes, Spark would give a task more postings as they compress.
+    spark = texts.sparkSession
+    tasks = min(num_tasks(spark, expected), int(spark.conf.get("spark.sql.shuffle.partitions")))
     return shared_postings(
         texts,
         partial(_post_prefixes, similarity, common),
         _POSTINGS,
-        expected=n_shingles * (101 + MARGIN_PERCENT - similarity.percent) // 100,
+        expected,
         finish=_pair_up,
         finished_schema=f"{_POSTINGS}, centre bigint, band short, is_early boolean",
+        tasks=tasks,
     )
 
 

@@ -77,6 +77,7 @@ def shared_postings(
     expected: int,
     finish: Callable[[pa.Table], pa.Table] = lambda postings: postings.drop_columns("is_split"),
     finished_schema: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The postings whose ``key`` occurs under more than one ``doc_id``.
 
@@ -86,7 +87,8 @@ def shared_postings(
     about one in 4,000 of the others comes to equal another and is returned too.
 
     ``finish`` can turn each bucket's shared postings into rows of ``finished_schema``. It sees all
-    postings of a key together, unless one of those that it sees is marked ``is_split``.
+    postings of a key together, unless one of those that it sees is marked ``is_split``. The
+    buckets are dealt to ``tasks`` tasks, or else to as many as Spark chooses.
     """
     buckets = bucket_count(texts.sparkSession, expected, POSTINGS_PER_BUCKET)
 
@@ -101,6 +103,7 @@ def shared_postings(
     # A task that is repeated must cut the same chunks, or its postings would change buckets.
     in_order = texts.sortWithinPartitions("doc_id", "text")
     bundled = in_order.mapInArrow(bundles, f"key array<int>, {lists}, home bigint, bucket bigint")
-    return bundled.groupBy("bucket").applyInArrow(
+    dealt = bundled.repartition(tasks, "bucket") if tasks else bundled
+    return dealt.groupBy("bucket").applyInArrow(
         lambda rows: finish(_keep_shared(rows)), finished_schema or schema
     )

@@ -3,13 +3,14 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from offblock import workspace
-from offblock.llm import components, jaccard, shingles
-from offblock.llm.arrays import offsets_of
+from offblock.llm import components, jaccard, postings, shingles
+from offblock.llm.arrays import changes, offsets_of
 from offblock.llm.components import connected_components
 from offblock.llm.jaccard import Similarity, drop_near_duplicates, jaccard_components
 from offblock.sources.tables import literal_table
@@ -120,6 +121,16 @@ def test_odd_rows_far_apart_match_brute_force(spark, setting):
     assert_rows(jaccard_components(documents(spark, rows)), brute_force.components(rows))
 
 
+def test_postings_travel_in_long_runs_of_equal_figures():
+    texts = [prose(i, 100 + i * 37 % 200) for i in range(1000)] + [None, "", "two words"]
+    docs = pa.record_batch({"doc_id": np.arange(len(texts)), "text": texts})
+    posted = jaccard._post_prefixes(Similarity(), pa.array([], pa.int64()), docs)
+    assert set(posted["doc_id"].to_pylist()) == {*range(1000), 1002}
+    bundles = postings._bundle(posted, 200)
+    figures = (bundles[name].flatten().to_numpy() for name in ("low_band", "high_band", "n_rare"))
+    assert changes(*figures).sum() < len(posted) / 10
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 80), prose(2, 80)
     staying = [(1, text), (4, "a"), (5, None), (6, None), (7, other), (None, text)]
